@@ -1,45 +1,74 @@
-"""Strictly typed access to JSON, which a mirror receives as text."""
+"""Strictly typed access to JSON, which a mirror receives as text.
+
+Spark's JSON reader is forgiving. It reads ``7`` and ``"7"`` as the same string, and it stops at
+the end of the first value without looking at what follows. So before parsing, every string in the
+text, member names included, is given a leading mark. A parsed value then shows whether it was a
+string, and an unmarked member name is one that the text cannot contain.
+"""
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType, StructField, StructType
+
+_MARK = "~"
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 # Spark accepts these departures from the JSON standard unless it is told not to.
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# For each Spark type, the kinds of JSON value that may fill it.
-_ACCEPTED_KINDS = {
-    "string": "STRING",
-    "boolean": "BOOLEAN",
-    "int": "BIGINT",
-    "bigint": "BIGINT",
-    "double": "BIGINT|DECIMAL|DOUBLE",
+# For each Spark type other than string, how a JSON value must be written to fill it.
+_WRITTEN_AS = {
+    "boolean": "true|false",
+    "int": "-?[0-9]+",
+    "bigint": "-?[0-9]+",
+    "double": "-?[0-9].*",
 }
 
 
-def is_json_object(text: Column) -> Column:
-    """Whether ``text`` is one valid JSON object and nothing more. Never null.
+def mark_strings(text: Column) -> Column:
+    """``text`` prepared for the other functions here."""
+    return F.regexp_replace(text, _JSON_STRING, f'"{_MARK}$1"')
+
 
-    Spark stops reading at the end of the first value. To notice what follows it, the text is
-    parsed as the first element of an array whose second element it cannot forge.
+def is_json_object(marked: Column) -> Column:
+    """Whether the text is one valid JSON object and nothing more. Never null.
+
+    It is parsed as the first element of an array, in which a known second element must follow.
     """
-    seal = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
-    parsed = F.from_json(wrapped, "array<struct<seal:string>>", _STANDARD_JSON)
-    sealed = (F.array_size(parsed) == 2) & (F.get(parsed, 1)["seal"] == seal)
-    return F.coalesce(text.rlike(r"\A\s*\{") & sealed, F.lit(False))
+    wrapped = F.concat(F.lit("["), marked, F.lit(',{"end":true}]'))
+    ends = F.from_json(wrapped, "array<struct<end:boolean>>", _STANDARD_JSON)["end"]
+    complete = ends.eqNullSafe(F.array(F.lit(None), F.lit(True)))
+    return complete & marked.rlike(r"\A\s*\{")
 
 
-def json_members(text: Column, schema: str) -> Column:
-    """The members of a JSON object, as a struct whose leaves ``schema`` declares as variants."""
-    return F.from_json(text, schema, _STANDARD_JSON)
+def parse_members(marked: Column, paths: Iterable[Sequence[str]]) -> Column:
+    """The members at ``paths``, for :func:`typed_member`."""
+    return F.from_json(marked, _schema(paths), _STANDARD_JSON)
 
 
-def typed_member(member: Column, data_type: str) -> Column:
-    """A variant as ``data_type`` if it was written as such a value and fits, else null.
+def typed_member(parsed: Column, path: Sequence[str], data_type: str) -> Column:
+    """A member as ``data_type`` if it was written as such a value and fits, else null.
 
     Nothing is converted: ``"12"`` and ``12.0`` are no integers, and ``12`` is no string.
     """
-    right_kind = F.schema_of_variant(member).rlike(rf"\A({_ACCEPTED_KINDS[data_type]})")
-    return F.when(right_kind, F.try_variant_get(member, "$", data_type))
+    value = parsed
+    for name in path:
+        value = value[_MARK + name]
+    if data_type == "string":
+        return F.when(value.startswith(_MARK), F.substr(value, F.lit(len(_MARK) + 1)))
+    return F.when(value.rlike(rf"\A({_WRITTEN_AS[data_type]})\z"), value.try_cast(data_type))
+
+
+def _schema(paths: Iterable[Sequence[str]]) -> DataType:
+    """The nested struct type that has a string at the end of each path."""
+    below = defaultdict(list)
+    for path in paths:
+        if not path:
+            return StringType()
+        below[path[0]].append(path[1:])
+    return StructType([StructField(_MARK + name, _schema(rest)) for name, rest in below.items()])

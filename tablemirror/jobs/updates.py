@@ -18,7 +18,7 @@ from tablemirror.operators.extracts import BATCH, last_delivered, screen_unmerge
 from tablemirror.operators.joins import lookup_join
 from tablemirror.operators.merge import merge, patch
 from tablemirror.operators.schemas import widen
-from tablemirror.operators.validation import APPLIED, SUPERSEDED, judge_corrections, screen
+from tablemirror.operators.validation import APPLIED, SUPERSEDED, assess_corrections, screen
 from tablemirror.storage import Scratch
 from tablemirror.tables.table import MirrorTable
 
@@ -72,15 +72,16 @@ def apply_corrections(
 ) -> DataFrame:
     """Apply the valid hand-typed corrections, quarantine the invalid, and return all verdicts.
 
-    See :func:`~tablemirror.operators.validation.judge_corrections` for the columns.
+    See :func:`~tablemirror.operators.validation.assess_corrections` for the columns.
     """
     stored = table.read()
-    judged = scratch.save(judge_corrections(corrections, stored, key, corrected, text, number))
+    assessed = scratch.save(assess_corrections(corrections, stored, key, corrected, text, number))
     verdict = F.col("verdict")
-    quarantine.replace(judged.where(~verdict.isin(APPLIED, SUPERSEDED)))
-    values = judged.where(verdict == APPLIED).select(column(key), F.col("value_after").alias(corrected))
+    quarantine.replace(assessed.where(~verdict.isin(APPLIED, SUPERSEDED)))
+    applied = assessed.where(verdict == APPLIED)
+    values = applied.select(column(key), F.col("value_after").alias(corrected))
     table.rewrite(patch(stored, values, [key], [corrected]))
-    return judged
+    return assessed
 
 
 def nightly_update(

@@ -56,7 +56,7 @@ WITH delivered AS (
     QUALIFY row_number() OVER (PARTITION BY batch_no, id ORDER BY change_no DESC) = 1
 ), steps AS (
     SELECT *, lag(content) OVER (PARTITION BY id ORDER BY batch_no) AS earlier FROM delivered
-), judged AS (
+), compared AS (
     SELECT batch_no, s.id, bool_and(earlier IS NULL AND t.id IS NULL) AS is_new,
            bool_or(content IS DISTINCT FROM coalesce(earlier, t)) AS differs
     FROM steps s LEFT JOIN specimens_prev t ON t.id = s.id GROUP BY ALL
@@ -64,7 +64,7 @@ WITH delivered AS (
     SELECT batch_no, count(id) FILTER (is_new) AS n_inserted,
            count(id) FILTER (differs AND NOT is_new) AS n_updated,
            count(id) FILTER (NOT differs) AS n_unchanged
-    FROM judged GROUP BY batch_no
+    FROM compared GROUP BY batch_no
 )
 SELECT *, ((SELECT count(*) FROM specimens_prev)
            + sum(n_inserted) OVER (ORDER BY batch_no))::BIGINT AS rows_after
@@ -107,8 +107,9 @@ def version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     states = _specimen_states(spark, data_dir, *VERSIONED_COLUMNS)
     history = new_mirror(spark).table("specimen_history")
     with Scratch(spark) as scratch:
-        periods = temporal.validity_periods(states, ["id"], "updated_at", VERSIONED_COLUMNS, scratch)
-        history.replace(periods)
+        history.replace(
+            temporal.validity_periods(states, ["id"], "updated_at", VERSIONED_COLUMNS, scratch)
+        )
     return history.read()
 
 

@@ -45,7 +45,7 @@ WHERE table_catalog = 'lab' AND table_schema = 'public' AND table_name = 'specim
 
 
 def orphan_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The foreign key values that point at nothing, as when tables are copied at different times."""
+    """Foreign key values that point at nothing, as when tables are copied at different times."""
     return orphans(read_all(spark, data_dir, BASE_TABLES), FOREIGN_KEYS)
 
 

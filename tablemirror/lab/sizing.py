@@ -69,7 +69,8 @@ def approx_change_volume(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = read(spark, data_dir, table).select(*SPECIMEN_COLUMNS)
         return sketches.summarize_rows(rows, month_start(F.col("collected_at")), "collected_month")
 
-    return sketches.change_volume(summary("specimens"), summary("specimens_prev"), "collected_month")
+    source, mirror = summary("specimens"), summary("specimens_prev")
+    return sketches.change_volume(source, mirror, "collected_month")
 
 
 def approx_distinct_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +90,7 @@ def approx_distinct_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_likelihood_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mirrored specimen's learned chance of changing before the next run.
 
-    Every specimen is scored. One in five is ``held_out`` of training, to judge the model by.
+    Every specimen is scored. One in five is ``held_out`` of training, to measure the model by.
     """
     old, new = read(spark, data_dir, "specimens_prev"), read(spark, data_dir, "specimens")
     scratch = Scratch(spark)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemirror.errors import DuplicateKey
-from tablemirror.functions.rows import column, columns, row_of
+from tablemirror.functions.rows import columns, row_of
 
 AMBIGUOUS = "ambiguous"
 

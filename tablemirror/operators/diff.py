@@ -25,7 +25,7 @@ DELETE = "delete"
 
 
 def key_baseline(target: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key of ``target``, from which :func:`change_against_baseline` can judge a row.
+    """One row per key of ``target``, for :func:`change_against_baseline` to compare rows with.
 
     It holds the key's least and greatest row. A row that equals both equals all of them, so no
     row is ever paired with every copy of its key.

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablemirror.functions.json_text import is_json_object, json_members, typed_member
-from tablemirror.functions.rows import column, columns, quote
+from tablemirror.functions import json_text
+from tablemirror.functions.rows import column, columns
 
 
 @dataclass(frozen=True)
@@ -26,13 +25,16 @@ def unpack_json(rows: DataFrame, text: str, members: Mapping[str, JsonMember]) -
 
     A member is null if it is absent or of another type, or if the text is no JSON object.
     """
-    schema = _variant_schema(member.path for member in members.values())
-    parsed = rows.withColumn("is_object", is_json_object(column(text))).withColumn(
-        "_json", F.when(F.col("is_object"), json_members(column(text), schema))
+    marked = F.col("_marked")
+    found = json_text.parse_members(marked, [member.path for member in members.values()])
+    parsed = (
+        rows.withColumn("_marked", json_text.mark_strings(column(text)))
+        .withColumn("is_object", json_text.is_json_object(marked))
+        .withColumn("_found", F.when(F.col("is_object"), found))
     )
     values = [
-        typed_member(F.col(".".join(map(quote, ("_json", *m.path)))), m.data_type).alias(name)
-        for name, m in members.items()
+        json_text.typed_member(F.col("_found"), member.path, member.data_type).alias(name)
+        for name, member in members.items()
     ]
     kept = [name for name in rows.columns if name != text]
     return parsed.select(*columns(kept), "is_object", *values)
@@ -48,14 +50,3 @@ def pivot_properties(
     """
     picked = [F.max(F.when(column(name) == each, column(value))).alias(each) for each in wanted]
     return properties.groupBy(*columns(keys)).agg(*picked, F.count(column(value)).alias("n_props"))
-
-
-def _variant_schema(paths: Iterable[tuple[str, ...]]) -> str:
-    """The nested struct type that has a variant at the end of each path."""
-    below: dict[str, list[tuple[str, ...]]] = defaultdict(list)
-    for path in paths:
-        if not path:
-            return "variant"
-        below[path[0]].append(path[1:])
-    fields = [f"{quote(name)}:{_variant_schema(rest)}" for name, rest in below.items()]
-    return f"struct<{','.join(fields)}>"

@@ -28,7 +28,7 @@ def lookup_join(
     """
     if not nulls_match:
         lookup = lookup.where(~any_null(keys))
-    same_key = [F.expr(f"many.{quote(key)} <=> one.{quote(key)}") for key in keys]
+    same_key = [F.col(f"many.{key}").eqNullSafe(F.col(f"one.{key}")) for key in map(quote, keys)]
     joined = rows.alias("many").join(lookup.alias("one"), same_key, how)
     if how in ("semi", "anti"):
         return joined

@@ -29,6 +29,7 @@ RowValues = Mapping[str, Column]
 UpdateRule = Callable[[RowValues, RowValues], Column]
 
 _DELETE = "_merge_delete"
+_HELD = "_merge_held"
 _ACTION = "_merge_action"
 
 
@@ -77,15 +78,16 @@ def merge(
     if not unique_source:
         _require_single_match(target, source, keys)
 
-    # A left join and an anti join stand in for one full join, which could neither broadcast a
-    # small source nor split a hot key. Both read the same shuffle of the source.
+    # Two left joins stand in for one full join, which could neither broadcast a small source nor
+    # split a hot key. They share one shuffle of the source, which an anti join would not.
     incoming, new = _beside_keys(source.where(~any_null(keys)), keys, flagged.names)
     old = dict(zip(names, columns(names), strict=True))
     matched = new[keys[0]].isNotNull()
     overwrite = matched if update_when is None else matched & update_when(old, new)
 
     existing = lookup_join(target, incoming, keys)
-    unmatched = lookup_join(incoming, distinct_keys(target, keys), keys, "anti")
+    held = distinct_keys(target, keys).withColumn(_HELD, F.lit(True))
+    unmatched = lookup_join(incoming, held, keys).where(F.col(_HELD).isNull())
     unmatched = unmatched.select(*[value.alias(name) for name, value in new.items()])
     unmatched = unmatched.union(source.where(any_null(keys)))
     if delete_when is not None:

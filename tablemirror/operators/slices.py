@@ -30,7 +30,7 @@ class Carry:
     """A value that a slice takes from the other slices of its key.
 
     ``summary`` aggregates one slice. ``combine`` aggregates the summaries of all earlier slices,
-    or of all later ones if ``from_later`` is set.
+    or of all later ones if ``from_later`` is set. The summary of a slice without rows is null.
     """
 
     summary: Column
@@ -114,6 +114,11 @@ class Slices:
             summarized.where(F.col(_SLICE).isNotNull())
             .groupBy(*columns(self.keys), _SLICE)
             .agg(*[value.summary.alias(name) for name, value in carried.items()])
-            .withColumns({name: combined(name, value) for name, value in carried.items()})
         )
-        return lookup_join(rows, F.broadcast(summaries), [*self.keys, _SLICE], nulls_match=True)
+        slice_key = [*self.keys, _SLICE]
+        numbers = F.explode(F.sequence(F.lit(0), F.size("_cuts"))).alias(_SLICE)
+        all_slices = self.cuts.select(*columns(self.keys), numbers)
+        carries = lookup_join(all_slices, summaries, slice_key, nulls_match=True).withColumns(
+            {name: combined(name, value) for name, value in carried.items()}
+        )
+        return lookup_join(rows, F.broadcast(carries), slice_key, nulls_match=True)

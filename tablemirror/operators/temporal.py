@@ -43,10 +43,9 @@ def validity_periods(
     slices = Slices.plan(states, keys, "valid_from", scratch, min_rows_per_slice)
     states = slices.assign(states)
 
-    last_state = Carry(F.max_by("_state", "valid_from"), F.last)
     previous = F.coalesce(F.lag("_state").over(slices.window), "_state_before")
     openings = (
-        slices.carry(states, states, _state_before=last_state)
+        slices.carry(states, states, _state_before=_last_state("valid_from"))
         .withColumn("_opens", ~F.col("_state").eqNullSafe(previous))
         .where("_opens")
     )
@@ -85,18 +84,23 @@ def as_of_join(
     # so that even a mass of identical events can be cut into slices.
     state_place = F.struct(column(state_time).alias("time"), F.lit(-1).alias("tie"))
     event_place = F.struct(column(event_time).alias("time"), F.spark_partition_id().alias("tie"))
-    state = row_of(name for name in states.columns if name not in keys)
-    placed_states = states.select(*columns(keys), state_place.alias("_place"), state.alias("_state"))
+    state = row_of(name for name in states.columns if name not in keys).alias("_state")
+    placed_states = states.select(*columns(keys), state_place.alias("_place"), state)
     placed_events = events.withColumn("_place", event_place)
     timeline = placed_events.unionByName(placed_states, allowMissingColumns=True)
 
     slices = Slices.plan(timeline, keys, "_place", scratch, min_rows_per_slice)
-    last_state = Carry(F.max_by("_state", "_place"), F.last)
+    timeline, placed_states = slices.assign(timeline), slices.assign(placed_states)
     so_far = slices.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     valid = F.coalesce(F.last("_state", ignorenulls=True).over(so_far), "_state_before")
     return (
-        slices.carry(slices.assign(timeline), slices.assign(placed_states), _state_before=last_state)
+        slices.carry(timeline, placed_states, _state_before=_last_state("_place"))
         .withColumn("_valid", valid)
         .where(F.col("_state").isNull())
         .select(*columns(events.columns), "_valid.*")
     )
+
+
+def _last_state(order: str) -> Carry:
+    """The state that is in force when a slice begins."""
+    return Carry(F.max_by("_state", order), lambda states: F.last(states, ignorenulls=True))

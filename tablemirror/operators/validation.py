@@ -84,7 +84,7 @@ def orphans(tables: Mapping[str, DataFrame], foreign_keys: Iterable[ForeignKey])
     return reduce(DataFrame.unionByName, map(dangling, foreign_keys))
 
 
-def judge_corrections(
+def assess_corrections(
     corrections: DataFrame, target: DataFrame, key: str, corrected: str, text: str, number: str
 ) -> DataFrame:
     """Decide what becomes of hand-typed corrections to the decimal column ``corrected``.

@@ -50,7 +50,7 @@ def plan_actions(
     It is the first that applies of ``drop`` (no longer listed), ``skip`` (no columns), ``create``
     (not mirrored yet), ``replace`` (columns changed), ``merge`` (has the key) and ``refresh``.
     """
-    paired = _pair_columns(in_schemas(columns, schema_like), in_schemas(earlier_columns, schema_like))
+    paired = in_schemas(_pair_columns(columns, earlier_columns), schema_like)
     old, new = F.col("old"), F.col("new")
     shapes = paired.groupBy(*TABLE_KEY).agg(
         F.bool_or(new.isNotNull()).alias("has_columns"),

@@ -81,7 +81,9 @@ class ChangeModel:
             return F.coalesce(F.sum(squared), F.lit(0.0))
 
         left_out = [error(rate(n - 1, hits - 1, w), rate(n - 1, hits, w)) for w in PRIOR_WEIGHTS]
-        counted = cells.groupBy(*columns(features)).agg(F.sum(n).alias("n"), F.sum(hits).alias("hits"))
+        counted = cells.groupBy(*columns(features)).agg(
+            F.sum(n).alias("n"), F.sum(hits).alias("hits")
+        )
         level, errors = scratch.save_measured(
             self.score(counted), without=error(coarser, coarser), by_weight=F.array(*left_out)
         )

@@ -13,17 +13,20 @@ from tablemirror.functions.rows import columns
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def balanced(rows: DataFrame, partition_columns: Sequence[str]) -> DataFrame:
+    """``rows`` distributed for a partitioned write.
+
+    This keeps every task from writing a small file to every folder, and still divides a very
+    frequent value among many tasks.
+    """
+    return rows.hint("rebalance", *columns(partition_columns)) if partition_columns else rows
+
+
 def write_partitioned(
     rows: DataFrame, path: str, partition_columns: Sequence[str], file_format: str = "parquet"
 ) -> None:
-    """Write one folder per partition value under ``path``, which must not exist yet.
-
-    Rebalancing keeps every task from writing a small file to every folder, and still divides a
-    very frequent value among many tasks.
-    """
-    if partition_columns:
-        rows = rows.hint("rebalance", *columns(partition_columns))
-    rows.write.format(file_format).partitionBy(*partition_columns).save(path)
+    """Write one folder per partition value under ``path``, which must not exist yet."""
+    balanced(rows, partition_columns).write.partitionBy(*partition_columns).save(path, file_format)
 
 
 def read_partitioned(

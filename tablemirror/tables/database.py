@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 from itertools import islice
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,7 +36,7 @@ class Mirror:
                 spark.sql(statement)
             else:
                 spark.sql(f"{statement} LOCATION ?", args=[f"{warehouse}/{database}.db"])
-        self.folder = spark.catalog.getDatabase(self._store).locationUri
+        self.folder = unquote(spark.catalog.getDatabase(self._store).locationUri)
 
     def qualified(self, name: str) -> str:
         """The name under which SQL finds a table, whatever temporary views the session has."""
@@ -52,7 +53,9 @@ class Mirror:
         names = [view.viewName for view in views if not view.isTemporary]
         return sorted(name for name in names if self.table(name).exists())
 
-    def replace_tables(self, tables: Mapping[str, DataFrame], at_once: int = TABLES_AT_ONCE) -> None:
+    def replace_tables(
+        self, tables: Mapping[str, DataFrame], at_once: int = TABLES_AT_ONCE
+    ) -> None:
         """Write several tables side by side, and publish them only once all are written."""
 
         def stage(name: str):
@@ -73,8 +76,8 @@ class Mirror:
         kept, in_use = set(), set()
         for table in map(self.table, self.table_names()):
             for version in islice(table.history(), keep):
-                kept.add(version.name)
-                in_use |= folders_of(table.read(version))
+                kept.add(f"{table.name}__{version.id}")
+                in_use |= {f"{table.folder}/{version.id}", *folders_of(table.read(version))}
         for entry in self.spark.sql(f"SHOW TABLES IN {quote(self._store)}").collect():
             if not entry.isTemporary and entry.tableName not in kept:
                 self.spark.sql(f"DROP TABLE {quote(self._store)}.{quote(entry.tableName)}")

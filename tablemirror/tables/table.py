@@ -13,40 +13,46 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Collection, Iterator, Mapping
-from dataclasses import dataclass
-from typing import Any
+from dataclasses import asdict, dataclass, field, replace
+from typing import Any, Literal
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from tablemirror.errors import ConcurrentChange, NameCollision, NoEarlierVersion, TableNotFound
+from tablemirror.errors import (
+    ConcurrentChange,
+    ConfigurationError,
+    NameCollision,
+    NoEarlierVersion,
+    TableNotFound,
+)
 from tablemirror.functions.rows import column, quote
 from tablemirror.operators.schemas import conform_by_name, conform_by_position
-from tablemirror.sources.partitioned import NULL_PARTITION, write_partitioned
-from tablemirror.storage import new_folder, unique_id
+from tablemirror.sources.partitioned import NULL_PARTITION, balanced
+from tablemirror.storage import list_names, new_folder, unique_id
 
-# Table properties of a version.
-_PREVIOUS = "tablemirror.previous"
-_FILES = "tablemirror.files"
-_NOTES = "tablemirror.notes"
-
-# Whose files a version reads: its own, also those of earlier versions, or somebody else's.
-_OWN, _SHARED, _ADOPTED = "own", "shared", "adopted"
+Notes = Mapping[str, str]
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a mirror table.
+    """One state of a mirror table. It is kept as JSON in the comment of the version's table.
 
-    ``notes`` are small facts, such as a high-water mark, that change together with the rows.
+    :param notes: small facts, such as a high-water mark, that change together with the rows.
+    :param files: whether it reads only its ``own`` files, also ``shared`` ones of earlier
+        versions, or ``adopted`` ones that belong to somebody else.
     """
 
-    name: str
-    previous: str | None
-    partition_column: str | None
-    notes: Mapping[str, str]
-    files: str
+    id: str = ""
+    previous: str | None = None
+    partition_column: str | None = None
+    notes: Notes = field(default_factory=dict)
+    files: Literal["own", "shared", "adopted"] = "own"
+
+    @property
+    def partition_columns(self) -> list[str]:
+        """The partition column, if any, as a list."""
+        return [self.partition_column] if self.partition_column else []
 
 
 class MirrorTable:
@@ -56,45 +62,41 @@ class MirrorTable:
         self.spark = spark
         self.name = name
         self.qualified_name = f"{quote(database)}.{quote(name)}"
+        self.folder = folder
         self._store = store
-        self._folder = folder
 
     def exists(self) -> bool:
         """Whether a version has been published under this name."""
-        return self._current_name() is not None
+        return self._current_id() is not None
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of ``version`` or of the current one. Later versions do not affect them."""
-        return self.spark.table(self._in_store(version.name) if version else self.qualified_name)
+        return self.spark.table(self._stored(version.id) if version else self.qualified_name)
 
     def current(self) -> Version:
         """The version that readers get."""
-        name = self._current_name()
-        if name is None:
+        current_id = self._current_id()
+        if current_id is None:
             raise TableNotFound(f"the mirror has no table {self.qualified_name}")
-        return self._version(name)
+        return self._load(current_id)
 
     def history(self) -> Iterator[Version]:
         """The current version and then those before it, as far as they have not been expired."""
         version = self.current()
         yield version
-        while version.previous and self.spark.catalog.tableExists(self._in_store(version.previous)):
-            version = self._version(version.previous)
+        while version.previous and self.spark.catalog.tableExists(self._stored(version.previous)):
+            version = self._load(version.previous)
             yield version
 
     def replace(
-        self,
-        rows: DataFrame,
-        partition_column: str | None = None,
-        notes: Mapping[str, str] | None = None,
+        self, rows: DataFrame, partition_column: str | None = None, notes: Notes | None = None
     ) -> None:
         """Create the table, or replace its rows and schema. ``rows`` may read the table itself."""
         self.publish(self.stage(rows, partition_column, notes))
 
-    def rewrite(self, rows: DataFrame, notes: Mapping[str, str] | None = None) -> None:
+    def rewrite(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Replace the rows and schema, keeping the table's partitioning and its other notes."""
-        current = self.current()
-        self.replace(rows, current.partition_column, {**current.notes, **(notes or {})})
+        self.publish(self._write(rows, _successor(self.current(), notes, "own")))
 
     def refresh(self, rows: DataFrame) -> None:
         """Replace all rows by column position. The table keeps its column names and types."""
@@ -114,28 +116,29 @@ class MirrorTable:
         current = self.current()
         rows = self.read(current)
         batch = conform_by_position(batch, rows.schema)
-        if current.files == _ADOPTED:
+        if current.files == "adopted":
             self.rewrite(rows.union(batch))
             return
-        stored = self._in_store(current.name)
-        if current.files == _SHARED:
-            self.spark.sql(f"ALTER TABLE {stored} UNSET TBLPROPERTIES IF EXISTS ('{_PREVIOUS}')")
-        if current.partition_column:
-            batch = batch.hint("rebalance", column(current.partition_column))
-        batch.write.insertInto(stored)
-        self.spark.catalog.refreshTable(stored)
+        if current.files == "shared":
+            self._save(replace(current, previous=None))
+        balanced(batch, current.partition_columns).write.insertInto(self._stored(current.id))
+        self.spark.catalog.refreshTable(self._stored(current.id))
 
     def adopt(self, path: str) -> None:
-        """Make existing Parquet files the table's content without copying or changing them."""
-        schema = self.spark.read.parquet(path).schema
-        self.publish(self._register(self._base_name(), path, schema, None, {}, _ADOPTED))
+        """Make unpartitioned Parquet files the table's content without copying or changing them."""
+        if any("=" in name for name in list_names(self.spark, path)):
+            raise ConfigurationError(f"{path} is partitioned and must be copied instead")
+        version = Version(unique_id(), self._base_id(), files="adopted")
+        self.spark.catalog.createTable(self._stored(version.id), path, "parquet")
+        self.publish(self._save(version))
 
     def read_partitions(self, values: Collection[Any]) -> DataFrame:
         """The rows of the partitions with these values, among which None is the null partition."""
-        return self.read().where(self._in_partitions(self.current(), values))
+        current = self.current()
+        return self.read(current).where(self._in_partitions(current, values))
 
     def replace_partitions(
-        self, rows: DataFrame, values: Collection[Any], notes: Mapping[str, str] | None = None
+        self, rows: DataFrame, values: Collection[Any], notes: Notes | None = None
     ) -> None:
         """Give the partitions with these ``values`` their share of ``rows``, all in one step.
 
@@ -144,36 +147,31 @@ class MirrorTable:
         base = self.current()
         old, replaced = self.read(base), self._in_partitions(base, values)
         rows = conform_by_name(rows, old.schema).where(replaced)
-        folder = self._write(rows, base.partition_column)
-        notes = {**base.notes, **(notes or {})}
-        new = self._register(base.name, folder, old.schema, base.partition_column, notes, _SHARED)
-        self._link_partitions(new, folders_of(old.where(~replaced)))
-        self.publish(new)
+        version = self._write(rows, _successor(base, notes, "shared"))
+        self._link_partitions(version, folders_of(old.where(~replaced)))
+        self.publish(version)
 
     def stage(
-        self,
-        rows: DataFrame,
-        partition_column: str | None = None,
-        notes: Mapping[str, str] | None = None,
+        self, rows: DataFrame, partition_column: str | None = None, notes: Notes | None = None
     ) -> Version:
         """Write a version that readers do not see until it is passed to :meth:`publish`.
 
-        As everywhere in Spark, a partition column moves to the end and its empty text reads as null.
+        As always in Spark, a partition column moves to the end and its empty text reads as null.
         """
-        base = self._base_name()
-        folder = self._write(rows, partition_column)
-        return self._register(base, folder, rows.schema, partition_column, notes or {}, _OWN)
+        base_id = self._base_id()
+        draft = Version(previous=base_id, partition_column=partition_column, notes=notes or {})
+        return self._write(rows, draft)
 
     def publish(self, version: Version) -> None:
         """Make a staged version current, unless the table has changed since staging began."""
-        if self._current_name() != version.previous:
+        if self._current_id() != version.previous:
             raise ConcurrentChange(f"{self.qualified_name} was changed by another writer")
-        self._point_at(version.name, "ALTER" if version.previous else "CREATE")
+        self._point_at(version.id, "ALTER" if version.previous else "CREATE")
 
     def rollback(self) -> None:
         """Go back to the version before the current one. No data is read or written."""
         previous = self.current().previous
-        if previous is None or not self.spark.catalog.tableExists(self._in_store(previous)):
+        if previous is None or not self.spark.catalog.tableExists(self._stored(previous)):
             raise NoEarlierVersion(f"{self.qualified_name} has no earlier version")
         self._point_at(previous, "ALTER")
 
@@ -182,37 +180,13 @@ class MirrorTable:
         if self.exists():
             self.spark.sql(f"DROP VIEW {self.qualified_name}")
 
-    def _write(self, rows: DataFrame, partition_column: str | None) -> str:
-        with new_folder(self.spark, self._folder) as folder:
-            write_partitioned(rows, folder, [partition_column] if partition_column else [])
-        return folder
-
-    def _register(
-        self,
-        previous: str | None,
-        location: str,
-        schema: StructType,
-        partition_column: str | None,
-        notes: Mapping[str, str],
-        files: str,
-    ) -> Version:
-        version = Version(f"{self.name}__{unique_id()}", previous, partition_column, notes, files)
-        stored = self._in_store(version.name)
-        partitioning = f"PARTITIONED BY ({quote(partition_column)})" if partition_column else ""
-        self.spark.sql(
-            f"CREATE TABLE {stored} ({schema.toNullable().toDDL()}) USING parquet {partitioning} "
-            "LOCATION :location "
-            f"TBLPROPERTIES ('{_PREVIOUS}' = :previous, '{_FILES}' = :files, '{_NOTES}' = :notes)",
-            args={
-                "location": location,
-                "previous": previous or "",
-                "files": files,
-                "notes": json.dumps(dict(notes)),
-            },
-        )
-        if partition_column:
-            self.spark.catalog.recoverPartitions(stored)
-        return version
+    def _write(self, rows: DataFrame, draft: Version) -> Version:
+        """Store ``rows`` as a version like ``draft``, which takes its id from its new folder."""
+        writer = balanced(rows, draft.partition_columns).write.partitionBy(draft.partition_columns)
+        with new_folder(self.spark, self.folder) as folder:
+            version = replace(draft, id=folder.rsplit("/", 1)[1])
+            writer.saveAsTable(self._stored(version.id), "parquet", path=folder)
+        return self._save(version)
 
     def _link_partitions(self, version: Version, folders: Collection[str]) -> None:
         """Add existing ``column=value`` folders to a version as its partitions."""
@@ -223,50 +197,55 @@ class MirrorTable:
             clauses.append(f"PARTITION ({name} = {literal}) LOCATION :folder_{number}")
             arguments |= {f"value_{number}": value, f"folder_{number}": folder}
         if clauses:
-            stored = self._in_store(version.name)
-            self.spark.sql(f"ALTER TABLE {stored} ADD {' '.join(clauses)}", args=arguments)
+            statement = f"ALTER TABLE {self._stored(version.id)} ADD {' '.join(clauses)}"
+            self.spark.sql(statement, args=arguments)
 
     def _in_partitions(self, version: Version, values: Collection[Any]) -> Column:
         if version.partition_column is None:
-            raise ValueError(f"{self.qualified_name} is not partitioned")
+            raise ConfigurationError(f"{self.qualified_name} is not partitioned")
         partition = column(version.partition_column)
         listed = partition.isNotNull() & partition.isin([v for v in values if v is not None])
         return listed | partition.isNull() if None in values else listed
 
-    def _point_at(self, version_name: str, verb: str) -> None:
-        stored = self._in_store(version_name)
+    def _point_at(self, version_id: str, verb: str) -> None:
+        stored = self._stored(version_id)
         self.spark.sql(f"{verb} VIEW {self.qualified_name} AS SELECT * FROM {stored}")
 
-    def _current_name(self) -> str | None:
+    def _current_id(self) -> str | None:
         """The version that the view points at; None if the name is free or not the mirror's."""
         if not self.spark.catalog.tableExists(self.qualified_name):
             return None
-        text = self._describe(self.qualified_name).get("view_text", "")
-        pointer = re.fullmatch(rf"SELECT \* FROM `{self._store}`\.`(\w+)`", text)
-        return pointer[1] if pointer else None
+        [[described]] = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified_name} AS JSON").collect()
+        pointer = rf"SELECT \* FROM `{self._store}`\.`{self.name}__(\w+)`"
+        found = re.fullmatch(pointer, json.loads(described).get("view_text", ""))
+        return found[1] if found else None
 
-    def _base_name(self) -> str | None:
+    def _base_id(self) -> str | None:
         """The version that a new one would follow. Refuses to take over somebody else's table."""
-        name = self._current_name()
-        if name is None and self.spark.catalog.tableExists(self.qualified_name):
+        current_id = self._current_id()
+        if current_id is None and self.spark.catalog.tableExists(self.qualified_name):
             raise NameCollision(f"{self.qualified_name} exists and is not a mirror table")
-        return name
+        return current_id
 
-    def _version(self, name: str) -> Version:
-        description = self._describe(self._in_store(name))
-        properties = description["table_properties"]
-        partition_column = next(iter(description.get("partition_columns", [])), None)
-        previous, notes = properties.get(_PREVIOUS) or None, json.loads(properties[_NOTES])
-        return Version(name, previous, partition_column, notes, properties[_FILES])
+    def _save(self, version: Version) -> Version:
+        # Not a property of its own: Spark masks those whose value has "url" or "token" in it.
+        statement = f"ALTER TABLE {self._stored(version.id)} SET TBLPROPERTIES ('comment' = :text)"
+        self.spark.sql(statement, args={"text": json.dumps(asdict(version))})
+        return version
 
-    def _describe(self, qualified_name: str) -> dict[str, Any]:
-        [[description]] = self.spark.sql(f"DESCRIBE EXTENDED {qualified_name} AS JSON").collect()
-        return json.loads(description)
+    def _load(self, version_id: str) -> Version:
+        stored = self.spark.catalog.getTable(self._stored(version_id))
+        return Version(**json.loads(stored.description))
 
-    def _in_store(self, version_name: str) -> str:
-        return f"{quote(self._store)}.{quote(version_name)}"
+    def _stored(self, version_id: str) -> str:
+        """The name of a version's table."""
+        return f"{quote(self._store)}.{quote(f'{self.name}__{version_id}')}"
 
 
 def folders_of(rows: DataFrame) -> set[str]:
     """The folders whose files a scan reads, after partition pruning."""
     return {unquote(file).rsplit("/", 1)[0] for file in rows.inputFiles()}
+
+
+def _successor(base: Version, notes: Notes | None, files: str) -> Version:
+    return replace(base, previous=base.id, notes={**base.notes, **(notes or {})}, files=files)

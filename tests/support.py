@@ -12,12 +12,15 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemirror.session import report_frame
 
 OUTAGE = "made-up outage"
+SPARK_FAILURE = (PySparkException, Py4JJavaError)
 
 
 def data_dir(scale: str) -> str:
@@ -25,6 +28,10 @@ def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 
+def local_path(location: str) -> Path:
+    return Path(location.removeprefix("file://").removeprefix("file:"))
+
+
 def frame(spark: SparkSession, ddl: str, *rows: Sequence) -> DataFrame:
     return report_frame(spark, rows, ddl)
 
