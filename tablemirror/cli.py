@@ -16,6 +16,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from tablemirror.errors import ConfigurationError, MirrorError
+from tablemirror.jobs import dry_run
 from tablemirror.jobs import mirror as jobs
 from tablemirror.jobs.report import MirrorRunFailed
 from tablemirror.jobs.verify import EQUAL, verify_mirror
@@ -54,7 +55,9 @@ def mirror(arguments: argparse.Namespace) -> None:
     keys = {table: list(filter(None, names.split(","))) for table, names in arguments.key}
     options = jobs.RunOptions(arguments.schema, arguments.tables_at_once, arguments.resume)
     extra = {"keys": keys} if keys else {}
-    _print_report(MODES[arguments.mode](_source(arguments), _mirror(arguments), options, **extra))
+    source, target = _source(arguments), _mirror(arguments)
+    _print_report(MODES[arguments.mode](source, target, options, **extra))
+    dry_run.remember_columns(source, target, arguments.schema)
 
 
 def worklist(arguments: argparse.Namespace) -> None:
@@ -63,6 +66,18 @@ def worklist(arguments: argparse.Namespace) -> None:
     _print({"full_name": item.full_name, "table_name": item.target} for item in items)
 
 
+def plan(arguments: argparse.Namespace) -> None:
+    """Show what each table needs since the last run, without changing anything."""
+    source, target = _source(arguments), _mirror(arguments)
+    _print_report(dry_run.plan_next_run(source, target, arguments.schema))
+
+
+def drift(arguments: argparse.Namespace) -> None:
+    """List the columns added, removed or retyped at the source since the last run."""
+    source, target = _source(arguments), _mirror(arguments)
+    _print_report(dry_run.drift_since_last_run(source, target, arguments.schema))
+
+
 def verify(arguments: argparse.Namespace) -> int:
     """Compare every table of the mirror with the source by checksum."""
     options = jobs.RunOptions(arguments.schema, arguments.tables_at_once)
@@ -118,7 +133,8 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--resume", action="store_true", help="skip what a stopped run finished")
     _add_pairs(sub, "--key", "TABLE=COLUMN,...", "merge key of a table, instead of id")
     add(worklist, _source_arguments)
-    add(verify, _source_arguments, _mirror_arguments)
+    for comparison in (plan, drift, verify):
+        add(comparison, _source_arguments, _mirror_arguments)
     add(rollback, _mirror_arguments).add_argument("table")
     add(expire, _mirror_arguments).add_argument(
         "--keep", type=int, default=2, help="versions to keep per table (default: %(default)s)"

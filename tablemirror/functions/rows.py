@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -50,6 +51,12 @@ def any_null(names: Iterable[str]) -> Column:
     return any_of(column(name).isNull() for name in names)
 
 
+def is_among(name: str, values: Collection[Any]) -> Column:
+    """Whether a column has one of ``values``, among which None stands for null. Never null."""
+    listed = column(name).isNotNull() & column(name).isin([v for v in values if v is not None])
+    return listed | column(name).isNull() if None in values else listed
+
+
 def row_hash(schema: T.StructType, seed: int = 0) -> Column:
     """A 64-bit hash of the row that also depends on where its nulls are.
 

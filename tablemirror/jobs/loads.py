@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablemirror.functions.numbers import floor_div
-from tablemirror.functions.rows import column, exact_text
+from tablemirror.functions.rows import column, exact_text, is_among
 from tablemirror.operators.joins import distinct_keys, lookup_join
 from tablemirror.operators.merge import UpdateRule, merge
 from tablemirror.operators.multiset import compare_checksums, missing_rows
@@ -93,6 +93,22 @@ def load_since_mark(
         merge_into(table, load, keys, notes=notes)
 
 
+def remove_lost_rows(
+    table: MirrorTable, source: DataFrame, scratch: Scratch, keys: Sequence[str] = ("id",)
+) -> DataFrame:
+    """Delete the rows whose key the source no longer has, and return them.
+
+    Merges and loads by update time never see a deletion. This finds them by reading nothing but
+    the source's keys, once. A table that has no such rows is not rewritten.
+    """
+    stored = table.read()
+    gone = distinct_keys(stored, keys).join(distinct_keys(source, keys), list(keys), "anti")
+    lost, found = scratch.save_measured(gone, n_keys=F.count("*"))
+    if found["n_keys"]:
+        table.rewrite(lookup_join(stored, lost, keys, "anti", nulls_match=True))
+    return lookup_join(stored, lost, keys, "semi", nulls_match=True)
+
+
 def append_missing(
     table: MirrorTable, source: DataFrame, window: Column, scratch: Scratch
 ) -> DataFrame:
@@ -112,10 +128,10 @@ def refresh_partitions(table: MirrorTable, source: DataFrame, is_new: Column) ->
     Returns each partition's ``action`` (``untouched``, ``created`` or ``replaced``) with its
     ``rows_before`` and ``rows_after``.
     """
-    partition = table.current().partition_column
+    partition = table.partition_column()
     before = table.read()
     touched = _partition_values(source.where(is_new), partition)
-    table.replace_partitions(source, touched)
+    table.replace_partitions(source.where(is_among(partition, touched)), touched)
 
     def tagged(rows: DataFrame, state: str) -> DataFrame:
         return rows.select(column(partition), F.lit(state).alias("_state"))

@@ -5,12 +5,13 @@ They centre on one self-referencing table with the columns ``id`` and ``parent_i
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablemirror.functions.rows import column
+from tablemirror.functions.rows import column, columns
 from tablemirror.operators.hierarchy import ancestors, descendants
 from tablemirror.operators.joins import distinct_keys, lookup_join
 from tablemirror.operators.validation import ForeignKey
@@ -31,14 +32,10 @@ def copy_subset(
     Of the other ``tables``, the rows are copied that these rows refer to or that refer to them.
     """
     members = scratch.save(ancestors(tables[central], is_chosen, scratch))
-    rows = _linked(tables[central], "id", members, "semi")
-    subset = {central: rows}
-    for name in tables.keys() - {central}:
-        referred = [key for key in foreign_keys if (key.table, key.parent_table) == (central, name)]
-        if referred:
-            values = F.explode(F.array(*[column(key.column) for key in referred]))
-            used = distinct_keys(rows.select(values.alias("id")), ["id"])
-            subset[name] = _linked(tables[name], referred[0].parent_column, used, "semi")
+    subset = {central: _linked(tables[central], "id", members, "semi")}
+    for (name, link), referring in _parents(tables, foreign_keys, central).items():
+        used = subset[central].select(F.explode(F.array(*columns(referring))).alias("id"))
+        subset[name] = _linked(tables[name], link, used.distinct(), "semi")
     for key in _dependents(tables, foreign_keys, central):
         dependent = subset.get(key.table, tables[key.table])
         subset[key.table] = _linked(dependent, key.column, members, "semi")
@@ -79,6 +76,17 @@ def count_dependents(ids: DataFrame, dependent: DataFrame, link: str, name: str)
     return ids.join(counts, "id", "left").fillna(0, [name])
 
 
+def _parents(
+    tables: Mapping[str, DataFrame], foreign_keys: Sequence[ForeignKey], central: str
+) -> dict[tuple[str, str], list[str]]:
+    """For each other table and key that the central one refers to, the columns that do so."""
+    referring = defaultdict(list)
+    for key in foreign_keys:
+        if key.table == central and key.parent_table in tables.keys() - {central}:
+            referring[key.parent_table, key.parent_column].append(key.column)
+    return referring
+
+
 def _dependents(
     tables: Mapping[str, DataFrame], foreign_keys: Sequence[ForeignKey], central: str
 ) -> list[ForeignKey]:

@@ -17,12 +17,21 @@ from tablemirror.operators.consolidate import AMBIGUOUS, latest_or_ambiguous
 from tablemirror.operators.extracts import BATCH, last_delivered, screen_unmergeable
 from tablemirror.operators.joins import lookup_join
 from tablemirror.operators.merge import merge, patch
+from tablemirror.operators.multiset import missing_rows
 from tablemirror.operators.schemas import widen
 from tablemirror.operators.validation import APPLIED, SUPERSEDED, assess_corrections, screen
 from tablemirror.storage import Scratch
 from tablemirror.tables.table import MirrorTable
 
 
+def set_aside(quarantine: MirrorTable, rejected: DataFrame) -> None:
+    """Add to a quarantine the rejected rows that it lacks, so that a repeated run adds none."""
+    if not quarantine.exists():
+        quarantine.replace(rejected)
+    elif not rejected.isEmpty():
+        quarantine.append(missing_rows(rejected, quarantine.read()))
+
+
 def merge_batches(
     table: MirrorTable, extracts: DataFrame, quarantine: MirrorTable, keys: Sequence[str] = ("id",)
 ) -> None:
@@ -32,7 +41,7 @@ def merge_batches(
     same table as a merge per batch.
     """
     accepted, rejected = screen_unmergeable(extracts, keys)
-    quarantine.replace(rejected)
+    set_aside(quarantine, rejected)
     winners = last_delivered(accepted, keys).withColumnRenamed(BATCH, "last_batch_no")
     target = widen(table.read(), winners.select("last_batch_no").schema)
     table.rewrite(merge(target, winners, keys, unique_source=True))
@@ -51,12 +60,13 @@ def merge_latest(
     with a null key part match nothing and are all inserted.
     """
     keyless = any_null(keys)
+    latest = latest_or_ambiguous(source.where(~keyless), keys, order_by)
+    inserts = source.where(keyless).withColumn(AMBIGUOUS, F.lit(False))
     with Scratch(table.spark) as scratch:
-        latest = scratch.save(latest_or_ambiguous(source.where(~keyless), keys, order_by))
-        undecided = lookup_join(source, latest.where(AMBIGUOUS), keys, "semi")
-        quarantine.replace(undecided.withColumn("reason", F.lit("ambiguous_key")))
-        decided = latest.where(~F.col(AMBIGUOUS)).drop(AMBIGUOUS)
-        merge_into(table, decided.union(source.where(keyless)), keys, unique_source=True)
+        candidates = scratch.save(latest.union(inserts))
+        undecided = lookup_join(source, candidates.where(AMBIGUOUS), keys, "semi")
+        set_aside(quarantine, undecided.withColumn("reason", F.lit("ambiguous_key")))
+        merge_into(table, candidates.where(~F.col(AMBIGUOUS)), keys, unique_source=True)
 
 
 def apply_corrections(
@@ -77,7 +87,8 @@ def apply_corrections(
     stored = table.read()
     assessed = scratch.save(assess_corrections(corrections, stored, key, corrected, text, number))
     verdict = F.col("verdict")
-    quarantine.replace(assessed.where(~verdict.isin(APPLIED, SUPERSEDED)))
+    invalid = assessed.where(~verdict.isin(APPLIED, SUPERSEDED))
+    set_aside(quarantine, invalid.drop("value_before", "value_after"))
     applied = assessed.where(verdict == APPLIED)
     values = applied.select(column(key), F.col("value_after").alias(corrected))
     table.rewrite(patch(stored, values, [key], [corrected]))
@@ -100,7 +111,7 @@ def nightly_update(
     """
     faults = {f"null_{name}": column(name).isNull() for name in [*keys, *required]}
     accepted, rejected = screen(extracts, faults)
-    quarantine.replace(rejected)
+    set_aside(quarantine, rejected)
 
     target = table.read().drop("merge_action", "patched")
     winners = last_delivered(accepted, keys)

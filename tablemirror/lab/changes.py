@@ -48,6 +48,17 @@ FROM (FROM specimens_prev EXCEPT FROM source)
 """
 
 
+def change_feed_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring a downstream copy of the previous specimens up to date from the stored feed alone."""
+    downstream = previous_specimens(new_mirror(spark), data_dir)
+    feed = snapshot_change_feed(spark, data_dir)
+    downstream.rewrite(diff.apply_change_feed(downstream.read(), feed))
+    return downstream.read()
+
+
+CHANGE_FEED_REPLAY_SQL = f"WITH {_SOURCE} SELECT * FROM source"
+
+
 def column_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each column changed, was wiped or was filled between the two runs."""
     return diff.column_changes(*_old_and_new(spark, data_dir))
@@ -89,6 +100,15 @@ SELECT id, 'missed_delete' FROM specimens_prev ANTI JOIN specimens USING (id) WH
 """
 
 
+def deleted_row_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the mirrored specimens whose id the source no longer has, and return them."""
+    table = previous_specimens(new_mirror(spark), data_dir)
+    return loads.remove_lost_rows(table, read(spark, data_dir, "specimens"), Scratch(spark))
+
+
+DELETED_ROW_SWEEP_SQL = "SELECT * FROM specimens_prev ANTI JOIN specimens USING (id)"
+
+
 def range_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare source and mirror by ranges of ids, and copy again only the ranges that differ."""
     table = previous_specimens(new_mirror(spark), data_dir)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablemirror.lab.dataset import SPECIMEN_COLUMNS, SPECIMEN_SELECT_LIST, new_mirror, read
-from tablemirror.operators import extracts, temporal
+from tablemirror.operators import extracts
+from tablemirror.operators.temporal import ChangeLog, as_of_join, validity_periods
 from tablemirror.storage import Scratch
 
 VERSIONED_COLUMNS = ("status", "volume_ml", "site_id")
@@ -90,10 +91,10 @@ FROM records GROUP BY batch_no
 """
 
 
-def _specimen_states(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    records = read(spark, data_dir, "specimen_extracts")
-    records = records.select("id", extracts.RECORD, *columns, "updated_at")
-    return temporal.states_over_time(records, ["id"], "updated_at", [extracts.RECORD])
+def _change_log(spark: SparkSession, data_dir: str, key: str, *values: str) -> ChangeLog:
+    records = read(spark, data_dir, "specimen_extracts").withColumnRenamed("id", key)
+    records = records.select(key, extracts.RECORD, *values, "updated_at")
+    return ChangeLog(records, [key], "updated_at", tie_break=[extracts.RECORD])
 
 
 _STATES = """states AS (
@@ -104,12 +105,10 @@ _STATES = """states AS (
 
 def version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every version of a specimen's status, volume and site with its period of validity."""
-    states = _specimen_states(spark, data_dir, *VERSIONED_COLUMNS)
+    changes = _change_log(spark, data_dir, "id", *VERSIONED_COLUMNS)
     history = new_mirror(spark).table("specimen_history")
     with Scratch(spark) as scratch:
-        history.replace(
-            temporal.validity_periods(states, ["id"], "updated_at", VERSIONED_COLUMNS, scratch)
-        )
+        history.replace(validity_periods(changes, VERSIONED_COLUMNS, scratch))
     return history.read()
 
 
@@ -129,10 +128,8 @@ def readings_as_of_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading with the version of its specimen that was valid when it was measured."""
     readings = read(spark, data_dir, "readings")
     readings = readings.select("specimen_id", "run_id", "analyte", "measured_at")
-    states = _specimen_states(spark, data_dir, "status").withColumnRenamed("id", "specimen_id")
-    return temporal.as_of_join(
-        readings, states, ["specimen_id"], "measured_at", "updated_at", Scratch(spark)
-    )
+    changes = _change_log(spark, data_dir, "specimen_id", "status")
+    return as_of_join(readings, "measured_at", changes, Scratch(spark))
 
 
 READINGS_AS_OF_VERSION_SQL = f"""

@@ -49,13 +49,13 @@ def change_set(
 ) -> DataFrame:
     """The source rows that the target lacks (``insert``) or holds differently (``update``).
 
-    Merging them has the effect of merging the whole source. There are no deletions. ``where``
-    restricts the source rows that take part.
+    The source has one row per key. Merging these rows has the effect of merging all of it; there
+    are no deletions. ``where`` restricts the source rows that take part.
     """
     source = conform_by_name(source if where is None else source.where(where), target.schema)
     values = row_of(name for name in target.columns if name not in keys)
     return (
-        lookup_join(source, key_baseline(target, keys), keys)
+        source.join(key_baseline(target, keys), list(keys), "left")
         .select(*columns(target.columns), change_against_baseline(values).alias(CHANGE_TYPE))
         .where(F.col(CHANGE_TYPE).isNotNull())
     )
@@ -107,6 +107,14 @@ def change_feed(old: DataFrame, new: DataFrame, keys: Sequence[str] = ("id",)) -
     return labelled.select(change_type.alias(CHANGE_TYPE), *columns(old.columns))
 
 
+def apply_change_feed(old: DataFrame, feed: DataFrame) -> DataFrame:
+    """The new snapshot's distinct rows, from the old snapshot and the :func:`change_feed`."""
+    names = old.columns
+    arriving = F.col(CHANGE_TYPE).isin(INSERT, UPDATE_AFTER)
+    staying = lookup_join(old, feed.where(~arriving), names, "anti", nulls_match=True)
+    return staying.distinct().union(feed.where(arriving).select(*columns(names)))
+
+
 def column_changes(old: DataFrame, new: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
     """For each non-key column, how many rows had it changed, wiped to null or filled from null.
 

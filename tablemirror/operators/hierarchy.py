@@ -91,14 +91,28 @@ def _climb(links: DataFrame, is_goal: Column, scratch: Scratch) -> DataFrame:
     settled, climbing = start.where(arrived), start.where(~arrived)
     span = 1
     while True:
-        onward = settled.union(climbing).toDF("at", "next", "more_hops", "next_arrived")
+        known = settled.union(climbing)
         for _ in range(JUMPS_PER_PASS):
-            climbing = lookup_join(climbing, onward, ["at"], "inner").selectExpr(
-                "id", "next AS at", "hops + more_hops AS hops", "next_arrived AS arrived"
-            )
+            climbing = _extend(climbing, known)
         moved, seen = scratch.save_measured(climbing, deepest=F.max(F.when(arrived, F.col("hops"))))
         settled, climbing = settled.union(moved.where(arrived)), moved.where(~arrived)
         span *= 1 + JUMPS_PER_PASS
         # Depths have no gaps: if the deepest level in reach is empty, so are all below it.
         if seen["deepest"] != span - 1:
             return settled.union(climbing)
+
+
+def _extend(climbing: DataFrame, known: DataFrame) -> DataFrame:
+    """Lengthen each unfinished climb by the known climb of the row that it has got to.
+
+    A finished climb looks up its own id and ignores the answer. Were it to look up its goal, all
+    rows of a large tree would meet on one key.
+    """
+    asking = climbing.withColumn("asked", F.expr("if(arrived, id, at)"))
+    answers = known.toDF("asked", "next", "more_hops", "next_arrived")
+    return lookup_join(asking, answers, ["asked"], "inner").selectExpr(
+        "id",
+        "if(arrived, at, next) AS at",
+        "if(arrived, hops, hops + more_hops) AS hops",
+        "arrived OR next_arrived AS arrived",
+    )

@@ -165,8 +165,13 @@ def _beside_keys(
 
 
 def _require_single_match(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> None:
-    """Refuse a key that is repeated in the source and present in the target. Reads keys only."""
-    blocking = lookup_join(target.select(*columns(keys)), repeated_keys(source, keys), keys, "semi")
-    example = blocking.first()
+    """Refuse a key that is repeated in the source and present in the target.
+
+    Only keys are read, and those of the target only if the source repeats any.
+    """
+    repeated = repeated_keys(source.where(~any_null(keys)), keys)
+    if repeated.isEmpty():
+        return
+    example = lookup_join(target.select(*columns(keys)), repeated, keys, "semi").first()
     if example is not None:
         raise DuplicateKey(f"several source rows match the target row with {example.asDict()}")

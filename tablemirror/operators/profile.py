@@ -5,11 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import StringType
 
-from tablemirror.functions.rows import column
+from tablemirror.functions.rows import any_of, column
+from tablemirror.session import report_frame
+
+_NAMES = "number int, column_name string"
 
 
 def by_table(reports: Mapping[str, DataFrame]) -> DataFrame:
@@ -21,18 +24,27 @@ def by_table(reports: Mapping[str, DataFrame]) -> DataFrame:
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Per column: ``n_rows``, ``n_nulls``, the exact ``n_distinct``, and ``max_length`` of text.
 
-    The table is scanned once, and each task removes its own repeats of a value before the shuffle.
+    One scan turns the table into cells, each with its column's number and one slot per data type,
+    and equal cells are counted before the shuffle. A distinct count per column would instead copy
+    the whole width of the table for every cell.
     """
-
-    def totals(field: StructField) -> Column:
-        value = column(field.name)
-        is_text = isinstance(field.dataType, StringType)
-        return F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.count("*").alias("n_rows"),
-            (F.count("*") - F.count(value)).alias("n_nulls"),
-            F.count_distinct(value).alias("n_distinct"),
-            (F.max(F.length(value)) if is_text else F.lit(None).cast("int")).alias("max_length"),
-        )
-
-    return rows.agg(F.array(*map(totals, rows.schema)).alias("totals")).select(F.inline("totals"))
+    types = list(dict.fromkeys(field.dataType for field in rows.schema))
+    slots = {data_type: f"slot_{number}" for number, data_type in enumerate(types)}
+    stacked = []
+    for number, field in enumerate(rows.schema):
+        values = [column(field.name) if t == field.dataType else F.lit(None).cast(t) for t in types]
+        stacked += [F.lit(number), *values]
+    cells = rows.select(F.stack(F.lit(len(rows.columns)), *stacked)).toDF("number", *slots.values())
+
+    filled = any_of(F.col(slot).isNotNull() for slot in slots.values())
+    length = F.length(slots[StringType()]) if StringType() in slots else F.lit(None).cast("int")
+    tallies = cells.groupBy(*cells.columns).count()
+    totals = tallies.groupBy("number").agg(
+        F.sum("count").alias("n_rows"),
+        F.sum(F.when(~filled, F.col("count"))).alias("n_nulls"),
+        F.count_if(filled).alias("n_distinct"),
+        F.max(length).alias("max_length"),
+    )
+    names = report_frame(rows.sparkSession, enumerate(rows.columns), _NAMES)
+    profile = names.join(totals, "number", "left").drop("number")
+    return profile.fillna(0, ["n_rows", "n_nulls", "n_distinct"])

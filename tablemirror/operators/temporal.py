@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,39 +14,43 @@ from tablemirror.operators.slices import MIN_ROWS_PER_SLICE, Carry, Slices
 from tablemirror.storage import Scratch
 
 
-def states_over_time(
-    changes: DataFrame, keys: Sequence[str], time: str, tie_break: Sequence[str]
-) -> DataFrame:
-    """One row per key and time: the change with the highest ``tie_break``.
+@dataclass(frozen=True)
+class ChangeLog:
+    """``records`` that each give the state of a key from a ``time`` on, in any order."""
 
-    Changes without a key or a time have no place in a history and are left out.
-    """
-    placed = [*keys, time]
-    return latest_per_key(changes.where(~any_null(placed)), placed, tie_break)
+    records: DataFrame
+    keys: Sequence[str]
+    time: str
+    tie_break: Sequence[str]
+
+    def states(self) -> DataFrame:
+        """One row per key and time: the record with the highest ``tie_break``.
+
+        Records without a key or a time have no place in a history and are left out.
+        """
+        placed = [*self.keys, self.time]
+        return latest_per_key(self.records.where(~any_null(placed)), placed, self.tie_break)
 
 
 def validity_periods(
-    states: DataFrame,
-    keys: Sequence[str],
-    time: str,
+    changes: ChangeLog,
     tracked: Sequence[str],
     scratch: Scratch,
     min_rows_per_slice: int = MIN_ROWS_PER_SLICE,
 ) -> DataFrame:
     """One row per version of each key, with ``version_no``, ``valid_from`` and ``valid_to``.
 
-    ``states`` comes from :func:`states_over_time`. A state opens a version if it differs from the
-    one before it in a ``tracked`` column. The last version has a null ``valid_to``.
+    A state opens a version if it differs from the one before it in a ``tracked`` column. The last
+    version has a null ``valid_to``.
     """
-    states = states.select(
-        *columns(keys), column(time).alias("valid_from"), row_of(tracked).alias("_state")
-    )
-    slices = Slices.plan(states, keys, "valid_from", scratch, min_rows_per_slice)
+    keys, time = changes.keys, column(changes.time)
+    slices = Slices.plan(changes.records, keys, changes.time, scratch, min_rows_per_slice)
+    states = changes.states().select(*columns(keys), time, row_of(tracked).alias("_state"))
     states = slices.assign(states)
 
     previous = F.coalesce(F.lag("_state").over(slices.window), "_state_before")
     openings = (
-        slices.carry(states, states, _state_before=_last_state("valid_from"))
+        slices.carry(states, states, _state_before=_last_state(changes.time))
         .withColumn("_opens", ~F.col("_state").eqNullSafe(previous))
         .where("_opens")
     )
@@ -54,47 +59,54 @@ def validity_periods(
         openings,
         openings,
         _versions_before=Carry(F.count("*"), F.sum),
-        _next_opening=Carry(F.min("valid_from"), F.min, from_later=True),
+        _next_opening=Carry(F.min(time), F.min, from_later=True),
     )
     version_no = F.row_number().over(slices.window) + F.coalesce("_versions_before", F.lit(0))
     return versions.select(
         *columns(keys),
         version_no.cast("int").alias("version_no"),
         "_state.*",
-        "valid_from",
-        F.coalesce(F.lead("valid_from").over(slices.window), "_next_opening").alias("valid_to"),
+        time.alias("valid_from"),
+        F.coalesce(F.lead(time).over(slices.window), "_next_opening").alias("valid_to"),
     )
 
 
 def as_of_join(
     events: DataFrame,
-    states: DataFrame,
-    keys: Sequence[str],
     event_time: str,
-    state_time: str,
+    changes: ChangeLog,
     scratch: Scratch,
     min_rows_per_slice: int = MIN_ROWS_PER_SLICE,
 ) -> DataFrame:
     """Give every event the columns of its key's latest state at or before the event's time.
 
-    ``states`` comes from :func:`states_over_time`. Events without such a state get nulls. Both
-    sides are sorted into one timeline per key, so no event is paired with more than one state.
+    Events without such a state get nulls. Both sides are sorted into one timeline per key, so no
+    event is ever paired with more than one state.
     """
     # A state sorts before the events of its own instant. Those are ordered by input partition,
     # so that even a mass of identical events can be cut into slices.
-    state_place = F.struct(column(state_time).alias("time"), F.lit(-1).alias("tie"))
+    state_place = F.struct(column(changes.time).alias("time"), F.lit(-1).alias("tie"))
     event_place = F.struct(column(event_time).alias("time"), F.spark_partition_id().alias("tie"))
-    state = row_of(name for name in states.columns if name not in keys).alias("_state")
-    placed_states = states.select(*columns(keys), state_place.alias("_place"), state)
-    placed_events = events.withColumn("_place", event_place)
-    timeline = placed_events.unionByName(placed_states, allowMissingColumns=True)
+    keys = changes.keys
+
+    def placed(records: DataFrame) -> DataFrame:
+        state = row_of(name for name in records.columns if name not in keys)
+        return records.select(*columns(keys), state_place.alias("_place"), state.alias("_state"))
+
+    def with_events(states: DataFrame) -> DataFrame:
+        placed_events = events.withColumn("_place", event_place)
+        return placed_events.unionByName(states, allowMissingColumns=True)
+
+    # The slices are planned on the raw records, which can be counted and sampled without a shuffle.
+    unreduced = with_events(placed(changes.records))
+    slices = Slices.plan(unreduced, keys, "_place", scratch, min_rows_per_slice)
+    states = placed(changes.states())
+    timeline = slices.assign(with_events(states))
 
-    slices = Slices.plan(timeline, keys, "_place", scratch, min_rows_per_slice)
-    timeline, placed_states = slices.assign(timeline), slices.assign(placed_states)
     so_far = slices.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     valid = F.coalesce(F.last("_state", ignorenulls=True).over(so_far), "_state_before")
     return (
-        slices.carry(timeline, placed_states, _state_before=_last_state("_place"))
+        slices.carry(timeline, slices.assign(states), _state_before=_last_state("_place"))
         .withColumn("_valid", valid)
         .where(F.col("_state").isNull())
         .select(*columns(events.columns), "_valid.*")
@@ -103,4 +115,4 @@ def as_of_join(
 
 def _last_state(order: str) -> Carry:
     """The state that is in force when a slice begins."""
-    return Carry(F.max_by("_state", order), lambda states: F.last(states, ignorenulls=True))
+    return Carry(F.max_by("_state", column(order)), lambda states: F.last(states, ignorenulls=True))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemirror.operators.joins import lookup_join
+from tablemirror.operators.multiset import MIRROR_COPIES, SOURCE_COPIES, count_copies
 from tablemirror.plans.discovery import (
     COLUMN_KEY,
     DEFAULT_KEY,
@@ -21,20 +22,18 @@ TYPE_COLUMNS = ("data_type", "character_maximum_length", "numeric_precision", "n
 
 def schema_drift(columns: DataFrame, earlier_columns: DataFrame) -> DataFrame:
     """The columns ``added``, ``removed`` or ``retyped`` in tables that both catalogs have."""
-    paired = _pair_columns(columns, earlier_columns)
-    old, new = F.col("old"), F.col("new")
-    lasting_tables = (
-        paired.groupBy(*TABLE_KEY)
-        .agg((F.bool_or(old.isNotNull()) & F.bool_or(new.isNotNull())).alias("in_both"))
-        .where("in_both")
-    )
-    drifted = lookup_join(paired.where(~old.eqNullSafe(new)), lasting_tables, TABLE_KEY, "semi")
+    tables = count_copies(columns.select(*TABLE_KEY), earlier_columns.select(*TABLE_KEY))
+    one_sided = _typed_columns(columns, earlier_columns).where("present <> earlier")
+    old, new = F.col("old_type"), F.col("new_type")
     drift = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("retyped")
-    return drifted.select(
-        *COLUMN_KEY,
-        drift.alias("drift"),
-        old["data_type"].alias("old_type"),
-        new["data_type"].alias("new_type"),
+    return (
+        lookup_join(one_sided, _with_sides(tables).where("present AND earlier"), TABLE_KEY, "semi")
+        .groupBy(*COLUMN_KEY)
+        .agg(
+            F.max(F.when(F.col("earlier"), F.col("data_type"))).alias("old_type"),
+            F.max(F.when(F.col("present"), F.col("data_type"))).alias("new_type"),
+        )
+        .select(*COLUMN_KEY, drift.alias("drift"), old, new)
     )
 
 
@@ -50,12 +49,11 @@ def plan_actions(
     It is the first that applies of ``drop`` (no longer listed), ``skip`` (no columns), ``create``
     (not mirrored yet), ``replace`` (columns changed), ``merge`` (has the key) and ``refresh``.
     """
-    paired = in_schemas(_pair_columns(columns, earlier_columns), schema_like)
-    old, new = F.col("old"), F.col("new")
-    shapes = paired.groupBy(*TABLE_KEY).agg(
-        F.bool_or(new.isNotNull()).alias("has_columns"),
-        F.bool_or(old.isNotNull()).alias("held"),
-        F.bool_or(~old.eqNullSafe(new)).alias("reshaped"),
+    typed = in_schemas(_typed_columns(columns, earlier_columns), schema_like)
+    shapes = typed.groupBy(*TABLE_KEY).agg(
+        F.bool_or("present").alias("has_columns"),
+        F.bool_or("earlier").alias("held"),
+        F.bool_or(F.col("present") != F.col("earlier")).alias("reshaped"),
         F.bool_or(F.col("column_name") == key).alias("keyed"),
     )
     listed = base_tables(tables, schema_like).withColumn("listed", F.lit(True))
@@ -71,10 +69,13 @@ def plan_actions(
     return concerned.select(*TABLE_KEY, action.alias("action"))
 
 
-def _pair_columns(columns: DataFrame, earlier_columns: DataFrame) -> DataFrame:
-    """One row per column of either catalog, with its ``old`` and ``new`` type or null."""
-    column_type = F.struct(*TYPE_COLUMNS)
-    both = columns.select(*COLUMN_KEY, column_type.alias("new")).unionByName(
-        earlier_columns.select(*COLUMN_KEY, column_type.alias("old")), allowMissingColumns=True
-    )
-    return both.groupBy(*COLUMN_KEY).agg(F.max("old").alias("old"), F.max("new").alias("new"))
+def _typed_columns(columns: DataFrame, earlier_columns: DataFrame) -> DataFrame:
+    """One row per column and type, so that a retyped column has one row for each catalog."""
+    described = [*COLUMN_KEY, *TYPE_COLUMNS]
+    return _with_sides(count_copies(columns.select(*described), earlier_columns.select(*described)))
+
+
+def _with_sides(counted: DataFrame) -> DataFrame:
+    """Add whether the ``present`` and the ``earlier`` catalog have each row."""
+    sides = {"present": F.col(SOURCE_COPIES) > 0, "earlier": F.col(MIRROR_COPIES) > 0}
+    return counted.withColumns(sides)

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tablemirror.functions.rows import any_null, columns
 from tablemirror.jobs.loads import merge_into
+from tablemirror.jobs.updates import set_aside
 from tablemirror.operators.consolidate import latest_per_key, stack_layers
 from tablemirror.operators.diff import key_baseline
 from tablemirror.operators.merge import is_newer
@@ -23,10 +24,15 @@ from tablemirror.session import shuffle_partitions
 from tablemirror.storage import new_folder
 from tablemirror.streaming.transforms import changed_records
 from tablemirror.tables.database import Mirror
-from tablemirror.tables.table import MirrorTable
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk instead of in the executors' heaps, of which an increment uploads only its changes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def append_stream(
@@ -61,7 +67,8 @@ def merge_stream(
 
     def apply(increment: DataFrame, _: int) -> None:
         keyless = any_null(keys)
-        _add_distinct(quarantine, increment.where(keyless).withColumn("reason", F.lit("null_key")))
+        rejected = increment.where(keyless).distinct()
+        set_aside(quarantine, rejected.withColumn("reason", F.lit("null_key")))
         winners = latest_per_key(increment.where(~keyless).select(*columns(kept)), keys, order_by)
         newer = is_newer(*order_by)
         merge_into(table, winners, keys, update_when=newer, unique_source=True, evolve_schema=True)
@@ -108,14 +115,6 @@ def change_feed_stream(
     return append_stream(changes, mirror, name, every)
 
 
-def _add_distinct(table: MirrorTable, rows: DataFrame) -> None:
-    """Append the rows that the table does not have yet, once each."""
-    if not table.exists():
-        table.replace(rows.distinct())
-    elif not rows.isEmpty():
-        table.append(rows.distinct().subtract(table.read()))
-
-
 def _folder(mirror: Mirror, name: str) -> str:
     return f"{mirror.folder}/streams/{name}"
 
@@ -127,18 +126,18 @@ def _start(
     every: str | None,
     launch: Callable[[DataStreamWriter], StreamingQuery] = DataStreamWriter.start,
 ) -> StreamingQuery:
-    """Start a stream whose state is on disk, unless the session has chosen a state store itself.
+    """Start a stream with those of the state settings that the session has not made itself.
 
-    Spark's default store holds all state in the executors' heaps. A stream copies the session's
-    settings when it starts, so the choice can be taken back at once.
+    A stream copies the session's settings when it starts, so they can be taken back at once.
     """
     writer = writer.option("checkpointLocation", f"{_folder(mirror, name)}/progress")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     settings = mirror.spark.conf
-    if settings.get(STATE_STORE_SETTING, None) is not None:
-        return launch(writer)
-    settings.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
+    lent = [setting for setting in STATE_SETTINGS if settings.get(setting, None) is None]
+    for setting in lent:
+        settings.set(setting, STATE_SETTINGS[setting])
     try:
         return launch(writer)
     finally:
-        settings.unset(STATE_STORE_SETTING)
+        for setting in lent:
+            settings.unset(setting)

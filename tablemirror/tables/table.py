@@ -17,7 +17,7 @@ from dataclasses import asdict, dataclass, field, replace
 from typing import Any, Literal
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tablemirror.errors import (
     ConcurrentChange,
@@ -26,7 +26,7 @@ from tablemirror.errors import (
     NoEarlierVersion,
     TableNotFound,
 )
-from tablemirror.functions.rows import column, quote
+from tablemirror.functions.rows import is_among, quote
 from tablemirror.operators.schemas import conform_by_name, conform_by_position
 from tablemirror.sources.partitioned import NULL_PARTITION, balanced
 from tablemirror.storage import list_names, new_folder, unique_id
@@ -132,23 +132,29 @@ class MirrorTable:
         self.spark.catalog.createTable(self._stored(version.id), path, "parquet")
         self.publish(self._save(version))
 
+    def partition_column(self) -> str:
+        """The column that the table is partitioned by. It must have one."""
+        name = self.current().partition_column
+        if name is None:
+            raise ConfigurationError(f"{self.qualified_name} is not partitioned")
+        return name
+
     def read_partitions(self, values: Collection[Any]) -> DataFrame:
         """The rows of the partitions with these values, among which None is the null partition."""
-        current = self.current()
-        return self.read(current).where(self._in_partitions(current, values))
+        return self.read().where(is_among(self.partition_column(), values))
 
     def replace_partitions(
         self, rows: DataFrame, values: Collection[Any], notes: Notes | None = None
     ) -> None:
-        """Give the partitions with these ``values`` their share of ``rows``, all in one step.
+        """Replace the partitions with these ``values`` by ``rows``, which lie in them, in one step.
 
         The new version points at the folders of all other partitions, which are not rewritten.
         """
         base = self.current()
-        old, replaced = self.read(base), self._in_partitions(base, values)
-        rows = conform_by_name(rows, old.schema).where(replaced)
+        others = self.read(base).where(~is_among(self.partition_column(), values))
+        rows = conform_by_name(rows, others.schema)
         version = self._write(rows, _successor(base, notes, "shared"))
-        self._link_partitions(version, folders_of(old.where(~replaced)))
+        self._link_partitions(version, folders_of(others))
         self.publish(version)
 
     def stage(
@@ -200,13 +206,6 @@ class MirrorTable:
             statement = f"ALTER TABLE {self._stored(version.id)} ADD {' '.join(clauses)}"
             self.spark.sql(statement, args=arguments)
 
-    def _in_partitions(self, version: Version, values: Collection[Any]) -> Column:
-        if version.partition_column is None:
-            raise ConfigurationError(f"{self.qualified_name} is not partitioned")
-        partition = column(version.partition_column)
-        listed = partition.isNotNull() & partition.isin([v for v in values if v is not None])
-        return listed | partition.isNull() if None in values else listed
-
     def _point_at(self, version_id: str, verb: str) -> None:
         stored = self._stored(version_id)
         self.spark.sql(f"{verb} VIEW {self.qualified_name} AS SELECT * FROM {stored}")

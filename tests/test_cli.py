@@ -48,6 +48,23 @@ def test_a_mirrors_life(spark, database, mirror, run, monkeypatch):
     assert run("rollback", *target, "kits") == (1, [])
 
 
+def test_plan_and_drift_compare_with_the_last_run(spark, database, mirror, run):
+    def planned():
+        return {line["table_name"]: line["action"] for line in run("plan", *both)[1]}
+
+    both = ["--url", database.connection.url, "--mirror", mirror.name]
+    for name in ("same", "widened", "lost"):
+        database.insert(name, spark.range(1))
+    assert set(planned().values()) == {"create"}
+    run("mirror", *both)
+    database.execute(
+        'ALTER TABLE "public"."widened" ADD COLUMN "gained" DATE', 'DROP TABLE "public"."lost"'
+    )
+    assert planned() == {"same": "merge", "widened": "replace", "lost": "drop"}
+    [line] = run("drift", *both)[1]
+    assert (line["column_name"], line["drift"], line["new_type"]) == ("gained", "added", "date")
+
+
 def test_lab_jobs_are_listed_and_run(spark, run, tmp_path):
     assert "merge_upsert" in [line["job"] for line in run("lab")[1]]
     output = str(tmp_path / "plan")
@@ -65,7 +82,7 @@ rows = spark.sql(
 )
 log.replace(spark.range(1))
 log.replace(rows, "part")
-log.replace_partitions(rows.withColumn("id", rows.id * 10), [2])
+log.replace_partitions(rows.where("part = 2").withColumn("id", rows.id * 10), [2])
 log.delete_all()
 """
 READER = """

@@ -71,6 +71,17 @@ def test_rows_merged_by_hand_do_not_move_the_mark(spark, table):
     assert loads.high_water_mark(table, "version") == "25"
 
 
+def test_lost_rows_are_removed_once(spark, table, scratch):
+    table.append(frame(spark, ROWS, (None, 0, 1), STORED[0]))
+    keys = frame(spark, "id int", [2], [3], [4], [5])
+    removed = loads.remove_lost_rows(table, keys, scratch)
+    assert bag(removed) == bag([STORED[0], STORED[0], (None, 0, 1)])
+    assert bag(table.read()) == bag(STORED[1:])
+    swept = table.current()
+    assert loads.remove_lost_rows(table, keys, scratch).isEmpty()
+    assert table.current() == swept
+
+
 def test_a_second_top_up_appends_nothing(spark, table, scratch):
     source = frame(spark, ROWS, *STORED, STORED[1], (7, 30, 1), (8, 5, 1))
     window = F.col("version") >= 20
@@ -109,6 +120,12 @@ def test_unmergeable_records_are_quarantined_with_batch_and_reason(spark, table,
     )
 
 
+def test_a_quarantine_grows_with_each_run_but_not_with_a_repeat(spark, quarantine):
+    for rejected in ([[1], [1]], [[1], [1]], [], [[2]]):
+        updates.set_aside(quarantine, frame(spark, "id int", *rejected))
+    assert bag(quarantine.read()) == bag([[1], [1], [2]])
+
+
 def test_all_source_rows_of_an_ambiguous_key_are_quarantined(spark, table, quarantine):
     undecided = [(1, 11, 1), (1, 12, 1), (1, 12, 2)]
     source = frame(spark, ROWS, *undecided, (2, 21, 2), (2, 21, 2))

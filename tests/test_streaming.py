@@ -55,7 +55,8 @@ def test_redeliveries_are_dropped_however_late(spark, mirror, deliver):
     second = [(NAN, None, 9_999), (NAN, "", 4), (-0.0, "a", 0)]
     kept = deliver(start, "value double, remark string, sent int", first, second)
     assert kept == bag([(NAN, None), (NAN, ""), (0.0, "a")])
-    assert spark.conf.get(sinks.STATE_STORE_SETTING, None) is None
+    assert list(local_path(mirror.folder).rglob("*.changelog"))
+    assert not any(spark.conf.get(setting, None) for setting in sinks.STATE_SETTINGS)
 
 
 def test_late_rows_count_in_their_own_hour(mirror, deliver):

@@ -159,6 +159,14 @@ def test_replacing_partitions_leaves_the_files_of_others_alone(
     assert bag(table.read()) == bag([(1, kept), (4, replaced)])
 
 
+def test_rows_for_a_partition_that_is_not_being_replaced_are_refused(spark, mirror):
+    table = mirror.table("log")
+    table.replace(frame(spark, "n int, part int", (1, 1), (2, 2)), "part")
+    with pytest.raises(SPARK_FAILURE, match="PARTITIONS_ALREADY_EXIST"):
+        table.replace_partitions(frame(spark, "n int, part int", (3, 1)), [2])
+    assert bag(table.read()) == bag([(1, 1), (2, 2)])
+
+
 def test_an_append_to_shared_partitions_ends_the_way_back(spark, mirror):
     table = mirror.table("log")
     table.replace(frame(spark, "n int, part int", (1, 1), (2, 2)), "part")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablemirror.operators.slices import Slices
-from tablemirror.operators.temporal import as_of_join, states_over_time, validity_periods
+from tablemirror.operators.temporal import ChangeLog, as_of_join, validity_periods
 from tests.support import bag, frame
 
 CHANGES = "id int, at int, number int, state string"
@@ -40,8 +40,8 @@ def test_validity_periods(spark, scratch, slice_size):
         for number, (row, after) in enumerate(zip_longest(openings, openings[1:]), 1):
             expected.append((key, number, row[3], row[1], after and after[1]))
 
-    states = states_over_time(frame(spark, CHANGES, *changes), ["id"], "at", ["number"])
-    periods = validity_periods(states, ["id"], "at", ["state"], scratch, slice_size)
+    history = ChangeLog(frame(spark, CHANGES, *changes), ["id"], "at", ["number"])
+    periods = validity_periods(history, ["state"], scratch, slice_size)
     assert bag(periods) == bag(expected)
 
 
@@ -57,9 +57,9 @@ def test_as_of_join(spark, scratch, slice_size):
         valid = [row[1:] for row in known if at is not None and row[0] == key and row[1] <= at]
         expected.append((key, at, *(valid[-1] if valid else [None] * 3)))
 
-    states = states_over_time(frame(spark, CHANGES, *changes), ["id"], "at", ["number"])
+    history = ChangeLog(frame(spark, CHANGES, *changes), ["id"], "at", ["number"])
     log = frame(spark, "id int, seen int", *events).repartition(7)
-    assert bag(as_of_join(log, states, ["id"], "seen", "at", scratch, slice_size)) == bag(expected)
+    assert bag(as_of_join(log, "seen", history, scratch, slice_size)) == bag(expected)
 
 
 def test_only_hot_keys_are_cut_and_into_ordered_slices_of_like_size(spark, scratch):
