@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablemirror.functions.numbers import floor_div
 from tablemirror.functions.rows import column, exact_text, is_among
-from tablemirror.operators.joins import distinct_keys, lookup_join
+from tablemirror.operators.joins import JoinType, distinct_keys, salted_join
 from tablemirror.operators.merge import UpdateRule, merge
 from tablemirror.operators.multiset import compare_checksums, missing_rows
 from tablemirror.operators.schemas import conform_by_name, widen
@@ -51,7 +51,7 @@ def merge_into(
         return
     affected = conform_by_name(source, stored.schema)
     if partition not in keys:
-        affected = affected.union(lookup_join(stored, distinct_keys(source, keys), keys, "semi"))
+        affected = affected.union(salted_join(stored, distinct_keys(source, keys), keys, "semi"))
     touched = _partition_values(affected, partition)
     table.replace_partitions(merged(table.read_partitions(touched)), touched, notes)
 
@@ -105,8 +105,8 @@ def remove_lost_rows(
     gone = distinct_keys(stored, keys).join(distinct_keys(source, keys), list(keys), "anti")
     lost, found = scratch.save_measured(gone, n_keys=F.count("*"))
     if found["n_keys"]:
-        table.rewrite(lookup_join(stored, lost, keys, "anti", nulls_match=True))
-    return lookup_join(stored, lost, keys, "semi", nulls_match=True)
+        table.rewrite(salted_join(stored, lost, keys, "anti", nulls_match=True))
+    return salted_join(stored, lost, keys, "semi", nulls_match=True)
 
 
 def append_missing(
@@ -169,9 +169,9 @@ def repair_ranges(
     )
     faulty = ranges.where("differs").select(F.col("range_no").alias("_range_no"))
 
-    def in_faulty_ranges(rows: DataFrame, how: str) -> DataFrame:
+    def in_faulty_ranges(rows: DataFrame, how: JoinType) -> DataFrame:
         numbered = rows.withColumn("_range_no", range_no)
-        return lookup_join(numbered, faulty, ["_range_no"], how, nulls_match=True).drop("_range_no")
+        return salted_join(numbered, faulty, ["_range_no"], how, nulls_match=True).drop("_range_no")
 
     if found["faulty"]:
         table.rewrite(in_faulty_ranges(stored, "anti").union(in_faulty_ranges(source, "semi")))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablemirror.functions.rows import column, columns
 from tablemirror.operators.hierarchy import ancestors, descendants
-from tablemirror.operators.joins import distinct_keys, lookup_join
+from tablemirror.operators.joins import JoinType, distinct_keys, salted_join
 from tablemirror.operators.validation import ForeignKey
 from tablemirror.storage import Scratch
 from tablemirror.tables.database import Mirror
@@ -95,6 +95,6 @@ def _dependents(
     return [key for key in foreign_keys if key.parent_table == central and key.table in others]
 
 
-def _linked(rows: DataFrame, link: str, ids: DataFrame, how: str) -> DataFrame:
+def _linked(rows: DataFrame, link: str, ids: DataFrame, how: JoinType) -> DataFrame:
     """The rows whose ``link`` is (``semi``) or is not (``anti``) among the unique ``ids``."""
-    return lookup_join(rows, ids.select(F.col("id").alias(link)), [link], how)
+    return salted_join(rows, ids.select(F.col("id").alias(link)), [link], how)

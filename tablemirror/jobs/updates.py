@@ -15,7 +15,7 @@ from tablemirror.functions.rows import any_null, column
 from tablemirror.jobs.loads import merge_into
 from tablemirror.operators.consolidate import AMBIGUOUS, latest_or_ambiguous
 from tablemirror.operators.extracts import BATCH, last_delivered, screen_unmergeable
-from tablemirror.operators.joins import lookup_join
+from tablemirror.operators.joins import salted_join
 from tablemirror.operators.merge import merge, patch
 from tablemirror.operators.multiset import missing_rows
 from tablemirror.operators.schemas import widen
@@ -64,7 +64,7 @@ def merge_latest(
     inserts = source.where(keyless).withColumn(AMBIGUOUS, F.lit(False))
     with Scratch(table.spark) as scratch:
         candidates = scratch.save(latest.union(inserts))
-        undecided = lookup_join(source, candidates.where(AMBIGUOUS), keys, "semi")
+        undecided = salted_join(source, candidates.where(AMBIGUOUS), keys, "semi")
         set_aside(quarantine, undecided.withColumn("reason", F.lit("ambiguous_key")))
         merge_into(table, candidates.where(~F.col(AMBIGUOUS)), keys, unique_source=True)
 
@@ -117,4 +117,4 @@ def nightly_update(
     winners = last_delivered(accepted, keys)
     merged = merge(target, winners, keys, action_column="merge_action", unique_source=True)
     fixed_columns = [name for name in fixes.columns if name not in keys]
-    table.rewrite(patch(merged, fixes, keys, fixed_columns, flag="patched"))
+    table.rewrite(patch(merged, fixes, keys, fixed_columns, flag="patched", skewed_like=target))

@@ -28,13 +28,13 @@ SNAPSHOT_REPLACE_SQL = "SELECT * FROM specimens"
 
 def source_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count specimens by status at the source and in the mirror, side by side in one query."""
-    stored = new_mirror(spark).table("specimens")
+    mirror = new_mirror(spark)
+    stored, view = mirror.table("specimens"), f"{mirror.name}_source_specimens"
     stored.replace(read(spark, data_dir, "specimens_prev"))
-    live = SourceTable(dataset.SCHEMA, "specimens")
-    register_view(dataset.source(spark, data_dir), live, "source_specimens")
+    register_view(dataset.source(spark, data_dir), SourceTable(dataset.SCHEMA, "specimens"), view)
     return spark.sql(f"""
         SELECT status, count_if(at_source) AS source_rows, count_if(NOT at_source) AS mirror_rows
-        FROM (SELECT status, true AS at_source FROM source_specimens
+        FROM (SELECT status, true AS at_source FROM {view}
               UNION ALL
               SELECT status, false FROM {stored.qualified_name})
         GROUP BY status

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablemirror.jobs import related
 from tablemirror.lab.dataset import FOREIGN_KEYS, new_mirror, path_of, read, read_all
 from tablemirror.operators.hierarchy import load_levels
-from tablemirror.operators.joins import lookup_join
+from tablemirror.operators.joins import salted_join
 from tablemirror.storage import Scratch
 
 SUBSET_STATUS = "in_testing"
@@ -44,7 +44,7 @@ def mirror_subset_closure(spark: SparkSession, data_dir: str) -> DataFrame:
 
     specimens, subjects, readings = (mirror.table(name).read() for name in tables)
     known = subjects.select(F.col("id").alias("subject_id"), F.lit(True).alias("known"))
-    described = lookup_join(members.join(specimens, "id"), known, ["subject_id"]).select(
+    described = members.join(salted_join(specimens, known, ["subject_id"]), "id").select(
         "id", "hops", F.col("known").isNotNull().alias("has_subject")
     )
     return related.count_dependents(described, readings, "specimen_id", "n_readings")
@@ -77,7 +77,7 @@ def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 
     withdrawn = read(spark, data_dir, "subjects").where(F.col("consent") == WITHDRAWN)
     withdrawn = withdrawn.select(F.col("id").alias("subject_id"))
-    starts = lookup_join(before["specimens"], withdrawn, ["subject_id"], "semi")
+    starts = salted_join(before["specimens"], withdrawn, ["subject_id"], "semi")
     deleted = related.cascade_delete(mirror, FOREIGN_KEYS, "specimens", starts, Scratch(spark))
 
     deleted = related.count_dependents(deleted, before["readings"], "specimen_id", "n_readings")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablemirror.functions.times import month_start
 from tablemirror.lab.dataset import new_mirror, read_all
-from tablemirror.operators.joins import lookup_join
+from tablemirror.operators.joins import salted_join
 from tablemirror.sources.catalog import read_by_name
 
 
@@ -26,7 +26,7 @@ def mirror_site_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("specimen_id").alias("id"), month_start(F.col("recorded_at")).alias("recorded_month")
     ).agg(F.count("*").alias("n_readings"), F.count("flag").alias("n_flagged"))
     known_sites = sites.select(F.col("id").alias("site"), F.col("id").alias("site_id"), "site_name")
-    collected = lookup_join(specimens.selectExpr("id", "site_id AS site"), known_sites, ["site"])
+    collected = salted_join(specimens.selectExpr("id", "site_id AS site"), known_sites, ["site"])
     return (
         per_specimen.join(collected, "id", "left")
         .groupBy("site_id", "recorded_month", "site_name")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablemirror.functions.rows import any_null, column, columns, row_of
-from tablemirror.operators.joins import lookup_join
+from tablemirror.operators.joins import salted_join
 from tablemirror.operators.multiset import MIRROR_COPIES, SOURCE_COPIES, count_copies
 from tablemirror.operators.schemas import conform_by_name
 
@@ -103,16 +103,15 @@ def change_feed(old: DataFrame, new: DataFrame, keys: Sequence[str] = ("id",)) -
         .when(in_new, INSERT)
         .otherwise(DELETE)
     )
-    labelled = lookup_join(one_sided, lasting_keys, keys)
+    labelled = salted_join(one_sided, lasting_keys, keys, skewed_like=old)
     return labelled.select(change_type.alias(CHANGE_TYPE), *columns(old.columns))
 
 
 def apply_change_feed(old: DataFrame, feed: DataFrame) -> DataFrame:
     """The new snapshot's distinct rows, from the old snapshot and the :func:`change_feed`."""
-    names = old.columns
-    arriving = F.col(CHANGE_TYPE).isin(INSERT, UPDATE_AFTER)
-    staying = lookup_join(old, feed.where(~arriving), names, "anti", nulls_match=True)
-    return staying.distinct().union(feed.where(arriving).select(*columns(names)))
+    arrives, values = F.col(CHANGE_TYPE).isin(INSERT, UPDATE_AFTER), columns(old.columns)
+    staying = count_copies(feed.where(~arrives), old).where(F.col(SOURCE_COPIES) == 0)
+    return staying.select(*values).union(feed.where(arrives).select(*values))
 
 
 def column_changes(old: DataFrame, new: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
@@ -122,7 +121,7 @@ def column_changes(old: DataFrame, new: DataFrame, keys: Sequence[str] = ("id",)
     """
     compared = [name for name in old.columns if name not in keys]
     new = conform_by_name(new, old.schema).select(*columns(keys), row_of(compared).alias("_new"))
-    pairs = lookup_join(old.distinct(), new, keys, "inner")
+    pairs = salted_join(old.distinct(), new, keys, "inner", skewed_like=old)
 
     def counts(name: str) -> Column:
         before, after = column(name), F.col("_new")[name]

@@ -17,7 +17,7 @@ from tablemirror.functions.rows import any_null, column, columns, row_of
 from tablemirror.functions.times import seconds_between
 from tablemirror.operators.consolidate import latest_per_key
 from tablemirror.operators.diff import INSERT, UPDATE, change_against_baseline, key_baseline
-from tablemirror.operators.joins import distinct_keys, lookup_join
+from tablemirror.operators.joins import distinct_keys, salted_join
 from tablemirror.operators.medians import exact_medians
 from tablemirror.operators.validation import Screened, screen
 
@@ -40,7 +40,7 @@ def screen_unmergeable(extracts: DataFrame, keys: Sequence[str] = ("id",)) -> Sc
         .where("_contested")
     )
     accepted, rejected = screen(
-        lookup_join(extracts, contested, [*keys, BATCH]),
+        salted_join(extracts, contested, [*keys, BATCH]),
         {"null_key": any_null(keys), "repeated_key": F.col("_contested")},
     )
     return Screened(accepted.drop("_contested"), rejected.drop("_contested").distinct())
@@ -56,7 +56,7 @@ def audit_keys(extracts: DataFrame, target: DataFrame, keys: Sequence[str] = ("i
     keyless = any_null(keys)
     repeated = ~keyless & (F.col("_rows") > 1)
     return (
-        lookup_join(per_key, held, keys)
+        per_key.join(held, list(keys), "left")
         .groupBy(BATCH)
         .agg(
             F.sum("_rows").alias("n_rows"),
@@ -117,7 +117,7 @@ def lag_report(extracts: DataFrame, version: str, keys: Sequence[str] = ("id",))
         .withColumn("_newest", F.max("_newest").over(earlier_batches))
     )
     totals = (
-        lookup_join(records, delivered, [*keys, BATCH])
+        salted_join(records, delivered, [*keys, BATCH], skewed_like=extracts)
         .groupBy(BATCH)
         .agg(
             F.count("*").alias("n_records"),

@@ -1,9 +1,9 @@
 """Walks along the parent links of a self-referencing table, to any depth and through cycles.
 
 Each function takes ``links`` with the columns ``id`` (unique, never null) and ``parent_id``.
-They use pointer jumping: a pass multiplies the distance covered by ``1 + JUMPS_PER_PASS``, so a
-chain of a million rows takes ten passes. Every pass is written to scratch storage, which keeps
-plans short and lets the walk go on after an executor is lost.
+They use pointer jumping: a pass doubles the distance covered, so a chain of a million rows takes
+twenty passes. Every pass is written to scratch storage, which keeps plans short and lets the walk
+go on after an executor is lost.
 """
 
 from __future__ import annotations
@@ -11,11 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablemirror.operators.joins import lookup_join
+from tablemirror.operators.joins import salted_join
 from tablemirror.storage import Scratch
 
-JUMPS_PER_PASS = 3
-
 
 def load_levels(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Each row's ``root_id`` and ``load_level``, its number of steps below that root.
@@ -23,7 +21,7 @@ def load_levels(links: DataFrame, scratch: Scratch) -> DataFrame:
     A root has no parent in the table. A row on or below a cycle reaches none and is ``blocked``.
     """
     parents = links.select(F.col("id").alias("parent_id"), F.lit(True).alias("has_parent"))
-    marked = lookup_join(links.select("id", "parent_id"), parents, ["parent_id"])
+    marked = salted_join(links.select("id", "parent_id"), parents, ["parent_id"])
     climbed = _climb(scratch.save(marked), F.col("has_parent").isNull(), scratch)
     arrived = F.col("arrived")
     return climbed.select(
@@ -43,34 +41,24 @@ def descendants(links: DataFrame, is_start: Column, scratch: Scratch) -> DataFra
 def ancestors(links: DataFrame, is_start: Column, scratch: Scratch) -> DataFrame:
     """The rows passing ``is_start`` and all above them, with the fewest ``hops`` from a start."""
     # Before each pass, `reached` has all ids fewer than `span` steps above a start, and `jumps`
-    # leads from an id to the one exactly `span` steps above it.
-    reached = links.where(is_start).select(F.col("id").alias("at"), F.lit(0).alias("hops"))
-    jumps = links.where(F.col("parent_id").isNotNull()).select("id", F.col("parent_id").alias("at"))
+    # leads from an id to the one exactly `span` steps above it. One join moves both along `jumps`.
+    no_id = F.lit(None).cast(links.schema["id"].dataType)
+    reached = links.where(is_start).select(no_id, "id", F.lit(0)).toDF("id", "at", "hops")
+    jumps = links.select("id", "parent_id", F.lit(1)).toDF("id", "at", "hops").dropna()
+    is_jump = F.col("id").isNotNull()
     span = 1
     while True:
-        found = moved = reached
-        for _ in range(JUMPS_PER_PASS):
-            moved = _jump(moved, jumps).withColumn("hops", F.col("hops") + span)
-            found = found.unionByName(moved)
-        nearest = found.groupBy("at").agg(F.min("hops").alias("hops"))
-        reached, seen = scratch.save_measured(nearest, farthest=F.max("hops"))
-        span *= 1 + JUMPS_PER_PASS
+        onward = jumps.selectExpr("id AS at", "at AS next")
+        moved = salted_join(reached.union(jumps), onward, ["at"], "inner")
+        found = reached.union(moved.select("id", "next", F.col("hops") + span))
+        nearest, seen = scratch.save_measured(
+            found.groupBy("id", "at").agg(F.min("hops").alias("hops")),
+            farthest=F.max(F.when(~is_jump, F.col("hops"))),
+        )
+        reached, jumps = nearest.where(~is_jump), nearest.where(is_jump)
+        span *= 2
         if seen["farthest"] != span - 1:
-            break
-        longer = jumps
-        for _ in range(JUMPS_PER_PASS):
-            longer = _jump(longer, jumps)
-        jumps = scratch.save(longer)
-
-    named = reached.select(F.col("at").alias("id"), F.col("hops").cast("int"))
-    return named.join(links.select("id"), "id", "semi")
-
-
-def _jump(walkers: DataFrame, jumps: DataFrame) -> DataFrame:
-    """Move each walker from ``at`` along its jump. Those without one have left the table."""
-    onward = jumps.select(F.col("id").alias("at"), F.col("at").alias("next"))
-    moved = lookup_join(walkers, onward, ["at"], "inner")
-    return moved.withColumn("at", F.col("next")).drop("next")
+            return reached.selectExpr("at AS id", "hops").join(links.select("id"), "id", "semi")
 
 
 def _climb(links: DataFrame, is_goal: Column, scratch: Scratch) -> DataFrame:
@@ -87,32 +75,18 @@ def _climb(links: DataFrame, is_goal: Column, scratch: Scratch) -> DataFrame:
         goal.alias("arrived"),
     )
     arrived = F.col("arrived")
-    # Before each pass, `settled` has the rows fewer than `span` steps below a goal.
+    # Before each pass, `settled` has the rows fewer than `span` steps below a goal, and the others
+    # have climbed `span` steps. Each of these then adds the climb of the row that it has got to.
     settled, climbing = start.where(arrived), start.where(~arrived)
     span = 1
     while True:
-        known = settled.union(climbing)
-        for _ in range(JUMPS_PER_PASS):
-            climbing = _extend(climbing, known)
-        moved, seen = scratch.save_measured(climbing, deepest=F.max(F.when(arrived, F.col("hops"))))
+        onward = settled.union(climbing).toDF("at", "next", "more_hops", "next_arrived")
+        extended = salted_join(climbing, onward, ["at"], "inner").selectExpr(
+            "id", "next AS at", "hops + more_hops AS hops", "next_arrived AS arrived"
+        )
+        moved, seen = scratch.save_measured(extended, deepest=F.max(F.when(arrived, F.col("hops"))))
         settled, climbing = settled.union(moved.where(arrived)), moved.where(~arrived)
-        span *= 1 + JUMPS_PER_PASS
+        span *= 2
         # Depths have no gaps: if the deepest level in reach is empty, so are all below it.
         if seen["deepest"] != span - 1:
             return settled.union(climbing)
-
-
-def _extend(climbing: DataFrame, known: DataFrame) -> DataFrame:
-    """Lengthen each unfinished climb by the known climb of the row that it has got to.
-
-    A finished climb looks up its own id and ignores the answer. Were it to look up its goal, all
-    rows of a large tree would meet on one key.
-    """
-    asking = climbing.withColumn("asked", F.expr("if(arrived, id, at)"))
-    answers = known.toDF("asked", "next", "more_hops", "next_arrived")
-    return lookup_join(asking, answers, ["asked"], "inner").selectExpr(
-        "id",
-        "if(arrived, at, next) AS at",
-        "if(arrived, hops, hops + more_hops) AS hops",
-        "arrived OR next_arrived AS arrived",
-    )

@@ -9,19 +9,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemirror.functions.rows import any_null, columns, quote
+from tablemirror.operators.sketches import hot_keys
+from tablemirror.session import is_broadcast_size, shuffle_partitions
+
+JoinType = Literal["left", "inner", "semi", "anti"]
+
+HOT_SHARE = 0.01
+
+_SALT = "_salt"
 
 
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    how: Literal["left", "inner", "semi", "anti"] = "left",
+    how: JoinType = "left",
     *,
     nulls_match: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to ``lookup``, which has at most one row per key.
 
-    Spark broadcasts the lookup if it finds it small. If not, adaptive execution splits a hot key
+    Spark broadcasts the lookup if it finds it small. If not, adaptive execution can split a hot key
     of ``rows`` over many tasks, but only where both sides come straight out of a shuffle. A
     lookup just aggregated by the same keys would keep its partitioning and prevent that. Null-safe
     equality hashes the keys differently and so always gives it a shuffle of its own.
@@ -36,6 +44,43 @@ def lookup_join(
     return joined.select("many.*", *looked_up)
 
 
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: JoinType = "left",
+    *,
+    nulls_match: bool = False,
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
+    """A :func:`lookup_join` that spreads the hottest keys itself, whatever the session's settings.
+
+    Unless a side is small, it first scans the keys of ``rows`` for those on 1% or more of them,
+    null included. The rows of such a key go to one task per input partition, and its one lookup
+    row is repeated for each of these tasks.
+
+    :param skewed_like: a table with the same hot keys, to scan if ``rows`` is costly to compute.
+    """
+    if is_broadcast_size(lookup) or is_broadcast_size(rows) or not _hash_alike(rows, lookup, keys):
+        return lookup_join(rows, lookup, keys, how, nulls_match=nulls_match)
+    key_hash = F.xxhash64(*columns(keys))
+    hashes = (rows if skewed_like is None else skewed_like).select(key_hash.alias("hash"))
+    hot = [found.key_value for found in hot_keys(hashes, ["hash"], HOT_SHARE).collect()]
+    if not hot:
+        return lookup_join(rows, lookup, keys, how, nulls_match=nulls_match)
+
+    salts = F.when(key_hash.isin(hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
+    spread = rows.withColumn(_SALT, F.spark_partition_id() % salts)
+    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup_join(spread, repeated, [*keys, _SALT], how, nulls_match=nulls_match).drop(_SALT)
+
+
 def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys of ``rows``, once each, as the lookup of a semi or anti join."""
     return rows.select(*columns(keys)).distinct()
+
+
+def _hash_alike(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether equal keys of the two sides are sure to have equal hashes."""
+    types, lookup_types = dict(rows.dtypes), dict(lookup.dtypes)
+    return all(types[key] == lookup_types[key] and "collate" not in types[key] for key in keys)

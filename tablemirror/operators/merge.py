@@ -16,7 +16,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from tablemirror.errors import DuplicateKey
 from tablemirror.functions.rows import any_null, any_of, column, columns
 from tablemirror.operators.consolidate import repeated_keys
-from tablemirror.operators.joins import distinct_keys, lookup_join
+from tablemirror.operators.joins import distinct_keys, lookup_join, salted_join
 from tablemirror.operators.schemas import conform_by_name, require_columns
 
 # What a merge did to a row.
@@ -85,7 +85,7 @@ def merge(
     matched = new[keys[0]].isNotNull()
     overwrite = matched if update_when is None else matched & update_when(old, new)
 
-    existing = lookup_join(target, incoming, keys)
+    existing = salted_join(target, incoming, keys)
     held = distinct_keys(target, keys).withColumn(_HELD, F.lit(True))
     unmatched = lookup_join(incoming, held, keys).where(F.col(_HELD).isNull())
     unmatched = unmatched.select(*[value.alias(name) for name, value in new.items()])
@@ -133,11 +133,13 @@ def patch(
     *,
     flag: str | None = None,
     unique_source: bool = False,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Overwrite ``patched_columns`` in the rows that ``corrections`` matches. Never inserts.
 
     :param flag: adds a column that tells whether a correction matched the row.
     :param unique_source: as in :func:`merge`.
+    :param skewed_like: as in :func:`~tablemirror.operators.joins.salted_join`.
     """
     carried = [*keys, *patched_columns]
     require_columns(target, carried)
@@ -152,7 +154,7 @@ def patch(
         values[name] = F.when(matched, new[name]).otherwise(values[name]).alias(name)
     if flag is not None:
         values[flag] = matched.alias(flag)
-    return lookup_join(target, incoming, keys).select(*values.values())
+    return salted_join(target, incoming, keys, skewed_like=skewed_like).select(*values.values())
 
 
 def _beside_keys(
@@ -172,6 +174,6 @@ def _require_single_match(target: DataFrame, source: DataFrame, keys: Sequence[s
     repeated = repeated_keys(source.where(~any_null(keys)), keys)
     if repeated.isEmpty():
         return
-    example = lookup_join(target.select(*columns(keys)), repeated, keys, "semi").first()
+    example = distinct_keys(target, keys).join(repeated, list(keys), "semi").first()
     if example is not None:
         raise DuplicateKey(f"several source rows match the target row with {example.asDict()}")

@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType
 from tablemirror.functions.numbers import plain_decimal
 from tablemirror.functions.rows import any_of, column, columns
 from tablemirror.operators.consolidate import latest_per_key
-from tablemirror.operators.joins import lookup_join
+from tablemirror.operators.joins import salted_join
 
 APPLIED = "applied"
 SUPERSEDED = "superseded"
@@ -114,6 +114,6 @@ def assess_corrections(
             APPLIED: F.lit(True),
         }
     )
-    return lookup_join(corrections, outcomes, [key]).select(
+    return salted_join(corrections, outcomes, [key]).select(
         *columns(corrections.columns), verdict.alias("verdict"), "value_before", "value_after"
     )

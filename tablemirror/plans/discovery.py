@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablemirror.functions.names import like_match, qualified_name, strip_schema, target_name
 from tablemirror.functions.types import may_lose_digits, mirror_type
-from tablemirror.operators.joins import lookup_join
+from tablemirror.operators.joins import salted_join
 
 DEFAULT_SCHEMA = "public"
 DEFAULT_KEY = "id"
@@ -67,7 +67,7 @@ def name_collisions(tables: DataFrame, schema_like: str = "%") -> DataFrame:
     named = named.withColumn("target_name", target_name(F.col("table_name")))
     in_mirror = ["table_catalog", "target_name"]
     shared = named.groupBy(*in_mirror).agg(F.count("*").alias("n_sharing")).where("n_sharing > 1")
-    return lookup_join(named, shared, in_mirror, "inner")
+    return salted_join(named, shared, in_mirror, "inner")
 
 
 def type_mapping(columns: DataFrame) -> DataFrame:

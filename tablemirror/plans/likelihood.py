@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablemirror.functions.rows import any_null, columns, row_of
-from tablemirror.operators.consolidate import repeated_keys
 from tablemirror.operators.joins import lookup_join
 from tablemirror.operators.schemas import conform_by_name
 from tablemirror.storage import Scratch
@@ -29,10 +28,14 @@ MIN_GAIN = 0.01
 def label_changes(old: DataFrame, new: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
     """The old rows with a key of their own, and whether each has since ``changed`` or gone."""
     new = conform_by_name(new, old.schema).select(*columns(keys), row_of(old.columns).alias("_new"))
-    examples = lookup_join(old.where(~any_null(keys)), repeated_keys(old, keys), keys, "anti")
-    changed = ~row_of(old.columns).eqNullSafe(F.col("_new"))
-    paired = examples.join(new, list(keys), "left")
-    return paired.select(*columns(old.columns), changed.alias("changed"))
+    return (
+        old.where(~any_null(keys))
+        .groupBy(*columns(keys))
+        .agg(F.count("*").alias("_rows"), F.any_value(row_of(old.columns)).alias("_old"))
+        .where(F.col("_rows") == 1)
+        .join(new, list(keys), "left")
+        .select("_old.*", (~F.col("_old").eqNullSafe(F.col("_new"))).alias("changed"))
+    )
 
 
 def age_band(time: Column, as_of: Column) -> Column:

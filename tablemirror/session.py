@@ -18,6 +18,8 @@ Result = TypeVar("Result")
 RECOMMENDED_SETTINGS = {
     # Recording the Python line of every expression makes plans over wide tables slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Beyond 2,000 partitions Spark otherwise averages block sizes, which hides skew from itself.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -46,6 +48,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def is_broadcast_size(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the size of ``rows`` is within its limit for a broadcast."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(estimate)) <= limit
+
+
 def report_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], ddl: str) -> DataFrame:
     """A DataFrame of a few report lines. Arrow carries them, so reading it starts no task."""
     schema = StructType.fromDDL(ddl)

@@ -1,5 +1,6 @@
 """Walks along parent links against plain loops."""
 
+import math
 import random
 
 import pytest
@@ -67,4 +68,4 @@ def test_passes_grow_with_the_logarithm_of_the_depth(spark, scratch, monkeypatch
     monkeypatch.setattr(scratch, "save", lambda rows: saves.append(rows) or save(rows))
     links = spark.range(50_000).withColumn("parent_id", F.col("id") - 1)
     assert load_levels(links, scratch).where("root_id = 0 AND load_level = id").count() == 50_000
-    assert len(saves) <= 10
+    assert len(saves) == 1 + math.ceil(math.log2(50_000))

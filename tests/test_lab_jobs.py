@@ -1,12 +1,14 @@
 """Every laboratory job against the SQL that states its result."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tablemirror.lab.index import batch_jobs
 from tests.support import assert_matches_sql
 
+JOBS = batch_jobs()
 ESTIMATES = {
     "approx_change_volume",
     "approx_distinct_rollup",
@@ -17,8 +19,27 @@ ESTIMATES = {
 }
 
 
-@pytest.mark.parametrize("name", sorted(batch_jobs().keys() - ESTIMATES))
-def test_job_matches_its_sql(spark, export, name):
-    job = batch_jobs()[name]
-    sql = getattr(inspect.getmodule(job), f"{name.upper()}_SQL")
-    assert_matches_sql(job(spark, export), export, sql)
+def compare(spark, export, name):
+    sql = getattr(inspect.getmodule(JOBS[name]), f"{name.upper()}_SQL")
+    assert_matches_sql(JOBS[name](spark, export), export, sql)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, started side by side: one small job leaves most cores idle."""
+    selected = request.session.items
+    cases = [item.callspec.params for item in selected if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (case["name"], case["data"]): pool.submit(
+            compare, spark, request.getfixturevalue(f"{case['data']}_export"), case["name"]
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - ESTIMATES))
+@pytest.mark.parametrize("data", ["given", "odd", "empty"])
+def test_job_matches_its_sql(comparisons, name, data):
+    comparisons[name, data].result()

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tablemirror.lab import catalogs, extracts
 from tablemirror.operators.consolidate import latest_per_key
+from tablemirror.operators.joins import lookup_join, salted_join
 from tablemirror.operators.merge import merge, patch
 from tablemirror.streaming import sinks
 from tablemirror.streaming.landing import read_landing
-from tests.support import executed_plan, settings
+from tests.support import bag, executed_plan, frame, settings
 
 # Thresholds under which the small tables here count as large.
 AS_IF_LARGE = {
@@ -20,6 +21,7 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
 }
+WITHOUT_HELP = {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}
 
 
 def skewed(spark, scratch, hot_key):
@@ -33,17 +35,40 @@ def own_shuffles(plan):
     return len(re.findall(r"(?<!Reused)Exchange hashpartitioning", plan))
 
 
+def largest_task_share(rows):
+    sizes = [row[1] for row in rows.groupBy(F.spark_partition_id()).agg(F.count("text")).collect()]
+    return max(sizes) / sum(sizes)
+
+
 @pytest.mark.parametrize("hot_key", [7, None])
-def test_a_hot_key_of_the_target_is_split_over_tasks(spark, scratch, hot_key):
-    target = skewed(spark, scratch, hot_key)
-    winners = latest_per_key(skewed(spark, scratch, hot_key), ["id"], ["text"])
+def test_adaptive_execution_can_split_a_join_with_an_aggregate(spark, scratch, hot_key):
+    rows = skewed(spark, scratch, hot_key)
     with settings(spark, AS_IF_LARGE):
-        for changed in (merge(target, winners), patch(target, winners, ["id"], ["text"])):
-            assert "SortMergeJoin(skew=true)" in executed_plan(changed)
+        plan = executed_plan(lookup_join(rows, rows.groupBy("id").count(), ["id"]))
+    assert "SortMergeJoin(skew=true)" in plan
+
+
+@pytest.mark.parametrize("hot_key", [7, None])
+def test_a_merge_spreads_a_hot_key_without_adaptive_execution(spark, scratch, hot_key):
+    target = skewed(spark, scratch, hot_key)
+    winners = latest_per_key(target, ["id"], ["text"])
+    with settings(spark, WITHOUT_HELP):
+        assert largest_task_share(merge(target, winners)) < 0.1
+        assert largest_task_share(patch(target, winners, ["id"], ["text"])) < 0.1
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+@pytest.mark.parametrize(("hot_key", "key_type"), [(6, "bigint"), (None, "bigint"), (6, "int")])
+def test_salt_changes_no_result(spark, scratch, how, hot_key, key_type):
+    rows = skewed(spark, scratch, hot_key)
+    lookup = frame(spark, f"id {key_type}, found int", (None, 0), (6, 1), (8, 2), (-1, 3))
+    expected = bag(lookup_join(rows, lookup, ["id"], how, nulls_match=True))
+    with settings(spark, WITHOUT_HELP):
+        assert bag(salted_join(rows, lookup, ["id"], how, nulls_match=True)) == expected
 
 
 def test_a_large_source_is_shuffled_once(spark, scratch):
-    target = skewed(spark, scratch, None)
+    target = scratch.save(spark.range(60_000).withColumn("text", F.lit("old")))
     source = skewed(spark, scratch, None)
     with settings(spark, AS_IF_LARGE):
         plan = executed_plan(merge(target, source))
