@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablemirror.functions.rows import any_null, column, columns, row_of
-from tablemirror.operators.joins import salted_join
+from tablemirror.operators.joins import distinct_keys, salted_join
 from tablemirror.operators.multiset import MIRROR_COPIES, SOURCE_COPIES, count_copies
 from tablemirror.operators.schemas import conform_by_name
 
@@ -61,6 +61,25 @@ def change_set(
     )
 
 
+def changed_records(
+    records: DataFrame, baseline: DataFrame, keys: Sequence[str], record_id: str
+) -> DataFrame:
+    """The records that are an ``insert`` or ``update`` against a :func:`key_baseline`, once each.
+
+    Unlike in :func:`change_set`, a key may have any number of records. Those without one are
+    dropped.
+    """
+    compared = baseline.schema["_least"].dataType.names
+    change_type = change_against_baseline(row_of(compared)).alias(CHANGE_TYPE)
+    relevant = baseline.join(distinct_keys(records, keys), list(keys), "semi")
+    return (
+        salted_join(records.where(~any_null(keys)), relevant, keys)
+        .select(column(record_id), change_type, *columns(keys), *columns(compared))
+        .where(F.col(CHANGE_TYPE).isNotNull())
+        .distinct()
+    )
+
+
 def missed_changes(
     target: DataFrame, source: DataFrame, is_read: Column, keys: Sequence[str] = ("id",)
 ) -> DataFrame:

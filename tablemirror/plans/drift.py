@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablemirror.operators.joins import lookup_join
+from tablemirror.operators.joins import salted_join
 from tablemirror.operators.multiset import MIRROR_COPIES, SOURCE_COPIES, count_copies
 from tablemirror.plans.discovery import (
     COLUMN_KEY,
@@ -23,11 +23,12 @@ TYPE_COLUMNS = ("data_type", "character_maximum_length", "numeric_precision", "n
 def schema_drift(columns: DataFrame, earlier_columns: DataFrame) -> DataFrame:
     """The columns ``added``, ``removed`` or ``retyped`` in tables that both catalogs have."""
     tables = count_copies(columns.select(*TABLE_KEY), earlier_columns.select(*TABLE_KEY))
+    lasting_tables = _with_sides(tables).where("present AND earlier")
     one_sided = _typed_columns(columns, earlier_columns).where("present <> earlier")
     old, new = F.col("old_type"), F.col("new_type")
     drift = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("retyped")
     return (
-        lookup_join(one_sided, _with_sides(tables).where("present AND earlier"), TABLE_KEY, "semi")
+        salted_join(one_sided, lasting_tables, TABLE_KEY, "semi", skewed_like=columns)
         .groupBy(*COLUMN_KEY)
         .agg(
             F.max(F.when(F.col("earlier"), F.col("data_type"))).alias("old_type"),

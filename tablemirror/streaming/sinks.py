@@ -14,15 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tablemirror.functions.rows import any_null, columns
+from tablemirror.functions.rows import any_null, column, columns
 from tablemirror.jobs.loads import merge_into
 from tablemirror.jobs.updates import set_aside
 from tablemirror.operators.consolidate import latest_per_key, stack_layers
-from tablemirror.operators.diff import key_baseline
+from tablemirror.operators.diff import changed_records, key_baseline
 from tablemirror.operators.merge import is_newer
 from tablemirror.session import shuffle_partitions
-from tablemirror.storage import new_folder
-from tablemirror.streaming.transforms import changed_records
+from tablemirror.storage import Scratch, new_folder
 from tablemirror.tables.database import Mirror
 
 # State on disk instead of in the executors' heaps, of which an increment uploads only its changes.
@@ -82,7 +81,7 @@ def totals_stream(
     """Keep the table ``name`` equal to a streaming aggregation that is grouped by ``keys``."""
     table = mirror.table(name)
     if not table.exists():
-        table.replace(mirror.spark.createDataFrame([], totals.schema).limit(0))
+        table.replace(_no_rows(totals))
 
     def apply(updated: DataFrame, _: int) -> None:
         layers = stack_layers([table.read(), updated], "_layer")
@@ -104,6 +103,9 @@ def change_feed_stream(
 
     At the first start the snapshot is reduced to one row per key and stored as
     ``<name>_baseline``, in sorted buckets, so that no increment has to shuffle it again.
+
+    The feed is its own state: a ``record_id`` that it already has is not appended again. Only the
+    increment's span of ids is looked up, which skips most files where ids rise over time.
     """
     spark, baseline = mirror.spark, mirror.qualified(f"{name}_baseline")
     if not spark.catalog.tableExists(baseline):
@@ -111,8 +113,26 @@ def change_feed_stream(
         rows = key_baseline(snapshot, keys).repartition(buckets, *columns(keys))
         with new_folder(spark, f"{_folder(mirror, name)}/baseline") as folder:
             rows.write.bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(baseline, path=folder)
-    changes = changed_records(records, spark.table(baseline), keys, record_id)
-    return append_stream(changes, mirror, name, every)
+    feed, number = mirror.table(name), column(record_id)
+
+    def changes_in(increment: DataFrame) -> DataFrame:
+        return changed_records(increment, spark.table(baseline), keys, record_id)
+
+    def apply(increment: DataFrame, _: int) -> None:
+        with Scratch(spark) as scratch:
+            bounds = {"low": F.min(number), "high": F.max(number)}
+            changes, span = scratch.save_measured(changes_in(increment), **bounds)
+            passed_on = feed.read().where(number.between(span["low"], span["high"]))
+            feed.append(changes.join(passed_on.select(number), [record_id], "anti"))
+
+    if not feed.exists():
+        feed.replace(changes_in(_no_rows(records)))
+    return _start(records.writeStream.foreachBatch(apply), mirror, name, every)
+
+
+def _no_rows(stream: DataFrame) -> DataFrame:
+    """An empty batch with the columns of a stream."""
+    return stream.sparkSession.createDataFrame([], stream.schema).limit(0)
 
 
 def _folder(mirror: Mirror, name: str) -> str:

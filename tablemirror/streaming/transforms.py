@@ -6,15 +6,16 @@ narrow instead.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablemirror.functions.rows import any_null, column, columns, row_digest, row_of
+from tablemirror.functions.rows import column, columns, row_digest
 from tablemirror.functions.times import hour_start
-from tablemirror.operators.diff import CHANGE_TYPE, change_against_baseline
 
 
 def first_deliveries(rows: DataFrame, delivery_columns: Sequence[str] = ()) -> DataFrame:
@@ -24,7 +25,15 @@ def first_deliveries(rows: DataFrame, delivery_columns: Sequence[str] = ()) -> D
     """
     content = rows.select(*columns(n for n in rows.columns if n not in delivery_columns))
     digested = content.withColumn("_digest", row_digest(content.schema))
-    return digested.dropDuplicates(["_digest"]).drop("_digest")
+
+    # Streaming deduplication shuffles every row as it is. Dropping the copies within each Arrow
+    # batch first keeps a sender that is stuck on one row from flooding a single task.
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            digests = batch["_digest"]
+            yield batch.take(pc.index_in(digests.unique(), digests))
+
+    return digested.mapInArrow(thinned, digested.schema).dropDuplicates(["_digest"]).drop("_digest")
 
 
 def hourly_volume(
@@ -44,22 +53,3 @@ def hourly_volume(
             F.max(arrived).alias(f"last_{arrival_time}"),
         )
     )
-
-
-def changed_records(
-    records: DataFrame, baseline: DataFrame, keys: Sequence[str], record_id: str
-) -> DataFrame:
-    """The records that are an ``insert`` or ``update`` against a snapshot, once per ``record_id``.
-
-    ``baseline`` is the snapshot's :func:`~tablemirror.operators.diff.key_baseline`. Records without
-    a key are dropped. Only the ids of records that are passed on enter the state.
-    """
-    compared = baseline.schema["_least"].dataType.names
-    change_type = change_against_baseline(row_of(compared)).alias(CHANGE_TYPE)
-    return (
-        records.where(~any_null(keys))
-        .join(baseline, list(keys), "left")
-        .select(column(record_id), change_type, *columns(keys), *columns(compared))
-        .where(F.col(CHANGE_TYPE).isNotNull())
-        .dropDuplicates([record_id])
-    )

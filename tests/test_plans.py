@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tablemirror.lab import catalogs, extracts
 from tablemirror.operators.consolidate import latest_per_key
+from tablemirror.operators.diff import changed_records
 from tablemirror.operators.joins import lookup_join, salted_join
 from tablemirror.operators.merge import merge, patch
 from tablemirror.streaming import sinks
 from tablemirror.streaming.landing import read_landing
+from tablemirror.streaming.transforms import first_deliveries
 from tests.support import bag, executed_plan, frame, settings
 
 # Thresholds under which the small tables here count as large.
@@ -107,10 +109,22 @@ def test_a_change_feed_never_shuffles_its_snapshot(spark, mirror, scratch):
     landing = scratch.new_path()
     spark.range(5).selectExpr("id", "'new' AS text", "id AS number").write.parquet(landing)
     records = read_landing(spark, landing, "id bigint, text string, number bigint")
+    snapshot = skewed(spark, scratch, 7)
+    sinks.change_feed_stream(records, snapshot, mirror, "feed", ["id"], "number").awaitTermination()
+    baseline = spark.table(mirror.qualified("feed_baseline"))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        snapshot = skewed(spark, scratch, 7)
-        stream = sinks.change_feed_stream(records, snapshot, mirror, "feed", ["id"], "number")
-        stream.awaitTermination()
-    plan = stream._jsq.explainInternal(False)
-    assert "Bucketed: true" in plan
-    assert own_shuffles(plan) == len(["records by key", "changes by record id"])
+        changes = changed_records(spark.read.parquet(landing), baseline, ["id"], "number")
+        plan = executed_plan(changes)
+    up_to_the_baseline = plan.split("LeftSemi")[1].split("Bucketed: true")[0]
+    assert "feed_baseline" in up_to_the_baseline and "Exchange" not in up_to_the_baseline
+
+
+def test_copies_of_one_delivery_do_not_reach_the_state_store(spark, mirror, scratch):
+    landing = scratch.new_path()
+    spark.range(100_000).selectExpr("greatest(id, 99000) AS value").write.parquet(landing)
+    kept = first_deliveries(read_landing(spark, landing, "value bigint"))
+    stream = sinks.append_stream(kept, mirror, "values")
+    stream.awaitTermination()
+    [state] = stream.lastProgress.stateOperators
+    assert state.numRowsUpdated == 1_000
+    assert state.customMetrics["numDroppedDuplicateRows"] < 100
