@@ -20,10 +20,12 @@ from tablemirror.jobs import dry_run
 from tablemirror.jobs import mirror as jobs
 from tablemirror.jobs.report import MirrorRunFailed
 from tablemirror.jobs.verify import EQUAL, verify_mirror
-from tablemirror.lab.index import batch_jobs
+from tablemirror.lab.index import batch_jobs, takes_mirror
+from tablemirror.lab.streams import STREAMS
 from tablemirror.session import build_session
 from tablemirror.sources import credentials
 from tablemirror.sources.jdbc import Connection, JdbcSource
+from tablemirror.streaming.landing import read_landing
 from tablemirror.tables.database import Mirror
 
 MODES = {
@@ -103,13 +105,25 @@ def lab(arguments: argparse.Namespace) -> None:
         return
     if arguments.data_dir is None:
         raise ConfigurationError("a job needs --data-dir")
-    result = known[arguments.job](_session(metastore=False), arguments.data_dir)
+    job = known[arguments.job]
+    if arguments.mirror is None:
+        result = job(_session(metastore=False), arguments.data_dir)
+    elif takes_mirror(job):
+        result = job(_session(), arguments.data_dir, _mirror(arguments))
+    else:
+        raise ConfigurationError(f"{arguments.job} maintains no table and takes no --mirror")
     if arguments.output is None:
         result.show()
     else:
         result.write.parquet(arguments.output)
 
 
+def stream(arguments: argparse.Namespace) -> None:
+    """Load the laboratory's files that have landed since this stream last ran."""
+    load, schema = STREAMS[arguments.load]
+    load(read_landing(_session(), arguments.landing, schema), _mirror(arguments)).awaitTermination()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tablemirror", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -143,6 +157,10 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("job", nargs="?", choices=batch_jobs(), metavar="JOB")
     sub.add_argument("--data-dir", help="the folder of the export")
     sub.add_argument("--output", help="a new folder for the result, instead of a preview")
+    _mirror_arguments(sub, required=False)
+    sub = add(stream, _mirror_arguments)
+    sub.add_argument("load", choices=STREAMS)
+    sub.add_argument("--landing", required=True, help="the folder in which the files land")
     return parser
 
 
@@ -162,8 +180,8 @@ def _source_arguments(parser: argparse.ArgumentParser) -> None:
         parser.add_argument(flag, type=type(default), default=default, help=described)
 
 
-def _mirror_arguments(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--mirror", required=True, help="name of the mirror's Spark database")
+def _mirror_arguments(parser: argparse.ArgumentParser, required: bool = True) -> None:
+    parser.add_argument("--mirror", required=required, help="name of the mirror's Spark database")
     parser.add_argument("--warehouse", help="folder for a new mirror, instead of Spark's warehouse")
 
 

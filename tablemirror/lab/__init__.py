@@ -1,7 +1,8 @@
 """Ready-made jobs for a laboratory database that is exported as one Parquet file per table.
 
-Every job takes ``(spark, data_dir)`` and returns a DataFrame. Those that store tables do so in a
-mirror of their own under the shared folder, and never change ``data_dir``.
+Every job takes ``(spark, data_dir)``, returns a DataFrame and never changes ``data_dir``. Jobs that
+maintain tables also take the ``mirror`` to work on. Without one they make a trial run, in a new
+mirror under the shared folder.
 
 A constant ending in ``_SQL`` states the result of the job before it in DuckDB's SQL, over views
 named after the exported tables. The tests compare the two.

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablemirror.jobs import loads
-from tablemirror.lab.dataset import new_mirror, previous_specimens, read
+from tablemirror.lab.dataset import mirrored_specimens, new_mirror, read
 from tablemirror.operators import diff
 from tablemirror.storage import Scratch
+from tablemirror.tables.database import Mirror
 
 IDS_PER_RANGE = 100
 
@@ -31,9 +32,11 @@ WHERE t IS DISTINCT FROM s
 """
 
 
-def snapshot_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_change_feed(
+    spark: SparkSession, data_dir: str, mirror: Mirror | None = None
+) -> DataFrame:
     """Store a feed of inserts, deletions and before and after images, for downstream consumers."""
-    feed = new_mirror(spark).table("specimen_changes")
+    feed = (mirror or new_mirror(spark)).table("specimen_changes")
     feed.replace(diff.change_feed(*_old_and_new(spark, data_dir)))
     return feed.read()
 
@@ -50,7 +53,7 @@ FROM (FROM specimens_prev EXCEPT FROM source)
 
 def change_feed_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring a downstream copy of the previous specimens up to date from the stored feed alone."""
-    downstream = previous_specimens(new_mirror(spark), data_dir)
+    downstream = mirrored_specimens(new_mirror(spark), data_dir)
     feed = snapshot_change_feed(spark, data_dir)
     downstream.rewrite(diff.apply_change_feed(downstream.read(), feed))
     return downstream.read()
@@ -100,18 +103,20 @@ SELECT id, 'missed_delete' FROM specimens_prev ANTI JOIN specimens USING (id) WH
 """
 
 
-def deleted_row_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def deleted_row_sweep(
+    spark: SparkSession, data_dir: str, mirror: Mirror | None = None
+) -> DataFrame:
     """Remove the mirrored specimens whose id the source no longer has, and return them."""
-    table = previous_specimens(new_mirror(spark), data_dir)
+    table = mirrored_specimens(mirror or new_mirror(spark), data_dir)
     return loads.remove_lost_rows(table, read(spark, data_dir, "specimens"), Scratch(spark))
 
 
 DELETED_ROW_SWEEP_SQL = "SELECT * FROM specimens_prev ANTI JOIN specimens USING (id)"
 
 
-def range_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def range_repair(spark: SparkSession, data_dir: str, mirror: Mirror | None = None) -> DataFrame:
     """Compare source and mirror by ranges of ids, and copy again only the ranges that differ."""
-    table = previous_specimens(new_mirror(spark), data_dir)
+    table = mirrored_specimens(mirror or new_mirror(spark), data_dir)
     source = read(spark, data_dir, "specimens")
     return loads.repair_ranges(table, source, "id", IDS_PER_RANGE, Scratch(spark))
 

@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from tablemirror.jobs import updates
 from tablemirror.lab.dataset import (
     SPECIMEN_SELECT_LIST,
+    mirrored,
+    mirrored_specimens,
     new_mirror,
     path_of,
-    previous_specimens,
     read,
 )
 from tablemirror.operators.consolidate import latest_per_key
 from tablemirror.operators.merge import patch
 from tablemirror.storage import Scratch
+from tablemirror.tables.database import Mirror
 
 FIXED_COLUMNS = ("status", "note")
 
@@ -48,13 +50,11 @@ FROM specimens_prev t LEFT JOIN ({_LAST_FIXES}) f ON f.specimen_id = t.id
 """
 
 
-def patch_validated(spark: SparkSession, data_dir: str) -> DataFrame:
+def patch_validated(spark: SparkSession, data_dir: str, mirror: Mirror | None = None) -> DataFrame:
     """Apply the well-formed volume corrections, quarantine the others, and give each a verdict."""
-    mirror = new_mirror(spark)
-    table = mirror.table("specimens")
-    table.adopt(path_of(data_dir, "specimens"))
+    mirror = mirror or new_mirror(spark)
     verdicts = updates.apply_corrections(
-        table,
+        mirrored(mirror, "specimens", path_of(data_dir, "specimens")),
         _fixes(spark, data_dir),
         mirror.table("specimen_fixes_quarantine"),
         Scratch(spark),
@@ -93,10 +93,10 @@ FROM tested t LEFT JOIN applied a ON a.specimen_id = t.specimen_id
 """
 
 
-def nightly_update(spark: SparkSession, data_dir: str) -> DataFrame:
+def nightly_update(spark: SparkSession, data_dir: str, mirror: Mirror | None = None) -> DataFrame:
     """Validate and merge the extracts, apply the fixes on top, and publish the table once."""
-    mirror = new_mirror(spark)
-    table = previous_specimens(mirror, data_dir)
+    mirror = mirror or new_mirror(spark)
+    table = mirrored_specimens(mirror, data_dir)
     updates.nightly_update(
         table,
         read(spark, data_dir, "specimen_extracts"),

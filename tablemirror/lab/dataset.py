@@ -81,13 +81,19 @@ def new_mirror(spark: SparkSession) -> Mirror:
     return Mirror(spark, f"{DATABASE}_{uuid.uuid4().hex[:12]}", shared_folder(spark))
 
 
-def previous_specimens(mirror: Mirror, data_dir: str) -> MirrorTable:
-    """The mirror's table ``specimens``, set to what the previous run left."""
-    table = mirror.table("specimens")
-    table.adopt(path_of(data_dir, "specimens_prev"))
+def mirrored(mirror: Mirror, name: str, export_path: str) -> MirrorTable:
+    """A table of the mirror. If the mirror lacks it, it starts out as the exported files."""
+    table = mirror.table(name)
+    if not table.exists():
+        table.adopt(export_path)
     return table
 
 
+def mirrored_specimens(mirror: Mirror, data_dir: str) -> MirrorTable:
+    """The mirror's ``specimens``, which start out as the previous run left them."""
+    return mirrored(mirror, "specimens", path_of(data_dir, "specimens_prev"))
+
+
 def is_new_reading() -> Column:
     """Whether the source stored a reading after the previous run."""
     return F.col("recorded_at") >= F.lit(PREVIOUS_RUN)

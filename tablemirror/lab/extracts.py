@@ -8,6 +8,7 @@ from tablemirror.lab.dataset import SPECIMEN_COLUMNS, SPECIMEN_SELECT_LIST, new_
 from tablemirror.operators import extracts
 from tablemirror.operators.temporal import ChangeLog, as_of_join, validity_periods
 from tablemirror.storage import Scratch
+from tablemirror.tables.database import Mirror
 
 VERSIONED_COLUMNS = ("status", "volume_ml", "site_id")
 
@@ -103,10 +104,10 @@ _STATES = """states AS (
 )"""
 
 
-def version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def version_history(spark: SparkSession, data_dir: str, mirror: Mirror | None = None) -> DataFrame:
     """Store every version of a specimen's status, volume and site with its period of validity."""
     changes = _change_log(spark, data_dir, "id", *VERSIONED_COLUMNS)
-    history = new_mirror(spark).table("specimen_history")
+    history = (mirror or new_mirror(spark)).table("specimen_history")
     with Scratch(spark) as scratch:
         history.replace(validity_periods(changes, VERSIONED_COLUMNS, scratch))
     return history.read()

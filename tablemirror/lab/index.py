@@ -7,11 +7,11 @@ import pkgutil
 from collections.abc import Callable
 from importlib import import_module
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tablemirror import lab
 
-Job = Callable[[SparkSession, str], DataFrame]
+Job = Callable[..., DataFrame]
 
 
 def batch_jobs() -> dict[str, Job]:
@@ -20,7 +20,13 @@ def batch_jobs() -> dict[str, Job]:
     for module in pkgutil.iter_modules(lab.__path__, f"{lab.__name__}."):
         for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
             signature = inspect.signature(function)
-            shape = (*signature.parameters, signature.return_annotation)
+            required = [p.name for p in signature.parameters.values() if p.default is p.empty]
+            shape = (*required, signature.return_annotation)
             if shape == ("spark", "data_dir", "DataFrame") and not name.startswith("_"):
                 jobs[name] = function
     return dict(sorted(jobs.items()))
+
+
+def takes_mirror(job: Job) -> bool:
+    """Whether a job can be given the mirror to work on."""
+    return "mirror" in inspect.signature(job).parameters

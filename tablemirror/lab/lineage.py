@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemirror.jobs import related
-from tablemirror.lab.dataset import FOREIGN_KEYS, new_mirror, path_of, read, read_all
+from tablemirror.lab.dataset import FOREIGN_KEYS, mirrored, new_mirror, path_of, read, read_all
 from tablemirror.operators.hierarchy import load_levels
 from tablemirror.operators.joins import salted_join
 from tablemirror.storage import Scratch
+from tablemirror.tables.database import Mirror
 
 SUBSET_STATUS = "in_testing"
 WITHDRAWN = "withdrawn"
@@ -32,13 +33,15 @@ FROM specimens LEFT JOIN levels USING (id)
 """
 
 
-def mirror_subset_closure(spark: SparkSession, data_dir: str) -> DataFrame:
+def mirror_subset_closure(
+    spark: SparkSession, data_dir: str, mirror: Mirror | None = None
+) -> DataFrame:
     """Mirror the specimens in testing with their ancestors, subjects and readings.
 
     Returns each copied specimen, how far above a chosen one it is, and what was copied with it.
     """
     tables = read_all(spark, data_dir, ("specimens", "subjects", "readings"))
-    mirror = new_mirror(spark)
+    mirror = mirror or new_mirror(spark)
     chosen = F.col("status") == SUBSET_STATUS
     members = related.copy_subset(tables, FOREIGN_KEYS, "specimens", chosen, mirror, Scratch(spark))
 
@@ -64,16 +67,16 @@ FROM walk GROUP BY id, subject_id
 """
 
 
-def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+def cascade_delete(spark: SparkSession, data_dir: str, mirror: Mirror | None = None) -> DataFrame:
     """Delete the specimens of subjects who withdrew, their aliquots, readings and properties.
 
     Returns each deleted specimen, how far below a withdrawn one it is, and what went with it.
     """
-    mirror = new_mirror(spark)
-    before = {}
-    for name in ("specimens", "readings", "specimen_props"):
-        mirror.table(name).adopt(path_of(data_dir, name))
-        before[name] = mirror.table(name).read()
+    mirror = mirror or new_mirror(spark)
+    before = {
+        name: mirrored(mirror, name, path_of(data_dir, name)).read()
+        for name in ("specimens", "readings", "specimen_props")
+    }
 
     withdrawn = read(spark, data_dir, "subjects").where(F.col("consent") == WITHDRAWN)
     withdrawn = withdrawn.select(F.col("id").alias("subject_id"))

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemirror.jobs import loads, updates
-from tablemirror.lab.dataset import SPECIMEN_SELECT_LIST, new_mirror, previous_specimens, read
+from tablemirror.lab.dataset import SPECIMEN_SELECT_LIST, mirrored_specimens, new_mirror, read
 from tablemirror.operators.consolidate import latest_per_key
 from tablemirror.operators.extracts import RECORD, last_delivered
 from tablemirror.operators.merge import is_newer, merge_marking_lost, sync
+from tablemirror.tables.database import Mirror
 
 DELETION_STATUS = "voided"
 SYNCED_KIND = "plasma"
@@ -28,9 +29,9 @@ _LAST_DELIVERED = """
 """
 
 
-def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_upsert(spark: SparkSession, data_dir: str, mirror: Mirror | None = None) -> DataFrame:
     """Merge the whole source on ``id``: update matched rows, insert new ones, delete nothing."""
-    table = previous_specimens(new_mirror(spark), data_dir)
+    table = mirrored_specimens(mirror or new_mirror(spark), data_dir)
     loads.merge_into(table, read(spark, data_dir, "specimens"))
     return table.read()
 
@@ -38,9 +39,11 @@ def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 MERGE_UPSERT_SQL = f"WITH incoming AS (SELECT * FROM specimens) {_MERGED}"
 
 
-def merge_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_schema_evolution(
+    spark: SparkSession, data_dir: str, mirror: Mirror | None = None
+) -> DataFrame:
     """Merge the source and give the table the columns that the source has gained."""
-    table = previous_specimens(new_mirror(spark), data_dir)
+    table = mirrored_specimens(mirror or new_mirror(spark), data_dir)
     loads.merge_into(table, read(spark, data_dir, "specimens"), evolve_schema=True)
     return table.read()
 
@@ -52,9 +55,11 @@ SELECT * FROM specimens_prev ANTI JOIN specimens USING (id)
 """
 
 
-def merge_soft_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_soft_delete(
+    spark: SparkSession, data_dir: str, mirror: Mirror | None = None
+) -> DataFrame:
     """Merge the source, and keep the rows that it has lost for audit, marked ``is_deleted``."""
-    table = previous_specimens(new_mirror(spark), data_dir)
+    table = mirrored_specimens(mirror or new_mirror(spark), data_dir)
     table.rewrite(merge_marking_lost(table.read(), read(spark, data_dir, "specimens")))
     return table.read()
 
@@ -67,9 +72,9 @@ SELECT *, true FROM specimens_prev ANTI JOIN specimens USING (id)
 """
 
 
-def sync_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
+def sync_filtered(spark: SparkSession, data_dir: str, mirror: Mirror | None = None) -> DataFrame:
     """Sync the plasma specimens only, and mark the rows that were written as ``synced``."""
-    table = previous_specimens(new_mirror(spark), data_dir)
+    table = mirrored_specimens(mirror or new_mirror(spark), data_dir)
     chosen = read(spark, data_dir, "specimens").where(F.col("kind") == SYNCED_KIND)
     table.rewrite(sync(table.read(), chosen))
     return table.read()
@@ -84,9 +89,11 @@ SELECT *, false FROM specimens_prev ANTI JOIN incoming USING (id)
 """
 
 
-def high_water_mark_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_water_mark_load(
+    spark: SparkSession, data_dir: str, mirror: Mirror | None = None
+) -> DataFrame:
     """Merge only the source rows updated at or after the mirror's latest update time."""
-    table = previous_specimens(new_mirror(spark), data_dir)
+    table = mirrored_specimens(mirror or new_mirror(spark), data_dir)
     loads.load_since_mark(table, read(spark, data_dir, "specimens"), "updated_at")
     return table.read()
 
@@ -98,9 +105,11 @@ incoming AS (SELECT * FROM specimens WHERE updated_at >= (FROM mark) OR (FROM ma
 """
 
 
-def consolidate_then_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def consolidate_then_merge(
+    spark: SparkSession, data_dir: str, mirror: Mirror | None = None
+) -> DataFrame:
     """Catch up on the whole backlog of extracts with one merge; each id's last record wins."""
-    table = previous_specimens(new_mirror(spark), data_dir)
+    table = mirrored_specimens(mirror or new_mirror(spark), data_dir)
     winners = last_delivered(read(spark, data_dir, "specimen_extracts"))
     loads.merge_into(table, winners, unique_source=True)
     return table.read()
@@ -109,9 +118,11 @@ def consolidate_then_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 CONSOLIDATE_THEN_MERGE_SQL = f"WITH incoming AS ({_LAST_DELIVERED}) {_MERGED}"
 
 
-def merge_apply_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_apply_deletes(
+    spark: SparkSession, data_dir: str, mirror: Mirror | None = None
+) -> DataFrame:
     """Merge the extracts, and delete the specimens whose last record says they were voided."""
-    table = previous_specimens(new_mirror(spark), data_dir)
+    table = mirrored_specimens(mirror or new_mirror(spark), data_dir)
     winners = last_delivered(read(spark, data_dir, "specimen_extracts").where("id IS NOT NULL"))
     voided = F.col("status") == DELETION_STATUS
     loads.merge_into(table, winners, delete_when=voided, unique_source=True)
@@ -124,9 +135,9 @@ SELECT * FROM ({_MERGED}) ANTI JOIN (SELECT id FROM incoming WHERE status = 'voi
 """
 
 
-def merge_newer_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_newer_wins(spark: SparkSession, data_dir: str, mirror: Mirror | None = None) -> DataFrame:
     """Merge extracts that arrive out of order, never replacing a row by an older version."""
-    table = previous_specimens(new_mirror(spark), data_dir)
+    table = mirrored_specimens(mirror or new_mirror(spark), data_dir)
     extracts = read(spark, data_dir, "specimen_extracts").where("id IS NOT NULL")
     newest = latest_per_key(extracts, ["id"], ["updated_at", RECORD])
     loads.merge_into(table, newest, update_when=is_newer("updated_at"), unique_source=True)
@@ -146,10 +157,12 @@ FROM specimens_prev t FULL JOIN incoming s ON s.id = t.id
 """
 
 
-def merge_batches_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_batches_with_quarantine(
+    spark: SparkSession, data_dir: str, mirror: Mirror | None = None
+) -> DataFrame:
     """Merge the extracts in batch order, and quarantine records with a null or repeated id."""
-    mirror = new_mirror(spark)
-    table = previous_specimens(mirror, data_dir)
+    mirror = mirror or new_mirror(spark)
+    table = mirrored_specimens(mirror, data_dir)
     extracts = read(spark, data_dir, "specimen_extracts")
     updates.merge_batches(table, extracts, mirror.table("specimens_quarantine"))
     return table.read()

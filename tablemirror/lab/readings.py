@@ -23,17 +23,18 @@ def _with_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return read(spark, data_dir, "readings").withColumn(MONTH, month_start(F.col("measured_at")))
 
 
-def _previous_log(mirror: Mirror, readings: DataFrame, partition: str | None = None) -> MirrorTable:
-    """The mirror's table ``readings``, set to what the previous run had seen."""
+def _mirrored_log(mirror: Mirror, readings: DataFrame, partition: str | None = None) -> MirrorTable:
+    """The mirror's ``readings``, which start out as those that the previous run had seen."""
     table = mirror.table("readings")
-    table.replace(readings.where(~is_new_reading()), partition)
+    if not table.exists():
+        table.replace(readings.where(~is_new_reading()), partition)
     return table
 
 
-def append_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_lookback(spark: SparkSession, data_dir: str, mirror: Mirror | None = None) -> DataFrame:
     """Read the week before the previous run again, append what the mirror lacks and return it."""
     readings = read(spark, data_dir, "readings")
-    table = _previous_log(new_mirror(spark), readings)
+    table = _mirrored_log(mirror or new_mirror(spark), readings)
     measured = F.col("measured_at")
     window = measured.isNull() | (measured >= F.lit(PREVIOUS_RUN - LOOKBACK))
     return loads.append_missing(table, readings, window, Scratch(spark))
@@ -46,10 +47,12 @@ SELECT * FROM readings WHERE recorded_at < DATE '2024-12-01'
 """
 
 
-def partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def partition_refresh(
+    spark: SparkSession, data_dir: str, mirror: Mirror | None = None
+) -> DataFrame:
     """Copy again only the months that new or late readings fall into, and report on each month."""
     readings = _with_month(spark, data_dir)
-    table = _previous_log(new_mirror(spark), readings, MONTH)
+    table = _mirrored_log(mirror or new_mirror(spark), readings, MONTH)
     return loads.refresh_partitions(table, readings, is_new_reading())
 
 
@@ -67,15 +70,17 @@ FROM months
 """
 
 
-def merge_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_composite_key(
+    spark: SparkSession, data_dir: str, mirror: Mirror | None = None
+) -> DataFrame:
     """Merge late and corrected readings on their natural key, and return the stored log.
 
     The month follows from the key. Naming it as a key part lets the merge find the partitions to
     rewrite from the new rows alone.
     """
     readings = _with_month(spark, data_dir)
-    mirror = new_mirror(spark)
-    table = _previous_log(mirror, readings, MONTH)
+    mirror = mirror or new_mirror(spark)
+    table = _mirrored_log(mirror, readings, MONTH)
     updates.merge_latest(
         table,
         readings.where(is_new_reading()),

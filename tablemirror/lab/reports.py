@@ -9,18 +9,21 @@ from tablemirror.functions.times import month_start
 from tablemirror.lab.dataset import new_mirror, read_all
 from tablemirror.operators.joins import salted_join
 from tablemirror.sources.catalog import read_by_name
+from tablemirror.tables.database import Mirror
 
 
-def _mirrored(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Copy tables into a new mirror and look the copies up by name."""
-    mirror = new_mirror(spark)
-    mirror.replace_tables(read_all(spark, data_dir, names))
-    return [read_by_name(spark, mirror.name, name) for name in names]
+def _copied(mirror: Mirror, data_dir: str, *names: str) -> list[DataFrame]:
+    """Copy tables into the mirror and look the copies up by name."""
+    mirror.replace_tables(read_all(mirror.spark, data_dir, names))
+    return [read_by_name(mirror.spark, mirror.name, name) for name in names]
 
 
-def mirror_site_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def mirror_site_report(
+    spark: SparkSession, data_dir: str, mirror: Mirror | None = None
+) -> DataFrame:
     """Readings, specimens and flags per month, by the site that collected the specimen."""
-    readings, specimens, sites = _mirrored(spark, data_dir, "readings", "specimens", "sites")
+    mirror = mirror or new_mirror(spark)
+    readings, specimens, sites = _copied(mirror, data_dir, "readings", "specimens", "sites")
     # Summing up per specimen first keeps the much measured control specimen out of the join.
     per_specimen = readings.groupBy(
         F.col("specimen_id").alias("id"), month_start(F.col("recorded_at")).alias("recorded_month")
@@ -46,9 +49,12 @@ GROUP BY t.id, recorded_month, site_name
 """
 
 
-def mirror_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def mirror_revenue_report(
+    spark: SparkSession, data_dir: str, mirror: Mirror | None = None
+) -> DataFrame:
     """Orders and revenue per nation in the order database. Only finite prices add to revenue."""
-    orders, customer, nation = _mirrored(spark, data_dir, "orders", "customer", "nation")
+    mirror = mirror or new_mirror(spark)
+    orders, customer, nation = _copied(mirror, data_dir, "orders", "customer", "nation")
     price = F.col("o_totalprice")
     per_customer = orders.groupBy(F.col("o_custkey").alias("c_custkey")).agg(
         F.count("*").alias("n_orders"),

@@ -13,6 +13,7 @@ from tablemirror.plans import splits
 from tablemirror.plans.forecast import forecast_daily_rows
 from tablemirror.plans.likelihood import ChangeModel, age_band, label_changes
 from tablemirror.storage import Scratch
+from tablemirror.tables.database import Mirror
 
 READ_RANGES = 16
 SPLIT_CANDIDATES = ("specimen_id", "run_id")
@@ -73,9 +74,11 @@ def approx_change_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.change_volume(source, mirror, "collected_month")
 
 
-def approx_distinct_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_rollup(
+    spark: SparkSession, data_dir: str, mirror: Mirror | None = None
+) -> DataFrame:
     """Store a summary of each daily load, and count specimens per month from those alone."""
-    loads = new_mirror(spark).table("reading_loads")
+    loads = (mirror or new_mirror(spark)).table("reading_loads")
     readings = read(spark, data_dir, "readings")
     loads.replace(sketches.summarize_loads(readings, F.to_date("recorded_at"), "specimen_id"))
     months = sketches.roll_up_loads(loads.read(), month_start(F.col("load_date")), "recorded_month")

@@ -1,8 +1,7 @@
 """The laboratory's continuous loads.
 
-Unlike the other jobs here they outlive a single run, so they take the mirror to write to and the
-stream of landed rows, from :func:`~tablemirror.streaming.landing.read_landing` with one of the
-schemas below. Calling one again resumes it.
+Each takes the stream of landed rows, from :func:`~tablemirror.streaming.landing.read_landing`, and
+the mirror to write to. It works off what has landed, and calling it again resumes it.
 """
 
 from __future__ import annotations
@@ -54,3 +53,13 @@ def feed_changes(extracts: DataFrame, mirror: Mirror) -> StreamingQuery:
     """Pass on to ``specimen_changes`` the extracts that differ from the mirror's ``specimens``."""
     snapshot = mirror.table("specimens").read()
     return sinks.change_feed_stream(extracts, snapshot, mirror, "specimen_changes", ["id"], RECORD)
+
+
+# Each load by name, with the schema of the files that it reads.
+STREAMS = {
+    "append_readings": (append_readings, READING_SCHEMA),
+    "deduplicate_readings": (deduplicate_readings, READING_SCHEMA),
+    "monitor_readings": (monitor_readings, READING_SCHEMA),
+    "merge_extracts": (merge_extracts, EXTRACT_SCHEMA),
+    "feed_changes": (feed_changes, EXTRACT_SCHEMA),
+}

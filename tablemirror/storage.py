@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from tablemirror.errors import ConfigurationError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+UNIQUE_ID_PATTERN = "[0-9]{20}_[0-9a-f]{8}"
 
 
 def unique_id() -> str:

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tablemirror.errors import ConfigurationError
 from tablemirror.functions.rows import quote
 from tablemirror.session import in_parallel
-from tablemirror.storage import list_names
-from tablemirror.tables.table import MirrorTable, folders_of
+from tablemirror.storage import UNIQUE_ID_PATTERN, list_names
+from tablemirror.tables.table import MirrorTable, Version, folders_of
 
 TABLES_AT_ONCE = 4
 
@@ -58,7 +58,7 @@ class Mirror:
     ) -> None:
         """Write several tables side by side, and publish them only once all are written."""
 
-        def stage(name: str):
+        def stage(name: str) -> Version:
             return self.table(name).stage(tables[name])
 
         staged = in_parallel(self.spark, stage, tables, at_once)
@@ -79,7 +79,8 @@ class Mirror:
                 kept.add(f"{table.name}__{version.id}")
                 in_use |= {f"{table.folder}/{version.id}", *folders_of(table.read(version))}
         for entry in self.spark.sql(f"SHOW TABLES IN {quote(self._store)}").collect():
-            if not entry.isTemporary and entry.tableName not in kept:
+            is_version = re.search(rf"__{UNIQUE_ID_PATTERN}\Z", entry.tableName)
+            if is_version and entry.tableName not in kept:
                 self.spark.sql(f"DROP TABLE {quote(self._store)}.{quote(entry.tableName)}")
         return self._unused_folders(in_use)
 

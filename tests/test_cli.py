@@ -10,8 +10,9 @@ import pytest
 
 import tablemirror
 from tablemirror.cli import main
+from tablemirror.lab.dataset import read
 from tests.derby import LOGIN
-from tests.support import data_dir, frame
+from tests.support import bag, data_dir, frame
 
 
 @pytest.fixture
@@ -72,6 +73,21 @@ def test_lab_jobs_are_listed_and_run(spark, run, tmp_path):
     assert spark.read.parquet(output).columns == ["table_catalog", "table_name", "action"]
 
 
+def test_lab_jobs_and_streams_work_on_a_named_mirror(spark, mirror, run, tmp_path):
+    export, target = data_dir("sf0.001"), ["--mirror", mirror.name]
+    assert run("lab", "orphan_check", "--data-dir", export, *target) == (1, [])
+    output = ["--output", str(tmp_path / "ranges")]
+    assert run("lab", "range_repair", "--data-dir", export, *target, *output) == (0, [])
+    specimens = read(spark, export, "specimens").drop("freezer")
+    assert bag(mirror.table("specimens").read()) == bag(specimens)
+
+    readings, landing = read(spark, export, "readings"), str(tmp_path / "landing")
+    readings.write.parquet(landing)
+    for _ in range(2):
+        assert run("stream", "append_readings", "--landing", landing, *target) == (0, [])
+    assert bag(spark.table(mirror.qualified("readings"))) == bag(readings)
+
+
 WRITER = """
 from tablemirror import Mirror, build_session
 spark = build_session(metastore=True)
