@@ -92,6 +92,11 @@ def rollback(arguments: argparse.Namespace) -> None:
     _mirror(arguments).table(arguments.table).rollback()
 
 
+def compact(arguments: argparse.Namespace) -> None:
+    """Rewrite a table that has many small files."""
+    _mirror(arguments).table(arguments.table).compact()
+
+
 def expire(arguments: argparse.Namespace) -> None:
     """Forget old table versions, and list the folders that may then be cleared."""
     _print({"unused": folder} for folder in _mirror(arguments).expire_versions(arguments.keep))
@@ -149,7 +154,8 @@ def _parser() -> argparse.ArgumentParser:
     add(worklist, _source_arguments)
     for comparison in (plan, drift, verify):
         add(comparison, _source_arguments, _mirror_arguments)
-    add(rollback, _mirror_arguments).add_argument("table")
+    for upkeep in (rollback, compact):
+        add(upkeep, _mirror_arguments).add_argument("table")
     add(expire, _mirror_arguments).add_argument(
         "--keep", type=int, default=2, help="versions to keep per table (default: %(default)s)"
     )

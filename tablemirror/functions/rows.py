@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Collection, Iterable
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column
@@ -42,8 +40,13 @@ def row_of(names: Iterable[str]) -> Column:
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    """True if one of ``conditions`` is; false if there are none."""
-    return reduce(operator.or_, conditions, F.lit(False))
+    """True if one of ``conditions`` is; false if there are none.
+
+    They are combined in halves, because a chain over hundreds of columns overflows Spark's stack.
+    """
+    listed = list(conditions) or [F.lit(False)]
+    half = len(listed) // 2
+    return any_of(listed[:half]) | any_of(listed[half:]) if half else listed[0]
 
 
 def any_null(names: Iterable[str]) -> Column:

@@ -88,9 +88,10 @@ def load_since_mark(
     recent = source.where(since_mark(source, version, high_water_mark(table, version)))
     greatest = exact_text(F.max(column(version)), source.schema[version].dataType)
     with Scratch(table.spark) as scratch:
-        load, seen = scratch.save_measured(recent, mark=greatest)
+        load, seen = scratch.save_measured(recent, mark=greatest, n_rows=F.count("*"))
         notes = {} if seen["mark"] is None else {_mark_note(version): seen["mark"]}
-        merge_into(table, load, keys, notes=notes)
+        if seen["n_rows"]:
+            merge_into(table, load, keys, notes=notes)
 
 
 def remove_lost_rows(

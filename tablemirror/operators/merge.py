@@ -29,6 +29,7 @@ RowValues = Mapping[str, Column]
 UpdateRule = Callable[[RowValues, RowValues], Column]
 
 _DELETE = "_merge_delete"
+_OVERWRITE = "_merge_overwrite"
 _HELD = "_merge_held"
 _ACTION = "_merge_action"
 
@@ -83,9 +84,10 @@ def merge(
     incoming, new = _beside_keys(source.where(~any_null(keys)), keys, flagged.names)
     old = dict(zip(names, columns(names), strict=True))
     matched = new[keys[0]].isNotNull()
-    overwrite = matched if update_when is None else matched & update_when(old, new)
+    wanted = matched if update_when is None else matched & update_when(old, new)
+    overwrite = F.col(_OVERWRITE)
 
-    existing = salted_join(target, incoming, keys)
+    existing = salted_join(target, incoming, keys).withColumn(_OVERWRITE, wanted)
     held = distinct_keys(target, keys).withColumn(_HELD, F.lit(True))
     unmatched = lookup_join(incoming, held, keys).where(F.col(_HELD).isNull())
     unmatched = unmatched.select(*[value.alias(name) for name, value in new.items()])

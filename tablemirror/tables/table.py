@@ -124,6 +124,11 @@ class MirrorTable:
         balanced(batch, current.partition_columns).write.insertInto(self._stored(current.id))
         self.spark.catalog.refreshTable(self._stored(current.id))
 
+    def compact(self) -> None:
+        """Rewrite the same rows into few files of even size, as after many small appends."""
+        rows = self.read()
+        self.rewrite(rows if self.current().partition_column else rows.hint("rebalance"))
+
     def adopt(self, path: str) -> None:
         """Make unpartitioned Parquet files the table's content without copying or changing them."""
         if any("=" in name for name in list_names(self.spark, path)):

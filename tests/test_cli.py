@@ -47,6 +47,7 @@ def test_a_mirrors_life(spark, database, mirror, run, monkeypatch):
     assert run("verify", *source, *target)[1][0]["verdict"] == "rows_differ"
     assert len(run("expire", *target)[1]) == 1
     assert run("rollback", *target, "kits") == (1, [])
+    assert run("compact", *target, "kits") == (0, [])
 
 
 def test_plan_and_drift_compare_with_the_last_run(spark, database, mirror, run):

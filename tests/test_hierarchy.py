@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablemirror.operators.hierarchy import ancestors, descendants, load_levels
+from tablemirror.session import in_parallel
 from tests.support import bag, frame
 
 
@@ -58,9 +59,13 @@ def test_walks(spark, scratch, shape):
             if node in chosen:
                 above[ancestor] = min(hops, above.get(ancestor, hops))
 
-    assert bag(load_levels(links, scratch)) == bag(levels)
-    assert bag(descendants(links, F.col("chosen"), scratch)) == bag(below.items())
-    assert bag(ancestors(links, F.col("chosen"), scratch)) == bag(above.items())
+    walks = [
+        lambda: load_levels(links, scratch),
+        lambda: descendants(links, F.col("chosen"), scratch),
+        lambda: ancestors(links, F.col("chosen"), scratch),
+    ]
+    found = in_parallel(spark, lambda walk: bag(walk()), walks, len(walks))
+    assert found == [bag(levels), bag(below.items()), bag(above.items())]
 
 
 def test_passes_grow_with_the_logarithm_of_the_depth(spark, scratch, monkeypatch):

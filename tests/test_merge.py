@@ -116,6 +116,15 @@ def test_a_table_of_nothing_but_its_key(spark):
     assert bag(change_set(target, source)) == bag([(3, "insert")])
 
 
+def test_a_table_with_hundreds_of_columns(spark, scratch):
+    def wide(last):
+        many = [f"id + {number} AS c{number}" for number in range(600)]
+        return scratch.save(spark.range(2).selectExpr("id", *many, f"{last} AS z"))
+
+    synced = sync(wide("id"), wide("id * 5")).select("id", "z", "synced")
+    assert bag(synced) == bag([(0, 0, False), (1, 5, True)])
+
+
 def test_rules_and_actions(spark):
     target = frame(spark, ITEMS, (1, "a", 5), (1, "a", 9), (2, "b", None), (3, "c", 1), (4, "d", 1))
     source = frame(

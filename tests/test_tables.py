@@ -86,6 +86,12 @@ def test_append_goes_by_position_and_keeps_duplicates(spark, items):
     assert bag(items.read()) == bag(OLD + NEW)
 
 
+def test_compaction_joins_small_files(spark, items):
+    items.append(frame(spark, ITEMS, *NEW))
+    items.compact()
+    assert (len(items.read().inputFiles()), bag(items.read())) == (1, bag(OLD + NEW))
+
+
 def test_refresh_keeps_names_and_types(spark, mirror):
     table = mirror.table("volumes")
     table.replace(frame(spark, "volume decimal(4,1)", [Decimal(1)]))
