@@ -1,7 +1,7 @@
 """What differs between a source and its copy, by key.
 
 Values compare exactly: null equals null, NaN equals NaN, and case, spaces and Unicode form matter.
-The copy's columns are the ones compared. It enforces no key, so it may hold a key many times.
+The copy's columns are the ones compared. A copy enforces no key, so it may hold one many times.
 """
 
 from __future__ import annotations

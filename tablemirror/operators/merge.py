@@ -80,7 +80,7 @@ def merge(
         _require_single_match(target, source, keys)
 
     # Two left joins stand in for one full join, which could neither broadcast a small source nor
-    # split a hot key. They share one shuffle of the source, which an anti join would not.
+    # split a hot key. Unsalted, they share one shuffle of the source, which an anti join would not.
     incoming, new = _beside_keys(source.where(~any_null(keys)), keys, flagged.names)
     old = dict(zip(names, columns(names), strict=True))
     matched = new[keys[0]].isNotNull()
