@@ -61,3 +61,14 @@ def test_a_cluster_must_name_a_shared_folder():
     cluster.sparkContext = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):
         storage.shared_folder(cluster)
+
+
+def test_a_local_session_without_a_shared_folder_gets_one_and_keeps_it():
+    local = Mock(**{"conf.get.return_value": None})
+    context = local.sparkContext = Mock(master="local", **{"getCheckpointDir.return_value": None})
+    context.setCheckpointDir = lambda folder: context.getCheckpointDir.configure_mock(
+        return_value=folder
+    )
+    folder = storage.shared_folder(local)
+    assert local_path(folder).is_dir()
+    assert storage.shared_folder(local) == folder
