@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tablemirror.llm.arrays import chunks
+from tablemirror.operators.joins import JoinType, lookup_join, salted_join
 from tablemirror.storage import Scratch
 
 Batches = Iterator[pa.RecordBatch]
@@ -70,16 +71,34 @@ def map_chunks(
     return map_batches(rows, run, ddl)
 
 
-def save_lookup(scratch: Scratch, rows: DataFrame, row_bytes: Column | int = 8) -> DataFrame:
-    """Save the narrow side of a join with the texts, and measure it.
+class Lookup:
+    """The narrow side of joins with the texts, saved and measured.
 
     Up to ``MAX_BROADCAST_BYTES`` it is broadcast and the texts stay where they are. A larger one
-    is joined by a shuffle, with the same result.
+    is joined by a shuffle in which hot keys are salted, with the same result.
     """
-    saved, measured = scratch.save_measured(rows, size=F.sum(F.lit(row_bytes)))
-    return F.broadcast(saved) if (measured["size"] or 0) <= MAX_BROADCAST_BYTES else saved
 
-
-def with_ids(scratch: Scratch, docs: DataFrame, listed: DataFrame, how: str = "semi") -> DataFrame:
+    def __init__(self, scratch: Scratch, rows: DataFrame, row_bytes: Column | None = None) -> None:
+        row_bytes = F.lit(8 * len(rows.columns)) if row_bytes is None else row_bytes
+        self.rows, measured = scratch.save_measured(rows, size=F.sum(row_bytes))
+        self.size = measured["size"] or 0
+
+    def join(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        how: JoinType = "left",
+        *,
+        nulls_match: bool = False,
+    ) -> DataFrame:
+        """``rows`` joined to this table on ``keys``."""
+        if self.size <= MAX_BROADCAST_BYTES:
+            return lookup_join(rows, F.broadcast(self.rows), keys, how, nulls_match=nulls_match)
+        return salted_join(rows, self.rows, keys, how, nulls_match=nulls_match)
+
+
+def with_ids(
+    scratch: Scratch, docs: DataFrame, listed: DataFrame, how: JoinType = "semi"
+) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is in ``listed``; with ``how="anti"`` the others."""
-    return docs.join(save_lookup(scratch, listed.select("doc_id").distinct()), "doc_id", how)
+    return Lookup(scratch, listed.select("doc_id").distinct()).join(docs, ["doc_id"], how)

@@ -11,8 +11,15 @@ from pyspark.sql import functions as F
 
 from tablemirror.llm import measures
 from tablemirror.llm.language import identify_language, train_language_model
+from tablemirror.llm.near_duplicates import near_duplicates
+from tablemirror.llm.packing import pack
+from tablemirror.llm.quality import judge_quality
 from tablemirror.llm.rules import apply_rules
 from tablemirror.llm.secrets import SHAPES, scan_secrets
+from tablemirror.llm.tokens import token_pieces, tokenizer_file
+
+WORD_TOKENIZER = "word_bpe_49k.json"
+END_OF_DOCUMENT = 1
 
 
 def read(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -25,6 +32,16 @@ def held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0).alias("held_out")
 
 
+def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that are labelled as being of good quality."""
+    return read(spark, data_dir, "labels").where(F.col("quality") == 1).select("doc_id")
+
+
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """The token ids of ``docs``, in pieces that fit the training window."""
+    return token_pieces(docs, tokenizer_file(WORD_TOKENIZER), END_OF_DOCUMENT)
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each document's secrets as ``kind:start:end``; count and digest the known shapes."""
 
@@ -65,3 +82,19 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     verdicts = {"base_failed": short_or_repetitive, "kept": F.col("rejected_by").isNull()}
     judged = apply_rules(read(spark, data_dir), report=report)
     return judged.withColumns(verdicts).drop("rejected_by")
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name each document's group of near duplicates, and the one of them to keep."""
+    return near_duplicates(read(spark, data_dir))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by a model of those labelled good, and say whether it is kept."""
+    return judge_quality(read(spark, data_dir), trusted_ids(spark, data_dir))
+
+
+def packing_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place every piece of every document in a training sequence, with a checksum of its ids."""
+    pieces = training_pieces(read(spark, data_dir))
+    return pack(pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32"))
