@@ -10,14 +10,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemirror.llm import measures
+from tablemirror.llm.extraction import extract_main_text
 from tablemirror.llm.language import identify_language, train_language_model
 from tablemirror.llm.near_duplicates import near_duplicates
 from tablemirror.llm.packing import pack
 from tablemirror.llm.quality import judge_quality
 from tablemirror.llm.rules import apply_rules
 from tablemirror.llm.secrets import SHAPES, scan_secrets
+from tablemirror.llm.segmentation import encode_n_best
 from tablemirror.llm.tokens import token_pieces, tokenizer_file
+from tablemirror.llm.toxicity import score_toxicity
 
+PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 
@@ -98,3 +102,23 @@ def packing_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every piece of every document in a training sequence, with a checksum of its ids."""
     pieces = training_pieces(read(spark, data_dir))
     return pack(pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every page, without its site's template."""
+    extracted = extract_main_text(read(spark, data_dir, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "n_template_blocks")
+
+
+def best_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document in its likeliest ways, and check that each decodes to the text."""
+    return encode_n_best(read(spark, data_dir), tokenizer_file(PIECE_MODEL))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from the labels that are not held out, and score every document."""
+    labels = read(spark, data_dir, "labels").where(~held_out())
+    scores = score_toxicity(read(spark, data_dir), labels)
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out(), "score", predicted, "terms", "evidence")
