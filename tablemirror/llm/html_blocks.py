@@ -104,6 +104,7 @@ class Page:
                 position = position if attributes.endswith("/") else end.end()
             else:
                 self._start_tag(tag, attributes)
+        self._text(html[position:])
         self._end_block()
         while len(self._open) > 1:
             self._close()

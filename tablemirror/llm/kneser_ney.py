@@ -174,19 +174,22 @@ def perplexities(docs: DataFrame, model: NgramModel, key: str = "doc_id") -> Dat
         return deal(lane, np.repeat(keys, words.counts), other_fold, first, middle, last)
 
     def losses(batches: Batches) -> Iterable[list[np.ndarray]]:
-        orders = {}
+        # Blocks of one order have no context in common, and each passes on what it lacks.
+        tables = {2: [], 3: []}
         for batch in batches:
             for order, block in zip(batch["order"].to_pylist(), batch["block"], strict=True):
                 if order:
-                    orders[order] = Order(*unpack(block.as_py()), discount_of[order], sharding.base)
+                    counted = unpack(block.as_py())
+                    tables[order].append(Order(*counted, discount_of[order], sharding.base))
                     continue
                 keys, fold, first, middle, last = unpack(block.as_py())
                 chance = unigrams[sharding.key(fold, last)]
-                for n, tokens in ((2, (middle, last)), (3, (middle, first, last))):
-                    if n in orders:
-                        chance = orders[n].interpolate(sharding.key(fold, *tokens), chance)
+                for table in tables[2]:
+                    chance = table.interpolate(sharding.key(fold, middle, last), chance)
+                for table in tables[3]:
+                    chance = table.interpolate(sharding.key(fold, middle, first, last), chance)
                 # Whole thousandths add up to the same in any order.
-                loss = np.rint(1000 * (rare_loss * (last < START) - np.log(chance))).astype(np.int64)
+                loss = np.rint(1000 * (rare_loss * (last < START) - np.log(chance))).astype(int)
                 bounds = run_bounds(keys)
                 yield [keys[bounds[:-1]], run_sums(loss, bounds), np.diff(bounds)]
 

@@ -88,11 +88,71 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.withColumns(verdicts).drop("rejected_by")
 
 
+RULE_VERDICTS_SQL = r"""
+WITH texts AS (
+    SELECT row_number() OVER () AS row_no, doc_id, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+           [line FOR line IN string_split(body, chr(10))
+            IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    FROM documents
+), placed AS (
+    SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
+), windows AS (
+    SELECT row_no, place, word || ' ' || lead(word) OVER w || ' ' || lead(word, 2) OVER w AS three
+    FROM placed WINDOW w AS (PARTITION BY row_no ORDER BY place)
+), repeats AS (
+    SELECT row_no, count(DISTINCT place + step) AS n
+    FROM (SELECT * FROM windows QUALIFY count(three) OVER (PARTITION BY row_no, three) > 1),
+         range(3) steps(step)
+    GROUP BY row_no
+)
+SELECT doc_id, len(words) AS n_words,
+       length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+       len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
+       len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+       coalesce(n, 0) AS n_repeat_words,
+       n_words < 50 OR 2 * n_repeat_words > n_words AS base_failed,
+       NOT base_failed AND 2 * n_dup_lines <= len(lines) AND 10 * n_symbols <= n_words
+           AND 5 * len(regexp_extract_all(body, '[A-Z]')) <= 2 * word_chars
+           AND 10 * len(regexp_extract_all(body, '[0-9]')) <= 3 * word_chars
+           AND word_chars BETWEEN 2 * n_words AND 15 * n_words AS kept
+FROM texts LEFT JOIN repeats USING (row_no)
+"""
+
+
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each document's group of near duplicates, and the one of them to keep."""
     return near_duplicates(read(spark, data_dir))
 
 
+DUPLICATE_GROUPS_SQL = r"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), placed AS (
+    SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM texts
+), shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+    FROM placed QUALIFY place <= greatest(n - 4, 1)
+), sized AS (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS n FROM shingles
+), links AS (
+    SELECT a.doc_id AS one, b.doc_id AS other FROM sized a JOIN sized b USING (shingle)
+    GROUP BY one, other, a.n, b.n HAVING 100 * count(*) >= 75 * (a.n + b.n - count(*))
+), reached AS (
+    SELECT doc_id, doc_id AS member FROM documents
+    UNION SELECT doc_id, other FROM reached JOIN links ON one = member
+)
+SELECT doc_id, (SELECT count(*) FROM shingles s WHERE s.doc_id = reached.doc_id) AS n_shingles,
+       min(member) AS component_id, doc_id = min(member) AS kept
+FROM reached GROUP BY doc_id
+"""
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by a model of those labelled good, and say whether it is kept."""
     return judge_quality(read(spark, data_dir), trusted_ids(spark, data_dir))

@@ -175,11 +175,13 @@ def _terms(texts: pa.Array) -> Words:
 
 
 def _distinct_examples(scratch: Scratch, texts: DataFrame, labels: DataFrame) -> Lookup:
+    """One ``doc_id`` per labelled text. Its ``weight`` makes all rows with that id count as one."""
     toxic = F.max((F.col("toxic").cast("int") == 1).cast("int")).alias("toxic")
     known = Lookup(scratch, labels.groupBy("doc_id").agg(toxic).dropna())
-    copies = known.join(texts, ["doc_id"], "inner").groupBy(F.xxhash64("text"))
-    firsts = copies.agg(F.min("doc_id").alias("doc_id"), toxic)
-    return Lookup(scratch, firsts.groupBy("doc_id").agg(toxic))
+    by_id = known.join(texts, ["doc_id"], "inner").groupBy("doc_id", "toxic")
+    hashed = by_id.agg(F.min(F.xxhash64("text")).alias("hash"), (1 / F.count("*")).alias("weight"))
+    first = [F.min("doc_id").alias("doc_id"), F.min_by("weight", "doc_id").alias("weight")]
+    return Lookup(scratch, hashed.groupBy("hash").agg(*first, toxic).drop("hash"))
 
 
 def _toxic_terms(
@@ -196,7 +198,8 @@ def _toxic_terms(
         numbers, terms = pd.factorize(words.hashes.view(np.int64))
         rows = np.repeat(np.arange(len(chunk)), words.counts)
         rows, numbers = np.divmod(pd.unique(rows * len(terms) + numbers), len(terms))
-        return [terms, np.bincount(numbers), np.bincount(numbers, chunk["toxic"].to_numpy()[rows])]
+        weights, toxic = (chunk[name].to_numpy()[rows] for name in ("weight", "toxic"))
+        return [terms, np.bincount(numbers, weights), np.bincount(numbers, weights * toxic)]
 
     def surprise(seen: Column, expected: Column) -> Column:
         return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
@@ -204,7 +207,7 @@ def _toxic_terms(
     [[n_examples, n_toxic]] = examples.rows.agg(F.count("*"), F.sum("toxic")).collect()
     rate = ((n_toxic or 0) + 1) / (n_examples + 2)
     labelled = examples.join(texts, ["doc_id"], "inner")
-    ddl = "term long, n long, toxic long"
+    ddl = "term long, n double, toxic double"
     partial = map_chunks(labelled, count_examples, ddl, size=4 * CHUNK_BYTES)
     counts = scratch.save(partial.groupBy("term").sum("n", "toxic").toDF("term", "n", "toxic"))
 
@@ -212,7 +215,7 @@ def _toxic_terms(
     n, toxic = F.col("n"), F.col("toxic")
     evidence = surprise(toxic, n * rate) + surprise(n - toxic, n * (1 - rate))
     is_significant = counts.count() * F.exp(-evidence) <= options.chance_terms
-    chosen = counts.where((toxic > 1) & (toxic > max(rate, 0.5) * n) & is_significant)
+    chosen = counts.where((toxic >= 2) & (toxic > max(rate, 0.5) * n) & is_significant)
     best = chosen.orderBy(F.desc(evidence), "term").limit(options.max_terms)
     candidates = pd.Index(best.toArrow()["term"].to_numpy())
     found = _term_counts(labelled.where(toxic == 1), candidates)
