@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
@@ -28,3 +29,9 @@ class Source(Protocol):
 
     def read(self, table: SourceTable) -> DataFrame:
         """All rows and columns of a table. Raises ``TableNotFound`` if the source has lost it."""
+
+    def reading(self, table: SourceTable) -> AbstractContextManager[DataFrame]:
+        """Like :meth:`read`, for a whole copy that is finished before the block ends."""
+
+    def view(self, table: SourceTable) -> DataFrame:
+        """Like :meth:`read`, for selective queries. Nothing is measured beforehand."""

@@ -22,7 +22,7 @@ def register_view(source: Source, table: SourceTable, view: str) -> DataFrame:
     A temporary view wins over a table of the same name, which would silently send queries meant
     for the mirror to the live source. Such a name is refused.
     """
-    rows = source.read(table)
+    rows = source.view(table)
     catalog = rows.sparkSession.catalog
     if catalog.tableExists(f"{quote(catalog.currentDatabase())}.{quote(view)}"):
         raise NameCollision(f"the view {view!r} would hide a table of the current database")

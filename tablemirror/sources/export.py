@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -43,5 +44,13 @@ class ParquetExport:
             raise TableNotFound(f"the export has no data for {table.schema}.{table.name}")
         return self.spark.read.parquet(self.table_paths[table])
 
+    def reading(self, table: SourceTable) -> AbstractContextManager[DataFrame]:
+        """The files do not change, so nothing has to be held still."""
+        return nullcontext(self.read(table))
+
+    def view(self, table: SourceTable) -> DataFrame:
+        """The same as :meth:`read`."""
+        return self.read(table)
+
     def _catalog(self, path: str) -> DataFrame:
         return self.spark.read.parquet(path).where(F.col("table_catalog") == self.database)
