@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import compress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemirror.errors import DuplicateKey
-from tablemirror.functions.rows import columns, row_of
+from tablemirror.functions.rows import any_null, columns, row_of
 
 AMBIGUOUS = "ambiguous"
 
@@ -51,6 +52,14 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counted.where(F.col("_rows") > 1).drop("_rows")
 
 
+def key_fault(rows: DataFrame, keys: Sequence[str]) -> str | None:
+    """Why ``keys`` do not name each row once; None if they do. Only the keys are read."""
+    counted = rows.groupBy(*columns(keys)).agg(F.count("*").alias("_rows"))
+    found = counted.agg(F.bool_or(any_null(keys)), F.max("_rows") > 1).first()
+    faults = " and ".join(compress(("null", "repeated"), found))
+    return f"the key {list(keys)} is {faults} in some rows" if faults else None
+
+
 def stack_layers(layers: Sequence[DataFrame], layer: str = "layer") -> DataFrame:
     """Several DataFrames as one, numbered from 1 in the column ``layer``."""
     numbered = [rows.withColumn(layer, F.lit(number)) for number, rows in enumerate(layers, 1)]

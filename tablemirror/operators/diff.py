@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablemirror.functions.rows import any_null, column, columns, row_of
+from tablemirror.functions.rows import any_null, column, columns, row_hash, row_of
 from tablemirror.operators.joins import distinct_keys, salted_join
 from tablemirror.operators.multiset import MIRROR_COPIES, SOURCE_COPIES, count_copies
 from tablemirror.operators.schemas import conform_by_name
@@ -27,17 +27,20 @@ DELETE = "delete"
 def key_baseline(target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key of ``target``, for :func:`change_against_baseline` to compare rows with.
 
-    It holds the key's least and greatest row. A row that equals both equals all of them, so no
-    row is ever paired with every copy of its key.
+    It holds the least and the greatest hash of the key's rows. A row that has both equals all of
+    them, so no row of the target is shuffled, nor paired with every copy of its key.
     """
-    values = row_of(name for name in target.columns if name not in keys)
-    keyed = target.where(~any_null(keys)).groupBy(*columns(keys))
-    return keyed.agg(F.min(values).alias("_least"), F.max(values).alias("_greatest"))
+    hashed = target.where(~any_null(keys)).withColumn("_hash", row_hash(target.schema))
+    by_key = hashed.groupBy(*columns(keys))
+    return by_key.agg(F.min("_hash").alias("_least"), F.max("_hash").alias("_greatest"))
 
 
-def change_against_baseline(values: Column) -> Column:
-    """``insert``, ``update`` or null, for a row that is left-joined to a :func:`key_baseline`."""
-    differs = (values != F.col("_least")) | (values != F.col("_greatest"))
+def change_against_baseline(own_hash: Column) -> Column:
+    """``insert``, ``update`` or null, for a row that is left-joined to a :func:`key_baseline`.
+
+    :param own_hash: the ``row_hash`` of the row under the schema of the baseline's table.
+    """
+    differs = (F.col("_least") != F.col("_greatest")) | (own_hash != F.col("_least"))
     return F.when(F.col("_least").isNull(), INSERT).when(differs, UPDATE)
 
 
@@ -53,10 +56,10 @@ def change_set(
     are no deletions. ``where`` restricts the source rows that take part.
     """
     source = conform_by_name(source if where is None else source.where(where), target.schema)
-    values = row_of(name for name in target.columns if name not in keys)
+    change = change_against_baseline(row_hash(target.schema))
     return (
         source.join(key_baseline(target, keys), list(keys), "left")
-        .select(*columns(target.columns), change_against_baseline(values).alias(CHANGE_TYPE))
+        .select(*columns(target.columns), change.alias(CHANGE_TYPE))
         .where(F.col(CHANGE_TYPE).isNotNull())
     )
 
@@ -67,14 +70,14 @@ def changed_records(
     """The records that are an ``insert`` or ``update`` against a :func:`key_baseline`, once each.
 
     Unlike in :func:`change_set`, a key may have any number of records. Those without one are
-    dropped.
+    dropped. Beside ``record_id``, the records have exactly the columns of the baseline's table.
     """
-    compared = baseline.schema["_least"].dataType.names
-    change_type = change_against_baseline(row_of(compared)).alias(CHANGE_TYPE)
+    compared = records.drop(record_id).schema
+    change_type = change_against_baseline(row_hash(compared)).alias(CHANGE_TYPE)
     relevant = baseline.join(distinct_keys(records, keys), list(keys), "semi")
     return (
         salted_join(records.where(~any_null(keys)), relevant, keys)
-        .select(column(record_id), change_type, *columns(keys), *columns(compared))
+        .select(column(record_id), change_type, *columns(compared.names))
         .where(F.col(CHANGE_TYPE).isNotNull())
         .distinct()
     )
@@ -88,11 +91,10 @@ def missed_changes(
     ``reason`` is ``missed_insert``, ``missed_update`` or ``missed_delete``. The source must have
     one row per key.
     """
-    values = row_of(name for name in target.columns if name not in keys)
     present = conform_by_name(source, target.schema).where(~any_null(keys))
     present = present.withColumn("_read", F.coalesce(is_read, F.lit(False)))
     change = F.when(F.col("_read").isNull(), DELETE).when(
-        ~F.col("_read"), change_against_baseline(values)
+        ~F.col("_read"), change_against_baseline(row_hash(target.schema))
     )
     return (
         present.join(key_baseline(target, keys), list(keys), "full")

@@ -12,13 +12,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tablemirror.functions.rows import any_null, column, columns, row_of
+from tablemirror.functions.rows import any_null, column, columns, row_hash
 from tablemirror.functions.times import seconds_between
 from tablemirror.operators.consolidate import latest_per_key
 from tablemirror.operators.diff import INSERT, UPDATE, change_against_baseline, key_baseline
 from tablemirror.operators.joins import distinct_keys, salted_join
 from tablemirror.operators.medians import exact_medians
+from tablemirror.operators.schemas import conform_by_name
 from tablemirror.operators.validation import Screened, screen
 
 BATCH = "batch_no"
@@ -77,8 +79,9 @@ def merge_metrics(
     No merge is run. A key's first record is compared with the target, and each later one with
     the record before it.
     """
-    values = row_of(name for name in target.columns if name not in keys)
-    records = extracts.select(*columns(keys), *DELIVERY_ORDER, values.alias("_values"))
+    numbered = StructType([*target.schema, *extracts.select(*DELIVERY_ORDER).schema])
+    values = row_hash(target.schema).alias("_values")
+    records = conform_by_name(extracts, numbered).select(*columns(keys), *DELIVERY_ORDER, values)
     previous = F.lag("_values").over(Window.partitionBy(*columns(keys)).orderBy(BATCH))
     steps = latest_per_key(records, [*keys, BATCH], [RECORD]).withColumn("_previous", previous)
 

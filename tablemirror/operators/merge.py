@@ -16,8 +16,8 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from tablemirror.errors import DuplicateKey
 from tablemirror.functions.rows import any_null, any_of, column, columns
 from tablemirror.operators.consolidate import repeated_keys
-from tablemirror.operators.joins import distinct_keys, lookup_join, salted_join
-from tablemirror.operators.schemas import conform_by_name, require_columns
+from tablemirror.operators.joins import distinct_keys, salted_join
+from tablemirror.operators.schemas import conform_by_name, require_columns, widen
 
 # What a merge did to a row.
 UPDATED = "updated"
@@ -30,13 +30,13 @@ UpdateRule = Callable[[RowValues, RowValues], Column]
 
 _DELETE = "_merge_delete"
 _OVERWRITE = "_merge_overwrite"
-_HELD = "_merge_held"
+_IS_NEW = "_merge_is_new"
 _ACTION = "_merge_action"
 
 
-def is_different(old: RowValues, new: RowValues) -> Column:
-    """Update rule: only rows that the source would really change."""
-    return any_of(~old[name].eqNullSafe(new[name]) for name in old)
+def differs_in(names: Sequence[str]) -> UpdateRule:
+    """Update rule: only rows of which the source would really change one of these columns."""
+    return lambda old, new: any_of(~old[name].eqNullSafe(new[name]) for name in names)
 
 
 def is_newer(*version: str) -> UpdateRule:
@@ -60,6 +60,7 @@ def merge(
     delete_when: Column | None = None,
     action_column: str | None = None,
     unique_source: bool = False,
+    partial_source: bool = False,
 ) -> DataFrame:
     """Overwrite the target rows that the source matches, and insert its other rows.
 
@@ -70,36 +71,44 @@ def merge(
     :param action_column: adds a column that says ``updated``, ``inserted``, ``declined`` (matched,
         but left alone by ``update_when``) or ``kept`` (not matched).
     :param unique_source: the source is known to have one row per key, which saves checking it.
+    :param partial_source: the source may lack columns. They keep their values in matched rows,
+        and are null in new ones.
     """
     require_columns(target, keys)
-    names = target.columns
+    require_columns(source, keys)
+    names, given = target.columns, set(source.columns)
+    source = widen(source, target.schema) if partial_source else source
     deletes = F.lit(False) if delete_when is None else F.coalesce(delete_when, F.lit(False))
     flagged = StructType([*target.schema, StructField(_DELETE, BooleanType())])
     source = conform_by_name(source.withColumn(_DELETE, deletes), flagged)
-    if not unique_source:
-        _require_single_match(target, source, keys)
-
-    # Two left joins stand in for one full join, which could neither broadcast a small source nor
-    # split a hot key. Unsalted, they share one shuffle of the source, which an anti join would not.
-    incoming, new = _beside_keys(source.where(~any_null(keys)), keys, flagged.names)
+    repeats_keys = not unique_source and _require_single_match(target, source, keys)
+
+    # A full join could neither broadcast a small source nor split a hot key. Instead the target
+    # gains a blank row for each new key, found from keys alone, and one left join does the rest.
+    # That join would give all rows of a repeated new key to one task, so such a source is split.
+    keyed, held = source.where(~any_null(keys)), distinct_keys(target, keys)
+    rows, inserts = target.withColumn(_IS_NEW, F.lit(False)), source.where(any_null(keys))
+    if repeats_keys:
+        keyed, inserts = (salted_join(source, held, keys, how) for how in ("semi", "anti"))
+    else:
+        new_keys = keyed.select(*columns(keys)).join(held, list(keys), "anti")
+        rows = rows.unionByName(new_keys.withColumn(_IS_NEW, F.lit(True)), allowMissingColumns=True)
+
+    incoming, new = _beside_keys(keyed, keys, flagged.names)
     old = dict(zip(names, columns(names), strict=True))
-    matched = new[keys[0]].isNotNull()
-    wanted = matched if update_when is None else matched & update_when(old, new)
-    overwrite = F.col(_OVERWRITE)
-
-    existing = salted_join(target, incoming, keys).withColumn(_OVERWRITE, wanted)
-    held = distinct_keys(target, keys).withColumn(_HELD, F.lit(True))
-    unmatched = lookup_join(incoming, held, keys).where(F.col(_HELD).isNull())
-    unmatched = unmatched.select(*[value.alias(name) for name, value in new.items()])
-    unmatched = unmatched.union(source.where(any_null(keys)))
+    matched, is_new, overwrite = new[keys[0]].isNotNull(), F.col(_IS_NEW), F.col(_OVERWRITE)
+    wanted = matched if update_when is None else is_new | matched & update_when(old, new)
+    joined = salted_join(rows, incoming, keys, skewed_like=target).withColumn(_OVERWRITE, wanted)
     if delete_when is not None:
-        existing = existing.where(~matched | ~new[_DELETE])
-        unmatched = unmatched.where(~F.col(_DELETE))
-
-    merged = existing.select(
-        *[F.when(overwrite, new[name]).otherwise(old[name]).alias(name) for name in names],
-        F.when(overwrite, UPDATED).when(matched, DECLINED).otherwise(KEPT).alias(_ACTION),
-    ).union(unmatched.select(*old.values(), F.lit(INSERTED)))
+        joined, inserts = joined.where(~matched | ~new[_DELETE]), inserts.where(~F.col(_DELETE))
+
+    action = F.when(is_new, INSERTED).when(overwrite, UPDATED).when(matched, DECLINED)
+    values = [
+        F.when(overwrite, new[name]).otherwise(value).alias(name) if name in given else value
+        for name, value in old.items()
+    ]
+    merged = joined.select(*values, action.otherwise(KEPT).alias(_ACTION))
+    merged = merged.union(inserts.select(*old.values(), F.lit(INSERTED)))
     if action_column is None:
         return merged.drop(_ACTION)
     return merged.withColumnRenamed(_ACTION, action_column)
@@ -120,10 +129,18 @@ def merge_marking_lost(
 
 
 def sync(
-    target: DataFrame, source: DataFrame, keys: Sequence[str] = ("id",), flag: str = "synced"
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str] = ("id",),
+    flag: str = "synced",
+    ignored: Sequence[str] = (),
 ) -> DataFrame:
-    """Merge only what is new or different, and set ``flag`` on the rows that were written."""
-    merged = merge(target.drop(flag), source, keys, update_when=is_different, action_column=flag)
+    """Merge only what is new or different, and set ``flag`` on the rows that were written.
+
+    A difference in an ``ignored`` column alone is none.
+    """
+    changed = differs_in(target.drop(flag, *ignored).columns)
+    merged = merge(target.drop(flag), source, keys, update_when=changed, action_column=flag)
     return merged.withColumn(flag, column(flag).isin(UPDATED, INSERTED))
 
 
@@ -168,14 +185,15 @@ def _beside_keys(
     return source.select(*columns(keys), *copies), {n: F.col(a) for n, a in aliases.items()}
 
 
-def _require_single_match(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> None:
-    """Refuse a key that is repeated in the source and present in the target.
+def _require_single_match(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> bool:
+    """Refuse a key that the source repeats and the target has. Tell whether it repeats others.
 
     Only keys are read, and those of the target only if the source repeats any.
     """
     repeated = repeated_keys(source.where(~any_null(keys)), keys)
     if repeated.isEmpty():
-        return
+        return False
     example = distinct_keys(target, keys).join(repeated, list(keys), "semi").first()
     if example is not None:
         raise DuplicateKey(f"several source rows match the target row with {example.asDict()}")
+    return True

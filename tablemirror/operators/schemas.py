@@ -4,12 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DatetimeType,
+    NumericType,
+    StructField,
+    StructType,
+)
 
 from tablemirror.errors import SchemaMismatch
-from tablemirror.functions.rows import columns
+from tablemirror.functions.rows import column, columns
+
+_ROUNDING_KINDS = (NumericType, DatetimeType)
 
 
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
@@ -40,6 +49,33 @@ def widen(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select("*", *added)
 
 
+def same_columns(one: DataFrame, other: DataFrame) -> bool:
+    """Whether both have the same column names and types, in whatever order."""
+    return dict(one.dtypes) == dict(other.dtypes)
+
+
 def _with_types(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Cast by the rules of a table insert, under which a value that does not fit is an error."""
-    return rows.to(schema.toNullable())
+    """Cast by the rules of a table insert, except that no value is ever rounded or cut.
+
+    A value that its new type cannot hold exactly fails the job that writes it.
+    """
+    checked = {
+        given.name: _unless_changed(given, wanted.dataType)
+        for given, wanted in zip(rows.schema, schema, strict=True)
+        if _may_change(given.dataType, wanted.dataType)
+    }
+    return (rows.withColumns(checked) if checked else rows).to(schema.toNullable())
+
+
+def _may_change(given: DataType, wanted: DataType) -> bool:
+    if isinstance(given, ArrayType) and isinstance(wanted, ArrayType):
+        return _may_change(given.elementType, wanted.elementType)
+    alike = (isinstance(given, kind) and isinstance(wanted, kind) for kind in _ROUNDING_KINDS)
+    return given != wanted and any(alike)
+
+
+def _unless_changed(given: StructField, wanted: DataType) -> Column:
+    value = column(given.name)
+    survives = value.try_cast(wanted).try_cast(given.dataType).eqNullSafe(value)
+    refusal = f"a value of {given.name} does not fit {wanted.simpleString()}"
+    return F.when(survives, value).otherwise(F.raise_error(refusal))

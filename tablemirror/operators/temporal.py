@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablemirror.functions.rows import any_null, column, columns, row_of
+from tablemirror.functions.rows import any_null, column, columns, exact_text, row_of
 from tablemirror.operators.consolidate import latest_per_key
 from tablemirror.operators.slices import MIN_ROWS_PER_SLICE, Carry, Slices
 from tablemirror.storage import Scratch
@@ -81,8 +81,21 @@ def as_of_join(
     """Give every event the columns of its key's latest state at or before the event's time.
 
     Events without such a state get nulls. Both sides are sorted into one timeline per key, so no
-    event is ever paired with more than one state.
+    event is ever paired with more than one state. Events without a key or a time, and those before
+    the first state of all, are not shuffled.
     """
+    time_type = changes.records.schema[changes.time].dataType
+    [first] = changes.records.agg(exact_text(F.min(column(changes.time)), time_type)).first()
+    in_time = first is not None and column(event_time) >= F.lit(first).cast(time_type)
+    may_match = ~any_null([*changes.keys, event_time]) & in_time
+    candidates = events.where(may_match)
+    joined = _along_timeline(candidates, event_time, changes, scratch, min_rows_per_slice)
+    return joined.unionByName(events.where(~may_match), allowMissingColumns=True)
+
+
+def _along_timeline(
+    events: DataFrame, event_time: str, changes: ChangeLog, scratch: Scratch, min_rows: int
+) -> DataFrame:
     # A state sorts before the events of its own instant. Those are ordered by input partition,
     # so that even a mass of identical events can be cut into slices.
     state_place = F.struct(column(changes.time).alias("time"), F.lit(-1).alias("tie"))
@@ -99,7 +112,7 @@ def as_of_join(
 
     # The slices are planned on the raw records, which can be counted and sampled without a shuffle.
     unreduced = with_events(placed(changes.records))
-    slices = Slices.plan(unreduced, keys, "_place", scratch, min_rows_per_slice)
+    slices = Slices.plan(unreduced, keys, "_place", scratch, min_rows)
     states = placed(changes.states())
     timeline = slices.assign(with_events(states))
 

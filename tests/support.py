@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from urllib.parse import unquote
 
 import duckdb
 import pyarrow as pa
@@ -32,6 +34,11 @@ def local_path(location: str) -> Path:
     return Path(location.removeprefix("file://").removeprefix("file:"))
 
 
+def folders_of(rows: DataFrame) -> set[str]:
+    """The folders whose files a scan reads, after partition pruning."""
+    return {unquote(file).rsplit("/", 1)[0] for file in rows.inputFiles()}
+
+
 def frame(spark: SparkSession, ddl: str, *rows: Sequence) -> DataFrame:
     return report_frame(spark, rows, ddl)
 
@@ -56,6 +63,14 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_columns(rows: DataFrame) -> list[list[str]]:
+    """The column names that go through each shuffle of the query's plan."""
+    execution = rows._jdf.queryExecution()
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(execution, "formatted")
+    inputs = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan)
+    return [re.findall(r"(\w+)#", listed) for listed in inputs]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}

@@ -204,3 +204,11 @@ def test_only_different_rows_in_the_last_place_are_ambiguous(spark):
     )
     found = latest_or_ambiguous(rows, ["id"], ["at"])
     assert bag(found.select("id", "at", "ambiguous")) == bag([(1, 2, False), (2, 2, True)])
+
+
+def test_a_partial_source_leaves_the_columns_that_it_lacks(spark):
+    target = frame(spark, "id int, name string, shelf string", (1, "old", "A"), (2, "old", "B"))
+    source = frame(spark, "id int, name string", (1, None), (3, "new"), (None, "keyless"))
+    assert bag(merge(target, source, partial_source=True)) == bag(
+        [(1, None, "A"), (2, "old", "B"), (3, "new", None), (None, "keyless", None)]
+    )

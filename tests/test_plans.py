@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from tablemirror.lab import catalogs, extracts
 from tablemirror.operators.consolidate import latest_per_key
-from tablemirror.operators.diff import changed_records
+from tablemirror.operators.diff import change_set, changed_records
 from tablemirror.operators.joins import lookup_join, salted_join
 from tablemirror.operators.merge import merge, patch
+from tablemirror.operators.temporal import ChangeLog, as_of_join
 from tablemirror.streaming import sinks
 from tablemirror.streaming.landing import read_landing
 from tablemirror.streaming.transforms import first_deliveries
-from tests.support import bag, executed_plan, frame, settings
+from tests.support import bag, executed_plan, frame, settings, shuffled_columns
 
 # Thresholds under which the small tables here count as large.
 AS_IF_LARGE = {
@@ -69,12 +70,31 @@ def test_salt_changes_no_result(spark, scratch, how, hot_key, key_type):
         assert bag(salted_join(rows, lookup, ["id"], how, nulls_match=True)) == expected
 
 
-def test_a_large_source_is_shuffled_once(spark, scratch):
-    target = scratch.save(spark.range(60_000).withColumn("text", F.lit("old")))
-    source = skewed(spark, scratch, None)
+@pytest.mark.parametrize("hot_key", [7, None])
+def test_a_large_source_is_shuffled_once(spark, scratch, hot_key):
+    target = skewed(spark, scratch, hot_key)
+    source = scratch.save(spark.range(70_000).withColumn("text", F.lit("new")))
+    with settings(spark, AS_IF_LARGE):
+        shuffles = shuffled_columns(merge(target, source))
+    wide = [sorted({"text", "_merge_new_1"}.intersection(names)) for names in shuffles]
+    assert sorted(filter(None, wide)) == [["_merge_new_1"], ["text"]]
+
+
+def test_a_change_set_shuffles_hashes_of_the_target(spark, scratch):
+    target, source = skewed(spark, scratch, 7), skewed(spark, scratch, None)
     with settings(spark, AS_IF_LARGE):
-        plan = executed_plan(merge(target, source))
-    assert re.search(r"ReusedExchange \[id#\w+, _merge_new_0#\w+, _merge_new_1#", plan)
+        shuffles = shuffled_columns(change_set(target, source))
+    assert shuffles == [["id", "text"], ["id", "min", "max"]]
+
+
+def test_events_that_cannot_match_skip_the_shuffle(spark, scratch):
+    events = scratch.save(skewed(spark, scratch, 7).withColumn("at", F.col("id")))
+    states = frame(spark, "id bigint, since bigint, number int", (7, 500, 1))
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.maxMetadataStringLength": "1000"}):
+        joined = as_of_join(events, "at", ChangeLog(states, ["id"], "since", ["number"]), scratch)
+        sorted_scan, passed_scan = re.findall(r"(.*)FileScan(.*)", executed_plan(joined))
+    assert "GreaterThanOrEqual(at,500)" in sorted_scan[1] and "IsNull(at)" in passed_scan[1]
+    assert len(passed_scan[0]) < len(sorted_scan[0]) and joined.count() == 60_000
 
 
 def test_a_small_source_does_not_shuffle_the_targets_rows(spark, scratch):
@@ -105,13 +125,21 @@ def test_filters_pass_through_a_mirror_tables_view(spark, mirror):
     assert "GreaterThan(id,4)], ReadSchema: struct<id:bigint>" in executed_plan(rows)
 
 
+def test_a_filter_on_text_partitions_prunes_folders(spark, mirror):
+    table = mirror.table("sites")
+    table.replace(frame(spark, "site string, n int", ("007", 1), ("7", 2), ("", 3)), "site")
+    table.append(frame(spark, "site string, n int", ("", 4), (None, 5)))
+    rows = spark.sql(f"SELECT n FROM {table.qualified_name} WHERE site = ''")
+    assert (len(rows.inputFiles()), bag(rows)) == (2, bag([[3], [4]]))
+
+
 def test_a_change_feed_never_shuffles_its_snapshot(spark, mirror, scratch):
     landing = scratch.new_path()
     spark.range(5).selectExpr("id", "'new' AS text", "id AS number").write.parquet(landing)
     records = read_landing(spark, landing, "id bigint, text string, number bigint")
     snapshot = skewed(spark, scratch, 7)
     sinks.change_feed_stream(records, snapshot, mirror, "feed", ["id"], "number").awaitTermination()
-    baseline = spark.table(mirror.qualified("feed_baseline"))
+    baseline = spark.table(mirror.in_store("feed_baseline"))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         changes = changed_records(spark.read.parquet(landing), baseline, ["id"], "number")
         plan = executed_plan(changes)
