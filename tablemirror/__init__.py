@@ -2,6 +2,7 @@
 
 from tablemirror.jobs.mirror import (
     RunOptions,
+    mirror_apply_plan,
     mirror_consistent,
     mirror_database,
     mirror_incremental,
@@ -14,11 +15,13 @@ from tablemirror.sources.export import ParquetExport
 from tablemirror.sources.jdbc import Connection, JdbcSource
 from tablemirror.storage import Scratch
 from tablemirror.tables.database import Mirror
+from tablemirror.tables.layout import Layout
 from tablemirror.tables.table import MirrorTable
 
 __all__ = [
     "Connection",
     "JdbcSource",
+    "Layout",
     "Mirror",
     "MirrorTable",
     "ParquetExport",
@@ -26,6 +29,7 @@ __all__ = [
     "Scratch",
     "SourceTable",
     "build_session",
+    "mirror_apply_plan",
     "mirror_consistent",
     "mirror_database",
     "mirror_incremental",

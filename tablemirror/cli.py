@@ -21,17 +21,20 @@ from tablemirror.jobs import mirror as jobs
 from tablemirror.jobs.report import MirrorRunFailed
 from tablemirror.jobs.verify import EQUAL, verify_mirror
 from tablemirror.lab.index import batch_jobs, takes_mirror
-from tablemirror.lab.streams import STREAMS
+from tablemirror.lab.streams import JOURNAL_SCHEMA, STREAMS, follow_journal
 from tablemirror.session import build_session
 from tablemirror.sources import credentials
 from tablemirror.sources.jdbc import Connection, JdbcSource
 from tablemirror.streaming.landing import read_landing
+from tablemirror.tables import compaction
 from tablemirror.tables.database import Mirror
+from tablemirror.tables.versions import FORMATS
 
 MODES = {
     "snapshot": jobs.mirror_schema,
     "rebuild": jobs.mirror_rebuild,
     "incremental": jobs.mirror_incremental,
+    "plan": jobs.mirror_apply_plan,
     "consistent": jobs.mirror_consistent,
 }
 
@@ -52,10 +55,16 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def mirror(arguments: argparse.Namespace) -> None:
     """Copy the source's base tables into the mirror."""
-    if arguments.key and arguments.mode != "incremental":
-        raise ConfigurationError("--key applies only to --mode incremental")
+    if arguments.key and arguments.mode not in ("incremental", "plan"):
+        raise ConfigurationError("--key applies only to --mode incremental and --mode plan")
     keys = {table: list(filter(None, names.split(","))) for table, names in arguments.key}
-    options = jobs.RunOptions(arguments.schema, arguments.tables_at_once, arguments.resume)
+    options = jobs.RunOptions(
+        arguments.schema,
+        arguments.tables_at_once,
+        arguments.resume,
+        arguments.format,
+        arguments.follow_schema,
+    )
     extra = {"keys": keys} if keys else {}
     source, target = _source(arguments), _mirror(arguments)
     _print_report(MODES[arguments.mode](source, target, options, **extra))
@@ -83,8 +92,9 @@ def drift(arguments: argparse.Namespace) -> None:
 def verify(arguments: argparse.Namespace) -> int:
     """Compare every table of the mirror with the source by checksum."""
     options = jobs.RunOptions(arguments.schema, arguments.tables_at_once)
-    lines = _print_report(verify_mirror(_source(arguments), _mirror(arguments), options))
-    return int(any(line["verdict"] != EQUAL for line in lines))
+    report = verify_mirror(_source(arguments), _mirror(arguments), options)
+    _print_report(report)
+    return int(not report.where(report.verdict != EQUAL).isEmpty())
 
 
 def rollback(arguments: argparse.Namespace) -> None:
@@ -93,8 +103,9 @@ def rollback(arguments: argparse.Namespace) -> None:
 
 
 def compact(arguments: argparse.Namespace) -> None:
-    """Rewrite a table that has many small files."""
-    _mirror(arguments).table(arguments.table).compact()
+    """Combine the small files of a table, and report its files and bytes before and after."""
+    table = _mirror(arguments).table(arguments.table)
+    _print([asdict(compaction.compact(table, arguments.target_bytes))])
 
 
 def expire(arguments: argparse.Namespace) -> None:
@@ -129,6 +140,13 @@ def stream(arguments: argparse.Namespace) -> None:
     load(read_landing(_session(), arguments.landing, schema), _mirror(arguments)).awaitTermination()
 
 
+def replicate(arguments: argparse.Namespace) -> None:
+    """Apply the laboratory's journal entries that have landed since this last ran."""
+    entries = read_landing(_session(), arguments.landing, JOURNAL_SCHEMA)
+    transactions = _session().read.parquet(arguments.transactions)
+    follow_journal(entries, _mirror(arguments), transactions).awaitTermination()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tablemirror", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -147,15 +165,24 @@ def _parser() -> argparse.ArgumentParser:
         choices=MODES,
         default="snapshot",
         help="snapshot replaces each table; rebuild also drops those the source has lost; "
-        "incremental merges tables that have a key; consistent copies all as of one moment",
+        "incremental merges tables that have a key; plan creates, replaces, merges, refreshes or "
+        "drops each as it needs; consistent copies all as of one moment",
+    )
+    sub.add_argument("--format", choices=FORMATS, help="format of the tables that are copied whole")
+    sub.add_argument(
+        "--follow-schema",
+        action="store_true",
+        help="in an incremental run, replace the tables whose columns have changed",
     )
     sub.add_argument("--resume", action="store_true", help="skip what a stopped run finished")
     _add_pairs(sub, "--key", "TABLE=COLUMN,...", "merge key of a table, instead of id")
     add(worklist, _source_arguments)
     for comparison in (plan, drift, verify):
         add(comparison, _source_arguments, _mirror_arguments)
-    for upkeep in (rollback, compact):
-        add(upkeep, _mirror_arguments).add_argument("table")
+    add(rollback, _mirror_arguments).add_argument("table")
+    sub = add(compact, _mirror_arguments)
+    sub.add_argument("table")
+    sub.add_argument("--target-bytes", type=int, default=compaction.TARGET_FILE_BYTES)
     add(expire, _mirror_arguments).add_argument(
         "--keep", type=int, default=2, help="versions to keep per table (default: %(default)s)"
     )
@@ -167,6 +194,9 @@ def _parser() -> argparse.ArgumentParser:
     sub = add(stream, _mirror_arguments)
     sub.add_argument("load", choices=STREAMS)
     sub.add_argument("--landing", required=True, help="the folder in which the files land")
+    sub = add(replicate, _mirror_arguments)
+    sub.add_argument("--landing", required=True, help="the folder in which the entries land")
+    sub.add_argument("--transactions", required=True, help="the Parquet table of the transactions")
     return parser
 
 
@@ -176,6 +206,11 @@ def _source_arguments(parser: argparse.ArgumentParser) -> None:
     login.add_argument("--login-env", metavar="PREFIX", help="use PREFIX_USER and PREFIX_PASSWORD")
     login.add_argument("--login-folder", metavar="FOLDER", help="use its files user and password")
     _add_pairs(parser, "--option", "NAME=VALUE", "further option of Spark's JDBC reader")
+    parser.add_argument(
+        "--lock-tables",
+        action="store_true",
+        help="keep writers out of a table while it is copied, to read it in ranges without a key",
+    )
     for flag, default, meaning in (
         ("--schema", jobs.RunOptions.schema_like, "LIKE pattern of the schemas to mirror"),
         ("--tables-at-once", jobs.RunOptions.tables_at_once, "tables read side by side"),
@@ -215,6 +250,7 @@ def _source(arguments: argparse.Namespace) -> JdbcSource:
         max_connections=arguments.max_connections,
         rows_per_range=arguments.rows_per_range,
         options=dict(arguments.option),
+        lock_tables=arguments.lock_tables,
     )
     return JdbcSource(_session(), connection)
 
@@ -223,10 +259,8 @@ def _mirror(arguments: argparse.Namespace) -> Mirror:
     return Mirror(_session(), arguments.mirror, arguments.warehouse)
 
 
-def _print_report(report: DataFrame) -> list[dict]:
-    lines = [line.asDict() for line in report.collect()]
-    _print(lines)
-    return lines
+def _print_report(report: DataFrame) -> None:
+    _print(line.asDict() for line in report.toLocalIterator())
 
 
 def _print(lines: Iterable[Mapping]) -> None:

@@ -6,14 +6,14 @@ A load reads its source several times unless it says otherwise, so save a live s
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablemirror.functions.numbers import floor_div
-from tablemirror.functions.rows import column, exact_text, is_among
+from tablemirror.functions.rows import column, columns, exact_text, row_of
 from tablemirror.operators.joins import JoinType, distinct_keys, salted_join
 from tablemirror.operators.merge import UpdateRule, merge
 from tablemirror.operators.multiset import compare_checksums, missing_rows
@@ -30,30 +30,59 @@ def merge_into(
     update_when: UpdateRule | None = None,
     delete_when: Column | None = None,
     unique_source: bool = False,
+    partial_source: bool = False,
     evolve_schema: bool = False,
+    bookkeeping: Sequence[str] = (),
     notes: Mapping[str, str] | None = None,
 ) -> None:
     """Apply :func:`~tablemirror.operators.merge.merge` to a stored table.
 
     Of a partitioned table, only the partitions that hold a source key or receive a source row are
-    rewritten. With ``evolve_schema`` the table gains the source columns that it lacks.
+    rewritten. The bookkeeping columns of other jobs become null in the rows that are written.
+
+    :param evolve_schema: the table gains the source columns that it lacks.
+    :param bookkeeping: source columns that describe the load. The table gains them as its own.
     """
-    stored = table.read()
-    target = widen(stored, source.schema) if evolve_schema else stored
-    partition = table.current().partition_column
+    stored, source = table.read(), table.completed(source)
+    gained = source if evolve_schema else source.select(*columns(bookkeeping))
+    target, layout = widen(stored, gained.schema), table.current().layout
 
     def merged(rows: DataFrame) -> DataFrame:
         rules = {"update_when": update_when, "delete_when": delete_when}
-        return merge(rows, source, keys, unique_source=unique_source, **rules)
+        promises = {"unique_source": unique_source, "partial_source": partial_source}
+        return merge(rows, source, keys, **rules, **promises)
 
-    if partition is None or target.columns != stored.columns:
-        table.rewrite(merged(target), notes)
+    if layout is None or target.columns != stored.columns:
+        table.rewrite(merged(target), notes, bookkeeping)
         return
     affected = conform_by_name(source, stored.schema)
-    if partition not in keys:
+    if layout.column not in keys:
         affected = affected.union(salted_join(stored, distinct_keys(source, keys), keys, "semi"))
-    touched = _partition_values(affected, partition)
-    table.replace_partitions(merged(table.read_partitions(touched)), touched, notes)
+    change_partitions(table, affected, merged, notes)
+
+
+def merge_extracts(
+    table: MirrorTable, winners: DataFrame, keys: Sequence[str] = ("id",), **options: Any
+) -> None:
+    """:func:`merge_into` for one change record per key, which overwrites the columns it has."""
+    merge_into(table, winners, keys, unique_source=True, partial_source=True, **options)
+
+
+def change_partitions(
+    table: MirrorTable,
+    affected: DataFrame,
+    change: Callable[[DataFrame], DataFrame],
+    notes: Mapping[str, str] | None = None,
+) -> None:
+    """Pass the partitions in which ``affected`` rows lie through ``change``, and store the result.
+
+    An unpartitioned table is one partition.
+    """
+    layout = table.current().layout
+    if layout is None:
+        table.rewrite(change(table.read()), notes)
+    elif touched := _distinct_values(affected, layout.partition()):
+        table.replace_partitions(change(table.read_partitions(touched)), touched, notes)
 
 
 def high_water_mark(table: MirrorTable, version: str) -> str | None:
@@ -105,9 +134,14 @@ def remove_lost_rows(
     stored = table.read()
     gone = distinct_keys(stored, keys).join(distinct_keys(source, keys), list(keys), "anti")
     lost, found = scratch.save_measured(gone, n_keys=F.count("*"))
+    removed = salted_join(stored, lost, keys, "semi", nulls_match=True)
+
+    def without_lost(rows: DataFrame) -> DataFrame:
+        return salted_join(rows, lost, keys, "anti", nulls_match=True)
+
     if found["n_keys"]:
-        table.rewrite(salted_join(stored, lost, keys, "anti", nulls_match=True))
-    return salted_join(stored, lost, keys, "semi", nulls_match=True)
+        change_partitions(table, removed, without_lost)
+    return removed
 
 
 def append_missing(
@@ -118,24 +152,26 @@ def append_missing(
     True repeats are kept, and a second run appends nothing. Only the window is read, once, on
     either side.
     """
-    lacking = scratch.save(missing_rows(source.where(window), table.read().where(window)))
-    table.append(lacking)
+    missing = missing_rows(source.where(window), table.read_as_source().where(window))
+    lacking, found = scratch.save_measured(missing, n_rows=F.count("*"))
+    if found["n_rows"]:
+        table.append(lacking)
     return lacking
 
 
 def refresh_partitions(table: MirrorTable, source: DataFrame, is_new: Column) -> DataFrame:
     """Copy again exactly the partitions that have a source row passing ``is_new``.
 
-    Returns each partition's ``action`` (``untouched``, ``created`` or ``replaced``) with its
-    ``rows_before`` and ``rows_after``.
+    Returns each ``partition`` with its ``action`` (``untouched``, ``created`` or ``replaced``),
+    ``rows_before`` and ``rows_after``. The source is asked for nothing outside those partitions.
     """
-    partition = table.partition_column()
-    before = table.read()
-    touched = _partition_values(source.where(is_new), partition)
-    table.replace_partitions(source.where(is_among(partition, touched)), touched)
+    layout, before = table.layout(), table.read()
+    touched = _distinct_values(source.where(is_new), layout.partition())
+    if touched:
+        table.replace_partitions(source.where(layout.covers(touched)), touched)
 
     def tagged(rows: DataFrame, state: str) -> DataFrame:
-        return rows.select(column(partition), F.lit(state).alias("_state"))
+        return rows.select(layout.partition().alias("partition"), F.lit(state).alias("_state"))
 
     def rows_in(state: str) -> Column:
         return F.count_if(F.col("_state") == state)
@@ -147,7 +183,7 @@ def refresh_partitions(table: MirrorTable, source: DataFrame, is_new: Column) ->
         .when(rows_in("before") == 0, "created")
         .otherwise("replaced")
     )
-    return states.groupBy(column(partition)).agg(
+    return states.groupBy("partition").agg(
         action.alias("action"),
         rows_in("before").alias("rows_before"),
         rows_in("after").alias("rows_after"),
@@ -160,28 +196,57 @@ def repair_ranges(
     """Compare checksums by ranges of an integer key, and take differing ranges from the source.
 
     Returns each ``range_no`` with its ``source_rows``, its ``mirror_rows`` before the repair, and
-    whether it was ``repaired``. Null keys form one range. A table that is right is not rewritten.
+    whether it was ``repaired``. Null keys form one range. Only the partitions with a faulty range
+    are asked of the source again and rewritten, so a table that is right is left alone.
     """
-    stored = table.read()
+    parts = _repair(table, source, floor_div(column(key), width), scratch)
+    return parts.groupBy(F.col("_part.unit").alias("range_no")).agg(
+        F.sum("source_rows").alias("source_rows"),
+        F.sum("mirror_rows").alias("mirror_rows"),
+        F.bool_or("differs").alias("repaired"),
+    )
+
+
+def synchronize(table: MirrorTable, source: DataFrame, keys: Sequence[str] = ("id",)) -> None:
+    """Leave exactly the source's rows, by replacing those of the keys on which the two differ.
+
+    Unlike a plain merge, this also removes lost, keyless and repeated rows.
+    """
+    with Scratch(table.spark) as scratch:
+        _repair(table, source, row_of(keys), scratch)
+
+
+def _repair(table: MirrorTable, source: DataFrame, unit: Column, scratch: Scratch) -> DataFrame:
+    """Take from the source the rows of each ``unit`` that differs, and return the comparison."""
+    stored, layout = table.read_as_source(), table.current().layout
     source = conform_by_name(source, stored.schema)
-    range_no = floor_div(column(key), width)
-    ranges, found = scratch.save_measured(
-        compare_checksums(source, stored, range_no, "range_no"), faulty=F.count_if("differs")
+    partition = layout.partition() if layout else F.lit(0)
+    part = F.struct(unit.alias("unit"), partition.alias("partition"))
+    parts, found = scratch.save_measured(
+        compare_checksums(source, stored, part, "_part"), faulty=F.count_if("differs")
     )
-    faulty = ranges.where("differs").select(F.col("range_no").alias("_range_no"))
+    faulty = parts.where("differs").select("_part")
+
+    def in_faulty_parts(rows: DataFrame, how: JoinType) -> DataFrame:
+        marked = rows.withColumn("_part", part)
+        return salted_join(marked, faulty, ["_part"], how, nulls_match=True).drop("_part")
 
-    def in_faulty_ranges(rows: DataFrame, how: JoinType) -> DataFrame:
-        numbered = rows.withColumn("_range_no", range_no)
-        return salted_join(numbered, faulty, ["_range_no"], how, nulls_match=True).drop("_range_no")
+    def repaired(rows: DataFrame, originals: DataFrame) -> DataFrame:
+        taken = table.completed(in_faulty_parts(originals, "semi"))
+        return in_faulty_parts(rows, "anti").unionByName(taken)
 
-    if found["faulty"]:
-        table.rewrite(in_faulty_ranges(stored, "anti").union(in_faulty_ranges(source, "semi")))
-    return ranges.withColumnRenamed("differs", "repaired")
+    if found["faulty"] and layout:
+        touched = _distinct_values(faulty, F.col("_part.partition"))
+        rows = repaired(table.read_partitions(touched), source.where(layout.covers(touched)))
+        table.replace_partitions(rows, touched)
+    elif found["faulty"]:
+        table.rewrite(repaired(table.read(), source))
+    return parts
 
 
-def _partition_values(rows: DataFrame, partition: str) -> list[Any]:
+def _distinct_values(rows: DataFrame, partition: Column) -> list[Any]:
     """One value per partition that ``rows`` fall into, as the catalog itself must list them."""
-    return [row[0] for row in rows.select(column(partition)).distinct().collect()]
+    return [row[0] for row in rows.select(partition.alias("partition")).distinct().collect()]
 
 
 def _mark_note(version: str) -> str:

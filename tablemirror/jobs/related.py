@@ -66,7 +66,7 @@ def cascade_delete(
         dependent = remaining.get(key.table, tables[key.table])
         remaining[key.table] = _linked(dependent, key.column, doomed, "anti")
     remaining[central] = _linked(tables[central], "id", doomed, "anti")
-    mirror.replace_tables(remaining)
+    mirror.rewrite_tables(remaining)
     return doomed
 
 

@@ -12,13 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemirror.functions.rows import any_null, column
-from tablemirror.jobs.loads import merge_into
+from tablemirror.jobs.loads import change_partitions, merge_extracts, merge_into
 from tablemirror.operators.consolidate import AMBIGUOUS, latest_or_ambiguous
 from tablemirror.operators.extracts import BATCH, last_delivered, screen_unmergeable
-from tablemirror.operators.joins import salted_join
+from tablemirror.operators.joins import lookup_join, salted_join
 from tablemirror.operators.merge import merge, patch
 from tablemirror.operators.multiset import missing_rows
-from tablemirror.operators.schemas import widen
 from tablemirror.operators.validation import APPLIED, SUPERSEDED, assess_corrections, screen
 from tablemirror.storage import Scratch
 from tablemirror.tables.table import MirrorTable
@@ -43,8 +42,7 @@ def merge_batches(
     accepted, rejected = screen_unmergeable(extracts, keys)
     set_aside(quarantine, rejected)
     winners = last_delivered(accepted, keys).withColumnRenamed(BATCH, "last_batch_no")
-    target = widen(table.read(), winners.select("last_batch_no").schema)
-    table.rewrite(merge(target, winners, keys, unique_source=True))
+    merge_extracts(table, winners, keys, bookkeeping=["last_batch_no"])
 
 
 def merge_latest(
@@ -91,7 +89,8 @@ def apply_corrections(
     set_aside(quarantine, invalid.drop("value_before", "value_after"))
     applied = assessed.where(verdict == APPLIED)
     values = applied.select(column(key), F.col("value_after").alias(corrected))
-    table.rewrite(patch(stored, values, [key], [corrected]))
+    affected = lookup_join(stored, values, [key], "semi")
+    change_partitions(table, affected, lambda rows: patch(rows, values, [key], [corrected]))
     return assessed
 
 
@@ -113,8 +112,12 @@ def nightly_update(
     accepted, rejected = screen(extracts, faults)
     set_aside(quarantine, rejected)
 
-    target = table.read().drop("merge_action", "patched")
-    winners = last_delivered(accepted, keys)
-    merged = merge(target, winners, keys, action_column="merge_action", unique_source=True)
+    added = ["merge_action", "patched"]
+    target = table.read().drop(*added)
+    winners = table.completed(last_delivered(accepted, keys))
+    merged = merge(
+        target, winners, keys, action_column="merge_action", unique_source=True, partial_source=True
+    )
     fixed_columns = [name for name in fixes.columns if name not in keys]
-    table.rewrite(patch(merged, fixes, keys, fixed_columns, flag="patched", skewed_like=target))
+    fixed = patch(merged, fixes, keys, fixed_columns, flag="patched", skewed_like=target)
+    table.rewrite(fixed, bookkeeping=added)

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemirror.errors import TableNotFound
+from tablemirror.functions.rows import column
 from tablemirror.jobs.mirror import DEFAULT_OPTIONS, RunOptions, WorkItem, discover
 from tablemirror.operators.multiset import compare_checksums
+from tablemirror.operators.schemas import same_columns
 from tablemirror.session import in_parallel, report_frame
 from tablemirror.sources.base import Source
-from tablemirror.tables.database import Mirror
+from tablemirror.tables.database import TABLES_AT_ONCE, Mirror
+from tablemirror.tables.versions import count_sizes
 
 EQUAL = "equal"
 ROWS_DIFFER = "rows_differ"
@@ -19,6 +24,10 @@ NOT_MIRRORED = "not_mirrored"
 NOT_AT_SOURCE = "not_at_source"
 
 _REPORT_SCHEMA = "table_name string, verdict string, source_rows bigint, mirror_rows bigint"
+_TOTAL = "decimal(28,4)"
+_TOTALS_SCHEMA = (
+    f"table_name string, row_count bigint, column_count int, null_cells bigint, total {_TOTAL}"
+)
 
 
 def verify_mirror(
@@ -31,14 +40,14 @@ def verify_mirror(
     """
 
     def check(item: WorkItem) -> tuple | None:
+        table = mirror.table(item.target)
         try:
-            original = source.read(item.table)
+            with source.reading(item.table) as original:
+                if not table.exists():
+                    return item.target, NOT_MIRRORED, original.count(), None
+                return item.target, *_compare(original, table.read_as_source())
         except TableNotFound:
             return None
-        table = mirror.table(item.target)
-        if not table.exists():
-            return item.target, NOT_MIRRORED, original.count(), None
-        return item.target, *_compare(original, table.read())
 
     items = discover(source, options.schema_like)
     lines = list(filter(None, in_parallel(mirror.spark, check, items, options.tables_at_once)))
@@ -47,8 +56,28 @@ def verify_mirror(
     return report_frame(mirror.spark, sorted(lines, key=lambda line: line[0]), _REPORT_SCHEMA)
 
 
+def control_totals(
+    mirror: Mirror, amounts: Mapping[str, str], names: Sequence[str] | None = None
+) -> DataFrame:
+    """Figures to reconcile with the source's books, for the tables ``names`` or for all.
+
+    Each has its ``row_count``, ``column_count`` and ``null_cells`` without bookkeeping columns, and
+    as ``total`` the exact sum of the column that ``amounts`` names for it, to four decimals.
+    """
+
+    def measure(name: str) -> tuple:
+        table = mirror.table(name)
+        rows, current = table.read_as_source(), table.current()
+        sizes = count_sizes(rows) if current.bookkeeping else table.versions.sizes(current)
+        total = rows.agg(F.sum(column(amounts[name])).cast(_TOTAL)) if name in amounts else None
+        return name, *sizes.values(), total and total.first()[0]
+
+    lines = in_parallel(mirror.spark, measure, names or mirror.table_names(), TABLES_AT_ONCE)
+    return report_frame(mirror.spark, lines, _TOTALS_SCHEMA)
+
+
 def _compare(original: DataFrame, copy: DataFrame) -> tuple[str, int, int]:
-    if dict(original.dtypes) != dict(copy.dtypes):
+    if not same_columns(original, copy):
         return COLUMNS_DIFFER, original.count(), copy.count()
     whole = compare_checksums(original, copy, F.lit("whole"), "part").first()
     if whole is None:

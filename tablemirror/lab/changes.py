@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablemirror.jobs import loads
-from tablemirror.lab.dataset import mirrored_specimens, new_mirror, read
+from tablemirror.lab.dataset import in_ranges, mirrored_specimens, new_mirror, read
 from tablemirror.operators import diff
 from tablemirror.storage import Scratch
 from tablemirror.tables.database import Mirror
@@ -116,7 +116,7 @@ DELETED_ROW_SWEEP_SQL = "SELECT * FROM specimens_prev ANTI JOIN specimens USING
 
 def range_repair(spark: SparkSession, data_dir: str, mirror: Mirror | None = None) -> DataFrame:
     """Compare source and mirror by ranges of ids, and copy again only the ranges that differ."""
-    table = mirrored_specimens(mirror or new_mirror(spark), data_dir)
+    table = in_ranges(mirrored_specimens(mirror or new_mirror(spark), data_dir))
     source = read(spark, data_dir, "specimens")
     return loads.repair_ranges(table, source, "id", IDS_PER_RANGE, Scratch(spark))
 

@@ -18,6 +18,7 @@ from tablemirror.sources.base import SourceTable
 from tablemirror.sources.export import ParquetExport
 from tablemirror.storage import shared_folder
 from tablemirror.tables.database import Mirror
+from tablemirror.tables.layout import Layout
 from tablemirror.tables.table import MirrorTable
 
 DATABASE = "lab"
@@ -94,6 +95,13 @@ def mirrored_specimens(mirror: Mirror, data_dir: str) -> MirrorTable:
     return mirrored(mirror, "specimens", path_of(data_dir, "specimens_prev"))
 
 
+def in_ranges(table: MirrorTable, key: str = "id") -> MirrorTable:
+    """A table that is often changed in small parts. If it has no layout, it gets one by ``key``."""
+    if table.current().layout is None:
+        table.repartition(Layout.by_ranges(table.read(), key))
+    return table
+
+
 def is_new_reading() -> Column:
     """Whether the source stored a reading after the previous run."""
     return F.col("recorded_at") >= F.lit(PREVIOUS_RUN)

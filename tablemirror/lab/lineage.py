@@ -18,7 +18,8 @@ WITHDRAWN = "withdrawn"
 
 def parent_first_load_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The level at which each specimen can be loaded after its parent; cycles are ``blocked``."""
-    return load_levels(read(spark, data_dir, "specimens"), Scratch(spark))
+    with Scratch(spark) as passes:
+        return Scratch(spark).save(load_levels(read(spark, data_dir, "specimens"), passes))
 
 
 PARENT_FIRST_LOAD_ORDER_SQL = """

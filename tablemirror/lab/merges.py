@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemirror.jobs import loads, updates
-from tablemirror.lab.dataset import SPECIMEN_SELECT_LIST, mirrored_specimens, new_mirror, read
+from tablemirror.lab.dataset import (
+    SPECIMEN_SELECT_LIST,
+    in_ranges,
+    mirrored_specimens,
+    new_mirror,
+    read,
+)
 from tablemirror.operators.consolidate import latest_per_key
 from tablemirror.operators.extracts import RECORD, last_delivered
 from tablemirror.operators.merge import is_newer, merge_marking_lost, sync
@@ -60,7 +66,8 @@ def merge_soft_delete(
 ) -> DataFrame:
     """Merge the source, and keep the rows that it has lost for audit, marked ``is_deleted``."""
     table = mirrored_specimens(mirror or new_mirror(spark), data_dir)
-    table.rewrite(merge_marking_lost(table.read(), read(spark, data_dir, "specimens")))
+    source = table.completed(read(spark, data_dir, "specimens"))
+    table.rewrite(merge_marking_lost(table.read(), source), bookkeeping=["is_deleted"])
     return table.read()
 
 
@@ -76,7 +83,8 @@ def sync_filtered(spark: SparkSession, data_dir: str, mirror: Mirror | None = No
     """Sync the plasma specimens only, and mark the rows that were written as ``synced``."""
     table = mirrored_specimens(mirror or new_mirror(spark), data_dir)
     chosen = read(spark, data_dir, "specimens").where(F.col("kind") == SYNCED_KIND)
-    table.rewrite(sync(table.read(), chosen))
+    synced = sync(table.read(), table.completed(chosen), ignored=table.current().bookkeeping)
+    table.rewrite(synced, bookkeeping=["synced"])
     return table.read()
 
 
@@ -93,7 +101,7 @@ def high_water_mark_load(
     spark: SparkSession, data_dir: str, mirror: Mirror | None = None
 ) -> DataFrame:
     """Merge only the source rows updated at or after the mirror's latest update time."""
-    table = mirrored_specimens(mirror or new_mirror(spark), data_dir)
+    table = in_ranges(mirrored_specimens(mirror or new_mirror(spark), data_dir))
     loads.load_since_mark(table, read(spark, data_dir, "specimens"), "updated_at")
     return table.read()
 
@@ -111,7 +119,7 @@ def consolidate_then_merge(
     """Catch up on the whole backlog of extracts with one merge; each id's last record wins."""
     table = mirrored_specimens(mirror or new_mirror(spark), data_dir)
     winners = last_delivered(read(spark, data_dir, "specimen_extracts"))
-    loads.merge_into(table, winners, unique_source=True)
+    loads.merge_extracts(table, winners)
     return table.read()
 
 
@@ -125,7 +133,7 @@ def merge_apply_deletes(
     table = mirrored_specimens(mirror or new_mirror(spark), data_dir)
     winners = last_delivered(read(spark, data_dir, "specimen_extracts").where("id IS NOT NULL"))
     voided = F.col("status") == DELETION_STATUS
-    loads.merge_into(table, winners, delete_when=voided, unique_source=True)
+    loads.merge_extracts(table, winners, delete_when=voided)
     return table.read()
 
 
@@ -140,7 +148,7 @@ def merge_newer_wins(spark: SparkSession, data_dir: str, mirror: Mirror | None =
     table = mirrored_specimens(mirror or new_mirror(spark), data_dir)
     extracts = read(spark, data_dir, "specimen_extracts").where("id IS NOT NULL")
     newest = latest_per_key(extracts, ["id"], ["updated_at", RECORD])
-    loads.merge_into(table, newest, update_when=is_newer("updated_at"), unique_source=True)
+    loads.merge_into(table, newest, update_when=is_newer("updated_at"))
     return table.read()
 
 

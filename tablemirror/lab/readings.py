@@ -7,27 +7,25 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemirror.functions.times import month_start
 from tablemirror.jobs import loads, updates
 from tablemirror.lab.dataset import PREVIOUS_RUN, is_new_reading, new_mirror, read
 from tablemirror.storage import Scratch
 from tablemirror.tables.database import Mirror
+from tablemirror.tables.layout import Layout
 from tablemirror.tables.table import MirrorTable
 
 LOOKBACK = timedelta(days=7)
 MEASUREMENT_KEY = ("specimen_id", "run_id", "analyte", "measured_at")
-MONTH = "measured_month"
+BY_MONTH = Layout("measured_at", "month")
 
 
-def _with_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read(spark, data_dir, "readings").withColumn(MONTH, month_start(F.col("measured_at")))
-
-
-def _mirrored_log(mirror: Mirror, readings: DataFrame, partition: str | None = None) -> MirrorTable:
+def _mirrored_log(mirror: Mirror, readings: DataFrame, layout: Layout | None = None) -> MirrorTable:
     """The mirror's ``readings``, which start out as those that the previous run had seen."""
     table = mirror.table("readings")
     if not table.exists():
-        table.replace(readings.where(~is_new_reading()), partition)
+        table.replace(readings.where(~is_new_reading()), layout)
+    elif layout is not None:
+        table.repartition(layout)
     return table
 
 
@@ -51,9 +49,10 @@ def partition_refresh(
     spark: SparkSession, data_dir: str, mirror: Mirror | None = None
 ) -> DataFrame:
     """Copy again only the months that new or late readings fall into, and report on each month."""
-    readings = _with_month(spark, data_dir)
-    table = _mirrored_log(mirror or new_mirror(spark), readings, MONTH)
-    return loads.refresh_partitions(table, readings, is_new_reading())
+    readings = read(spark, data_dir, "readings")
+    table = _mirrored_log(mirror or new_mirror(spark), readings, BY_MONTH)
+    months = loads.refresh_partitions(table, readings, is_new_reading())
+    return months.withColumnRenamed("partition", "measured_month")
 
 
 PARTITION_REFRESH_SQL = """
@@ -75,20 +74,19 @@ def merge_composite_key(
 ) -> DataFrame:
     """Merge late and corrected readings on their natural key, and return the stored log.
 
-    The month follows from the key. Naming it as a key part lets the merge find the partitions to
-    rewrite from the new rows alone.
+    The month follows from the key, so the partitions to rewrite are found from the new rows alone.
     """
-    readings = _with_month(spark, data_dir)
+    readings = read(spark, data_dir, "readings")
     mirror = mirror or new_mirror(spark)
-    table = _mirrored_log(mirror, readings, MONTH)
+    table = _mirrored_log(mirror, readings, BY_MONTH)
     updates.merge_latest(
         table,
         readings.where(is_new_reading()),
-        [*MEASUREMENT_KEY, MONTH],
+        MEASUREMENT_KEY,
         ["recorded_at"],
         mirror.table("readings_quarantine"),
     )
-    return table.read().drop(MONTH)
+    return table.read()
 
 
 MERGE_COMPOSITE_KEY_SQL = """

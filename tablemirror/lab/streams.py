@@ -11,10 +11,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tablemirror.lab.dataset import SPECIMEN_COLUMNS, in_ranges
 from tablemirror.operators.extracts import DELIVERY_ORDER, RECORD
 from tablemirror.streaming import sinks
+from tablemirror.streaming.replication import JournalledTable, replicate_journal
 from tablemirror.streaming.transforms import first_deliveries, hourly_volume
 from tablemirror.tables.database import Mirror
+from tablemirror.tables.layout import Layout
 
 READING_SCHEMA = (
     "specimen_id bigint, run_id bigint, site_code string, analyte string, result_value double, "
@@ -25,6 +28,19 @@ EXTRACT_SCHEMA = (
     "subject_id bigint, parent_id bigint, site_id bigint, kind string, status string, "
     "volume_ml decimal(18,4), note string, collected_at timestamp_ntz, updated_at timestamp_ntz"
 )
+JOURNAL_SCHEMA = (
+    "entry_no bigint, txn_id bigint, table_name string, op string, subject_id bigint, "
+    "subject_code string, site_id bigint, birth_date date, consent string, "
+    "enrolled_at timestamp_ntz, barcode string, parent_id bigint, kind string, status string, "
+    "volume_ml decimal(18,4), note string, collected_at timestamp_ntz, updated_at timestamp_ntz, "
+    f"freezer string, prop_name string, layer int, prop_value string, {READING_SCHEMA}"
+)
+JOURNALLED_TABLES = (
+    JournalledTable("subjects", ["id"], {"id": "subject_id"}),
+    JournalledTable("specimens", ["id"], {"id": "specimen_id"}),
+    JournalledTable("specimen_props", ["specimen_id", "prop_name", "layer"]),
+    JournalledTable("readings"),
+)
 LATE_AFTER = timedelta(hours=1)
 
 
@@ -41,20 +57,30 @@ def deduplicate_readings(readings: DataFrame, mirror: Mirror) -> StreamingQuery:
 def monitor_readings(readings: DataFrame, mirror: Mirror) -> StreamingQuery:
     """Keep each site's hourly volume and late rows in ``hourly_load``."""
     hours = hourly_volume(readings, "site_code", "measured_at", "recorded_at", LATE_AFTER)
-    return sinks.totals_stream(hours, mirror, "hourly_load", ["site_code", "hour_start"])
+    by_month = Layout("hour_start", "month")
+    return sinks.totals_stream(hours, mirror, "hourly_load", ["site_code", "hour_start"], by_month)
 
 
 def merge_extracts(extracts: DataFrame, mirror: Mirror) -> StreamingQuery:
     """Merge extracts into the mirror's ``specimens``, in whatever order they land."""
+    in_ranges(mirror.table("specimens"))
     return sinks.merge_stream(extracts, mirror, "specimens", ["id"], DELIVERY_ORDER)
 
 
 def feed_changes(extracts: DataFrame, mirror: Mirror) -> StreamingQuery:
     """Pass on to ``specimen_changes`` the extracts that differ from the mirror's ``specimens``."""
-    snapshot = mirror.table("specimens").read()
+    snapshot = mirror.table("specimens").read().select(*SPECIMEN_COLUMNS)
     return sinks.change_feed_stream(extracts, snapshot, mirror, "specimen_changes", ["id"], RECORD)
 
 
+def follow_journal(entries: DataFrame, mirror: Mirror, transactions: DataFrame) -> StreamingQuery:
+    """Apply what the source's committed transactions wrote to the mirror's four related tables."""
+    for table in JOURNALLED_TABLES:
+        if table.keys:
+            in_ranges(mirror.table(table.name), table.keys[0])
+    return replicate_journal(entries, transactions, mirror, JOURNALLED_TABLES)
+
+
 # Each load by name, with the schema of the files that it reads.
 STREAMS = {
     "append_readings": (append_readings, READING_SCHEMA),

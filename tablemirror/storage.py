@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -83,6 +83,43 @@ def new_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         raise
 
 
+class OwnFolders:
+    """Makes folders and remembers them, so that nothing else can ever be removed through it."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._made: set[str] = set()
+
+    @contextmanager
+    def new(self, parent: str) -> Iterator[str]:
+        """Like :func:`new_folder`."""
+        with new_folder(self._spark, parent) as folder:
+            self._made.add(folder)
+            yield folder
+
+    def remove(self, folder: str) -> bool:
+        """Remove ``folder`` if it or its parent was made here, and say whether it was."""
+        is_own = not self._made.isdisjoint({folder, folder.rsplit("/", 1)[0]})
+        if is_own:
+            _remove(self._spark, folder)
+        return is_own
+
+
+class FolderSize(NamedTuple):
+    """The data files in a folder."""
+
+    files: int
+    bytes: int
+
+
+def folder_size(spark: SparkSession, folder: str) -> FolderSize:
+    """Count the files that Spark has written directly into ``folder``."""
+    system, path = _resolve(spark, folder)
+    listed = system.listStatus(path)
+    sizes = [file.getLen() for file in listed if file.getPath().getName().startswith("part-")]
+    return FolderSize(len(sizes), sum(sizes))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the entries of ``folder``; none if it does not exist."""
     system, path = _resolve(spark, folder)

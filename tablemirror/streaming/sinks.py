@@ -8,21 +8,28 @@ keeps running.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from tablemirror.functions.rows import any_null, column, columns
-from tablemirror.jobs.loads import merge_into
+from tablemirror.jobs.loads import change_partitions, merge_extracts
 from tablemirror.jobs.updates import set_aside
 from tablemirror.operators.consolidate import latest_per_key, stack_layers
-from tablemirror.operators.diff import changed_records, key_baseline
+from tablemirror.operators.diff import CHANGE_TYPE, changed_records, key_baseline
 from tablemirror.operators.merge import is_newer
+from tablemirror.operators.schemas import conform_by_name
 from tablemirror.session import shuffle_partitions
-from tablemirror.storage import Scratch, new_folder
+from tablemirror.storage import Scratch, new_folder, read_text
+from tablemirror.tables.compaction import compact
 from tablemirror.tables.database import Mirror
+from tablemirror.tables.layout import Layout
+
+INCREMENTS_PER_COMPACTION = 50
 
 # State on disk instead of in the executors' heaps, of which an increment uploads only its changes.
 STATE_SETTINGS = {
@@ -39,12 +46,24 @@ def append_stream(
 ) -> StreamingQuery:
     """Append each row to the table ``name`` exactly once.
 
-    The table belongs to the stream. It is written by Spark's file sink, whose log shows readers
-    only whole increments, and has no versions. Read it with
-    :func:`~tablemirror.sources.catalog.read_by_name`.
+    It is a mirror table like any other, and is created if need be. An increment is published
+    together with its number, so one that runs again adds nothing. Now and then the small files of
+    the increments are combined.
     """
-    writer = rows.writeStream.format("parquet").option("path", f"{_folder(mirror, name)}/rows")
-    return _start(writer, mirror, name, every, lambda ready: ready.toTable(mirror.qualified(name)))
+    if not mirror.table(name).exists():
+        mirror.table(name).replace(_no_rows(rows))
+
+    def apply(increment: DataFrame, number: int) -> None:
+        table = mirror.table(name).for_increment(stream_id(mirror, name), number)
+        if table is None:
+            # The stream's own state moves on only as the rows are computed.
+            increment.write.save(format="noop", mode="append")
+            return
+        table.append(conform_by_name(increment, table.read_as_source().schema))
+        if (number + 1) % INCREMENTS_PER_COMPACTION == 0:
+            compact(table)
+
+    return start_stream(rows.writeStream.foreachBatch(apply), mirror, name, every)
 
 
 def merge_stream(
@@ -59,35 +78,53 @@ def merge_stream(
 
     The table gains the ``order_by`` columns and is its own state: a record overwrites only rows
     with lower values there, so late and repeated records change nothing. Records without a key go
-    to ``<name>_quarantine``.
+    to ``<name>_quarantine``. An increment rewrites only the partitions that it touches, so give
+    the table a layout by ranges of its key.
     """
     table, quarantine = mirror.table(name), mirror.table(f"{name}_quarantine")
-    kept = list(dict.fromkeys([*table.read().columns, *order_by]))
+    own = table.read_as_source().columns
+    added = [name for name in order_by if name not in own]
+    kept = [name for name in [*own, *added] if name in records.columns]
 
     def apply(increment: DataFrame, _: int) -> None:
         keyless = any_null(keys)
         rejected = increment.where(keyless).distinct()
         set_aside(quarantine, rejected.withColumn("reason", F.lit("null_key")))
         winners = latest_per_key(increment.where(~keyless).select(*columns(kept)), keys, order_by)
-        newer = is_newer(*order_by)
-        merge_into(table, winners, keys, update_when=newer, unique_source=True, evolve_schema=True)
+        with Scratch(mirror.spark) as scratch:
+            rules = {"update_when": is_newer(*order_by), "bookkeeping": added}
+            merge_extracts(table, scratch.save(winners), keys, **rules)
 
-    return _start(records.writeStream.foreachBatch(apply), mirror, name, every)
+    return start_stream(records.writeStream.foreachBatch(apply), mirror, name, every)
 
 
 def totals_stream(
-    totals: DataFrame, mirror: Mirror, name: str, keys: Sequence[str], every: str | None = None
+    totals: DataFrame,
+    mirror: Mirror,
+    name: str,
+    keys: Sequence[str],
+    layout: Layout | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Keep the table ``name`` equal to a streaming aggregation that is grouped by ``keys``."""
+    """Keep the table ``name`` equal to a streaming aggregation that is grouped by ``keys``.
+
+    With a ``layout`` by one of the keys, an increment rewrites only the partitions that it touches.
+    """
     table = mirror.table(name)
     if not table.exists():
-        table.replace(_no_rows(totals))
+        table.replace(_no_rows(totals), layout)
+
+    def apply(increment: DataFrame, _: int) -> None:
+        def overlaid(stored: DataFrame) -> DataFrame:
+            layers = stack_layers([stored, updated], "_layer")
+            return latest_per_key(layers, keys, ["_layer"]).drop("_layer")
 
-    def apply(updated: DataFrame, _: int) -> None:
-        layers = stack_layers([table.read(), updated], "_layer")
-        table.rewrite(latest_per_key(layers, keys, ["_layer"]).drop("_layer"))
+        with Scratch(mirror.spark) as scratch:
+            updated = scratch.save(increment)
+            change_partitions(table, updated, overlaid)
 
-    return _start(totals.writeStream.outputMode("update").foreachBatch(apply), mirror, name, every)
+    writer = totals.writeStream.outputMode("update").foreachBatch(apply)
+    return start_stream(writer, mirror, name, every)
 
 
 def change_feed_stream(
@@ -101,22 +138,24 @@ def change_feed_stream(
 ) -> StreamingQuery:
     """Append to the table ``name`` the records that are new to ``snapshot`` or differ from it.
 
-    At the first start the snapshot is reduced to one row per key and stored as
-    ``<name>_baseline``, in sorted buckets, so that no increment has to shuffle it again.
+    At the first start the snapshot is reduced to two hashes per key and kept in the mirror's store
+    as ``<name>_baseline``, in sorted buckets, so that no increment has to shuffle it again.
 
     The feed is its own state: a ``record_id`` that it already has is not appended again. Only the
     increment's span of ids is looked up, which skips most files where ids rise over time.
     """
-    spark, baseline = mirror.spark, mirror.qualified(f"{name}_baseline")
+    spark, baseline = mirror.spark, mirror.in_store(f"{name}_baseline")
     if not spark.catalog.tableExists(baseline):
         buckets = shuffle_partitions(spark)
         rows = key_baseline(snapshot, keys).repartition(buckets, *columns(keys))
         with new_folder(spark, f"{_folder(mirror, name)}/baseline") as folder:
             rows.write.bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(baseline, path=folder)
     feed, number = mirror.table(name), column(record_id)
+    compared = (feed.read().drop(record_id, CHANGE_TYPE) if feed.exists() else snapshot).schema
 
     def changes_in(increment: DataFrame) -> DataFrame:
-        return changed_records(increment, spark.table(baseline), keys, record_id)
+        typed = conform_by_name(increment, StructType([records.schema[record_id], *compared]))
+        return changed_records(typed, spark.table(baseline), keys, record_id)
 
     def apply(increment: DataFrame, _: int) -> None:
         with Scratch(spark) as scratch:
@@ -127,7 +166,7 @@ def change_feed_stream(
 
     if not feed.exists():
         feed.replace(changes_in(_no_rows(records)))
-    return _start(records.writeStream.foreachBatch(apply), mirror, name, every)
+    return start_stream(records.writeStream.foreachBatch(apply), mirror, name, every)
 
 
 def _no_rows(stream: DataFrame) -> DataFrame:
@@ -139,12 +178,13 @@ def _folder(mirror: Mirror, name: str) -> str:
     return f"{mirror.folder}/streams/{name}"
 
 
-def _start(
-    writer: DataStreamWriter,
-    mirror: Mirror,
-    name: str,
-    every: str | None,
-    launch: Callable[[DataStreamWriter], StreamingQuery] = DataStreamWriter.start,
+def stream_id(mirror: Mirror, name: str) -> str:
+    """The identity of a running stream. It lasts across restarts for as long as its progress."""
+    return json.loads(read_text(mirror.spark, f"{_folder(mirror, name)}/progress/metadata"))["id"]
+
+
+def start_stream(
+    writer: DataStreamWriter, mirror: Mirror, name: str, every: str | None
 ) -> StreamingQuery:
     """Start a stream with those of the state settings that the session has not made itself.
 
@@ -157,7 +197,7 @@ def _start(
     for setting in lent:
         settings.set(setting, STATE_SETTINGS[setting])
     try:
-        return launch(writer)
+        return writer.start()
     finally:
         for setting in lent:
             settings.unset(setting)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from itertools import islice
 from urllib.parse import unquote
 
@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tablemirror.errors import ConfigurationError
 from tablemirror.functions.rows import quote
 from tablemirror.session import in_parallel
-from tablemirror.storage import UNIQUE_ID_PATTERN, list_names
-from tablemirror.tables.table import MirrorTable, Version, folders_of
+from tablemirror.storage import UNIQUE_ID_PATTERN, OwnFolders, list_names
+from tablemirror.tables.table import MirrorTable
+from tablemirror.tables.versions import Version, Versions
 
 TABLES_AT_ONCE = 4
 
@@ -37,15 +38,21 @@ class Mirror:
             else:
                 spark.sql(f"{statement} LOCATION ?", args=[f"{warehouse}/{database}.db"])
         self.folder = unquote(spark.catalog.getDatabase(self._store).locationUri)
+        self._own_folders = OwnFolders(spark)
 
     def qualified(self, name: str) -> str:
         """The name under which SQL finds a table, whatever temporary views the session has."""
         return f"{quote(self.name)}.{quote(_checked(name))}"
 
+    def in_store(self, name: str) -> str:
+        """The name of a table that a job keeps for itself, out of the users' sight."""
+        return f"{quote(self._store)}.{quote(_checked(name))}"
+
     def table(self, name: str) -> MirrorTable:
         """The table ``name``, which need not exist yet."""
         folder = f"{self.folder}/tables/{_checked(name)}"
-        return MirrorTable(self.spark, self.name, name, self._store, folder)
+        versions = Versions(self.spark, self._store, name, folder, self._own_folders)
+        return MirrorTable(self.spark, name, self.qualified(name), folder, versions)
 
     def table_names(self) -> list[str]:
         """The mirror's tables. Tables and views that others put in the database do not count."""
@@ -53,23 +60,24 @@ class Mirror:
         names = [view.viewName for view in views if not view.isTemporary]
         return sorted(name for name in names if self.table(name).exists())
 
-    def replace_tables(
-        self, tables: Mapping[str, DataFrame], at_once: int = TABLES_AT_ONCE
-    ) -> None:
+    def replace_tables(self, tables: Mapping[str, DataFrame]) -> None:
         """Write several tables side by side, and publish them only once all are written."""
+        self._change_together(tables, MirrorTable.stage)
 
-        def stage(name: str) -> Version:
-            return self.table(name).stage(tables[name])
+    def rewrite_tables(self, tables: Mapping[str, DataFrame]) -> None:
+        """Like :meth:`replace_tables`, for rows made from the tables' own. Their notes stay."""
 
-        staged = in_parallel(self.spark, stage, tables, at_once)
-        for name, version in zip(tables, staged, strict=True):
-            self.table(name).publish(version)
+        def stage(table: MirrorTable, rows: DataFrame) -> Version:
+            return table.staged(lambda held: held.rewrite(rows))
+
+        self._change_together(tables, stage)
 
-    def expire_versions(self, keep: int = 2) -> list[str]:
+    def expire_versions(self, keep: int = 2, remove_own: bool = False) -> list[str]:
         """Forget all but the last ``keep`` versions of each table, while no job is writing.
 
-        No file is removed, since a long query may still be reading it. The result lists the
-        folders that nothing uses any more, for the storage's own retention to clear.
+        The result lists the folders that nothing uses any more, for the storage's own retention
+        to clear once no long query is reading them. With ``remove_own``, those that were written
+        through this very object are removed at once instead.
         """
         if keep < 1:
             raise ConfigurationError("the current version must be kept")
@@ -77,26 +85,36 @@ class Mirror:
         for table in map(self.table, self.table_names()):
             for version in islice(table.history(), keep):
                 kept.add(f"{table.name}__{version.id}")
-                in_use |= {f"{table.folder}/{version.id}", *folders_of(table.read(version))}
+                for folder in [version.id, *table.versions.folders(version)]:
+                    in_use |= {(table.name, *folder.split("/")[:depth]) for depth in (1, 2)}
         for entry in self.spark.sql(f"SHOW TABLES IN {quote(self._store)}").collect():
             is_version = re.search(rf"__{UNIQUE_ID_PATTERN}\Z", entry.tableName)
             if is_version and entry.tableName not in kept:
-                self.spark.sql(f"DROP TABLE {quote(self._store)}.{quote(entry.tableName)}")
-        return self._unused_folders(in_use)
+                self.spark.sql(f"DROP TABLE {self.in_store(entry.tableName)}")
+        unused = self._unused_folders(in_use)
+        return [f for f in unused if not (remove_own and self._own_folders.remove(f))]
+
+    def _change_together(
+        self, tables: Mapping[str, DataFrame], stage: Callable[[MirrorTable, DataFrame], Version]
+    ) -> None:
+        def write(name: str) -> Version:
+            return stage(self.table(name), tables[name])
+
+        staged = in_parallel(self.spark, write, tables, TABLES_AT_ONCE)
+        for name, version in zip(tables, staged, strict=True):
+            self.table(name).publish(version)
 
-    def _unused_folders(self, in_use: set[str]) -> list[str]:
+    def _unused_folders(self, in_use: set[tuple[str, ...]]) -> list[str]:
         """Folders are ``tables/<table>/<write>`` or ``tables/<table>/<write>/<partition>``."""
-        endings = {tuple(folder.split("/")[-2:]) for folder in in_use}
-        partly_used = {parent for parent, _ in endings}
         unused = []
         for table in list_names(self.spark, f"{self.folder}/tables"):
             for write in list_names(self.spark, f"{self.folder}/tables/{table}"):
                 folder = f"{self.folder}/tables/{table}/{write}"
-                if write in partly_used:
-                    partitions = [name for name in list_names(self.spark, folder) if "=" in name]
-                    unused += [f"{folder}/{p}" for p in partitions if (write, p) not in endings]
-                elif (table, write) not in endings:
+                if (table, write) not in in_use:
                     unused.append(folder)
+                    continue
+                partitions = [name for name in list_names(self.spark, folder) if "=" in name]
+                unused += [f"{folder}/{p}" for p in partitions if (table, write, p) not in in_use]
         return unused
 
 

@@ -1,23 +1,23 @@
-"""A Parquet table whose content can be swapped in one step.
+"""A table whose content can be swapped in one step.
 
 Overwriting a Parquet table in place loses it if the write fails, and is refused if the new rows
 are computed from the old ones. So every change is written as a new external table, a *version*,
 and the name that users query is a view on the current version. Repointing the view is a single
 catalog operation: readers get the old rows and schema or the new ones, never a mixture.
 
-A table has one writer at a time. Files of a complete version are never removed.
+A table has one writer at a time. A change keeps the table's format and layout unless told not to.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Collection, Iterator, Mapping
-from dataclasses import asdict, dataclass, field, replace
-from typing import Any, Literal
-from urllib.parse import unquote
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tablemirror.errors import (
     ConcurrentChange,
@@ -26,44 +26,23 @@ from tablemirror.errors import (
     NoEarlierVersion,
     TableNotFound,
 )
-from tablemirror.functions.rows import is_among, quote
-from tablemirror.operators.schemas import conform_by_name, conform_by_position
-from tablemirror.sources.partitioned import NULL_PARTITION, balanced
-from tablemirror.storage import list_names, new_folder, unique_id
-
-Notes = Mapping[str, str]
+from tablemirror.operators.schemas import conform_by_name, conform_by_position, widen
+from tablemirror.storage import UNIQUE_ID_PATTERN
+from tablemirror.tables.layout import Layout
+from tablemirror.tables.versions import Notes, Version, Versions, checked_format, partition_text
 
 
 @dataclass(frozen=True)
-class Version:
-    """One state of a mirror table. It is kept as JSON in the comment of the version's table.
-
-    :param notes: small facts, such as a high-water mark, that change together with the rows.
-    :param files: whether it reads only its ``own`` files, also ``shared`` ones of earlier
-        versions, or ``adopted`` ones that belong to somebody else.
-    """
-
-    id: str = ""
-    previous: str | None = None
-    partition_column: str | None = None
-    notes: Notes = field(default_factory=dict)
-    files: Literal["own", "shared", "adopted"] = "own"
-
-    @property
-    def partition_columns(self) -> list[str]:
-        """The partition column, if any, as a list."""
-        return [self.partition_column] if self.partition_column else []
-
-
 class MirrorTable:
     """One table of a mirror. Get it from :meth:`tablemirror.tables.database.Mirror.table`."""
 
-    def __init__(self, spark: SparkSession, database: str, name: str, store: str, folder: str):
-        self.spark = spark
-        self.name = name
-        self.qualified_name = f"{quote(database)}.{quote(name)}"
-        self.folder = folder
-        self._store = store
+    spark: SparkSession
+    name: str
+    qualified_name: str
+    folder: str
+    versions: Versions
+    _increment: Mapping[str, int] = field(default_factory=dict)
+    _held_back: list[Version] | None = None
 
     def exists(self) -> bool:
         """Whether a version has been published under this name."""
@@ -71,185 +50,206 @@ class MirrorTable:
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of ``version`` or of the current one. Later versions do not affect them."""
-        return self.spark.table(self._stored(version.id) if version else self.qualified_name)
+        if version is None:
+            return self.spark.table(self.qualified_name)
+        return self.spark.sql(self.versions.query(version))
+
+    def read_as_source(self) -> DataFrame:
+        """The current rows without the bookkeeping columns that jobs have added."""
+        return self.read().drop(*self.current().bookkeeping)
+
+    def read_partitions(self, partitions: Collection[Any]) -> DataFrame:
+        """The rows of these partitions of the table's layout, among which None is the null one."""
+        current, wanted = self.current(), set(map(self.layout().folder_text, partitions))
+        folders = [f for f in self.versions.folders(current) if partition_text(f) in wanted]
+        return self.versions.read_folders(current, folders)
 
     def current(self) -> Version:
         """The version that readers get."""
         current_id = self._current_id()
         if current_id is None:
             raise TableNotFound(f"the mirror has no table {self.qualified_name}")
-        return self._load(current_id)
+        return self.versions.load(current_id)
 
     def history(self) -> Iterator[Version]:
         """The current version and then those before it, as far as they have not been expired."""
         version = self.current()
         yield version
-        while version.previous and self.spark.catalog.tableExists(self._stored(version.previous)):
-            version = self._load(version.previous)
+        while self.versions.has(version.previous):
+            version = self.versions.load(version.previous)
             yield version
 
+    def layout(self) -> Layout:
+        """How the table is partitioned. It must be."""
+        layout = self.current().layout
+        if layout is None:
+            raise ConfigurationError(f"{self.qualified_name} is not partitioned")
+        return layout
+
+    def completed(self, source: DataFrame) -> DataFrame:
+        """``source`` with null in those of the table's bookkeeping columns that it lacks."""
+        current = self.current()
+        if not current.bookkeeping:
+            return source
+        schema = self.read(current).schema
+        return widen(source, StructType([schema[name] for name in current.bookkeeping]))
+
+    def for_increment(self, stream: str, number: int) -> MirrorTable | None:
+        """The table, such that a change records this increment of a stream; None if one has."""
+        if self.current().progress.get(stream, -1) >= number:
+            return None
+        return replace(self, _increment={stream: number})
+
     def replace(
-        self, rows: DataFrame, partition_column: str | None = None, notes: Notes | None = None
+        self, rows: DataFrame, layout: Layout | str | None = None, file_format: str | None = None
     ) -> None:
-        """Create the table, or replace its rows and schema. ``rows`` may read the table itself."""
-        self.publish(self.stage(rows, partition_column, notes))
+        """Create the table, or replace its rows and schema. ``rows`` may read the table itself.
+
+        A column's name as ``layout`` gives each of its values a partition.
+        """
+        self.publish(self.stage(rows, layout, file_format))
 
-    def rewrite(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        """Replace the rows and schema, keeping the table's partitioning and its other notes."""
-        self.publish(self._write(rows, _successor(self.current(), notes, "own")))
+    def rewrite(
+        self, rows: DataFrame, notes: Notes | None = None, bookkeeping: Sequence[str] = ()
+    ) -> None:
+        """Store rows made from the table's own, of which its notes stay true.
+
+        :param bookkeeping: the columns that the job has added, and that sources do not have.
+        """
+        current = self.current()
+        added = [name for name in rows.columns if name in {*current.bookkeeping, *bookkeeping}]
+        draft = replace(self.successor(current, notes), bookkeeping=added)
+        self.publish(self.versions.write(rows, draft, counted=self._held_back is not None))
+
+    def repartition(self, layout: Layout | None) -> None:
+        """Store the same rows in another layout. A table that has it is left alone."""
+        current = self.current()
+        if current.layout != layout:
+            draft = replace(self.successor(current), layout=layout)
+            self.publish(self.versions.write(self.read(current), draft))
 
     def refresh(self, rows: DataFrame) -> None:
         """Replace all rows by column position. The table keeps its column names and types."""
-        self.replace(conform_by_position(rows, self.read().schema), self.current().partition_column)
+        draft = replace(self.successor(self.current()), notes={})
+        self.publish(self.versions.write(self._by_position(rows), draft))
 
     def delete_all(self) -> None:
         """Remove every row and keep the table and its schema. No data is read."""
         self.refresh(self.read().limit(0))
 
     def append(self, batch: DataFrame) -> None:
-        """Add rows by column position, keeping duplicates.
-
-        The rows join the current version when their Spark job commits, so the cost is that of
-        the batch alone. A version that shares files with earlier ones can no longer be rolled
-        back afterwards, because those would show some of the new rows.
-        """
-        current = self.current()
-        rows = self.read(current)
-        batch = conform_by_position(batch, rows.schema)
+        """Add rows by column position, keeping duplicates. Only the batch is written."""
+        current, batch = self.current(), self._by_position(batch)
         if current.files == "adopted":
-            self.rewrite(rows.union(batch))
-            return
-        if current.files == "shared":
-            self._save(replace(current, previous=None))
-        balanced(batch, current.partition_columns).write.insertInto(self._stored(current.id))
-        self.spark.catalog.refreshTable(self._stored(current.id))
-
-    def compact(self) -> None:
-        """Rewrite the same rows into few files of even size, as after many small appends."""
-        rows = self.read()
-        self.rewrite(rows if self.current().partition_column else rows.hint("rebalance"))
-
-    def adopt(self, path: str) -> None:
-        """Make unpartitioned Parquet files the table's content without copying or changing them."""
-        if any("=" in name for name in list_names(self.spark, path)):
-            raise ConfigurationError(f"{path} is partitioned and must be copied instead")
-        version = Version(unique_id(), self._base_id(), files="adopted")
-        self.spark.catalog.createTable(self._stored(version.id), path, "parquet")
-        self.publish(self._save(version))
-
-    def partition_column(self) -> str:
-        """The column that the table is partitioned by. It must have one."""
-        name = self.current().partition_column
-        if name is None:
-            raise ConfigurationError(f"{self.qualified_name} is not partitioned")
-        return name
-
-    def read_partitions(self, values: Collection[Any]) -> DataFrame:
-        """The rows of the partitions with these values, among which None is the null partition."""
-        return self.read().where(is_among(self.partition_column(), values))
+            self.rewrite(self.read(current).union(batch))
+        else:
+            linked = self.versions.folders(current)
+            self.publish(self.versions.write(batch, self.successor(current), linked))
 
     def replace_partitions(
-        self, rows: DataFrame, values: Collection[Any], notes: Notes | None = None
+        self, rows: DataFrame, partitions: Collection[Any], notes: Notes | None = None
     ) -> None:
-        """Replace the partitions with these ``values`` by ``rows``, which lie in them, in one step.
-
-        The new version points at the folders of all other partitions, which are not rewritten.
-        """
-        base = self.current()
-        others = self.read(base).where(~is_among(self.partition_column(), values))
-        rows = conform_by_name(rows, others.schema)
-        version = self._write(rows, _successor(base, notes, "shared"))
-        self._link_partitions(version, folders_of(others))
+        """Replace these partitions by ``rows``, which lie in them. The others keep their files."""
+        current, layout = self.current(), self.layout()
+        replaced = set(map(layout.folder_text, partitions))
+        linked = [f for f in self.versions.folders(current) if partition_text(f) not in replaced]
+        rows = conform_by_name(self.completed(rows), self.read().schema)
+        version = self.versions.write(rows, self.successor(current, notes), linked)
+        if set(map(partition_text, set(self.versions.folders(version)) - set(linked))) - replaced:
+            raise ConfigurationError("some rows lie outside the partitions that are to be replaced")
         self.publish(version)
 
+    def adopt(self, path: str) -> None:
+        """Make unpartitioned Parquet files the table's content without copying or changing them."""
+        self.publish(self.versions.adopt(path, self._base().id or None))
+
     def stage(
-        self, rows: DataFrame, partition_column: str | None = None, notes: Notes | None = None
+        self,
+        rows: DataFrame,
+        layout: Layout | str | None = None,
+        file_format: str | None = None,
+        notes: Notes | None = None,
+        counted: bool = False,
     ) -> Version:
-        """Write a version that readers do not see until it is passed to :meth:`publish`.
+        """Write new content, which readers do not see until it is passed to :meth:`publish`.
 
-        As always in Spark, a partition column moves to the end and its empty text reads as null.
+        Notes on the old content lapse, and so does a layout whose column the rows no longer have.
         """
-        base_id = self._base_id()
-        draft = Version(previous=base_id, partition_column=partition_column, notes=notes or {})
-        return self._write(rows, draft)
+        base = self._base()
+        if isinstance(layout, str):
+            layout = Layout.by_value(rows, layout)
+        elif layout is None and base.layout and base.layout.fits(rows.schema):
+            layout = base.layout
+        draft = replace(
+            self.successor(base),
+            file_format=checked_format(file_format or base.file_format),
+            layout=layout,
+            bookkeeping=[name for name in base.bookkeeping if name in rows.columns],
+            notes=notes or {},
+        )
+        return self.versions.write(rows, draft, counted=counted)
+
+    def staged(self, change: Callable[[MirrorTable], None]) -> Version:
+        """Run a load that changes the table at most once, and return its version unpublished."""
+        held_back = [self.current()]
+        change(replace(self, _held_back=held_back))
+        return held_back[-1]
+
+    def successor(self, base: Version, notes: Notes | None = None) -> Version:
+        """The draft of a version that follows ``base``."""
+        return replace(
+            base,
+            previous=base.id or None,
+            notes={**base.notes, **(notes or {})},
+            progress={**base.progress, **self._increment},
+            compacted_to=None,
+        )
 
     def publish(self, version: Version) -> None:
         """Make a staged version current, unless the table has changed since staging began."""
-        if self._current_id() != version.previous:
+        current_id = self._current_id()
+        if current_id not in (version.previous, version.id):
             raise ConcurrentChange(f"{self.qualified_name} was changed by another writer")
-        self._point_at(version.id, "ALTER" if version.previous else "CREATE")
+        if self._held_back is None:
+            self._point_at(version, "ALTER" if current_id else "CREATE")
+        else:
+            self._held_back.append(version)
 
     def rollback(self) -> None:
         """Go back to the version before the current one. No data is read or written."""
         previous = self.current().previous
-        if previous is None or not self.spark.catalog.tableExists(self._stored(previous)):
+        if not self.versions.has(previous):
             raise NoEarlierVersion(f"{self.qualified_name} has no earlier version")
-        self._point_at(previous, "ALTER")
+        self._point_at(self.versions.load(previous), "ALTER")
 
     def drop(self) -> None:
         """Take the table out of the mirror. Its versions stay until they are expired."""
         if self.exists():
             self.spark.sql(f"DROP VIEW {self.qualified_name}")
 
-    def _write(self, rows: DataFrame, draft: Version) -> Version:
-        """Store ``rows`` as a version like ``draft``, which takes its id from its new folder."""
-        writer = balanced(rows, draft.partition_columns).write.partitionBy(draft.partition_columns)
-        with new_folder(self.spark, self.folder) as folder:
-            version = replace(draft, id=folder.rsplit("/", 1)[1])
-            writer.saveAsTable(self._stored(version.id), "parquet", path=folder)
-        return self._save(version)
-
-    def _link_partitions(self, version: Version, folders: Collection[str]) -> None:
-        """Add existing ``column=value`` folders to a version as its partitions."""
-        name, clauses, arguments = quote(version.partition_column), [], {}
-        for number, folder in enumerate(folders):
-            value = unquote(folder.rsplit("=", 1)[1])
-            literal = "NULL" if value == NULL_PARTITION else f":value_{number}"
-            clauses.append(f"PARTITION ({name} = {literal}) LOCATION :folder_{number}")
-            arguments |= {f"value_{number}": value, f"folder_{number}": folder}
-        if clauses:
-            statement = f"ALTER TABLE {self._stored(version.id)} ADD {' '.join(clauses)}"
-            self.spark.sql(statement, args=arguments)
-
-    def _point_at(self, version_id: str, verb: str) -> None:
-        stored = self._stored(version_id)
-        self.spark.sql(f"{verb} VIEW {self.qualified_name} AS SELECT * FROM {stored}")
+    def _by_position(self, rows: DataFrame) -> DataFrame:
+        """``rows`` under the table's columns. They may leave out all its bookkeeping columns."""
+        schema = self.read().schema
+        if len(rows.columns) == len(schema):
+            return conform_by_position(rows, schema)
+        own = conform_by_position(rows, self.read_as_source().schema)
+        return conform_by_name(widen(own, schema), schema)
+
+    def _point_at(self, version: Version, verb: str) -> None:
+        self.spark.sql(f"{verb} VIEW {self.qualified_name} AS {self.versions.query(version)}")
 
     def _current_id(self) -> str | None:
         """The version that the view points at; None if the name is free or not the mirror's."""
         if not self.spark.catalog.tableExists(self.qualified_name):
             return None
         [[described]] = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified_name} AS JSON").collect()
-        pointer = rf"SELECT \* FROM `{self._store}`\.`{self.name}__(\w+)`"
-        found = re.fullmatch(pointer, json.loads(described).get("view_text", ""))
+        pointer = re.escape(self.versions.table_name("@")).replace("@", f"({UNIQUE_ID_PATTERN})")
+        found = re.search(rf" FROM {pointer}\Z", json.loads(described).get("view_text", ""))
         return found[1] if found else None
 
-    def _base_id(self) -> str | None:
+    def _base(self) -> Version:
         """The version that a new one would follow. Refuses to take over somebody else's table."""
         current_id = self._current_id()
         if current_id is None and self.spark.catalog.tableExists(self.qualified_name):
             raise NameCollision(f"{self.qualified_name} exists and is not a mirror table")
-        return current_id
-
-    def _save(self, version: Version) -> Version:
-        # Not a property of its own: Spark masks those whose value has "url" or "token" in it.
-        statement = f"ALTER TABLE {self._stored(version.id)} SET TBLPROPERTIES ('comment' = :text)"
-        self.spark.sql(statement, args={"text": json.dumps(asdict(version))})
-        return version
-
-    def _load(self, version_id: str) -> Version:
-        stored = self.spark.catalog.getTable(self._stored(version_id))
-        return Version(**json.loads(stored.description))
-
-    def _stored(self, version_id: str) -> str:
-        """The name of a version's table."""
-        return f"{quote(self._store)}.{quote(f'{self.name}__{version_id}')}"
-
-
-def folders_of(rows: DataFrame) -> set[str]:
-    """The folders whose files a scan reads, after partition pruning."""
-    return {unquote(file).rsplit("/", 1)[0] for file in rows.inputFiles()}
-
-
-def _successor(base: Version, notes: Notes | None, files: str) -> Version:
-    return replace(base, previous=base.id, notes={**base.notes, **(notes or {})}, files=files)
+        return self.versions.load(current_id) if current_id else Version()

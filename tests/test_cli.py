@@ -4,8 +4,10 @@ import json
 import os
 import subprocess
 import sys
+import zipfile
 from pathlib import Path
 
+import pyspark
 import pytest
 
 import tablemirror
@@ -40,14 +42,19 @@ def test_a_mirrors_life(spark, database, mirror, run, monkeypatch):
     incremental = ["mirror", *source, *target, "--mode", "incremental", "--key"]
     assert run(*incremental, "Kits=code")[1][0]["action"] == "merged"
     assert run("verify", *source, *target)[0] == 0
-    status, [line] = run(*incremental, "Kits=qty")
+    status, [line] = run(*incremental, "Kits=mistyped")
     assert (status, line["action"]) == (1, "failed")
 
     assert run("rollback", *target, "kits") == (0, [])
     assert run("verify", *source, *target)[1][0]["verdict"] == "rows_differ"
     assert len(run("expire", *target)[1]) == 1
     assert run("rollback", *target, "kits") == (1, [])
-    assert run("compact", *target, "kits") == (0, [])
+    status, [line] = run("compact", *target, "kits")
+    assert (status, line["files_before"], line["files_after"]) == (0, 1, 1)
+
+    database.execute('ALTER TABLE "public"."Kits" DROP COLUMN "qty"')
+    status, [line] = run("mirror", *source, *target, "--mode", "plan", "--format", "orc")
+    assert (line["action"], mirror.table("kits").current().file_format) == ("replaced", "orc")
 
 
 def test_plan_and_drift_compare_with_the_last_run(spark, database, mirror, run):
@@ -128,3 +135,40 @@ def test_a_mirror_in_the_metastore_outlives_its_process(tmp_path):
     python("-m", "tablemirror", "rollback", "--mirror", "lasting", "log")
     types = [("id", "bigint"), ("Taken.At", "timestamp_ntz"), ("part", "bigint")]
     assert python("-c", READER) == f"{types} [0, 1, 20]"
+
+
+# A made-up driver that only tells that it was reached.
+STUB_DRIVER = """
+package org.postgresql;
+import java.sql.*;
+import java.util.Properties;
+public class Driver implements java.sql.Driver {
+    public Connection connect(String url, Properties login) throws SQLException {
+        throw new SQLException("stub reached by " + login.getProperty("user"));
+    }
+    public boolean acceptsURL(String url) { return true; }
+    public DriverPropertyInfo[] getPropertyInfo(String url, Properties login) { return null; }
+    public int getMajorVersion() { return 0; }
+    public int getMinorVersion() { return 0; }
+    public boolean jdbcCompliant() { return false; }
+    public java.util.logging.Logger getParentLogger() { return null; }
+}
+"""
+
+
+def test_a_driver_that_is_passed_with_jars_is_reached(spark, tmp_path):
+    compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
+    compiler.cook(STUB_DRIVER)
+    with zipfile.ZipFile(tmp_path / "postgresql.jar", "w") as jar:
+        compiled = compiler.getBytecodes()["org.postgresql.Driver"]
+        jar.writestr("org/postgresql/Driver.class", bytes(compiled))
+    package = Path(tablemirror.__file__).parent
+    command = [
+        Path(pyspark.__file__).parent / "bin" / "spark-submit",
+        *["--master", "local[1]", "--jars", "postgresql.jar", package / "__main__.py"],
+        *["worklist", "--url", "jdbc:postgresql://db.example/lab", "--login-env", "LAB"],
+    ]
+    python = {"PYTHONPATH": str(package.parent), "PYSPARK_PYTHON": sys.executable}
+    environment = {**os.environ, **python, "LAB_USER": "reader", "LAB_PASSWORD": "made-up"}
+    done = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, timeout=180)
+    assert b"stub reached by reader" in done.stdout + done.stderr

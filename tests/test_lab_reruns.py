@@ -1,8 +1,10 @@
-"""Laboratory jobs that are run again on the same mirror and export leave it as it is."""
+"""Laboratory jobs on one mirror: run again, and run one after the other."""
 
 import pytest
 
-from tablemirror.lab import changes, corrections, lineage, merges, readings
+from tablemirror import mirror_incremental, mirror_rebuild, mirror_schema
+from tablemirror.jobs.verify import verify_mirror
+from tablemirror.lab import changes, corrections, dataset, lineage, merges, readings
 from tests.support import bag
 
 
@@ -29,3 +31,30 @@ def test_a_second_run_changes_nothing(spark, odd_export, mirror, job):
 
     first = run()
     assert first and run() == first
+
+
+def test_jobs_follow_one_another(spark, odd_export, mirror):
+    source, log = dataset.source(spark, odd_export), mirror.table("readings")
+
+    def differing():
+        mirrored = verify_mirror(source, mirror).where("table_name <> 'specimens_quarantine'")
+        verdicts = mirrored.where("verdict <> 'equal'").collect()
+        assert all(line.verdict == "rows_differ" for line in verdicts)
+        return {line.table_name for line in verdicts}
+
+    mirror_schema(source, mirror)
+    for job in (corrections.nightly_update, merges.merge_soft_delete, merges.sync_filtered):
+        job(spark, odd_export, mirror)
+    for job in (merges.high_water_mark_load, readings.partition_refresh, readings.append_lookback):
+        job(spark, odd_export, mirror)
+    assert (differing(), log.layout()) == ({"specimens"}, readings.BY_MONTH)
+
+    mirror_incremental(source, mirror)
+    specimens = mirror.table("specimens")
+    assert bag(dataset.read(spark, odd_export, "specimens")) < bag(specimens.read_as_source())
+    assert (specimens.layout().kind, log.layout()) == ("range", readings.BY_MONTH)
+
+    lineage.cascade_delete(spark, odd_export, mirror)
+    assert differing() == {"specimens", "readings", "specimen_props"}
+    mirror_rebuild(source, mirror)
+    assert (differing(), log.layout()) == (set(), readings.BY_MONTH)

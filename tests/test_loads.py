@@ -1,14 +1,17 @@
 """What incremental loads leave in the mirror, beyond the rows that they return."""
 
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from tablemirror import Layout
 from tablemirror.errors import DuplicateKey, SchemaMismatch
 from tablemirror.jobs import loads, related, updates
 from tablemirror.operators.validation import ForeignKey
-from tests.support import OUTAGE, SPARK_FAILURE, bag, failing, frame
+from tablemirror.tables.versions import Versions
+from tests.support import OUTAGE, SPARK_FAILURE, bag, executed_plan, failing, frame, settings
 
 ROWS = "id int, version int, part int"
 STORED = [(1, 10, 1), (2, 20, 2), (3, 20, 3), (4, None, None)]
@@ -27,6 +30,65 @@ def quarantine(mirror):
     return mirror.table("quarantine")
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The plan of each version that is written."""
+    plans, write = [], Versions.write
+
+    def recording(self, rows, *arguments, **options):
+        with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+            plans.append(executed_plan(rows))
+        return write(self, rows, *arguments, **options)
+
+    monkeypatch.setattr(Versions, "write", recording)
+    return plans
+
+
+@pytest.mark.parametrize("load", ["mark", "repair", "synchronize", "sweep"])
+def test_a_clustered_change_leaves_the_files_of_other_ranges(spark, mirror, scratch, load):
+    old = spark.range(800).selectExpr("id * id AS id", "CAST(id = 799 AS INT) AS version")
+    source = old.withColumn("version", F.expr("if(id > 600000, 2, version)"))
+    source = old.where("id <= 600000") if load == "sweep" else source
+    table = mirror.table("rows")
+    table.replace(old, Layout.by_ranges(old, "id"))
+    files = set(table.read().inputFiles())
+    {
+        "mark": lambda: loads.load_since_mark(table, source, "version"),
+        "repair": lambda: loads.repair_ranges(table, source, "id", 100, scratch),
+        "synchronize": lambda: loads.synchronize(table, source),
+        "sweep": lambda: loads.remove_lost_rows(table, source, scratch),
+    }[load]()
+    assert bag(table.read()) == bag(source)
+    assert (len(files), len(files - set(table.read().inputFiles()))) == (8, 1)
+
+
+def test_the_database_is_asked_only_for_the_partitions_to_copy(
+    spark, mirror, database, scratch, written_plans
+):
+    values = [(n, datetime(2024, n, 15)) for n in (1, 2, 3, 4)]
+    rows = frame(spark, "id bigint, at timestamp_ntz", *values)
+    source, table = database.source().read(database.insert("log", rows)), mirror.table("log")
+
+    table.replace(rows.where("id <> 2"), Layout("id", "range", (2, 3)))
+    loads.repair_ranges(table, source, "id", 1, scratch)
+    assert "*GreaterThanOrEqual(id,2), *LessThan(id,3)" in written_plans[-1]
+
+    table.replace(rows.where("id IN (1, 4)"), Layout("at", "month"))
+    loads.refresh_partitions(table, source, F.col("id").isin(2, 3))
+    assert "*GreaterThanOrEqual(at,2024-02-01T00:00), *LessThan(at,2024-04-01" in written_plans[-1]
+    assert bag(table.read()) == bag(values)
+
+
+def test_no_source_is_asked_for_bookkeeping_columns(spark, table, scratch):
+    table.rewrite(table.read().withColumn("seen", F.lit(True)), bookkeeping=["seen"])
+    loads.load_since_mark(table, frame(spark, ROWS, (1, 30, 1)), "version")
+    table.append(frame(spark, ROWS, (5, 0, 1)))
+    source = frame(spark, ROWS, (1, 30, 1), (2, 21, 2), *STORED[2:], (5, 0, 1))
+    loads.repair_ranges(table, source, "id", 1, scratch)
+    assert bag(table.read_as_source()) == bag(source)
+    assert bag(table.read().where("seen").select("id")) == bag([[3], [4]])
+
+
 def test_a_merge_rewrites_only_the_partitions_that_rows_leave_or_enter(spark, table):
     untouched = sorted(table.read_partitions([1, None]).inputFiles())
     source = frame(spark, ROWS, (2, 21, 9), (3, -1, 3), (5, 1, 9))
@@ -197,6 +259,9 @@ def test_a_deletion_takes_descendants_and_dependents_and_nothing_else(
     spark, family, mirror, scratch
 ):
     mirror.replace_tables(family)
+    tests, layout = mirror.table("tests"), Layout("sample", "range", (3,))
+    tests.publish(tests.stage(family["tests"], layout, notes={"mark": "7"}))
     related.cascade_delete(mirror, FOREIGN_KEYS, "samples", frame(spark, "id int", [2]), scratch)
     left = [bag(mirror.table(name).read()) for name in family]
     assert left == [bag(SAMPLES[::3]), bag(family["people"]), bag([(1,), (4,), (99,), (None,)])]
+    assert (tests.layout(), tests.current().notes) == (layout, {"mark": "7"})

@@ -1,14 +1,18 @@
 """Streams across stops, late rows and increments that run twice."""
 
 from datetime import datetime, timedelta
+from unittest.mock import Mock
 
 import pytest
 
+from tablemirror import Layout, MirrorTable, mirror_rebuild
+from tablemirror.jobs.verify import verify_mirror
 from tablemirror.sources.catalog import read_by_name
 from tablemirror.streaming import sinks
 from tablemirror.streaming.landing import read_landing
+from tablemirror.streaming.replication import JournalledTable, replicate_journal
 from tablemirror.streaming.transforms import first_deliveries, hourly_volume
-from tests.support import bag, frame, local_path
+from tests.support import OUTAGE, SPARK_FAILURE, bag, frame, local_path
 
 NAN = float("nan")
 NOON = datetime(2024, 6, 1, 12)
@@ -40,11 +44,69 @@ def test_appends_keep_true_repeats_and_add_none(mirror, deliver):
     assert deliver(start, "value double", first, second) == bag(first + second)
 
 
-def test_files_of_an_unfinished_increment_are_not_read(spark, mirror, deliver):
+def test_files_of_an_unfinished_increment_are_not_read(spark, mirror, deliver, monkeypatch):
+    def start(rows):
+        return sinks.append_stream(rows, mirror, "result")
+
+    deliver(start, "value int", [[1]])
+    monkeypatch.setattr(MirrorTable, "publish", Mock(side_effect=OSError(OUTAGE)))
+    with pytest.raises(SPARK_FAILURE, match=OUTAGE):
+        deliver(start, "value int", [[2]])
+    assert len(mirror.expire_versions()) == 1
+    assert bag(read_by_name(spark, mirror.name, "result")) == bag([[1]])
+
+
+def test_a_streamed_table_is_verified_and_rebuilt_like_any_other(spark, mirror, database, deliver):
     deliver(lambda rows: sinks.append_stream(rows, mirror, "result"), "value int", [[1]])
-    [file] = map(local_path, read_by_name(spark, mirror.name, "result").inputFiles())
-    file.with_name("part-unfinished.parquet").write_bytes(file.read_bytes())
-    assert read_by_name(spark, mirror.name, "result").count() == 1
+    database.insert("result", frame(spark, "value int", [1]))
+    assert verify_mirror(database.source(), mirror).first().verdict == "equal"
+    assert mirror_rebuild(database.source(), mirror).first().action == "copied"
+
+
+@pytest.mark.parametrize("kind", ["merge", "totals"])
+def test_an_increment_rewrites_only_its_partitions(spark, mirror, deliver, kind):
+    table, layout = mirror.table("result"), Layout("id", "range", (10, 20))
+
+    def start(rows):
+        if kind == "totals":
+            return sinks.totals_stream(rows.groupBy("id").count(), mirror, "result", ["id"], layout)
+        return sinks.merge_stream(rows, mirror, "result", ["id"], ["number"])
+
+    if kind == "merge":
+        table.replace(frame(spark, "id int"), layout)
+    stored = deliver(start, "id int, number int", [(1, 1), (11, 1), (21, 1)], [(21, 2)])
+    assert stored == bag([(1, 1), (11, 1), (21, 2)])
+    writes = {folder.split("/")[0] for folder in table.versions.folders(table.current())}
+    assert len(writes) == 2 and table.current().id not in table.read_partitions([0]).inputFiles()[0]
+
+
+def test_a_journal_is_applied_in_commit_order_however_it_lands(spark, mirror, deliver):
+    commits = [(1, NOON + timedelta(hours=1)), (2, NOON), (3, None)]
+    transactions = frame(spark, "txn_id int, committed_at timestamp_ntz", *commits)
+    tables = [JournalledTable("result", ["id"], {"id": "item_id"}), JournalledTable("log")]
+    mirror.table("result").replace(frame(spark, "id int, name string", (1, "old"), (2, "old")))
+    mirror.table("log").replace(frame(spark, "name string"))
+
+    def start(entries):
+        return replicate_journal(entries, transactions, mirror, tables, "result")
+
+    first = [
+        (1, 1, "result", "delete", 1, None),
+        (2, 1, "result", "put", 3, None),
+        (3, 3, "result", "put", 2, "rolled back"),
+        (4, 2, "log", "put", None, "twice"),
+    ]
+    second = [
+        (5, 2, "result", "put", 1, "committed before the deletion"),
+        (6, 2, "result", "put", 3, "committed first"),
+        (7, 2, "result", "put", None, "keyless"),
+        (8, 9, "log", "put", None, "still open"),
+        (9, 2, "log", "put", None, "twice"),
+        first[-1],
+    ]
+    ddl = "entry_no int, txn_id int, table_name string, op string, item_id int, name string"
+    assert deliver(start, ddl, first, second) == bag([(2, "old"), (3, None)])
+    assert bag(mirror.table("log").read()) == bag([["twice"]] * 2)
 
 
 def test_redeliveries_are_dropped_however_late(spark, mirror, deliver):

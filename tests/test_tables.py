@@ -1,13 +1,13 @@
 """Mirror tables: statements, versions and partitions."""
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tablemirror import Mirror
+from tablemirror import Layout, Mirror
 from tablemirror.errors import (
     ConcurrentChange,
     ConfigurationError,
@@ -16,8 +16,8 @@ from tablemirror.errors import (
     SchemaMismatch,
     TableNotFound,
 )
-from tablemirror.tables.table import folders_of
-from tests.support import OUTAGE, SPARK_FAILURE, bag, failing, frame, local_path
+from tablemirror.tables.compaction import compact
+from tests.support import OUTAGE, SPARK_FAILURE, bag, failing, folders_of, frame, local_path
 
 ITEMS = "id bigint, name string, qty int"
 OLD = [(1, "a", 10), (2, "b", 20), (3, "c", 30), (None, "n", 0)]
@@ -86,12 +86,97 @@ def test_append_goes_by_position_and_keeps_duplicates(spark, items):
     assert bag(items.read()) == bag(OLD + NEW)
 
 
+def test_an_append_is_a_version_that_rewrites_nothing(spark, items):
+    items.replace(frame(spark, ITEMS, *NEW))
+    before, files = items.current(), set(items.read().inputFiles())
+    for _ in range(2):
+        items.append(frame(spark, ITEMS, *OLD))
+    assert files < set(items.read().inputFiles())
+    assert (bag(items.read()), bag(items.read(before))) == (bag(NEW + 2 * OLD), bag(NEW))
+    items.rollback()
+    assert bag(items.read()) == bag(NEW + OLD)
+
+
 def test_compaction_joins_small_files(spark, items):
     items.append(frame(spark, ITEMS, *NEW))
-    items.compact()
+    files = len(items.read().inputFiles())
+    report = compact(items)
+    assert (report.files_before, report.files_after) == (files, 1)
     assert (len(items.read().inputFiles()), bag(items.read())) == (1, bag(OLD + NEW))
 
 
+def test_compaction_keeps_several_files_in_a_large_partition_and_runs_once(spark, mirror):
+    rows = spark.range(4_000).selectExpr("if(id < 10, NULL, '') AS site", "md5(hex(id)) AS text")
+    table = mirror.table("log")
+    table.replace(rows.union(frame(spark, "site string, text string", ("quiet", "x"))), "site")
+    for _ in range(5):
+        table.append(rows)
+    expected, quiet = bag(table.read()), table.read_partitions(["quiet"]).inputFiles()
+    assert compact(table, target_bytes=300_000).files_after == 5
+    assert len(table.read_partitions([""]).inputFiles()) == 3
+    compacted = table.current()
+    compact(table, target_bytes=300_000)
+    assert table.current() == compacted and table.read_partitions(["quiet"]).inputFiles() == quiet
+
+    assert mirror.expire_versions(keep=1, remove_own=True) == []
+    stored = set(local_path(table.folder).rglob("part-*"))
+    assert stored == set(map(local_path, table.read().inputFiles()))
+    assert bag(table.read()) == expected
+
+
+def test_expiry_never_removes_what_another_run_wrote(spark, mirror, items):
+    items.replace(frame(spark, ITEMS, *NEW))
+    [unused] = Mirror(spark, mirror.name).expire_versions(keep=1, remove_own=True)
+    assert local_path(unused).exists()
+
+
+@pytest.mark.parametrize(
+    ("stored", "incoming", "fitting", "cut"),
+    [
+        ("int", "double", 2.0, 2.75),
+        ("decimal(4,1)", "decimal(9,3)", Decimal("2.5"), Decimal("2.55")),
+        ("date", "timestamp_ntz", datetime(2024, 1, 1), datetime(2024, 1, 1, 12)),
+        ("array<float>", "array<double>", [0.5, None], [0.1]),
+    ],
+)
+def test_no_value_is_cut_to_fit_a_column(spark, mirror, stored, incoming, fitting, cut):
+    table = mirror.table("values")
+    table.replace(frame(spark, f"value {stored}"))
+    table.append(frame(spark, f"value {incoming}", [fitting], [None]))
+    with pytest.raises(SPARK_FAILURE, match="does not fit"):
+        table.append(frame(spark, f"value {incoming}", [cut]))
+    assert table.read().count() == 2
+
+
+@pytest.mark.parametrize(
+    "layout",
+    ["site", "id", Layout("at", "month"), Layout("at", "day"), Layout("id", "range", (2,))],
+)
+def test_a_layout_keeps_column_order_and_every_value(spark, mirror, layout):
+    noon = datetime(2024, 3, 10, 12)
+    values = [(1, "007", noon, "hello"), (2, "", None, "7"), (None, None, noon, "")]
+    rows = frame(spark, "id int, site string, at timestamp_ntz, note string", *values)
+    table = mirror.table("log")
+    table.replace(rows, layout)
+    stored_as = table.layout()
+    for statement, copies in ((table.append, 2), (table.refresh, 1), (table.replace, 1)):
+        statement(rows)
+        assert (table.read().dtypes, bag(table.read())) == (rows.dtypes, bag(values * copies))
+        assert table.layout() == stored_as
+    table.replace(rows.select("note"))
+    assert table.current().layout is None
+
+
+def test_a_table_keeps_its_format(spark, mirror):
+    table, rows = mirror.table("items"), frame(spark, ITEMS, *OLD)
+    with pytest.raises(ConfigurationError, match="not available"):
+        table.replace(rows, file_format="csv")
+    table.replace(rows, file_format="orc")
+    for statement in (table.append, table.refresh, table.replace, table.rewrite):
+        statement(rows)
+        assert all(file.endswith(".orc") for file in table.read().inputFiles())
+
+
 def test_refresh_keeps_names_and_types(spark, mirror):
     table = mirror.table("volumes")
     table.replace(frame(spark, "volume decimal(4,1)", [Decimal(1)]))
@@ -168,19 +253,22 @@ def test_replacing_partitions_leaves_the_files_of_others_alone(
 def test_rows_for_a_partition_that_is_not_being_replaced_are_refused(spark, mirror):
     table = mirror.table("log")
     table.replace(frame(spark, "n int, part int", (1, 1), (2, 2)), "part")
-    with pytest.raises(SPARK_FAILURE, match="PARTITIONS_ALREADY_EXIST"):
+    with pytest.raises(ConfigurationError, match="outside the partitions"):
         table.replace_partitions(frame(spark, "n int, part int", (3, 1)), [2])
     assert bag(table.read()) == bag([(1, 1), (2, 2)])
 
 
-def test_an_append_to_shared_partitions_ends_the_way_back(spark, mirror):
-    table = mirror.table("log")
+def test_appends_after_a_change_of_partitions_keep_the_way_back(spark, mirror):
+    table, batch = mirror.table("log"), frame(spark, "n int, part int", (4, 1), (5, 9))
     table.replace(frame(spark, "n int, part int", (1, 1), (2, 2)), "part")
     table.replace_partitions(frame(spark, "n int, part int", (3, 2)), [2])
-    table.append(frame(spark, "n int, part int", (4, 1), (5, 9)))
+    with pytest.raises(SPARK_FAILURE, match=OUTAGE):
+        table.append(failing(batch))
+    table.append(batch)
     assert bag(table.read()) == bag([(1, 1), (3, 2), (4, 1), (5, 9)])
-    with pytest.raises(NoEarlierVersion):
+    for expected in ([(1, 1), (3, 2)], [(1, 1), (2, 2)]):
         table.rollback()
+        assert bag(table.read()) == bag(expected)
 
 
 def test_expiry_lists_exactly_the_folders_that_nothing_reads(spark, mirror, items):
