@@ -55,12 +55,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each reads what the one before wrote to shared storage."""
-    scratch, docs = Scratch(spark), read(spark, sf_dir)
+    """Apply the stages to ``documents``, each to what the one before wrote to shared storage.
+
+    Of those tables, only the last stays.
+    """
+    docs = read(spark, sf_dir)
     *earlier, (_, last) = STAGES
-    for _, stage in earlier:
-        docs = scratch.save(stage(spark, docs, sf_dir))
-    return last(spark, docs, sf_dir)
+    with Scratch(spark) as scratch:
+        for _, stage in earlier:
+            docs = scratch.save(stage(spark, docs, sf_dir))
+        return Scratch(spark).save(last(spark, docs, sf_dir))
 
 
 if __name__ == "__main__":
