@@ -98,6 +98,7 @@ def test_lab_jobs_and_streams_work_on_a_named_mirror(spark, mirror, run, tmp_pat
 
 WRITER = """
 from tablemirror import Mirror, build_session
+from tablemirror.tables.compaction import compact
 spark = build_session(metastore=True)
 log = Mirror(spark, "lasting").table("log")
 rows = spark.sql(
@@ -107,6 +108,8 @@ rows = spark.sql(
 log.replace(spark.range(1))
 log.replace(rows, "part")
 log.replace_partitions(rows.where("part = 2").withColumn("id", rows.id * 10), [2])
+log.append(rows)
+assert compact(log).files_after == 3
 log.delete_all()
 """
 READER = """
@@ -134,7 +137,7 @@ def test_a_mirror_in_the_metastore_outlives_its_process(tmp_path):
     python("-c", WRITER)
     python("-m", "tablemirror", "rollback", "--mirror", "lasting", "log")
     types = [("id", "bigint"), ("Taken.At", "timestamp_ntz"), ("part", "bigint")]
-    assert python("-c", READER) == f"{types} [0, 1, 20]"
+    assert python("-c", READER) == f"{types} [0, 0, 1, 1, 2, 20]"
 
 
 # A made-up driver that only tells that it was reached.
