@@ -63,8 +63,8 @@ def site_templates(
         return [chunk["host"], articles, subtrees]
 
     hosted = pages.select(host_of(F.col("url")).alias("host"), "html").dropna()
-    outlines = map_chunks(hosted, outline, "host string, article long, subtrees array<long>", "html")
-    different = scratch.save(outlines.groupBy("host", "article").agg(F.min("subtrees").alias("keys")))
+    outlines = map_chunks(hosted, outline, "host string, article long, keys array<long>", "html")
+    different = scratch.save(outlines.groupBy("host", "article").agg(F.min("keys").alias("keys")))
     sizes = different.groupBy("host").agg(F.count("*").alias("host_pages"))
     counts = different.select("host", F.explode("keys").alias("key")).groupBy("host", "key").count()
     repeated = lookup_join(counts.where(F.col("count") > 1), sizes, ["host"], "inner")

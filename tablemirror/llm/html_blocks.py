@@ -7,7 +7,7 @@ from collections import Counter
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from html import unescape
-from itertools import accumulate
+from itertools import accumulate, compress
 
 from xxhash import xxh3_64_intdigest
 
@@ -48,10 +48,12 @@ _MARKUP = re.compile(
     re.S,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# A name such as "has-sidebar" describes a wrapper's layout, and has no words that count.
+_NAME_WORD = re.compile(r"(?:has|no|with)[-_]\S+|([a-z]+)")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Element:
     """An element around the blocks ``start`` to ``end``. Its ``digest`` hashes its whole subtree.
 
@@ -84,7 +86,8 @@ class Page:
     def __init__(self, html: str) -> None:
         self.blocks: list[str] = []
         self.elements: list[Element] = []
-        self._mostly_links: list[bool] = []
+        self._containers: list[Element] = []
+        self._is_link: list[bool] = []
         self._open, self._open_tags = [Element("", False, False, 0)], Counter()
         self._pieces, self._link_chars, self._in_link = [], 0, False
         self._muted_by, self._muted_depth = "", 0
@@ -108,39 +111,44 @@ class Page:
         self._end_block()
         while len(self._open) > 1:
             self._close()
+        self._open[0].end = len(self.blocks)
 
     def main_text(self, template: Collection[int] = ()) -> tuple[str, int]:
         """The article's blocks joined by line feeds, and how many blocks ``template`` removed.
 
         Subtrees whose key is in ``template`` go first, then what the markup calls furniture. Of
         the rest, the marked article stays. A page that marks none keeps the part around its
-        headline, without the blocks that are mostly links.
+        headline, without its lists of links.
         """
         lengths = list(map(len, self.blocks))
         core = self._core(lengths)
         outer = [element for element in self.elements if not element.holds(core)]
-        in_template = self._covered(e for e in outer if e.key in template)
-        titles = [e for e in self.elements if e.tag == "h1" and core and core.holds(e)][:1]
-        in_furniture = self._covered(e for e in outer if e.is_furniture)
-        for title in titles:
+        in_template = self._covered(element for element in outer if element.key in template)
+        in_furniture = self._covered(element for element in outer if element.is_furniture)
+        if title := self._title_in(core):
             in_furniture[title.start] = False
-        sizes = [n * (not t and not f) for n, t, f in zip(lengths, in_template, in_furniture)]
+        sizes = _without(_without(lengths, in_template), in_furniture)
 
-        region = self._article(sizes)
-        if region is None:
-            sizes = [size * (not links) for size, links in zip(sizes, self._mostly_links)]
-            region = self._around_headline(sizes)
-        wanted = range(region.start, region.end) if region else range(len(sizes))
-        return "\n".join(self.blocks[number] for number in wanted if sizes[number]), sum(in_template)
+        marked = self._article(sizes)
+        sizes = _within(sizes, marked)
+        if marked is None or marked.tag != "article":
+            sizes = _without(sizes, self._is_link)
+            sizes = _within(sizes, self._around_headline(sizes))
+        return "\n".join(compress(self.blocks, sizes)), sum(in_template)
 
     def _core(self, lengths: list[int]) -> Element | None:
-        """What must survive, even inside a wrapper with a name such as ``has-sidebar``."""
-        in_furniture = self._covered(e for e in self.elements if e.is_furniture)
-        outside = [size * (not covered) for size, covered in zip(lengths, in_furniture)]
+        """What must survive, even inside a wrapper that looks like furniture, such as a form."""
+        outside = _without(lengths, self._covered(e for e in self.elements if e.is_furniture))
         if found := self._article(outside) or self._around_headline(outside):
             return found
-        found = self._article(lengths) or self._around_headline(lengths)
-        return found if found and 4 * sum(outside) < sum(lengths[found.start : found.end]) else None
+        if self._title_in(found := self._article(lengths)):
+            return found
+        found = found or self._around_headline(lengths)
+        return found if found and 4 * sum(outside) < sum(_within(lengths, found)) else None
+
+    def _title_in(self, region: Element | None) -> Element | None:
+        titles = (element for element in self.elements if element.tag == "h1")
+        return region and next(filter(region.holds, titles), None)
 
     def _article(self, sizes: list[int]) -> Element | None:
         """The innermost marked article that has over half the text of the largest one."""
@@ -150,14 +158,20 @@ class Page:
         return next((e for e, size in marked if 2 * size > most and largest.holds(e)), None)
 
     def _around_headline(self, sizes: list[int]) -> Element | None:
-        """The innermost element with the first headline and over half of the other text."""
-        headline = next((e for e in self.elements if e.tag == "h1" and sizes[e.start]), None)
-        if headline is None:
+        """The innermost element with the headline and the longest run of sibling paragraphs.
+
+        Comments and teasers each have a container of their own, so they make only short runs.
+        """
+        headings = [e for e in self.elements if e.tag in ("h1", "h2") and sizes[e.start]]
+        if not headings:
             return None
-        before, own = [0, *accumulate(sizes)], sizes[headline.start]
-        around = (e for e in self.elements if e.holds(headline))
-        enough = (e for e in around if 2 * (before[e.end] - before[e.start]) > before[-1] + own)
-        return next(enough, None)
+        runs = Counter()
+        for container, size in zip(self._containers, sizes, strict=True):
+            runs[container] += size
+        wanted = (min(headings, key=lambda heading: heading.tag), max(runs, key=runs.get))
+        before = [0, *accumulate(sizes)]
+        around = (e for e in self.elements if all(map(e.holds, wanted)) and e.tag not in HEADINGS)
+        return next((e for e in around if 4 * (before[e.end] - before[e.start]) > before[-1]), None)
 
     def _covered(self, elements: Iterable[Element]) -> list[bool]:
         changes = [0] * (len(self.blocks) + 1)
@@ -172,7 +186,8 @@ class Page:
             self._end_block()
             while self._open[-1].tag == "p" or self._open[-1].tag in IMPLIED_ENDS.get(tag, ()):
                 self._close()
-            is_furniture = is_furniture or tag in FURNITURE
+            # The id of a heading is made from its words, and says nothing about its role.
+            is_furniture = tag in FURNITURE or (is_furniture and tag not in HEADINGS)
             is_article = is_main or tag in ("article", "main")
             self._open.append(Element(tag, is_furniture, is_article, len(self.blocks)))
             self._open_tags[tag] += 1
@@ -217,8 +232,11 @@ class Page:
         if not self._pieces:
             return
         if block := " ".join("".join(self._pieces).split()):
+            tag = self._open[-1].tag
+            link_share = self._link_chars / len(block)
             self.blocks.append(block)
-            self._mostly_links.append(2 * self._link_chars > len(block))
+            self._containers.append(self._open[-2 if tag in PROSE and tag != "td" else -1])
+            self._is_link.append(tag != "h1" and link_share > (0.8 if tag == "p" else 0.5))
             self._absorb(block.encode())
         self._pieces, self._link_chars = [], 0
 
@@ -226,11 +244,21 @@ class Page:
         self._open[-1].digest = xxh3_64_intdigest(content, self._open[-1].digest)
 
 
+def _without(sizes: list[int], unwanted: list[bool]) -> list[int]:
+    return [0 if drop else size for size, drop in zip(sizes, unwanted, strict=True)]
+
+
+def _within(sizes: list[int], region: Element | None) -> list[int]:
+    if region is None:
+        return sizes
+    return [0] * region.start + sizes[region.start : region.end] + [0] * (len(sizes) - region.end)
+
+
 def _labels(attributes: str) -> tuple[bool, bool]:
     """Whether these attributes mark an element as furniture, and as the main content."""
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
     if values.keys() <= {"href", "src", "lang"}:
         return False, False
-    names = re.findall("[a-z]+", " ".join(values.get(name, "") for name in ("class", "id", "role")))
+    names = _NAME_WORD.findall(" ".join(values.get(name, "") for name in ("class", "id", "role")))
     is_hidden = "hidden" in values or _INVISIBLE.search(values.get("style", "")) is not None
     return is_hidden or not FURNITURE_WORDS.isdisjoint(names), values.get("role") == "main"

@@ -33,6 +33,19 @@ CASES = {
         '<div><a href="/">home</a></div><div><h1>Title</h1><p>a long story</p></div><div>end</div>',
         "Title\na long story",
     ),
+    "unmarked comments": (
+        "<main><div><h2>Title</h2><p>the story<p>goes on</div><div>" + "<div><p>me too</div>" * 5,
+        "Title\nthe story\ngoes on",
+    ),
+    "sections": (
+        '<div><h1>Title</h1><div><p>a long first part</div><div><h2 id="social-life">b</h2>c</div>',
+        "Title\na long first part\nb\nc",
+    ),
+    "table layout": (
+        "<table><tr><td>side<td><h1>Title</h1><p>see <a href=x>this long link</a><tr><td>end",
+        "Title\nsee this long link",
+    ),
+    "named article": ('<p>some other text<article class="comments-open"><h1>T</h1>a', "T\na"),
     "deep": ("<div>" * 20_000 + "deep", "deep"),
     "long": ("<article>" + "<p>same</p>" * 20_000, "\n".join(["same"] * 20_000)),
 }
