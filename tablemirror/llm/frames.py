@@ -80,6 +80,7 @@ class Lookup:
 
     def __init__(self, scratch: Scratch, rows: DataFrame, row_bytes: Column | None = None) -> None:
         row_bytes = F.lit(8 * len(rows.columns)) if row_bytes is None else row_bytes
+        self._scratch = scratch
         self.rows, measured = scratch.save_measured(rows, size=F.sum(row_bytes))
         self.size = measured["size"] or 0
 
@@ -96,6 +97,11 @@ class Lookup:
             return lookup_join(rows, F.broadcast(self.rows), keys, how, nulls_match=nulls_match)
         return salted_join(rows, self.rows, keys, how, nulls_match=nulls_match)
 
+    def select(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """An inner join that is to be read several times. If it takes a shuffle, it is saved."""
+        joined = self.join(rows, keys, "inner")
+        return joined if self.size <= MAX_BROADCAST_BYTES else self._scratch.save(joined)
+
 
 def with_ids(
     scratch: Scratch, docs: DataFrame, listed: DataFrame, how: JoinType = "semi"

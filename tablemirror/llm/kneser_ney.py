@@ -17,6 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +34,7 @@ SHARD_TOKENS = 2_000_000
 # For counts of 0, 1, 2 and more, where a text is too small to estimate them from.
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
-_SHARD_LOADS_PER_TASK = 4
+_QUESTIONS_PER_COUNT = 4
 
 
 def discounts(count_of_counts: Iterable[int]) -> np.ndarray:
@@ -73,6 +74,7 @@ class Sharding:
 
     def __init__(self, vocabulary: Vocabulary, shard_tokens: int) -> None:
         self.vocabulary, self.base = vocabulary, len(vocabulary.counts)
+        self.lane_tokens = _QUESTIONS_PER_COUNT * shard_tokens
         self._widths = vocabulary.counts + 1
         self._starts = bounds_of(self._widths)
         self.count = math.ceil(self._starts[-1] / shard_tokens)
@@ -159,17 +161,16 @@ def perplexities(docs: DataFrame, model: NgramModel, key: str = "doc_id") -> Dat
     discount_of = {2: model.bigram_discounts, 3: model.trigram_discounts}
     rare_loss = math.log(max(sharding.vocabulary.rare_words, 1))
     n_totals = shuffle_partitions(docs.sparkSession)
-    # A shard that is asked much is copied to several lanes, each of which is one task.
-    task_tokens = _SHARD_LOADS_PER_TASK * (sharding.vocabulary.counts.sum() + 1) / sharding.count
-    lanes = (model.shard_shares * docs.count() / max(task_tokens, SHARD_TOKENS)).astype(int) + 1
+    # A shard that is asked much is copied to several lanes, each of which is one task. An input
+    # partition uses one lane per shard, so its blocks do not shrink as the corpus grows.
+    lanes = (model.shard_shares * docs.count() / sharding.lane_tokens).astype(int) + 1
     first_lane = bounds_of(lanes)
 
     def ask(chunk: pa.RecordBatch) -> Columns:
         words = Words(chunk["text"])
         first, middle, last = sharding.trigrams(words)
         keys, shard = chunk[key].to_numpy(), sharding.shard(first, middle)
-        draws = np.repeat((mix(keys.view(np.uint64)) >> 40) / 2**24, words.counts)
-        lane = first_lane[shard] + (draws * lanes[shard]).astype(np.int64)
+        lane = (first_lane[:-1] + TaskContext.get().partitionId() % lanes)[shard]
         other_fold = np.repeat(1 - chunk["fold"].to_numpy(), words.counts)
         return deal(lane, np.repeat(keys, words.counts), other_fold, first, middle, last)
 

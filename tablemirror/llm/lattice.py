@@ -58,7 +58,8 @@ class Pieces:
             for pair in pairwise(surface):
                 self.joined[pair] = True
         self.trie = pd.Index(list(children))
-        self.piece_at_node = np.array([ending.get(n, -1) for n in range(len(children) + 1)], np.int32)
+        self.piece_at_node = np.full(len(children) + 1, -1, np.int32)
+        self.piece_at_node[list(ending)] = list(ending.values())
 
     def segments(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """Cut texts wherever no piece can reach across. Also returns each text's bounds in them.
@@ -123,12 +124,12 @@ class Lattice:
             nodes = nodes[last_length[nodes] > 0]
         path = np.flatnonzero(on_path)
         path_bounds = np.searchsorted(path, np.append(self._starts, len(data)))
-        others = self._options(path, self._ending.shape[1])
-        others[np.arange(len(path)), last_length[path] - 1] = -np.inf
+        others, taken = self._options(path, self._ending.shape[1]), last_length[path] - 1
+        others[np.arange(len(path)), taken] = -np.inf
 
         #: The best score and ids of each segment, and what its second best path loses.
         self.scores = self._best[self._ends]
-        self.paths = pa.ListArray.from_arrays(path_bounds, self._ending[path, last_length[path] - 1])
+        self.paths = pa.ListArray.from_arrays(path_bounds, self._ending[path, taken])
         self.regrets = np.minimum.reduceat(self._best[path] - others.max(axis=1), path_bounds[:-1])
 
     def search(self, segments: Sequence[int]) -> Iterator[tuple[float, list[list[int]]]]:
@@ -153,7 +154,8 @@ class Lattice:
                 if piece >= 0:
                     total = loss + best(node) - best(before) - scores(piece)
                     place = (slot, before) if before > starts[slot] else (slot - 1, ends[slot - 1])
-                    heapq.heappush(agenda, (total, next(newest_first), *place, (slot, piece, suffix)))
+                    longer = (slot, piece, suffix)
+                    heapq.heappush(agenda, (total, next(newest_first), *place, longer))
 
     def _options(self, nodes: np.ndarray, longest: int) -> np.ndarray:
         """The score of reaching each node by a last piece of each length."""

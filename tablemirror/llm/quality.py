@@ -8,7 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablemirror.llm.frames import Lookup
-from tablemirror.llm.kneser_ney import VOCABULARY_SIZE, perplexities, train_ngram_model
+from tablemirror.llm.kneser_ney import (
+    SHARD_TOKENS,
+    VOCABULARY_SIZE,
+    perplexities,
+    train_ngram_model,
+)
 from tablemirror.operators.joins import lookup_join
 from tablemirror.storage import Scratch
 
@@ -18,11 +23,13 @@ class QualityOptions:
     """A language's threshold is ``tolerance`` times a ``quantile`` of its trusted documents.
 
     The tolerance spares ordinary text where few trusted documents make the quantile unsure.
+    The other settings are those of :func:`~tablemirror.llm.kneser_ney.train_ngram_model`.
     """
 
     quantile: float = 0.99
     tolerance: float = 2.0
     vocabulary_size: int = VOCABULARY_SIZE
+    shard_tokens: int = SHARD_TOKENS
 
 
 def judge_quality(
@@ -55,10 +62,11 @@ def _judged(docs: DataFrame, trusted_ids: DataFrame, options: QualityOptions) ->
     spark, keyed = docs.sparkSession, docs.select("doc_id", "lang", "text", _key())
     with Scratch(spark) as scratch:
         listed = trusted_ids.select("doc_id").distinct().withColumn("trusted", F.lit(True))
-        marked = Lookup(scratch, listed).join(keyed, ["doc_id"]).fillna({"trusted": False})
-        model = train_ngram_model(marked.where("trusted"), scratch, options.vocabulary_size)
-        scores = perplexities(keyed, model, "key")
-        scored = scratch.save(lookup_join(marked.drop("text"), scores, ["key"]))
+        trusted = Lookup(scratch, listed)
+        training = trusted.select(keyed.select("doc_id", "text"), ["doc_id"])
+        model = train_ngram_model(training, scratch, options.vocabulary_size, options.shard_tokens)
+        marked = trusted.join(keyed.drop("text"), ["doc_id"]).fillna({"trusted": False})
+        scored = scratch.save(lookup_join(marked, perplexities(keyed, model, "key"), ["key"]))
 
         # Rounded to 1%, perplexities take few values, so their exact quantile needs little memory.
         quantile = F.exp(F.percentile(F.round(F.log("perplexity"), 2), options.quantile))

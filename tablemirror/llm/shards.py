@@ -41,8 +41,8 @@ def unpack(block: bytes) -> list[np.ndarray]:
     """The columns of a block, as 64-bit integers."""
     length, count = struct.unpack_from(_HEADER, block)
     body = memoryview(block)[struct.calcsize(_HEADER) :]
-    data = np.frombuffer(zstandard.ZstdDecompressor().decompressobj().decompress(body[count:]), "u1")
-    planes = iter(data.reshape(sum(body[:count]), length))
+    data = zstandard.ZstdDecompressor().decompressobj().decompress(body[count:])
+    planes = iter(np.frombuffer(data, np.uint8).reshape(sum(body[:count]), length))
     columns = np.zeros((count, length), "<i8")
     for column, width in zip(columns, body[:count], strict=True):
         for place in range(width):

@@ -143,7 +143,8 @@ class Voters:
         features, labels = [], []
         stride = len(rows) // _MAX_CALIBRATION_VECTORS + 1
         for row, ((numbers, counts), examples) in islice(enumerate(rows.items()), 0, None, stride):
-            found, cosines = self._index.nearest(self._vector(numbers, counts), self._neighbours + 1)
+            vector = self._vector(numbers, counts)
+            found, cosines = self._index.nearest(vector, self._neighbours + 1)
             sizes, toxic, own = self._sizes[found], self._toxic[found], found == row
             votes = [self._log_odds(cosines, sizes - own, toxic - own * label) for label in (0, 1)]
             features += [_features(votes[each.toxic], counts, each.n_words) for each in examples]
@@ -178,8 +179,9 @@ def _distinct_examples(scratch: Scratch, texts: DataFrame, labels: DataFrame) ->
     """One ``doc_id`` per labelled text. Its ``weight`` makes all rows with that id count as one."""
     toxic = F.max((F.col("toxic").cast("int") == 1).cast("int")).alias("toxic")
     known = Lookup(scratch, labels.groupBy("doc_id").agg(toxic).dropna())
-    by_id = known.join(texts, ["doc_id"], "inner").groupBy("doc_id", "toxic")
-    hashed = by_id.agg(F.min(F.xxhash64("text")).alias("hash"), (1 / F.count("*")).alias("weight"))
+    hashes = texts.select("doc_id", F.xxhash64("text").alias("hash"))
+    by_id = known.join(hashes, ["doc_id"], "inner").groupBy("doc_id", "toxic")
+    hashed = by_id.agg(F.min("hash").alias("hash"), (1 / F.count("*")).alias("weight"))
     first = [F.min("doc_id").alias("doc_id"), F.min_by("weight", "doc_id").alias("weight")]
     return Lookup(scratch, hashed.groupBy("hash").agg(*first, toxic).drop("hash"))
 
@@ -206,7 +208,7 @@ def _toxic_terms(
 
     [[n_examples, n_toxic]] = examples.rows.agg(F.count("*"), F.sum("toxic")).collect()
     rate = ((n_toxic or 0) + 1) / (n_examples + 2)
-    labelled = examples.join(texts, ["doc_id"], "inner")
+    labelled = examples.select(texts, ["doc_id"])
     ddl = "term long, n double, toxic double"
     partial = map_chunks(labelled, count_examples, ddl, size=4 * CHUNK_BYTES)
     counts = scratch.save(partial.groupBy("term").sum("n", "toxic").toDF("term", "n", "toxic"))
@@ -224,7 +226,7 @@ def _toxic_terms(
 
 
 def _term_counts(texts: DataFrame, vocabulary: pd.Index) -> DataFrame:
-    """The ``numbers`` of each text's terms in the vocabulary, their ``counts``, and the ``terms``."""
+    """Each text's ``terms``, with their ``numbers`` in the vocabulary and their ``counts``."""
 
     def count_terms(chunk: pa.RecordBatch) -> Columns:
         words = _terms(chunk["text"])

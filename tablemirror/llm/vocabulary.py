@@ -8,13 +8,12 @@ from string import ascii_uppercase, digits, punctuation
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablemirror.llm.arrays import Words
-from tablemirror.llm.frames import Columns, map_chunks
-from tablemirror.llm.shards import BLOCKS, deal, sum_by_key
+from tablemirror.llm.arrays import Words, chunks
+from tablemirror.llm.frames import Batches, Columns, map_batches
+from tablemirror.llm.shards import BLOCKS, deal, sum_by_key, summed
 from tablemirror.session import shuffle_partitions
 from tablemirror.storage import Scratch
 
@@ -23,10 +22,8 @@ BLOCK_TEXT_BYTES = 4 * 2**20
 
 # A shape is the kind of a word's first byte, that of its last byte, and one of three lengths.
 _KINDS = (punctuation, ".", ",", ascii_uppercase, digits)
-_KIND_OF = np.array(
-    [max([0, *(n for n, kind in enumerate(_KINDS, 1) if chr(byte) in kind)]) for byte in range(256)],
-    np.uint8,
-)
+_KIND_NUMBERS = {character: n for n, kind in enumerate(_KINDS, 1) for character in kind}
+_KIND_OF = np.array([_KIND_NUMBERS.get(chr(byte), 0) for byte in range(256)], np.uint8)
 SHAPES = 128
 START = SHAPES - 1
 
@@ -56,9 +53,10 @@ def build_vocabulary(texts: DataFrame, size: int, scratch: Scratch) -> Vocabular
     """Count all words of ``text``, and keep the ``size`` most frequent of those seen thrice."""
     n_shards = shuffle_partitions(texts.sparkSession)
 
-    def count_words(chunk: pa.RecordBatch) -> Columns:
-        keys, counts = np.unique(_word_keys(Words(chunk["text"])), return_counts=True)
-        return deal(keys // SHAPES % n_shards, keys, counts)
+    def count_words(batches: Batches) -> Iterable[Columns]:
+        words = (Words(chunk["text"]) for chunk in chunks(batches, "text", BLOCK_TEXT_BYTES))
+        if counted := summed(np.unique(_word_keys(each), return_counts=True) for each in words):
+            yield deal(counted[0] // SHAPES % n_shards, *counted)
 
     def summarize(_: int, keys: np.ndarray, counts: np.ndarray) -> Iterable[Columns]:
         best = np.argsort(-counts, kind="stable")[: min(size, (counts >= _MIN_COUNT).sum())]
@@ -66,7 +64,7 @@ def build_vocabulary(texts: DataFrame, size: int, scratch: Scratch) -> Vocabular
         totals = [np.bincount(keys % SHAPES, weights, SHAPES) for weights in (counts, None)]
         yield [np.zeros(SHAPES, bool), np.arange(SHAPES), *totals]
 
-    blocks = map_chunks(texts.select("text"), count_words, BLOCKS, size=BLOCK_TEXT_BYTES)
+    blocks = map_batches(texts.select("text"), count_words, BLOCKS)
     ddl = "is_word boolean, key long, count long, words long"
     summary = scratch.save(sum_by_key(blocks, n_shards, summarize, ddl))
     frequent = summary.where("is_word").orderBy(F.desc("count"), "key").limit(size).toArrow()

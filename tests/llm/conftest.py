@@ -3,6 +3,7 @@ from __future__ import annotations
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, with_clashing_columns
+from tests.support import settings
 
 
 @pytest.fixture
@@ -17,6 +18,8 @@ def no_docs(spark):
 
 
 @pytest.fixture
-def no_broadcasts(monkeypatch):
+def no_broadcasts(spark, monkeypatch):
     """Join the way that large tables are joined."""
     monkeypatch.setattr("tablemirror.llm.frames.MAX_BROADCAST_BYTES", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield

@@ -7,7 +7,12 @@ import pytest
 from tokenizers import Tokenizer
 
 from tablemirror.errors import ConfigurationError
-from tablemirror.llm.packing import assemble_sequences, nonnegative_least_squares, pack, plan_packing
+from tablemirror.llm.packing import (
+    assemble_sequences,
+    nonnegative_least_squares,
+    pack,
+    plan_packing,
+)
 from tablemirror.llm.queries import WORD_TOKENIZER, packing_layout, read, training_pieces
 from tablemirror.llm.tokens import token_pieces, tokenizer_file
 from tests.llm.corpus import ODD_ROWS, documents, with_clashing_columns

@@ -7,7 +7,8 @@ from tests.support import bag, frame
 
 @pytest.fixture
 def folder(spark, tmp_path):
-    labels = frame(spark, "doc_id long, quality int", *[(n, 1) for n in range(100, 160)], (None, None))
+    trusted = [(n, 1) for n in range(100, 160)]
+    labels = frame(spark, "doc_id long, quality int", *trusted, (None, None))
     labels.write.parquet(str(tmp_path / "labels.parquet"))
     return str(tmp_path)
 

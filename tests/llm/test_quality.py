@@ -57,7 +57,10 @@ def test_sharded_perplexities_equal_plain_ones(spark, scratch, shard_tokens):
     model = train_ngram_model(docs, scratch, vocabulary_size=150, shard_tokens=shard_tokens)
     folds = dict(docs.select("doc_id", F.pmod(F.xxhash64("text"), F.lit(2))).collect())
     expected = plain_perplexities(texts, folds, model.sharding.vocabulary)
-    assert dict(perplexities(docs, model).collect()) == pytest.approx(expected, rel=5e-4)
+    # Ten copies ask so much that a small shard needs several lanes.
+    copies = documents(spark, [(n, texts[n % 60]) for n in range(600)]).repartition(3, "doc_id")
+    expected = {n: expected[n % 60] for n in range(600)}
+    assert dict(perplexities(copies, model).collect()) == pytest.approx(expected, rel=5e-4)
     assert model.sharding.vocabulary.counts.sum() == sum(len(words_of(t)) for t in texts.values())
 
 
@@ -74,7 +77,7 @@ def test_blocks_make_the_round_trip(rows):
     assert np.array_equal(unpack(pack(*columns)), columns)
 
 
-def test_each_language_has_its_own_threshold(spark):
+def test_each_language_has_its_own_threshold(spark, no_broadcasts):
     languages = ["aa"] * 150 + ["bb"] * 30
     rows = [(n, prose(n, 120, language), language) for n, language in enumerate(languages * 2)]
     # Text that is spoiled on purpose.

@@ -5,7 +5,14 @@ import pyarrow as pa
 
 from tablemirror.llm.measures import Measured, n_words
 from tablemirror.llm.queries import RULE_VERDICTS_SQL, rule_verdicts
-from tablemirror.llm.rules import RULES, Rule, apply_rules, first_rejection, keep_passing, plan_cascade
+from tablemirror.llm.rules import (
+    RULES,
+    Rule,
+    apply_rules,
+    first_rejection,
+    keep_passing,
+    plan_cascade,
+)
 from tests.llm.corpus import documents, prose
 from tests.support import assert_matches_sql, bag
 

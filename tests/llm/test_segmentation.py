@@ -1,5 +1,6 @@
 import random
 from functools import cache
+from itertools import accumulate
 
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -27,8 +28,9 @@ def test_the_best_paths_equal_those_of_a_plain_search(spark, model_path):
         if not text:
             return [0.0]
         firsts = {text[0]: len(text[0].encode()) * pieces.scores[pieces.byte_ids[0]]}
-        firsts |= {text[:n]: scores[text[:n]] for n in range(1, len(text) + 1) if text[:n] in scores}
-        totals = [s + rest for first, s in firsts.items() for rest in best_scores(text[len(first) :])]
+        firsts |= {first: scores[first] for first in accumulate(text) if first in scores}
+        rests = {first: best_scores(text.removeprefix(first)) for first in firsts}
+        totals = [firsts[first] + rest for first in firsts for rest in rests[first]]
         return sorted(totals, reverse=True)[:12]
 
     draw = random.Random(6)
@@ -49,7 +51,8 @@ def test_odd_rows_make_the_round_trip(odd_docs, model_path):
 
 def test_decoding_nothing_and_broken_bytes(spark, model_path):
     lone_byte = int(Pieces(model_path).byte_ids[0xC3])
-    ids = frame(spark, "doc_id long, ids array<int>", (1, None), (2, [1, None, 2]), (3, [lone_byte]))
+    rows = [(1, None), (2, [1, None, 2]), (3, [lone_byte])]
+    ids = frame(spark, "doc_id long, ids array<int>", *rows)
     assert dict(decode(ids, model_path).collect()) == {1: "", 2: "", 3: "�"}
 
 

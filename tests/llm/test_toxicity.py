@@ -44,10 +44,11 @@ def test_blocks_that_cannot_win_are_not_read(monkeypatch):
     assert len(read_lists) == 2
 
 
-def test_scores_and_their_evidence(spark):
+def test_scores_and_their_evidence(spark, no_broadcasts):
     draw = random.Random(10)
     insults = {n: draw.choices(INSULTS, k=3) if n % 6 == 0 else [] for n in range(420)}
-    texts = {n: prose(n, 5_000 if n == 414 else 60) + " " + "!".join(insults[n]).upper() for n in insults}
+    texts = {n: prose(n, 60) + " " + "!".join(words).upper() for n, words in insults.items()}
+    texts[414] = prose(414, 5_000) + " " + texts[414]
     labels = frame(spark, LABELS, *[(n, int(n % 6 == 0)) for n in range(300)])
     rows = score_toxicity(documents(spark, texts.items()), labels).collect()
 
