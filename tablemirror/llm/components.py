@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemirror.llm.frames import Lookup
-from tablemirror.session import report_frame
 from tablemirror.storage import Scratch
 
 
@@ -17,12 +16,14 @@ class Components:
     the resulting trees. Both take a logarithmic number of steps. All state is in scratch tables.
     """
 
-    def __init__(self, spark: SparkSession, scratch: Scratch) -> None:
+    def __init__(self, scratch: Scratch) -> None:
         self._scratch = scratch
-        self._roots = Lookup(scratch, report_frame(spark, [], "member long, root long"))
+        self._roots: Lookup | None = None
 
     def label(self, rows: DataFrame, doc_id: str, component: str) -> DataFrame:
         """``rows`` with the component of column ``doc_id`` in column ``component``."""
+        if self._roots is None:
+            return rows.withColumn(component, F.col(doc_id))
         found = self._roots.join(rows.withColumn("member", F.col(doc_id)), ["member"])
         return found.withColumn(component, F.coalesce("root", "member")).drop("member", "root")
 
@@ -36,8 +37,9 @@ class Components:
             links, measured = self._scratch.save_measured(ordered, count=F.count("*"))
             if not measured["count"]:
                 return
-            hooks = links.groupBy("one").agg(F.min("other"))
-            self._roots = Lookup(self._scratch, self._roots.rows.union(hooks))
+            hooks = links.groupBy("one").agg(F.min("other")).toDF("member", "root")
+            forest = hooks.union(self._roots.rows) if self._roots else hooks
+            self._roots = Lookup(self._scratch, forest)
             self._flatten()
 
     def _flatten(self) -> None:

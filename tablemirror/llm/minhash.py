@@ -40,6 +40,25 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
+def parity_bitmap(shingles: np.ndarray) -> bytes:
+    """Whether an odd number of shingles falls on each bit, of 8 to 16 bits per shingle."""
+    n_bits = 8 << (len(shingles) - 1).bit_length()
+    hits = np.bincount((shingles >> 32).view(np.int64) % n_bits, minlength=n_bits)
+    return np.packbits(hits & 1).tobytes()
+
+
+def least_difference(one: bytes, other: bytes) -> int:
+    """A tight and certain lower bound on the shingles that only one of two sets has.
+
+    Shared shingles cancel out of the parity bitmaps, and each bit that is left needs one that is
+    not shared (Sandes et al., 2020). The longer bitmap is folded to the length of the shorter.
+    """
+    size, both, parity = min(len(one), len(other)), one + other, 0
+    for start in range(0, len(both), size):
+        parity ^= int.from_bytes(both[start : start + size])
+    return parity.bit_count()
+
+
 @dataclass(frozen=True)
 class Banding:
     """A left and a right collection, each of ``half_keys`` half-keys."""
@@ -68,11 +87,6 @@ class Banding:
         same = others.view(np.uint64) == one.view(np.uint64)
         return same[:, band] & same[:, self.half_keys :].any(axis=1) & ~same[:, :band].any(axis=1)
 
-    def least_agreement(self, similarity: float) -> float:
-        """So many minhashes of sets this similar agree in all but about a millionth of cases."""
-        count = len(self._factors)
-        return count * similarity - 5 * (count * similarity * (1 - similarity)) ** 0.5
-
     @cached_property
     def _factors(self) -> np.ndarray:
         """Multiplying by an odd number permutes the odd 32-bit values, which are already random."""

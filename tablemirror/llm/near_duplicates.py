@@ -7,7 +7,8 @@ No step lists the pairs of a bucket, so a third of the corpus may be copies of o
    get their right half-keys and have their sets stored.
 3. Each suspect is verified against one central set of its buckets, which links most groups.
 4. Buckets that still span several components are searched in tiles of bounded size, likeliest
-   partners first, until every candidate is verified or already in the same component.
+   partners first, until every candidate is verified, ruled out by a certain bound on its overlap,
+   or already in the same component.
 
 The tables that have the same left half share one shuffle. Their right halves are compared in the
 tiles, unless a bucket is so crowded that shuffling by whole table keys is cheaper.
@@ -35,7 +36,13 @@ from tablemirror.llm.frames import (
     map_chunks,
     with_ids,
 )
-from tablemirror.llm.minhash import HALF_KEY_BYTES, Banding, shingle_sets
+from tablemirror.llm.minhash import (
+    HALF_KEY_BYTES,
+    Banding,
+    least_difference,
+    parity_bitmap,
+    shingle_sets,
+)
 from tablemirror.operators.joins import salted_join
 from tablemirror.storage import Scratch
 
@@ -74,10 +81,11 @@ def near_duplicates(docs: DataFrame, options: DedupOptions = DedupOptions()) ->
         suspected = with_ids(scratch, texts, _sharing_a_half_key(scratch, originals, options))
         search = _Search(scratch, scratch.save(_described(suspected, options)), options)
 
-        components = Components(spark, scratch)
+        components = Components(scratch)
         components.link(search.links_to_hubs().union(copies.rows.select("doc_id", "first")))
         search.link_the_rest(components)
-        labelled = components.label(sketches.select("doc_id", "n_shingles"), "doc_id", "component_id")
+        sizes = sketches.select("doc_id", "n_shingles")
+        labelled = components.label(sizes, "doc_id", "component_id")
         kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
         return Scratch(spark).save(labelled.withColumn("kept", kept))
 
@@ -136,8 +144,8 @@ class _Search:
         members = _by_left_half(profiles, self._options)
         sizes = members.groupBy("key").count()
         crowded = sizes.where(F.col("count") > count * self._options.tile_rows)
-        table_keys = [F.xxhash64("key", _half_key(count + right)) for right in range(count)]
-        keys = F.when(F.col("count").isNull(), F.array("key")).otherwise(F.array(*table_keys))
+        table_keys = F.transform(_half_keys(count, count), lambda right: F.xxhash64("key", right))
+        keys = F.when(F.col("count").isNull(), F.array("key")).otherwise(table_keys)
         marked = Lookup(self._scratch, crowded).join(members, ["key"])
         return marked.withColumn("key", F.explode(keys)).drop("count")
 
@@ -169,7 +177,7 @@ class _Search:
                 F.xxhash64("key", "cell").alias("tile"),
                 (is_probe & (cell - cell % width == row_start)).alias("is_probe"),
                 (cell % width == column).alias("is_target"),
-                *["band", "node", "component", "n_shingles", "shareable", "signature"],
+                *["band", "node", "component", "n_shingles", "shareable", "signature", "bitmap"],
             )
         )
 
@@ -201,16 +209,18 @@ def _sketched(texts: DataFrame, options: DedupOptions) -> DataFrame:
         left = [options.banding.signature(shingles, sides=1) for shingles in sets]
         return [chunk["doc_id"], list(map(len, sets)), digests, left]
 
-    return map_chunks(texts, sketch, "doc_id long, n_shingles long, digest binary, signature binary")
+    ddl = "doc_id long, n_shingles long, digest binary, signature binary"
+    return map_chunks(texts, sketch, ddl)
 
 
 def _described(texts: DataFrame, options: DedupOptions) -> DataFrame:
     def describe(chunk: pa.RecordBatch) -> Columns:
         sets = shingle_sets(chunk["text"], options.shingle_words)
         signatures = [options.banding.signature(shingles) for shingles in sets]
-        return [chunk["doc_id"], list(map(len, sets)), signatures, lists_of(sets, np.int64)]
+        sizes, bitmaps = list(map(len, sets)), list(map(parity_bitmap, sets))
+        return [chunk["doc_id"], sizes, signatures, bitmaps, lists_of(sets, np.int64)]
 
-    ddl = "doc_id long, n_shingles long, signature binary, shingles array<long>"
+    ddl = "doc_id long, n_shingles long, signature binary, bitmap binary, shingles array<long>"
     described = map_chunks(texts, describe, ddl).where(F.col("n_shingles") > 0)
     return described.withColumn("node", F.monotonically_increasing_id())
 
@@ -224,13 +234,18 @@ def _exact_copies(scratch: Scratch, sketches: DataFrame) -> DataFrame:
     return members.where(F.col("doc_id") != F.col("first"))
 
 
-def _half_key(number: int) -> Column:
-    bits = F.substring("signature", number * HALF_KEY_BYTES + 1, HALF_KEY_BYTES)
-    return F.xxhash64(F.lit(number), bits)
+def _half_keys(first: int, count: int) -> Column:
+    """Some of the half-keys of a ``signature``, each hashed together with its number."""
+
+    def half_key(number: Column) -> Column:
+        bits = F.substring("signature", number * HALF_KEY_BYTES + 1, HALF_KEY_BYTES)
+        return F.xxhash64(number, bits)
+
+    return F.transform(F.sequence(F.lit(first), F.lit(first + count - 1)), half_key)
 
 
 def _by_left_half(sets: DataFrame, options: DedupOptions) -> DataFrame:
-    keys = F.array(*map(_half_key, range(options.banding.half_keys)))
+    keys = _half_keys(0, options.banding.half_keys)
     return sets.select("*", F.posexplode(keys).alias("band", "key"))
 
 
@@ -256,22 +271,23 @@ def _with_shareable(scratch: Scratch, suspects: DataFrame, options: DedupOptions
 
 def _candidates(tiles: DataFrame, quota: int, options: DedupOptions) -> DataFrame:
     """The ``quota`` likeliest partners of each probe in each tile, and whether it has ``more``."""
-    least_agreement = options.banding.least_agreement(options.percent / 100)
 
     def search(tile: pa.RecordBatch) -> Iterable[tuple[int, int, bool]]:
-        is_probe, is_target, band, node, component, size, shareable = (
-            column.to_numpy(zero_copy_only=False) for column in tile.columns[1:-1]
+        is_probe, is_target, band, node, component, size, shareable, _, bitmap = (
+            column.to_numpy(zero_copy_only=False) for column in tile.columns[1:]
         )
         signatures = bytes_of(tile["signature"])[0].view("<u2").reshape(len(tile), -1)
         for probe in np.flatnonzero(is_probe):
-            most_shared = np.minimum(shareable, shareable[probe])
+            sizes, most_shared = size + size[probe], np.minimum(shareable, shareable[probe])
             is_open = is_target & (component != component[probe])
-            others = np.flatnonzero(is_open & _is_similar(most_shared, size + size[probe], options))
+            others = np.flatnonzero(is_open & _is_similar(most_shared, sizes, options))
             meet = options.banding.meet_first_in(band[probe], signatures[probe], signatures[others])
-            agreement = (signatures[others[meet]] == signatures[probe]).sum(axis=1)
-            likeliest = np.argsort(-agreement, kind="stable")[: (agreement >= least_agreement).sum()]
-            for partner in node[others[meet][likeliest[:quota]]]:
-                yield max(node[probe], partner), min(node[probe], partner), len(likeliest) > quota
+            others, sizes = others[meet], sizes[others[meet]]
+            apart = np.array([least_difference(bitmap[probe], other) for other in bitmap[others]])
+            n_possible = _is_similar((sizes - apart) // 2, sizes, options).sum()
+            likeliest = np.argsort(apart / sizes, kind="stable")[: min(n_possible, quota)]
+            for partner in node[others[likeliest]]:
+                yield max(node[probe], partner), min(node[probe], partner), n_possible > quota
 
     def search_tiles(batches: Batches) -> Iterable[Columns]:
         for tile in groups(batches, "tile"):

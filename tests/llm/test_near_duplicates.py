@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from tablemirror.llm.components import Components
-from tablemirror.llm.minhash import Banding
+from tablemirror.llm.minhash import Banding, least_difference, parity_bitmap
 from tablemirror.llm.near_duplicates import DedupOptions, drop_near_duplicates, near_duplicates
 from tablemirror.llm.queries import DUPLICATE_GROUPS_SQL, duplicate_groups
 from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
@@ -71,9 +71,19 @@ def test_banding_finds_pairs_as_often_as_it_should():
     assert Banding().recall(0.75) > 0.99998
 
 
+def test_bitmaps_never_overstate_a_difference():
+    draw, ratios = np.random.default_rng(5), []
+    for size in range(8, 600):
+        values = draw.integers(2**64, size=size, dtype=np.uint64)
+        one, other = values[: -size // 8], values[size // 5 :]
+        found = least_difference(parity_bitmap(one), parity_bitmap(other))
+        ratios.append(found / len(np.setxor1d(one, other)))
+    assert max(ratios) == 1 and np.mean(ratios) > 0.95
+
+
 def test_components_of_a_long_chain(spark, scratch):
     chain = random.Random(5).sample(range(100), 60)
-    components = Components(spark, scratch)
+    components = Components(scratch)
     components.link(frame(spark, "one long, other long", *pairwise(chain), (200, 201)))
     ids = frame(spark, "doc_id long", *[(n,) for n in (*chain, 201, 300)])
     expected = dict.fromkeys(chain, min(chain)) | {201: 200, 300: 300}
