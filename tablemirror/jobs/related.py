@@ -7,16 +7,19 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablemirror.functions.rows import column, columns
+from tablemirror.jobs.loads import change_partitions
 from tablemirror.operators.hierarchy import ancestors, descendants
 from tablemirror.operators.joins import JoinType, distinct_keys, salted_join
 from tablemirror.operators.validation import ForeignKey
 from tablemirror.storage import Scratch
 from tablemirror.tables.database import Mirror
+from tablemirror.tables.table import MirrorTable
 
 
 def copy_subset(
@@ -54,19 +57,29 @@ def cascade_delete(
 
     Returns the ``id`` and ``hops`` of the deleted central rows. No table is published before all
     are written, and the central one goes last, so a repeated run finishes an interrupted one.
-    Earlier versions still hold the deleted rows until they are expired and cleared.
+    Only the partitions that lose a row are rewritten. Earlier versions still hold the deleted rows
+    until they are expired and cleared.
     """
     tables = {name: mirror.table(name).read() for name in mirror.table_names()}
     starts = distinct_keys(start_ids, ["id"]).withColumn("is_start", F.lit(True))
     links = scratch.save(tables[central].select("id", "parent_id").join(starts, "id", "left"))
     doomed = scratch.save(descendants(links, F.col("is_start"), scratch))
 
-    remaining: dict[str, DataFrame] = {}
+    linked_by = defaultdict(list)
     for key in _dependents(tables, foreign_keys, central):
-        dependent = remaining.get(key.table, tables[key.table])
-        remaining[key.table] = _linked(dependent, key.column, doomed, "anti")
-    remaining[central] = _linked(tables[central], "id", doomed, "anti")
-    mirror.rewrite_tables(remaining)
+        linked_by[key.table].append(key.column)
+    linked_by[central] = ["id"]
+
+    def delete_from(table: MirrorTable) -> None:
+        def remaining(rows: DataFrame) -> DataFrame:
+            for link in linked_by[table.name]:
+                rows = _linked(rows, link, doomed, "anti")
+            return rows
+
+        going = [_linked(table.read(), link, doomed, "semi") for link in linked_by[table.name]]
+        change_partitions(table, reduce(DataFrame.union, going), remaining)
+
+    mirror.change_tables(linked_by, delete_from)
     return doomed
 
 

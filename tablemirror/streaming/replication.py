@@ -64,12 +64,12 @@ def replicate_journal(
     mirror: Mirror,
     tables: Sequence[JournalledTable],
     name: str = "journal",
-    every: str | None = None,
 ) -> StreamingQuery:
     """Apply the :func:`committed_writes` to existing mirror tables, in whatever order they land.
 
-    An entry's transaction must be in ``transactions`` by the time it lands. Each table publishes
-    an increment together with its number, so a restart finishes the tables that a stop left out.
+    A run works off what has landed and ends, so that the next one reads ``transactions`` anew. An
+    entry must not land before its transaction has ended. Each table publishes an increment together
+    with its number, so a restart finishes the tables that a stop left out.
     """
 
     def apply(increment: DataFrame, number: int) -> None:
@@ -92,4 +92,4 @@ def replicate_journal(
             in_parallel(mirror.spark, update, tables, TABLES_AT_ONCE)
 
     writer = committed_writes(entries, transactions, tables).writeStream.outputMode("update")
-    return start_stream(writer.foreachBatch(apply), mirror, name, every)
+    return start_stream(writer.foreachBatch(apply), mirror, name, every=None)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from itertools import islice
 from urllib.parse import unquote
 
@@ -14,7 +14,7 @@ from tablemirror.functions.rows import quote
 from tablemirror.session import in_parallel
 from tablemirror.storage import UNIQUE_ID_PATTERN, OwnFolders, list_names
 from tablemirror.tables.table import MirrorTable
-from tablemirror.tables.versions import Version, Versions
+from tablemirror.tables.versions import Versions
 
 TABLES_AT_ONCE = 4
 
@@ -61,16 +61,15 @@ class Mirror:
         return sorted(name for name in names if self.table(name).exists())
 
     def replace_tables(self, tables: Mapping[str, DataFrame]) -> None:
-        """Write several tables side by side, and publish them only once all are written."""
-        self._change_together(tables, MirrorTable.stage)
+        """Create or replace several tables, as :meth:`change_tables` does."""
+        self.change_tables(tables, lambda table: table.replace(tables[table.name]))
 
-    def rewrite_tables(self, tables: Mapping[str, DataFrame]) -> None:
-        """Like :meth:`replace_tables`, for rows made from the tables' own. Their notes stay."""
-
-        def stage(table: MirrorTable, rows: DataFrame) -> Version:
-            return table.staged(lambda held: held.rewrite(rows))
-
-        self._change_together(tables, stage)
+    def change_tables(self, names: Iterable[str], change: Callable[[MirrorTable], None]) -> None:
+        """Run a load on several tables side by side, and publish them only once all are written."""
+        tables = list(map(self.table, names))
+        staged = in_parallel(self.spark, lambda table: table.staged(change), tables, TABLES_AT_ONCE)
+        for table, version in zip(tables, staged, strict=True):
+            table.publish(version)
 
     def expire_versions(self, keep: int = 2, remove_own: bool = False) -> list[str]:
         """Forget all but the last ``keep`` versions of each table, while no job is writing.
@@ -94,16 +93,6 @@ class Mirror:
         unused = self._unused_folders(in_use)
         return [f for f in unused if not (remove_own and self._own_folders.remove(f))]
 
-    def _change_together(
-        self, tables: Mapping[str, DataFrame], stage: Callable[[MirrorTable, DataFrame], Version]
-    ) -> None:
-        def write(name: str) -> Version:
-            return stage(self.table(name), tables[name])
-
-        staged = in_parallel(self.spark, write, tables, TABLES_AT_ONCE)
-        for name, version in zip(tables, staged, strict=True):
-            self.table(name).publish(version)
-
     def _unused_folders(self, in_use: set[tuple[str, ...]]) -> list[str]:
         """Folders are ``tables/<table>/<write>`` or ``tables/<table>/<write>/<partition>``."""
         unused = []

@@ -191,7 +191,7 @@ class MirrorTable:
 
     def staged(self, change: Callable[[MirrorTable], None]) -> Version:
         """Run a load that changes the table at most once, and return its version unpublished."""
-        held_back = [self.current()]
+        held_back = [self._base()]
         change(replace(self, _held_back=held_back))
         return held_back[-1]
 

@@ -261,7 +261,9 @@ def test_a_deletion_takes_descendants_and_dependents_and_nothing_else(
     mirror.replace_tables(family)
     tests, layout = mirror.table("tests"), Layout("sample", "range", (3,))
     tests.publish(tests.stage(family["tests"], layout, notes={"mark": "7"}))
+    untouched = set(tests.read_partitions([None]).inputFiles())
     related.cascade_delete(mirror, FOREIGN_KEYS, "samples", frame(spark, "id int", [2]), scratch)
     left = [bag(mirror.table(name).read()) for name in family]
     assert left == [bag(SAMPLES[::3]), bag(family["people"]), bag([(1,), (4,), (99,), (None,)])]
     assert (tests.layout(), tests.current().notes) == (layout, {"mark": "7"})
+    assert untouched and untouched < set(tests.read().inputFiles())
