@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
+from calendar import monthrange
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame
@@ -124,9 +125,10 @@ class Layout:
         if self.kind == "range":
             edges = [None, *self.cuts, None]
             return edges[partition], edges[partition + 1]
-        if self.kind == "month":
-            return partition, (partition + timedelta(days=31)).replace(day=1)
-        return partition, partition + timedelta(days=1)
+        days = monthrange(partition.year, partition.month)[1] if self.kind == "month" else 1
+        # Databases use the last possible date for "never", and nothing follows it.
+        is_last = (date.max - partition).days < days
+        return partition, None if is_last else partition + timedelta(days)
 
     def _range_number(self, low: int, high: int) -> str:
         """SQL for a binary search among the ranges ``low`` to ``high``."""

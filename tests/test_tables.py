@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import combinations
 from pathlib import Path
 
 import pytest
@@ -167,6 +168,18 @@ def test_a_layout_keeps_column_order_and_every_value(spark, mirror, layout):
     assert table.current().layout is None
 
 
+@pytest.mark.parametrize(
+    "layout", [Layout("day", "day"), Layout("day", "month"), Layout("id", "range", (-1, 0, 2**62))]
+)
+def test_the_filter_for_a_source_selects_exactly_its_partitions(spark, layout):
+    days = [date(2024, 1, 31), date(2024, 2, 1), date(2024, 2, 29), date.max, None]
+    rows = frame(spark, "id bigint, day date", *zip([-(2**63), -1, 0, 2**62, None], days))
+    placed = rows.select("id", layout.partition()).collect()
+    for chosen in combinations({partition for _, partition in placed}, 2):
+        expected = [[number] for number, partition in placed if partition in chosen]
+        assert bag(rows.where(layout.covers(chosen)).select("id")) == bag(expected)
+
+
 def test_a_table_keeps_its_format(spark, mirror):
     table, rows = mirror.table("items"), frame(spark, ITEMS, *OLD)
     with pytest.raises(ConfigurationError, match="not available"):
