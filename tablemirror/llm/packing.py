@@ -109,7 +109,7 @@ def plan_packing(histogram: Counter, capacity: int, depth: int = DEPTH) -> list[
 def nonnegative_least_squares(matrix: np.ndarray, target: np.ndarray) -> np.ndarray:
     """The ``x >= 0`` for which ``matrix @ x`` is nearest to ``target`` (Lawson and Hanson)."""
     solution = np.zeros(matrix.shape[1])
-    tolerance = 1e-9 * np.abs(target).max(initial=1)
+    tolerance = 1e-7 * np.abs(target).max(initial=1)
     for _ in range(min(3 * len(solution), 10 * len(target))):
         gradient = np.where(solution > 0, 0, (target - matrix @ solution) @ matrix)
         if gradient.max() <= tolerance:
@@ -117,7 +117,9 @@ def nonnegative_least_squares(matrix: np.ndarray, target: np.ndarray) -> np.ndar
         free = np.append(np.flatnonzero(solution), gradient.argmax())
         while len(free):
             columns = matrix[:, free]
-            trial = np.linalg.solve(columns.T @ columns, target @ columns)
+            # The tiny ridge keeps this solvable if rounding has let a dependent column in.
+            gram = columns.T @ columns + 1e-11 * np.eye(len(free))
+            trial = np.linalg.solve(gram, target @ columns)
             if trial.min() >= 0:
                 solution[free] = trial
                 break

@@ -128,7 +128,9 @@ def keep_passing(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
         for chunk in chunks(batches, "text", CHUNK_BYTES):
             yield chunk.filter(first_rejection(Measured(chunk["text"]), cascade).is_null())
 
-    return docs.mapInArrow(passing, docs.schema)
+    # On the way to Python, Spark would read a dot in a column's name as a path.
+    plain = docs.toDF(*[name if name == "text" else f"c{n}" for n, name in enumerate(docs.columns)])
+    return plain.mapInArrow(passing, plain.schema).toDF(*docs.columns)
 
 
 def first_rejection(texts: Measured, cascade: Sequence[Rule]) -> pa.Array:

@@ -77,5 +77,7 @@ def test_verdicts_on_odd_rows(spark, odd_docs, tmp_path):
 
 
 def test_filtering_keeps_all_columns_and_repeats(odd_docs, no_docs):
-    assert bag(keep_passing(odd_docs)) == bag(odd_docs.where("text LIKE '% ka %'"))
+    docs = odd_docs.withColumnRenamed("source", "source.name")
+    kept = keep_passing(docs)
+    assert (kept.dtypes, bag(kept)) == (docs.dtypes, bag(docs.where("text LIKE '% ka %'")))
     assert keep_passing(no_docs).collect() == apply_rules(no_docs).collect() == []
