@@ -9,6 +9,7 @@ keeps running.
 from __future__ import annotations
 
 import json
+import threading
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -39,6 +40,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 def append_stream(
@@ -193,11 +195,12 @@ def start_stream(
     writer = writer.option("checkpointLocation", f"{_folder(mirror, name)}/progress")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     settings = mirror.spark.conf
-    lent = [setting for setting in STATE_SETTINGS if settings.get(setting, None) is None]
-    for setting in lent:
-        settings.set(setting, STATE_SETTINGS[setting])
-    try:
-        return writer.start()
-    finally:
+    with _STARTING:
+        lent = [setting for setting in STATE_SETTINGS if settings.get(setting, None) is None]
         for setting in lent:
-            settings.unset(setting)
+            settings.set(setting, STATE_SETTINGS[setting])
+        try:
+            return writer.start()
+        finally:
+            for setting in lent:
+                settings.unset(setting)

@@ -136,10 +136,13 @@ class Versions:
         """
         layout, written = draft.layout, Observation()
         version = replace(draft, files="linked" if linked else "own")
-        stored = rows.observe(written, *_counts(rows)) if counted else rows
+        stored, names = rows, rows.columns
         if layout:
-            stored = balanced(layout.to_stored(stored), [] if distributed else [layout.name])
-            version = replace(version, position=rows.columns.index(layout.column))
+            stored = balanced(layout.to_stored(rows), [] if distributed else [layout.name])
+            version = replace(version, position=names.index(layout.column))
+            # The folder's value is null exactly where the column is, which the files may not hold.
+            names = [layout.name if name == layout.column else name for name in names]
+        stored = stored.observe(written, *_counts(names)) if counted else stored
         stored = stored.withColumn(LOAD, F.lit(_OWN_LOAD)) if linked else stored
         writer = stored.write.format(version.file_format).partitionBy(version.folder_columns)
         with self._own_folders.new(self._folder) as folder:
@@ -205,11 +208,11 @@ def partition_text(folder: str) -> str | None:
 
 def count_sizes(rows: DataFrame) -> dict[str, int]:
     """The ``row_count``, ``column_count`` and ``null_cells`` of ``rows``, by one scan."""
-    return _sizes(rows.agg(*_counts(rows)).first())
+    return _sizes(rows.agg(*_counts(rows.columns)).first())
 
 
-def _counts(rows: DataFrame) -> list[Column]:
-    counted = [F.lit(1), *columns(rows.columns)]
+def _counts(names: Sequence[str]) -> list[Column]:
+    counted = [F.lit(1), *columns(names)]
     return [F.count(value).alias(f"count_{number}") for number, value in enumerate(counted)]
 
 

@@ -21,6 +21,10 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.sql.shuffle.partitions": "8",
+            # Small jobs spend their time compiling code and clearing fresh memory.
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.buffer.pageSize": "2m",
             # A zone that skips an hour, to show that wall-clock times never pass through it.
             "spark.sql.session.timeZone": "America/New_York",
         }

@@ -257,6 +257,25 @@ def tables(seed: int = 1) -> dict[str, pa.Table]:
             pa.schema({name: data_type for name, (data_type, _) in columns.items()}),
         )
         for table, columns in COLUMNS.items()
+    } | _journal(dice)
+
+
+def _journal(dice: random.Random) -> dict[str, pa.Table]:
+    """Transactions that tie, roll back or stay open, and entries of which some come twice."""
+    written = ["subjects", "specimens", "specimen_props", "readings"]
+    columns = {
+        "txn_id": (pa.int64(), range(30)),
+        "table_name": (pa.string(), [*written, "Specimens"]),
+        "op": (pa.string(), ["put", "put", "delete", "Delete"]),
+        **{name: spec for table in written for name, spec in COLUMNS[table].items()},
+    }
+    del columns["id"]
+    drawn = {name: pa.array(dice.choices(pool, k=400), t) for name, (t, pool) in columns.items()}
+    entries = pa.table({"entry_no": range(400), **drawn})
+    commits = pa.array(dice.choices([None, *ARRIVALS[:4]], k=25), pa.timestamp("us"))
+    return {
+        "source_journal": pa.concat_tables([entries, entries.slice(0, 40)]),
+        "source_transactions": pa.table({"txn_id": range(25), "committed_at": commits}),
     }
 
 

@@ -180,6 +180,12 @@ def test_the_filter_for_a_source_selects_exactly_its_partitions(spark, layout):
         assert bag(rows.where(layout.covers(chosen)).select("id")) == bag(expected)
 
 
+@pytest.mark.parametrize("rows", [[], [(1, None, 1), (2, "", None)]])
+def test_a_partitioned_table_is_counted_as_it_is_written(spark, mirror, rows):
+    version = mirror.table("items").stage(frame(spark, ITEMS, *rows), "name", counted=True)
+    assert version.sizes == {"row_count": len(rows), "column_count": 3, "null_cells": len(rows)}
+
+
 def test_a_table_keeps_its_format(spark, mirror):
     table, rows = mirror.table("items"), frame(spark, ITEMS, *OLD)
     with pytest.raises(ConfigurationError, match="not available"):
