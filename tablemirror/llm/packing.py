@@ -24,6 +24,8 @@ from tablemirror.storage import Scratch
 DEPTH = 3
 UNIT = 8
 
+_LANES_PER_PARTITION = 8
+
 
 class Pattern(NamedTuple):
     """A sequence with ``sizes[size]`` pieces of each size, to be made ``repeats`` times."""
@@ -61,7 +63,7 @@ def pack(
     places = report_frame(spark, _places(plan_packing(histogram, window // unit, depth)), ddl)
     rank, first_rank = F.col("rank"), F.col("first_rank")
     dealt = (
-        _ranked(sized)
+        _ranked(sized, histogram)
         .join(F.broadcast(places), "size")
         .where((rank >= first_rank) & (rank < F.col("end_rank")))
         .withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) div per_sequence"))
@@ -118,7 +120,7 @@ def nonnegative_least_squares(matrix: np.ndarray, target: np.ndarray) -> np.ndar
         while len(free):
             columns = matrix[:, free]
             # The tiny ridge keeps this solvable if rounding has let a dependent column in.
-            gram = columns.T @ columns + 1e-11 * np.eye(len(free))
+            gram = columns.T @ columns + 1e-13 * np.eye(len(free))
             trial = np.linalg.solve(gram, target @ columns)
             if trial.min() >= 0:
                 solution[free] = trial
@@ -160,12 +162,23 @@ def _places(plan: list[Pattern]) -> Iterator[tuple[int, int, int, int, int]]:
         first_sequence += repeats
 
 
-def _ranked(sized: DataFrame) -> DataFrame:
-    """Number the pieces of each size from 0. A size is split into lanes, as one may hold most."""
-    lanes = 4 * shuffle_partitions(sized.sparkSession)
-    split = sized.withColumn("lane", F.pmod(F.xxhash64("piece"), F.lit(lanes)))
-    before = F.sum("count").over(Window.partitionBy("size").orderBy("lane")) - F.col("count")
-    starts = split.groupBy("size", "lane").count().select("size", "lane", before.alias("before"))
+def _ranked(sized: DataFrame, histogram: Counter) -> DataFrame:
+    """Number the pieces of each size from 0.
+
+    One size may hold most pieces, so each is split into lanes in proportion to its count. There
+    are a few lanes per shuffle partition and at most one more per size, however many pieces.
+    """
+    spark = sized.sparkSession
+    per_lane = histogram.total() // (_LANES_PER_PARTITION * shuffle_partitions(spark)) + 1
+    counts = np.array([histogram[size] for size in range(max(histogram, default=0) + 1)])
+    lanes = F.lit(counts // per_lane + 1)[F.col("size").cast("int")]
+    split = sized.withColumn("lane", F.pmod(F.xxhash64("piece"), lanes))
+
+    ranked, starts = Counter(), []
+    for size, lane, count in sorted(split.groupBy("size", "lane").count().collect()):
+        starts.append((size, lane, ranked[size]))
+        ranked[size] += count
+    before = F.broadcast(report_frame(spark, starts, "size long, lane long, before long"))
     in_lane = F.row_number().over(Window.partitionBy("size", "lane").orderBy("piece")) - 1
-    numbered = split.withColumn("in_lane", in_lane).join(starts, ["size", "lane"])
-    return numbered.select(*sized.columns, (F.col("before") + F.col("in_lane")).alias("rank"))
+    rank = (F.col("before") + in_lane).alias("rank")
+    return split.join(before, ["size", "lane"]).select(*sized.columns, rank)
