@@ -2,6 +2,8 @@
 
 A site repeats its menus, notices and footers on page after page, whatever it calls them. So every
 element's subtree is hashed, the hashes are counted per host, and those that recur are deleted.
+Adverts, teasers and comments have new words on each page, so a second hash covers only a subtree's
+shape. A recurring shape is deleted if the host's pages agree that it is no part of their articles.
 Pages are parsed twice, which is cheaper than storing or shuffling their trees.
 """
 
@@ -12,7 +14,6 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from tablemirror.llm.frames import Columns, Lookup, map_chunks, text_or_empty
 from tablemirror.llm.html_blocks import Page
@@ -36,10 +37,15 @@ class Recurrence:
 
 @dataclass(frozen=True)
 class TemplateOptions:
-    """Articles do quote each other, so a paragraph or heading must recur more than a container."""
+    """Articles do quote each other, so a paragraph or heading must recur more than a container.
+
+    :param dissent: the share of the pages with a shape that may have it in their article, for it
+        still to be template.
+    """
 
     containers: Recurrence = Recurrence(pages=3, share=0.3)
     prose: Recurrence = Recurrence(pages=5, share=0.8)
+    dissent: float = 0.1
 
 
 def host_of(url: Column) -> Column:
@@ -53,22 +59,28 @@ def site_templates(
     """Each ``host`` with the keys of its recurring subtrees, as ``template``, from all its pages.
 
     Pages with the same article count once, so copies never turn it into template. A template is
-    bounded: it has at most the subtrees of the host's average page, divided by the least share.
+    bounded: it has at most the keys of the host's average page, divided by the least share.
     """
 
     def outline(chunk: pa.RecordBatch) -> Columns:
-        parsed = [Page(html) for html in chunk["html"].to_pylist()]
-        articles = [xxh3_64_intdigest(page.main_text()[0].encode()) >> 1 for page in parsed]
-        subtrees = [sorted({element.key for element in page.elements}) for page in parsed]
-        return [chunk["host"], articles, subtrees]
+        found = (Page(html).outline() for html in chunk["html"].to_pylist())
+        return [chunk["host"], *zip(*found, strict=True)]
 
     hosted = pages.select(host_of(F.col("url")).alias("host"), "html").dropna()
-    outlines = map_chunks(hosted, outline, "host string, article long, keys array<long>", "html")
-    different = scratch.save(outlines.groupBy("host", "article").agg(F.min("keys").alias("keys")))
+    ddl = "host string, article long, keys array<long>, article_keys array<long>"
+    copies = map_chunks(hosted, outline, ddl, "html").groupBy("host", "article")
+    different = scratch.save(copies.agg(F.min(F.struct("keys", "article_keys")).alias("page")))
     sizes = different.groupBy("host").agg(F.count("*").alias("host_pages"))
-    counts = different.select("host", F.explode("keys").alias("key")).groupBy("host", "key").count()
-    repeated = lookup_join(counts.where(F.col("count") > 1), sizes, ["host"], "inner")
-    is_prose = F.col("key") % 2 == 1
+    on_page, in_article = (
+        different.select("host", F.explode(keys).alias("key"), F.lit(is_text).alias("is_text"))
+        for keys, is_text in (("page.keys", False), ("page.article_keys", True))
+    )
+    by_key = on_page.union(in_article).groupBy("host", "key")
+    is_text, count = F.col("is_text"), F.col("count")
+    counts = by_key.agg(F.count_if(~is_text).alias("count"), F.count_if(is_text).alias("against"))
+    agreed = counts.where((count > 1) & (F.col("against") <= options.dissent * count))
+    repeated = lookup_join(agreed, sizes, ["host"], "inner")
+    is_prose = (F.col("key") > 0) & (F.col("key") % 2 == 1)
     recurs = F.when(is_prose, options.prose.is_met()).otherwise(options.containers.is_met())
     return repeated.where(recurs).groupBy("host").agg(F.collect_list("key").alias("template"))
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Collection, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from html import unescape
 from itertools import accumulate, compress
+from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
@@ -55,28 +56,46 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element around the blocks ``start`` to ``end``. Its ``digest`` hashes its whole subtree.
+    """An element around the blocks ``start`` to ``end``, with two hashes of its whole subtree.
 
-    Attributes are not hashed, as a menu is the same menu whichever entry is highlighted.
+    The ``digest`` covers tags and text, as a menu is the same menu whichever entry is highlighted.
+    The ``shape`` covers no text, as an advert is new on every page. It has the ``path`` of tags
+    and names from the root, and the different shapes of the ``children``, however many of each.
     """
 
     tag: str
     is_furniture: bool
     is_article: bool
     start: int
+    path: int = 0
     end: int = 0
     digest: int = 0
+    shape: int = 0
+    children: set[int] = field(default_factory=set)
 
     @property
     def key(self) -> int:
         """The digest as a signed integer, which is odd exactly for running text."""
         return self.digest >> 2 << 1 | (self.tag in PROSE)
 
+    @property
+    def shape_key(self) -> int:
+        """The shape as a negative integer, which no ``key`` is."""
+        return ~(self.shape >> 1)
+
     def holds(self, other: Element | None) -> bool:
         """Whether all text of ``other`` lies in this element."""
         return other is not None and self.start <= other.start and other.end <= self.end
 
 
+class Outline(NamedTuple):
+    """A page's ``article`` as a hash, all its ``keys``, and the shapes that hold article text."""
+
+    article: int
+    keys: list[int]
+    article_keys: list[int]
+
+
 class Page:
     """The ``blocks`` of a page in order, and its ``elements`` with text, inner ones first.
 
@@ -120,10 +139,26 @@ class Page:
         the rest, the marked article stays. A page that marks none keeps the part around its
         headline, without its lists of links.
         """
+        sizes, removed = self._article_sizes(template)
+        return "\n".join(compress(self.blocks, sizes)), removed
+
+    def outline(self) -> Outline:
+        """What the page tells about its site's template, going by its own markup alone."""
+        sizes, _ = self._article_sizes(())
+        before = [0, *accumulate(sizes)]
+        containers = [element for element in self.elements if element.tag not in PROSE]
+        return Outline(
+            xxh3_64_intdigest("\n".join(compress(self.blocks, sizes)).encode()) >> 1,
+            sorted({e.key for e in self.elements} | {e.shape_key for e in containers}),
+            sorted({e.shape_key for e in containers if before[e.end] > before[e.start]}),
+        )
+
+    def _article_sizes(self, template: Collection[int]) -> tuple[list[int], int]:
+        """Each block's length, or 0 outside the article; and the number of template blocks."""
         lengths = list(map(len, self.blocks))
         core = self._core(lengths)
         outer = [element for element in self.elements if not element.holds(core)]
-        in_template = self._covered(element for element in outer if element.key in template)
+        in_template = self._covered(self._matching(outer, template, core) if template else ())
         in_furniture = self._covered(element for element in outer if element.is_furniture)
         if title := self._title_in(core):
             in_furniture[title.start] = False
@@ -134,7 +169,23 @@ class Page:
         if marked is None or marked.tag != "article":
             sizes = _without(sizes, self._is_link)
             sizes = _within(sizes, self._around_headline(sizes))
-        return "\n".join(compress(self.blocks, sizes)), sum(in_template)
+        return sizes, sum(in_template)
+
+    def _matching(
+        self, elements: list[Element], template: Collection[int], core: Element | None
+    ) -> list[Element]:
+        """The elements that are template by their text or by their shape.
+
+        A shape is the weaker sign. It takes nothing from a marked article, and nothing from
+        another one if it would leave no more than the headline.
+        """
+        by_text = [element for element in elements if element.key in template]
+        by_shape = [element for element in elements if element.shape_key in template]
+        region = core or self._open[0]
+        left = self._covered(by_text + by_shape)[region.start : region.end].count(False)
+        if region.tag == "article" or left < 2:
+            by_shape = [element for element in by_shape if not region.holds(element)]
+        return by_text + by_shape
 
     def _core(self, lengths: list[int]) -> Element | None:
         """What must survive, even inside a wrapper that looks like furniture, such as a form."""
@@ -181,7 +232,7 @@ class Page:
         return [depth > 0 for depth in accumulate(changes[:-1])]
 
     def _start_tag(self, tag: str, attributes: str) -> None:
-        is_furniture, is_main = _labels(attributes) if attributes else (False, False)
+        is_furniture, is_main, names = _labels(attributes) if attributes else (False, False, "")
         if tag in BLOCKS:
             self._end_block()
             while self._open[-1].tag == "p" or self._open[-1].tag in IMPLIED_ENDS.get(tag, ()):
@@ -189,7 +240,9 @@ class Page:
             # The id of a heading is made from its words, and says nothing about its role.
             is_furniture = tag in FURNITURE or (is_furniture and tag not in HEADINGS)
             is_article = is_main or tag in ("article", "main")
-            self._open.append(Element(tag, is_furniture, is_article, len(self.blocks)))
+            step = tag if tag in PROSE else f"{tag} {names}"
+            path = xxh3_64_intdigest(step.encode(), self._open[-1].path)
+            self._open.append(Element(tag, is_furniture, is_article, len(self.blocks), path))
             self._open_tags[tag] += 1
         elif tag == "br":
             self._pieces.append(" ")
@@ -219,7 +272,9 @@ class Page:
         element.end = len(self.blocks)
         if element.end > element.start:
             element.digest = xxh3_64_intdigest(element.tag.encode(), element.digest)
+            element.shape = xxh3_64_intdigest(sum(element.children).to_bytes(16), element.path)
             self._absorb(element.digest.to_bytes(8))
+            self._open[-1].children.add(element.shape)
             self.elements.append(element)
         return element
 
@@ -254,11 +309,12 @@ def _within(sizes: list[int], region: Element | None) -> list[int]:
     return [0] * region.start + sizes[region.start : region.end] + [0] * (len(sizes) - region.end)
 
 
-def _labels(attributes: str) -> tuple[bool, bool]:
-    """Whether these attributes mark an element as furniture, and as the main content."""
+def _labels(attributes: str) -> tuple[bool, bool, str]:
+    """Whether these attributes mark an element as furniture or as main content, and its names."""
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
     if values.keys() <= {"href", "src", "lang"}:
-        return False, False
+        return False, False, ""
     names = _NAME_WORD.findall(" ".join(values.get(name, "") for name in ("class", "id", "role")))
     is_hidden = "hidden" in values or _INVISIBLE.search(values.get("style", "")) is not None
-    return is_hidden or not FURNITURE_WORDS.isdisjoint(names), values.get("role") == "main"
+    is_furniture = is_hidden or not FURNITURE_WORDS.isdisjoint(names)
+    return is_furniture, values.get("role") == "main", " ".join(names)

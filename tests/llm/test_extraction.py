@@ -79,6 +79,44 @@ def test_a_host_loses_its_template_only(spark, request, joined_by_shuffle):
     assert found == {n: "\n".join(story) for n, story in stories.items()}
 
 
+def changing_page(n, story, comment="me too"):
+    """No text recurs, and no name says what a part is."""
+    comments = f'<div class="u"><p>{comment} {n}</p></div>' * (1 + n % 3)
+    return (
+        f'<body><div class="x"><p>offer {n}</p></div>'
+        f'<div class="y"><h1>Title {n}</h1><p>{story}</p></div>'
+        f'<div class="z" id="t{n}">{comments}</div></body>'
+    )
+
+
+def texts_of_one_host(spark, pages):
+    rows = [(n, f"//site.example/{n}", html) for n, html in enumerate(pages)]
+    return [row.text for row in sorted(extract_main_text(frame(spark, PAGES, *rows)).collect())]
+
+
+def test_a_recurring_shape_goes_whatever_its_words(spark):
+    stories = ["short", *(f"story {n}, which has some length" for n in range(19))]
+    pages = [changing_page(n, story) for n, story in enumerate(stories)]
+    pages[0] = changing_page(0, "short", "a comment that is far longer than the story")
+    assert "comment" in Page(pages[0]).main_text()[0]
+    assert texts_of_one_host(spark, pages) == [f"Title {n}\n{s}" for n, s in enumerate(stories)]
+
+
+def test_a_rare_layout_keeps_an_article_that_is_shaped_like_template(spark):
+    usual = [changing_page(n, f"story {n}, which has some length") for n in range(19)]
+    rare = '<body><h1>Title</h1><div class="x"><p>the story</p><p>goes on</p></div></body>'
+    assert texts_of_one_host(spark, [rare, *usual])[0] == "Title\nthe story\ngoes on"
+
+
+def test_a_marked_article_keeps_a_part_that_is_shaped_like_a_teaser(spark):
+    def page(n, box=""):
+        teaser = f"<article><div><p>more {n}</p></div></article>"
+        return f"<article><h1>Title {n}</h1><p>story {n} of some length</p>{box}</article>{teaser}"
+
+    pages = [page(0, "<div><p>a fact</p></div>"), *map(page, range(1, 20))]
+    assert texts_of_one_host(spark, pages)[0] == "Title 0\nstory 0 of some length\na fact"
+
+
 def test_hosts(spark):
     hosts = {
         "HTTP://me:pw@A.example:80/b?c#d": "a.example",
@@ -106,4 +144,6 @@ def test_every_article_of_the_corpus_is_whole(spark, given_export):
 
     pages = read(spark, given_export, "pages").collect()
     expected = [(n, url, article(html), len(article(html))) for n, url, html in pages]
-    assert bag(page_texts(spark, given_export).drop("n_template_blocks")) == bag(expected)
+    found = page_texts(spark, given_export)
+    assert bag(found.drop("n_template_blocks")) == bag(expected)
+    assert found.where("n_template_blocks > 0").count() > len(pages) / 2
