@@ -34,6 +34,14 @@ def columns(names: Iterable[str]) -> list[Column]:
     return [column(name) for name in names]
 
 
+def unused_name(wanted: str, names: Iterable[str]) -> str:
+    """``wanted``, with as many underscores after it as set it apart from ``names`` in any case."""
+    taken = {name.lower() for name in names}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted
+
+
 def row_of(names: Iterable[str]) -> Column:
     """The named columns as one value, in which null equals null and NaN equals NaN."""
     return F.struct(*columns(names))

@@ -8,7 +8,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablemirror.functions.rows import any_null, columns, quote
+from tablemirror.functions.rows import any_null, columns, quote, unused_name
 from tablemirror.operators.sketches import hot_keys
 from tablemirror.session import is_broadcast_size, shuffle_partitions
 
@@ -16,8 +16,6 @@ JoinType = Literal["left", "inner", "semi", "anti"]
 
 HOT_SHARE = 0.01
 
-_SALT = "_salt"
-
 
 def lookup_join(
     rows: DataFrame,
@@ -70,9 +68,10 @@ def salted_join(
         return lookup_join(rows, lookup, keys, how, nulls_match=nulls_match)
 
     salts = F.when(key_hash.isin(hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
-    spread = rows.withColumn(_SALT, F.spark_partition_id() % salts)
-    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return lookup_join(spread, repeated, [*keys, _SALT], how, nulls_match=nulls_match).drop(_SALT)
+    salt = unused_name("_salt", rows.columns + lookup.columns)
+    spread = rows.withColumn(salt, F.spark_partition_id() % salts)
+    repeated = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup_join(spread, repeated, [*keys, salt], how, nulls_match=nulls_match).drop(salt)
 
 
 def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

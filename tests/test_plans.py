@@ -70,6 +70,13 @@ def test_salt_changes_no_result(spark, scratch, how, hot_key, key_type):
         assert bag(salted_join(rows, lookup, ["id"], how, nulls_match=True)) == expected
 
 
+def test_salt_replaces_no_column(spark, scratch):
+    rows = skewed(spark, scratch, 6).withColumnRenamed("text", "_SALT")
+    lookup = frame(spark, "id long, _salt_ int", (6, 1), (8, 2))
+    with settings(spark, WITHOUT_HELP):
+        assert bag(salted_join(rows, lookup, ["id"])) == bag(rows.join(lookup, "id", "left"))
+
+
 @pytest.mark.parametrize("hot_key", [7, None])
 def test_a_large_source_is_shuffled_once(spark, scratch, hot_key):
     target = skewed(spark, scratch, hot_key)
