@@ -1,0 +1,54 @@
+"""A Bloom filter of integer ids that is a table, so that Spark builds and probes it by itself.
+
+All bits of an id lie in one 64-bit word (Putze et al., 2007). Building the filter is then one
+aggregation, and probing it is one broadcast join.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+from typing import Literal
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tablemirror.storage import Scratch
+
+# With its number, a word takes 16 bytes, so a filter never has more than 32 MB.
+WORDS = 2**21
+# With this many ids, about half of all others pass too.
+CAPACITY = 32 * WORDS
+
+_BITS_PER_ID = 3
+
+
+class BloomFilter:
+    """Knows which ids are certainly not in column ``key`` of ``listed``."""
+
+    def __init__(self, scratch: Scratch, listed: DataFrame, key: str, words: int = WORDS) -> None:
+        self._key, self._words = key, words
+        word, bits = self._place(F.col(key))
+        by_word = listed.groupBy(word.alias("word"))
+        self.table = scratch.save(by_word.agg(F.bit_or(bits).alias("bits")))
+
+    def passing(self, rows: DataFrame) -> DataFrame:
+        """Every row whose id is listed, and a few others. Nothing is shuffled."""
+        return self._probe(rows, "semi")
+
+    def failing(self, rows: DataFrame) -> DataFrame:
+        """All rows but the :meth:`passing` ones."""
+        return self._probe(rows, "anti")
+
+    def _probe(self, rows: DataFrame, how: Literal["semi", "anti"]) -> DataFrame:
+        word, bits = self._place(F.col(f"probe.{self._key}"))
+        is_set = (F.col("bloom.word") == word) & (F.col("bloom.bits").bitwiseAND(bits) == bits)
+        return rows.alias("probe").join(F.broadcast(self.table).alias("bloom"), is_set, how)
+
+    def _place(self, key: Column) -> tuple[Column, Column]:
+        """The word of an id, from the high part of its hash, and its bits, from the low part."""
+        hashed = F.xxhash64(key.cast("long"))
+        places = (F.shiftright(hashed, 6 * n).bitwiseAND(63) for n in range(_BITS_PER_ID))
+        one = F.lit(1).cast("long")
+        bits = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
+        word = F.shiftrightunsigned(hashed, 6 * _BITS_PER_ID) % self._words
+        return word, reduce(lambda some, more: some.bitwiseOR(more), bits)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from typing import Any
+from typing import Any, Literal
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tablemirror.llm.arrays import chunks
+from tablemirror.llm.bloom import CAPACITY, BloomFilter
 from tablemirror.operators.joins import JoinType, lookup_join, salted_join
 from tablemirror.storage import Scratch
 
@@ -81,8 +82,8 @@ class Lookup:
     def __init__(self, scratch: Scratch, rows: DataFrame, row_bytes: Column | None = None) -> None:
         row_bytes = F.lit(8 * len(rows.columns)) if row_bytes is None else row_bytes
         self._scratch = scratch
-        self.rows, measured = scratch.save_measured(rows, size=F.sum(row_bytes))
-        self.size = measured["size"] or 0
+        self.rows, measured = scratch.save_measured(rows, size=F.sum(row_bytes), count=F.count("*"))
+        self.size, self._count = measured["size"] or 0, measured["count"]
 
     def join(
         self,
@@ -97,14 +98,26 @@ class Lookup:
             return lookup_join(rows, F.broadcast(self.rows), keys, how, nulls_match=nulls_match)
         return salted_join(rows, self.rows, keys, how, nulls_match=nulls_match)
 
-    def select(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def sift(self, rows: DataFrame, key: str, how: Literal["inner", "semi", "anti"]) -> DataFrame:
+        """A :meth:`join` on an integer id, for rows so wide that few of them should move.
+
+        If this table cannot be broadcast, a Bloom filter of its ids is, and only the rows that
+        pass it are shuffled. An anti join reads ``rows`` a second time for the others.
+        """
+        if self.size <= MAX_BROADCAST_BYTES or self._count > CAPACITY:
+            return self.join(rows, [key], how)
+        bloom = BloomFilter(self._scratch, self.rows, key)
+        joined = self.join(bloom.passing(rows), [key], how)
+        return joined.union(bloom.failing(rows)) if how == "anti" else joined
+
+    def select(self, rows: DataFrame, key: str) -> DataFrame:
         """An inner join that is to be read several times. If it takes a shuffle, it is saved."""
-        joined = self.join(rows, keys, "inner")
+        joined = self.sift(rows, key, "inner")
         return joined if self.size <= MAX_BROADCAST_BYTES else self._scratch.save(joined)
 
 
 def with_ids(
-    scratch: Scratch, docs: DataFrame, listed: DataFrame, how: JoinType = "semi"
+    scratch: Scratch, docs: DataFrame, listed: DataFrame, how: Literal["semi", "anti"] = "semi"
 ) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is in ``listed``; with ``how="anti"`` the others."""
-    return Lookup(scratch, listed.select("doc_id").distinct()).join(docs, ["doc_id"], how)
+    return Lookup(scratch, listed.select("doc_id").distinct()).sift(docs, "doc_id", how)

@@ -99,7 +99,7 @@ def drop_near_duplicates(docs: DataFrame, options: DedupOptions = DedupOptions()
     repeated = Lookup(scratch, verdicts.where(F.col("kept") & is_repeated).select("doc_id"))
     if not repeated.size:
         return single
-    return single.union(repeated.join(docs, ["doc_id"], "semi").dropDuplicates(["doc_id", "text"]))
+    return single.union(repeated.sift(docs, "doc_id", "semi").dropDuplicates(["doc_id", "text"]))
 
 
 class _Search:

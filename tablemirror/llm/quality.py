@@ -51,7 +51,7 @@ def keep_fluent(
     """The rows of ``docs`` that :func:`judge_quality` keeps."""
     rejected = _judged(docs, trusted_ids, options).where(~F.col("kept")).select("key").distinct()
     keyed = docs.select(F.struct("*").alias("row"), _key())
-    return Lookup(Scratch(docs.sparkSession), rejected).join(keyed, ["key"], "anti").select("row.*")
+    return Lookup(Scratch(docs.sparkSession), rejected).sift(keyed, "key", "anti").select("row.*")
 
 
 def _key() -> Column:
@@ -63,9 +63,9 @@ def _judged(docs: DataFrame, trusted_ids: DataFrame, options: QualityOptions) ->
     with Scratch(spark) as scratch:
         listed = trusted_ids.select("doc_id").distinct().withColumn("trusted", F.lit(True))
         trusted = Lookup(scratch, listed)
-        training = trusted.select(keyed.select("doc_id", "text"), ["doc_id"])
+        training = trusted.select(keyed.select("doc_id", "text"), "doc_id")
         model = train_ngram_model(training, scratch, options.vocabulary_size, options.shard_tokens)
-        marked = trusted.join(keyed.drop("text"), ["doc_id"]).fillna({"trusted": False})
+        marked = trusted.join(keyed.drop("text"), "doc_id").fillna({"trusted": False})
         scored = scratch.save(lookup_join(marked, perplexities(keyed, model, "key"), ["key"]))
 
         # Rounded to 1%, perplexities take few values, so their exact quantile needs little memory.

@@ -208,7 +208,7 @@ def _toxic_terms(
 
     [[n_examples, n_toxic]] = examples.rows.agg(F.count("*"), F.sum("toxic")).collect()
     rate = ((n_toxic or 0) + 1) / (n_examples + 2)
-    labelled = examples.select(texts, ["doc_id"])
+    labelled = examples.select(texts, "doc_id")
     ddl = "term long, n double, toxic double"
     partial = map_chunks(labelled, count_examples, ddl, size=4 * CHUNK_BYTES)
     counts = scratch.save(partial.groupBy("term").sum("n", "toxic").toDF("term", "n", "toxic"))
