@@ -152,7 +152,7 @@ def train_ngram_model(
 
 
 def perplexities(docs: DataFrame, model: NgramModel, key: str = "doc_id") -> DataFrame:
-    """The ``perplexity`` per word of the whole ``text`` under each non-null integer ``key``.
+    """``perplexity`` per word and ``n_words`` of the ``text`` under each non-null integer ``key``.
 
     Rows with one key are pooled, and a key without words gets no row. A word outside the
     vocabulary has the probability of its shape, divided by the number of such words in training.
@@ -199,7 +199,7 @@ def perplexities(docs: DataFrame, model: NgramModel, key: str = "doc_id") -> Dat
             yield deal(mix(totals[0].view(np.uint64)) % n_totals, *totals)
 
     def average(_: int, keys: np.ndarray, loss: np.ndarray, words: np.ndarray) -> list[Columns]:
-        return [[keys, np.exp(loss / words / 1000)]]
+        return [[keys, np.exp(loss / words / 1000), words]]
 
     def to_lanes(counts: DataFrame, order: int) -> DataFrame:
         starts, shard = F.lit(first_lane.astype(np.int32)), F.col("shard")
@@ -211,7 +211,7 @@ def perplexities(docs: DataFrame, model: NgramModel, key: str = "doc_id") -> Dat
     joined = asked.union(to_lanes(model.bigrams, 2)).union(to_lanes(model.trigrams, 3))
     dealt = joined.repartitionById(int(first_lane[-1]), "shard")
     answers = map_batches(dealt.sortWithinPartitions(F.desc("order")), answer, BLOCKS)
-    return sum_by_key(answers, n_totals, average, f"{key} long, perplexity double")
+    return sum_by_key(answers, n_totals, average, f"{key} long, perplexity double, n_words long")
 
 
 def _with_folds(docs: DataFrame, *others: Column) -> DataFrame:

@@ -24,10 +24,14 @@ class QualityOptions:
 
     The tolerance spares ordinary text where few trusted documents make the quantile unsure.
     The other settings are those of :func:`~tablemirror.llm.kneser_ney.train_ngram_model`.
+
+    :param prior_words: one rare word makes a short text look absurd. So each text is judged as if
+        it had this many more words, at the median perplexity of its language's trusted documents.
     """
 
     quantile: float = 0.99
     tolerance: float = 2.0
+    prior_words: int = 20
     vocabulary_size: int = VOCABULARY_SIZE
     shard_tokens: int = SHARD_TOKENS
 
@@ -35,12 +39,13 @@ class QualityOptions:
 def judge_quality(
     docs: DataFrame, trusted_ids: DataFrame, options: QualityOptions = QualityOptions()
 ) -> DataFrame:
-    """``doc_id``, ``lang``, ``trusted``, ``perplexity``, ``threshold`` and ``kept`` of each row.
+    """``doc_id``, ``lang``, ``trusted``, ``perplexity``, ``n_words`` and a verdict for each row.
 
-    The model learns from all documents whose ``doc_id`` is in ``trusted_ids``. A document is kept
-    if its perplexity is at most the threshold of its ``lang``, of which null is one. A language
-    without trusted text has no threshold and is kept. A text without words has no perplexity and
-    goes. Rows with one ``doc_id`` are judged together, and rows without one by their text.
+    The model learns from all documents whose ``doc_id`` is in ``trusted_ids``. A document is
+    ``kept`` if its perplexity, ``adjusted`` for its length, is at most the ``threshold`` of its
+    ``lang``, of which null is one. A language without trusted text has no threshold and is kept.
+    A text without words has no perplexity and goes. Rows with one ``doc_id`` are judged together,
+    and rows without one by their text.
     """
     return _judged(docs, trusted_ids, options).drop("key")
 
@@ -65,14 +70,23 @@ def _judged(docs: DataFrame, trusted_ids: DataFrame, options: QualityOptions) ->
         trusted = Lookup(scratch, listed)
         training = trusted.select(keyed.select("doc_id", "text"), "doc_id")
         model = train_ngram_model(training, scratch, options.vocabulary_size, options.shard_tokens)
-        marked = trusted.join(keyed.drop("text"), "doc_id").fillna({"trusted": False})
+        marked = trusted.join(keyed.drop("text"), ["doc_id"]).fillna({"trusted": False})
         scored = scratch.save(lookup_join(marked, perplexities(keyed, model, "key"), ["key"]))
 
-        # Rounded to 1%, perplexities take few values, so their exact quantile needs little memory.
-        quantile = F.exp(F.percentile(F.round(F.log("perplexity"), 2), options.quantile))
-        by_language = scored.where("trusted").groupBy("lang")
-        thresholds = by_language.agg((options.tolerance * quantile).alias("threshold"))
-        judged = Lookup(scratch, thresholds).join(scored, ["lang"], nulls_match=True)
-        perplexity = F.col("perplexity")
-        kept = F.coalesce(perplexity <= F.col("threshold"), perplexity.isNotNull())
-        return Scratch(spark).save(judged.withColumn("kept", kept))
+        perplexity, adjusted, level = F.col("perplexity"), F.col("adjusted"), F.col("level")
+        weight = F.col("n_words") / (F.col("n_words") + options.prior_words)
+        shrunk = F.coalesce(level * F.pow(perplexity / level, weight), perplexity)
+        centred = _with_level(scratch, scored, perplexity, 0.5).withColumn("adjusted", shrunk)
+        judged = _with_level(scratch, centred.drop("level"), adjusted, options.quantile)
+        threshold = options.tolerance * level
+        kept = F.coalesce(adjusted <= threshold, adjusted.isNotNull())
+        verdicts = judged.withColumns({"threshold": threshold, "kept": kept}).drop("level")
+        return Scratch(spark).save(verdicts)
+
+
+def _with_level(scratch: Scratch, rows: DataFrame, value: Column, quantile: float) -> DataFrame:
+    """Add ``level``, the ``quantile`` of ``value`` over the trusted rows of the same language."""
+    # Rounded to 1%, perplexities take few values, so their exact quantile needs little memory.
+    level = F.exp(F.percentile(F.round(F.log(value), 2), quantile)).alias("level")
+    levels = rows.where("trusted").groupBy("lang").agg(level)
+    return Lookup(scratch, levels).join(rows, ["lang"], nulls_match=True)

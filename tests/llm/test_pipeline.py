@@ -30,7 +30,7 @@ def test_each_stage_takes_effect(spark, scratch, folder):
 
     ids = [bag(output.select("doc_id")) for output in outputs[:-1]]
     gone = [{doc_id for (doc_id,) in before - after} for before, after in zip(ids, ids[1:])]
-    assert gone == [{None, 1, 2, 3, 4, 5, 6, 2**63 - 1, 201}, {202}, {7, 8, 203}, set()]
+    assert gone == [{None, 1, 2, 3, 6, 201}, {4, 5, 2**63 - 1, 202}, {7, 8, 203}, set()]
     [changed] = outputs[4].exceptAll(outputs[3]).collect()
     assert changed.text.endswith(" password=[REDACTED]") and changed.n_chars == len(changed.text)
     assert bag(outputs[5].where("start = 0").select("doc_id")) == ids[-1]

@@ -60,7 +60,9 @@ def test_sharded_perplexities_equal_plain_ones(spark, scratch, shard_tokens):
     # Ten copies ask so much that a small shard needs several lanes.
     copies = documents(spark, [(n, texts[n % 60]) for n in range(600)]).repartition(3, "doc_id")
     expected = {n: expected[n % 60] for n in range(600)}
-    assert dict(perplexities(copies, model).collect()) == pytest.approx(expected, rel=5e-4)
+    scored = perplexities(copies, model).collect()
+    assert {row.doc_id: row.perplexity for row in scored} == pytest.approx(expected, rel=5e-4)
+    assert all(row.n_words == len(words_of(texts[row.doc_id % 60])) for row in scored)
     assert model.sharding.vocabulary.counts.sum() == sum(len(words_of(t)) for t in texts.values())
 
 
@@ -89,10 +91,20 @@ def test_each_language_has_its_own_threshold(spark, no_broadcasts):
     assert thresholds["aa"] < thresholds["bb"] and thresholds["cc"] is None
 
 
+def test_a_rare_word_does_not_condemn_a_short_text(spark):
+    rows = [(n, prose(n), "aa") for n in range(100)]
+    # The same unknown word, made up for the test, once and throughout.
+    rows += [(1_000, "ka Xq7!", "aa"), (1_001, "ka Xq7! " * 60, "aa")]
+    judged = judge_quality(documents(spark, rows), spark.range(100).toDF("doc_id"))
+    short, long = sorted(judged.where("NOT trusted").collect())
+    assert short.adjusted < short.threshold < short.perplexity and short.kept
+    assert long.threshold < long.adjusted < long.perplexity and not long.kept
+
+
 def test_the_corpus_keeps_good_documents_and_loses_junk(spark, given_export):
     judged = quality_scores(spark, given_export).join(read(spark, given_export, "labels"), "doc_id")
     kept = dict(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
-    assert kept[1] > 0.98 and kept[0] < 0.5
+    assert kept[1] > 0.995 and kept[0] < 0.5
 
 
 def test_odd_rows(odd_docs):
