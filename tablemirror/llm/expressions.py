@@ -44,6 +44,24 @@ def running_totals(values: Column) -> Column:
     return let(let(values, in_blocks), joined)
 
 
+def substrings(text: Column, ranges: Column) -> Column:
+    """The part of ``text`` in each ``(start, end)`` of ``ranges``, in code points from 0.
+
+    Spark finds a code point by counting from the start of a string. So the text is cut into short
+    blocks once, and each part is taken from the blocks that it lies in.
+    """
+
+    def parts(blocks: Column) -> Column:
+        def part(wanted: Column) -> Column:
+            first, last = (F.floor(edge / _BLOCK) for edge in (wanted.start, wanted.end))
+            around = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+            return F.substring(around, wanted.start % _BLOCK + 1, wanted.end - wanted.start)
+
+        return F.transform(ranges, part)
+
+    return let(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK}}}"), 0), parts)
+
+
 def located_matches(text: Column, pattern: str, group: int = 0) -> Column:
     """``(start, end, value)`` of ``group`` in each leftmost match, in code points from 0.
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablemirror.errors import ConfigurationError
-from tablemirror.llm.expressions import let, located_matches
+from tablemirror.llm.expressions import let, located_matches, substrings
 from tablemirror.llm.frames import id_and_text
 
 
@@ -95,24 +95,18 @@ def scan_secrets(docs: DataFrame, options: ScanOptions = ScanOptions()) -> DataF
 def redact_secrets(
     docs: DataFrame, options: ScanOptions = ScanOptions(), mask: str = MASK
 ) -> DataFrame:
-    """``docs`` with one ``mask`` in ``text`` for each stretch of secrets. Null stays null."""
-    text = F.col("text")
+    """``docs`` with one ``mask`` in ``text`` for each stretch of secrets. Null stays null.
 
-    def progress(done: Column, position: Column) -> Column:
-        return F.struct(done.alias("done"), position.cast("long").alias("position"))
+    Spans that overlap get one mask, and spans that only touch get one each. The time grows in
+    proportion to the text, however many secrets it has.
+    """
+    text = F.col("text")
 
-    def cover(state: Column, span: Column) -> Column:
-        between = F.substring(text, state.position + 1, span.start - state.position)
-        masked = F.when(span.start >= state.position, F.concat(state.done, between, F.lit(mask)))
-        return progress(masked.otherwise(state.done), F.greatest(state.position, span.end))
+    def masked(spans: Column) -> Column:
+        between = substrings(text, _gaps(spans, F.length(text)))
+        return F.when(F.size(spans) > 0, F.array_join(between, mask)).otherwise(text)
 
-    redacted = F.aggregate(
-        secret_spans(F.coalesce(text, F.lit("")), options),
-        progress(F.lit(""), F.lit(0)),
-        cover,
-        lambda state: F.concat(state.done, F.substr(text, state.position + 1)),
-    )
-    return docs.withColumn("text", redacted)
+    return docs.withColumn("text", let(secret_spans(F.coalesce(text, F.lit("")), options), masked))
 
 
 def secret_spans(text: Column, options: ScanOptions = ScanOptions()) -> Column:
@@ -171,6 +165,17 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
     return math.log2(window) - F.aggregate(let(symbols, steps), start, slide).least / window
 
 
+def _gaps(spans: Column, length: Column) -> Column:
+    """``(start, end)`` of what lies before, between and after the ordered ``spans``.
+
+    The spans leave a gap exactly where n of them have ended before the next one starts.
+    """
+    starts = F.array_prepend(F.sort_array(spans["end"]), 0)
+    ends = F.array_append(spans["start"], length.cast("long"))
+    gaps = F.zip_with(starts, ends, lambda a, b: F.struct(a.alias("start"), b.alias("end")))
+    return F.filter(gaps, lambda gap: gap.start <= gap.end)
+
+
 def _of_shape(text: Column, shape: Shape) -> Column:
     matches = located_matches(text, shape.pattern, shape.group)
     return F.filter(matches, lambda match: match.end - match.start >= shape.min_length)
