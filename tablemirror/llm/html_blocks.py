@@ -49,6 +49,9 @@ _MARKUP = re.compile(
     re.S,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_BARE_VALUE_AT_END = re.compile(r"""=\s*[^\s"'=]*\Z""")
+# Python refuses to read thousands of digits, and eight are already beyond the last code point.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 # A name such as "has-sidebar" describes a wrapper's layout, and has no words that count.
 _NAME_WORD = re.compile(r"(?:has|no|with)[-_]\S+|([a-z]+)")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
@@ -109,7 +112,7 @@ class Page:
         self._is_link: list[bool] = []
         self._open, self._open_tags = [Element("", False, False, 0)], Counter()
         self._pieces, self._link_chars, self._in_link = [], 0, False
-        self._muted_by, self._muted_depth = "", 0
+        self._muted_by, self._muted_depth, self._muted_nesting = "", 0, 0
         position = 0
         while markup := _MARKUP.search(html, position):
             if markup.start() > position:
@@ -123,7 +126,7 @@ class Page:
                 self._end_tag(tag)
             elif tag in UNPARSED:
                 end = re.compile(rf"</{tag}\b[^>]*>?|\Z", re.I).search(html, position)
-                position = position if attributes.endswith("/") else end.end()
+                position = position if _closes_itself(attributes) else end.end()
             else:
                 self._start_tag(tag, attributes)
         self._text(html[position:])
@@ -248,9 +251,12 @@ class Page:
             self._pieces.append(" ")
         elif tag == "hr":
             self._end_block()
-        elif (is_furniture or tag in WIDGETS) and tag not in VOID and not attributes.endswith("/"):
-            if not self._muted_by:
-                self._muted_by, self._muted_depth = tag, len(self._open)
+        elif tag in VOID or _closes_itself(attributes):
+            return
+        elif self._muted_by:
+            self._muted_nesting += tag == self._muted_by
+        elif is_furniture or tag in WIDGETS:
+            self._muted_by, self._muted_depth, self._muted_nesting = tag, len(self._open), 1
         elif tag == "a":
             self._in_link = True
 
@@ -260,7 +266,9 @@ class Page:
             while self._open_tags[tag] and self._close().tag != tag:
                 pass
         elif tag == self._muted_by:
-            self._muted_by = ""
+            self._muted_nesting -= 1
+            if not self._muted_nesting:
+                self._muted_by = ""
         elif tag == "a":
             self._in_link = False
 
@@ -280,7 +288,7 @@ class Page:
 
     def _text(self, text: str) -> None:
         if not self._muted_by:
-            self._pieces.append(unescape(text))
+            self._pieces.append(_decoded(text))
             self._link_chars += self._in_link * len(self._pieces[-1])
 
     def _end_block(self) -> None:
@@ -299,6 +307,15 @@ class Page:
         self._open[-1].digest = xxh3_64_intdigest(content, self._open[-1].digest)
 
 
+def _decoded(text: str) -> str:
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
+def _closes_itself(attributes: str) -> bool:
+    """Whether a tag ends in a slash of its own, unlike ``<script src=/code/>``."""
+    return attributes.endswith("/") and not _BARE_VALUE_AT_END.search(attributes)
+
+
 def _without(sizes: list[int], unwanted: list[bool]) -> list[int]:
     return [0 if drop else size for size, drop in zip(sizes, unwanted, strict=True)]
 

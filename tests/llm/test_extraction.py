@@ -16,13 +16,16 @@ PAGES = "page_id long, url string, html string"
 
 CASES = {
     "references": ("<p>a &amp; b&nbsp;&#x1F600; &lt;i&gt; 1 < 2</p>", "a & b 😀 <i> 1 < 2"),
+    "long references": (f"<p>&#{'9' * 5_000}; &#{'0' * 5_000}65; &#{'0' * 5_000};", "� A �"),
     "white space": ("<p> one\n\t<b>t</b>wo<br>three </p><p> </p>four", "one two three\nfour"),
     "code": ('<title>t</title><SCRIPT>"</p>"</Script><style>p{}</style>x<!-- <p>y -->', "x"),
+    "slashes": ('<script src=/code/>x = 1</script>a<script src="b.js"/>b<svg/>c', "abc"),
     "attributes": ("""<p title="a > b" data-x='>'>one</p>""", "one"),
     "unclosed": ("<article><p><b>one<br><p>two<ul><li>a<li>b</article>end", "one\ntwo\na\nb"),
     "cut off": ("<p>one</div></p></p><p>two<script>never closed", "one\ntwo"),
     "furniture": ("<nav>a</nav><p>text</p><aside>b</aside><form>c</form><footer>d", "text"),
     "named": ('<article><p>a</p><div class="ad-slot">buy</div><p>b<span hidden>c</span>', "a\nb"),
+    "nested": ('<p>a <span class="ad"><span>x</span> buy</span> b<svg><svg></svg>y</svg>', "a b"),
     "comments": (
         '<main><article>story</article><div id="comments"><article>a far longer reply</article>',
         "story",
