@@ -55,7 +55,8 @@ def merge_into(
     if layout is None or target.columns != stored.columns:
         table.rewrite(merged(target), notes, bookkeeping)
         return
-    affected = conform_by_name(source, stored.schema)
+    as_inserted = widen(source, stored.schema) if partial_source else source
+    affected = conform_by_name(as_inserted, stored.schema)
     if layout.column not in keys:
         affected = affected.union(salted_join(stored, distinct_keys(source, keys), keys, "semi"))
     change_partitions(table, affected, merged, notes)

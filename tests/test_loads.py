@@ -44,6 +44,14 @@ def written_plans(spark, monkeypatch):
     return plans
 
 
+def test_extracts_with_only_some_columns_merge_into_a_partitioned_table(spark, table):
+    untouched = table.read_partitions([3]).inputFiles()
+    loads.merge_extracts(table, frame(spark, "id int, version int", (1, 11), (5, 50)))
+    loads.merge_extracts(table, frame(spark, "id int, part int", (2, 1)))
+    assert bag(table.read()) == bag([(1, 11, 1), (2, 20, 1), *STORED[2:], (5, 50, None)])
+    assert table.read_partitions([3]).inputFiles() == untouched
+
+
 @pytest.mark.parametrize("load", ["mark", "repair", "synchronize", "sweep"])
 def test_a_clustered_change_leaves_the_files_of_other_ranges(spark, mirror, scratch, load):
     old = spark.range(800).selectExpr("id * id AS id", "CAST(id = 799 AS INT) AS version")
