@@ -10,15 +10,14 @@ from pyspark.sql.types import (
     ArrayType,
     DataType,
     DatetimeType,
+    MapType,
     NumericType,
     StructField,
     StructType,
 )
 
 from tablemirror.errors import SchemaMismatch
-from tablemirror.functions.rows import column, columns
-
-_ROUNDING_KINDS = (NumericType, DatetimeType)
+from tablemirror.functions.rows import any_of, column, columns
 
 
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
@@ -62,20 +61,35 @@ def _with_types(rows: DataFrame, schema: StructType) -> DataFrame:
     checked = {
         given.name: _unless_changed(given, wanted.dataType)
         for given, wanted in zip(rows.schema, schema, strict=True)
-        if _may_change(given.dataType, wanted.dataType)
+        if given.dataType.simpleString() != wanted.dataType.simpleString()
     }
     return (rows.withColumns(checked) if checked else rows).to(schema.toNullable())
 
 
-def _may_change(given: DataType, wanted: DataType) -> bool:
-    if isinstance(given, ArrayType) and isinstance(wanted, ArrayType):
-        return _may_change(given.elementType, wanted.elementType)
-    alike = (isinstance(given, kind) and isinstance(wanted, kind) for kind in _ROUNDING_KINDS)
-    return given != wanted and any(alike)
-
-
 def _unless_changed(given: StructField, wanted: DataType) -> Column:
     value = column(given.name)
-    survives = value.try_cast(wanted).try_cast(given.dataType).eqNullSafe(value)
-    refusal = f"a value of {given.name} does not fit {wanted.simpleString()}"
-    return F.when(survives, value).otherwise(F.raise_error(refusal))
+    refusal = F.raise_error(f"a value of {given.name} does not fit {wanted.simpleString()}")
+    return F.when(_changes(value, given.dataType, wanted), refusal).otherwise(value)
+
+
+def _changes(value: Column, given: DataType, wanted: DataType) -> Column:
+    """Whether the ``wanted`` type would alter ``value``, or any value inside it."""
+
+    def both(kind: type) -> bool:
+        return isinstance(given, kind) and isinstance(wanted, kind)
+
+    def any_item(items: Column, old: DataType, new: DataType) -> Column:
+        return F.exists(items, lambda item: _changes(item, old, new))
+
+    if both(ArrayType):
+        return any_item(value, given.elementType, wanted.elementType)
+    if both(MapType):
+        any_key = any_item(F.map_keys(value), given.keyType, wanted.keyType)
+        return any_key | any_item(F.map_values(value), given.valueType, wanted.valueType)
+    if both(StructType):
+        types = {field.name.lower(): field.dataType for field in wanted}
+        kept = [field for field in given if field.name.lower() in types]
+        return any_of([_changes(value[f.name], f.dataType, types[f.name.lower()]) for f in kept])
+    if given != wanted and (both(NumericType) or both(DatetimeType)):
+        return ~value.try_cast(wanted).try_cast(given).eqNullSafe(value)
+    return F.lit(False)
