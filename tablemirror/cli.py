@@ -103,8 +103,9 @@ def rollback(arguments: argparse.Namespace) -> None:
 
 
 def compact(arguments: argparse.Namespace) -> None:
-    """Combine the small files of a table, and report its files and bytes before and after."""
+    """Divide a table's grown last range, combine its small files, and report on the files."""
     table = _mirror(arguments).table(arguments.table)
+    compaction.split_last_range(table)
     _print([asdict(compaction.compact(table, arguments.target_bytes))])
 
 

@@ -14,7 +14,7 @@ from tablemirror.jobs.loads import merge_into
 from tablemirror.operators.consolidate import latest_per_key
 from tablemirror.session import in_parallel
 from tablemirror.storage import Scratch
-from tablemirror.streaming.sinks import start_stream, stream_id
+from tablemirror.streaming.sinks import start_stream, stream_id, tidy_when_due
 from tablemirror.tables.database import TABLES_AT_ONCE, Mirror
 
 COMMIT_ORDER = ("committed_at", "txn_id", "entry_no")
@@ -90,6 +90,8 @@ def replicate_journal(
         with Scratch(mirror.spark) as scratch:
             writes, found = scratch.save_measured(increment, tables=F.collect_set("table_name"))
             in_parallel(mirror.spark, update, tables, TABLES_AT_ONCE)
+        for journalled in tables:
+            tidy_when_due(mirror.table(journalled.name), number)
 
     writer = committed_writes(entries, transactions, tables).writeStream.outputMode("update")
     return start_stream(writer.foreachBatch(apply), mirror, name, every=None)

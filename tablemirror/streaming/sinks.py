@@ -3,7 +3,7 @@
 Each stream keeps its progress in the mirror's storage under the name of its table. Starting it
 again resumes where it stopped, and an increment that runs twice has the effect of running once.
 By default a stream works off what has landed and ends; with ``every``, such as ``"1 minute"``, it
-keeps running.
+keeps running. Now and then it tidies its table, so that increments do not get slower over time.
 """
 
 from __future__ import annotations
@@ -26,9 +26,10 @@ from tablemirror.operators.merge import is_newer
 from tablemirror.operators.schemas import conform_by_name
 from tablemirror.session import shuffle_partitions
 from tablemirror.storage import Scratch, new_folder, read_text
-from tablemirror.tables.compaction import compact
+from tablemirror.tables.compaction import compact, split_last_range
 from tablemirror.tables.database import Mirror
 from tablemirror.tables.layout import Layout
+from tablemirror.tables.table import MirrorTable
 
 INCREMENTS_PER_COMPACTION = 50
 
@@ -49,8 +50,7 @@ def append_stream(
     """Append each row to the table ``name`` exactly once.
 
     It is a mirror table like any other, and is created if need be. An increment is published
-    together with its number, so one that runs again adds nothing. Now and then the small files of
-    the increments are combined.
+    together with its number, so one that runs again adds nothing.
     """
     if not mirror.table(name).exists():
         mirror.table(name).replace(_no_rows(rows))
@@ -62,8 +62,7 @@ def append_stream(
             increment.write.save(format="noop", mode="append")
             return
         table.append(conform_by_name(increment, table.read_as_source().schema))
-        if (number + 1) % INCREMENTS_PER_COMPACTION == 0:
-            compact(table)
+        tidy_when_due(table, number)
 
     return start_stream(rows.writeStream.foreachBatch(apply), mirror, name, every)
 
@@ -88,7 +87,7 @@ def merge_stream(
     added = [name for name in order_by if name not in own]
     kept = [name for name in [*own, *added] if name in records.columns]
 
-    def apply(increment: DataFrame, _: int) -> None:
+    def apply(increment: DataFrame, number: int) -> None:
         keyless = any_null(keys)
         rejected = increment.where(keyless).distinct()
         set_aside(quarantine, rejected.withColumn("reason", F.lit("null_key")))
@@ -96,6 +95,7 @@ def merge_stream(
         with Scratch(mirror.spark) as scratch:
             rules = {"update_when": is_newer(*order_by), "bookkeeping": added}
             merge_extracts(table, scratch.save(winners), keys, **rules)
+        tidy_when_due(table, number)
 
     return start_stream(records.writeStream.foreachBatch(apply), mirror, name, every)
 
@@ -152,25 +152,33 @@ def change_feed_stream(
         rows = key_baseline(snapshot, keys).repartition(buckets, *columns(keys))
         with new_folder(spark, f"{_folder(mirror, name)}/baseline") as folder:
             rows.write.bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(baseline, path=folder)
-    feed, number = mirror.table(name), column(record_id)
+    feed, record = mirror.table(name), column(record_id)
     compared = (feed.read().drop(record_id, CHANGE_TYPE) if feed.exists() else snapshot).schema
 
     def changes_in(increment: DataFrame) -> DataFrame:
         typed = conform_by_name(increment, StructType([records.schema[record_id], *compared]))
         return changed_records(typed, spark.table(baseline), keys, record_id)
 
-    def apply(increment: DataFrame, _: int) -> None:
+    def apply(increment: DataFrame, number: int) -> None:
         with Scratch(spark) as scratch:
-            bounds = {"low": F.min(number), "high": F.max(number)}
+            bounds = {"low": F.min(record), "high": F.max(record)}
             changes, span = scratch.save_measured(changes_in(increment), **bounds)
-            passed_on = feed.read().where(number.between(span["low"], span["high"]))
-            feed.append(changes.join(passed_on.select(number), [record_id], "anti"))
+            passed_on = feed.read().where(record.between(span["low"], span["high"]))
+            feed.append(changes.join(passed_on.select(record), [record_id], "anti"))
+        tidy_when_due(feed, number)
 
     if not feed.exists():
         feed.replace(changes_in(_no_rows(records)))
     return start_stream(records.writeStream.foreachBatch(apply), mirror, name, every)
 
 
+def tidy_when_due(table: MirrorTable, increment: int) -> None:
+    """Every so many increments, divide a grown last range and combine the small files."""
+    if (increment + 1) % INCREMENTS_PER_COMPACTION == 0:
+        split_last_range(table)
+        compact(table)
+
+
 def _no_rows(stream: DataFrame) -> DataFrame:
     """An empty batch with the columns of a stream."""
     return stream.sparkSession.createDataFrame([], stream.schema).limit(0)

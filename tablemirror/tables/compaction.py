@@ -1,4 +1,4 @@
-"""Combine the small files that appends leave behind."""
+"""Keep a growing table in shape: combine its small files, and divide its growing last range."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tablemirror.operators.joins import lookup_join
 from tablemirror.session import report_frame
 from tablemirror.storage import FolderSize, folder_size
+from tablemirror.tables.layout import MAX_RANGES, ROWS_PER_RANGE
 from tablemirror.tables.table import MirrorTable
 from tablemirror.tables.versions import Version, partition_text
 
@@ -63,6 +64,24 @@ def compact(table: MirrorTable, target_bytes: int = TARGET_FILE_BYTES) -> Compac
     return result
 
 
+def split_last_range(table: MirrorTable, rows_per_range: int = ROWS_PER_RANGE) -> None:
+    """Cut a table's open last range into ranges of ``rows_per_range``, if it fills two or more.
+
+    Rising keys all land in that range, and every merge of new rows rewrites it. Only its rows are
+    read and written here. A table without ranges, or with ``MAX_RANGES``, is left alone.
+    """
+    current = table.current()
+    if current.layout is None or current.layout.kind != "range":
+        return
+    last = len(current.layout.cuts)
+    rows, own = table.read_partitions([last]), current.layout.folder_text(last)
+    count = min(rows.count() // rows_per_range, MAX_RANGES - last)
+    if count > 1 and (finer := current.layout.cut_last_range(rows, count)) != current.layout:
+        linked = [f for f in table.versions.folders(current) if partition_text(f) != own]
+        draft = replace(table.successor(current), layout=finer)
+        table.publish(table.versions.write(rows, draft, linked))
+
+
 def _dealt_to_files(
     table: MirrorTable, version: Version, folders: set[str], wanted_files: dict[str | None, int]
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from calendar import monthrange
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from typing import Any, Literal
 
@@ -56,9 +56,13 @@ class Layout:
     def by_ranges(cls, rows: DataFrame, name: str, rows_per_range: int = ROWS_PER_RANGE) -> Layout:
         """Ranges of an integer column that have about equally many of ``rows``, gaps or not."""
         count = min(max(math.ceil(rows.count() / rows_per_range), MIN_RANGES), MAX_RANGES)
+        return cls(name, "range").cut_last_range(rows, count)
+
+    def cut_last_range(self, rows: DataFrame, count: int) -> Layout:
+        """Divide the open last range, which holds ``rows``. The others keep their numbers."""
         shares = [number / count for number in range(1, count)]
-        [cuts] = rows.agg(F.percentile_approx(column(name), shares, 10 * count)).first()
-        return cls(name, "range", tuple(sorted(set(cuts or ()))))
+        [cuts] = rows.agg(F.percentile_approx(column(self.column), shares, 10 * count)).first()
+        return replace(self, cuts=tuple(sorted({*self.cuts, *(cuts or ())})))
 
     @property
     def name(self) -> str:

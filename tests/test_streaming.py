@@ -159,6 +159,25 @@ def test_the_feed_passes_each_change_once(spark, mirror, deliver):
     )
 
 
+@pytest.mark.parametrize("kind", ["feed", "journal"])
+def test_the_folders_of_increments_do_not_pile_up(spark, mirror, deliver, monkeypatch, kind):
+    monkeypatch.setattr(sinks, "INCREMENTS_PER_COMPACTION", 2)
+    table, empty = mirror.table("result"), frame(spark, "id int")
+    transactions = frame(spark, "txn_id int, committed_at timestamp_ntz", (1, NOON))
+
+    def start(rows):
+        if kind == "feed":
+            return sinks.change_feed_stream(rows, empty, mirror, "result", ["id"], "entry_no")
+        return replicate_journal(rows, transactions, mirror, [JournalledTable("result")], "result")
+
+    if kind == "journal":
+        table.replace(empty)
+    ddl = "entry_no int, txn_id int, table_name string, op string, id int"
+    deliver(start, ddl, [(1, 1, "result", "put", 7)], [(2, 1, "result", "put", 8)])
+    assert bag(table.read().select("id")) == bag([[7], [8]])
+    assert len(table.versions.folders(table.current())) == 1
+
+
 def test_a_running_stream_picks_up_new_files(spark, mirror, tmp_path):
     rows = read_landing(spark, str(tmp_path), "id bigint")
     stream = sinks.append_stream(rows, mirror, "result", every="100 milliseconds")

@@ -17,7 +17,7 @@ from tablemirror.errors import (
     SchemaMismatch,
     TableNotFound,
 )
-from tablemirror.tables.compaction import compact
+from tablemirror.tables.compaction import compact, split_last_range
 from tests.support import OUTAGE, SPARK_FAILURE, bag, failing, folders_of, frame, local_path
 
 ITEMS = "id bigint, name string, qty int"
@@ -125,6 +125,34 @@ def test_compaction_keeps_several_files_in_a_large_partition_and_runs_once(spark
     assert bag(table.read()) == expected
 
 
+def test_a_grown_last_range_is_divided_without_rewriting_the_others(spark, mirror):
+    table = mirror.table("rising")
+    keyless = frame(spark, "id long", (None,))
+    table.replace(spark.range(300).union(keyless), Layout("id", "range", (100, 200)))
+    table.append(spark.range(300, 600))
+    expected, settled = bag(table.read()), set(table.read_partitions([None, 0, 1]).inputFiles())
+    split_last_range(table, rows_per_range=100)
+    assert bag(table.read()) == expected
+    assert set(table.read_partitions([None, 0, 1]).inputFiles()) == settled
+    sizes = [table.read_partitions([number]).count() for number in range(2, 6)]
+    assert sum(sizes) == 400 and max(sizes) < 130
+
+    divided = table.current()
+    split_last_range(table, rows_per_range=100)
+    assert table.current() == divided
+    table.rollback()
+    assert (table.layout().cuts, bag(table.read())) == ((100, 200), expected)
+
+
+@pytest.mark.parametrize("layout", [None, "id", Layout("id", "range", (1,))])
+def test_a_table_with_no_range_to_divide_is_left_alone(spark, mirror, layout):
+    table = mirror.table("same")
+    table.replace(spark.range(10).selectExpr("1 AS id", "id AS value"), layout)
+    before = table.current()
+    split_last_range(table, rows_per_range=2)
+    assert table.current() == before
+
+
 def test_expiry_never_removes_what_another_run_wrote(spark, mirror, items):
     items.replace(frame(spark, ITEMS, *NEW))
     [unused] = Mirror(spark, mirror.name).expire_versions(keep=1, remove_own=True)
@@ -138,6 +166,8 @@ def test_expiry_never_removes_what_another_run_wrote(spark, mirror, items):
         ("decimal(4,1)", "decimal(9,3)", Decimal("2.5"), Decimal("2.55")),
         ("date", "timestamp_ntz", datetime(2024, 1, 1), datetime(2024, 1, 1, 12)),
         ("array<float>", "array<double>", [0.5, None], [0.1]),
+        ("struct<a: int, b: double>", "struct<b: double, A: double>", (0.5, 2.0), (2.0, 0.5)),
+        ("map<string, array<int>>", "map<string, array<double>>", {"a": [2.0]}, {"a": [2.5]}),
     ],
 )
 def test_no_value_is_cut_to_fit_a_column(spark, mirror, stored, incoming, fitting, cut):
