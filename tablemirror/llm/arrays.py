@@ -36,10 +36,12 @@ def positions_within(lengths: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) - np.repeat(bounds[:-1], lengths)
 
 
-def run_bounds(values: np.ndarray) -> np.ndarray:
-    """The bounds of the runs of equal neighbours."""
+def run_bounds(values: np.ndarray, *others: np.ndarray) -> np.ndarray:
+    """The bounds of the runs of neighbours that are equal in every column."""
     changes = np.ones(len(values) + 1, bool)
     changes[1:-1] = values[1:] != values[:-1]
+    for other in others:
+        changes[1:-1] |= other[1:] != other[:-1]
     return np.flatnonzero(changes)
 
 

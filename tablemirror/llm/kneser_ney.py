@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -21,14 +21,13 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablemirror.llm.arrays import Words, bounds_of, mix, positions_within, run_bounds, run_sums
+from tablemirror.llm.arrays import bounds_of, mix, positions_within, run_bounds, run_sums
 from tablemirror.llm.frames import Batches, Columns, map_batches, map_chunks, text_or_empty
-from tablemirror.llm.shards import BLOCKS, deal, pack, sum_by_key, summed, unpack
-from tablemirror.llm.vocabulary import BLOCK_TEXT_BYTES, START, Vocabulary, build_vocabulary
+from tablemirror.llm.shards import BLOCKS, array_sums, deal, pack, sum_by_key, summed, unpack
+from tablemirror.llm.vocabulary import START, Entries, Vocabulary, build_vocabulary, shard_of_tokens
 from tablemirror.session import shuffle_partitions
 from tablemirror.storage import Scratch
 
-VOCABULARY_SIZE = 8_000
 SHARD_TOKENS = 2_000_000
 
 # For counts of 0, 1, 2 and more, where a text is too small to estimate them from.
@@ -65,6 +64,39 @@ class Order:
         return self._shares[self._keys.get_indexer(keys)] + weights * lower
 
 
+class Trigrams:
+    """An :class:`Order` that numbers its contexts, as three tokens may not fit into one key."""
+
+    def __init__(self, block: bytes, discount: np.ndarray, base: int) -> None:
+        contexts, last, counts = unpack(block)
+        numbers, distinct = pd.factorize(contexts)
+        self._base, self._contexts = base, pd.Index(distinct)
+        self._order = Order(numbers * base + last, counts, discount, base)
+
+    def interpolate(self, contexts: np.ndarray, last: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        """The probability of each ``last`` token, given that of the ``lower`` order."""
+        numbers = self._contexts.get_indexer(contexts)
+        return self._order.interpolate(numbers * self._base + last, lower)
+
+
+@dataclass(frozen=True)
+class Unigrams:
+    """The lowest order, whose counts are stored with the vocabulary.
+
+    :param totals: the sum of the counts of each fold.
+    :param floors: the probability of a token that a fold never saw.
+    """
+
+    discount: np.ndarray
+    totals: np.ndarray
+    floors: np.ndarray
+
+    def probabilities(self, fold: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The probability of tokens that follow ``counts`` different ones in their ``fold``."""
+        left = counts - self.discount[np.minimum(counts, 3)]
+        return left / np.maximum(self.totals, 1)[fold] + self.floors[fold]
+
+
 class Sharding:
     """Places the trigram ``(first, middle, last)`` by its context.
 
@@ -73,34 +105,26 @@ class Sharding:
     """
 
     def __init__(self, vocabulary: Vocabulary, shard_tokens: int) -> None:
-        self.vocabulary, self.base = vocabulary, len(vocabulary.counts)
+        if vocabulary.base > 2**31:
+            raise OverflowError("two tokens of this vocabulary do not fit into a 64-bit key")
+        self.base = vocabulary.base
         self.lane_tokens = _QUESTIONS_PER_COUNT * shard_tokens
-        self._widths = vocabulary.counts + 1
-        self._starts = bounds_of(self._widths)
-        self.count = math.ceil(self._starts[-1] / shard_tokens)
-        self._size = math.ceil(self._starts[-1] / self.count)
-        self._points = (mix(np.arange(1, self.base + 1, dtype=np.uint64)) >> 40) / 2**24
-
-    def trigrams(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The first, middle and last token of the trigram that ends at each word."""
-        last, place = self.vocabulary.tokens(words), positions_within(words.counts)
-        first, middle = (np.where(place < back, START, np.roll(last, back)) for back in (2, 1))
-        return first, middle, last
-
-    def key(self, fold: np.ndarray, *tokens: np.ndarray) -> np.ndarray:
-        """The fold and the tokens as the digits of one number."""
-        for token in tokens:
-            fold = fold * self.base + token
-        return fold
-
-    def shard(self, first: np.ndarray, middle: np.ndarray) -> np.ndarray:
-        """The shard of each context."""
-        within = (self._widths[middle] * self._points[first]).astype(np.int64)
-        return (self._starts[middle] + within) // self._size
-
-    def stretch(self, middle: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        self.count = math.ceil(vocabulary.width / shard_tokens)
+        self._size = math.ceil(vocabulary.width / self.count)
+
+    def key(self, fold: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """The fold and two tokens as the digits of one number."""
+        return (fold * self.base + one) * self.base + other
+
+    def shard(self, entries: Entries, first: np.ndarray, middle: np.ndarray) -> np.ndarray:
+        """The shard of each context, which is given by its two entries."""
+        points = (mix(entries.tokens[first].view(np.uint64) + 1) >> 40) / 2**24
+        within = (entries.widths[middle] * points).astype(np.int64)
+        return (entries.starts[middle] + within) // self._size
+
+    def stretch(self, starts: np.ndarray, widths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first and the last shard of each middle token."""
-        return self._starts[middle] // self._size, (self._starts[middle + 1] - 1) // self._size
+        return starts // self._size, (starts + widths - 1) // self._size
 
 
 @dataclass(frozen=True)
@@ -110,8 +134,9 @@ class NgramModel:
     :param shard_shares: the tokens of each shard, per training document.
     """
 
+    vocabulary: Vocabulary
     sharding: Sharding
-    unigram_probabilities: np.ndarray
+    unigrams: Unigrams
     bigram_discounts: np.ndarray
     trigram_discounts: np.ndarray
     bigrams: DataFrame
@@ -120,31 +145,28 @@ class NgramModel:
 
 
 def train_ngram_model(
-    trusted: DataFrame,
-    scratch: Scratch,
-    vocabulary_size: int = VOCABULARY_SIZE,
-    shard_tokens: int = SHARD_TOKENS,
+    trusted: DataFrame, scratch: Scratch, shard_tokens: int = SHARD_TOKENS
 ) -> NgramModel:
     """Count every trigram of every whole ``text`` of ``trusted``.
 
-    :param vocabulary_size: the words with a token of their own. The others count by their shape.
+    Every word seen thrice has a token of its own. The others count by their shape.
+
     :param shard_tokens: bounds the memory of a task. It does not change the model.
     """
     texts = _with_folds(trusted)
-    sharding = Sharding(build_vocabulary(texts, vocabulary_size, scratch), shard_tokens)
-    trigrams = scratch.save(_count_trigrams(texts, sharding))
-    bigrams = scratch.save(_count_bigrams(trigrams, sharding))
-
-    continuations = _array_sums(bigrams, "continuations", 2 * sharding.base)
-    seen = np.flatnonzero(continuations)
-    discount = discounts(_count_of_counts(continuations))
-    unigrams = Order(seen, continuations[seen], discount, sharding.base)
+    vocabulary = build_vocabulary(texts, scratch)
+    sharding = Sharding(vocabulary, shard_tokens)
+    trigrams = scratch.save(_count_trigrams(texts, vocabulary, sharding))
+    bigrams = scratch.save(_count_bigrams(trigrams, vocabulary, sharding))
+    unigrams = scratch.save(_count_unigrams(bigrams, vocabulary))
+
     shard, tokens = (column.to_numpy() for column in trigrams["shard", "tokens"].toArrow().columns)
     return NgramModel(
+        replace(vocabulary, blocks=unigrams),
         sharding,
-        unigrams.interpolate(np.arange(2 * sharding.base), 1 / sharding.base),
-        discounts(_array_sums(bigrams, "count_of_counts", 4)),
-        discounts(_array_sums(trigrams, "count_of_counts", 4)),
+        _lowest_order(unigrams, vocabulary.size),
+        discounts(array_sums(bigrams, "count_of_counts", 4)),
+        discounts(array_sums(trigrams, "count_of_counts", 4)),
         bigrams,
         trigrams,
         np.bincount(shard, tokens, sharding.count) / max(trusted.count(), 1),
@@ -157,38 +179,45 @@ def perplexities(docs: DataFrame, model: NgramModel, key: str = "doc_id") -> Dat
     Rows with one key are pooled, and a key without words gets no row. A word outside the
     vocabulary has the probability of its shape, divided by the number of such words in training.
     """
-    sharding, unigrams = model.sharding, model.unigram_probabilities
+    sharding, unigrams, copy = model.sharding, model.unigrams, model.vocabulary.copy
     discount_of = {2: model.bigram_discounts, 3: model.trigram_discounts}
-    rare_loss = math.log(max(sharding.vocabulary.rare_words, 1))
+    rare_loss = math.log(max(model.vocabulary.rare_words, 1))
     n_totals = shuffle_partitions(docs.sparkSession)
     # A shard that is asked much is copied to several lanes, each of which is one task. An input
     # partition uses one lane per shard, so its blocks do not shrink as the corpus grows.
     lanes = (model.shard_shares * docs.count() / sharding.lane_tokens).astype(int) + 1
     first_lane = bounds_of(lanes)
 
-    def ask(chunk: pa.RecordBatch) -> Columns:
-        words = Words(chunk["text"])
-        first, middle, last = sharding.trigrams(words)
-        keys, shard = chunk[key].to_numpy(), sharding.shard(first, middle)
+    def ask(entries: Entries, last: np.ndarray, n_words: np.ndarray, *rest: np.ndarray) -> Columns:
+        fold, keys = (np.repeat(column, n_words) for column in rest)
+        first, middle = _contexts(entries, last, n_words)
+        shard = sharding.shard(entries, first, middle)
         lane = (first_lane[:-1] + TaskContext.get().partitionId() % lanes)[shard]
-        other_fold = np.repeat(1 - chunk["fold"].to_numpy(), words.counts)
-        return deal(lane, np.repeat(keys, words.counts), other_fold, first, middle, last)
+        tokens = (entries.tokens[found] for found in (first, middle, last))
+        # A lane without a copy of the vocabulary is told the count of each last token.
+        told = [] if copy else [entries.values[1 - fold, last]]
+        return deal(lane, keys, 1 - fold, *tokens, *told)
 
     def losses(batches: Batches) -> Iterable[list[np.ndarray]]:
+        if copy:
+            entries, counts = Entries(copy), np.zeros((2, sharding.base), np.int64)
+            counts[:, entries.tokens] = entries.values
         # Blocks of one order have no context in common, and each passes on what it lacks.
-        tables = {2: [], 3: []}
+        bigrams, trigrams = [], []
         for batch in batches:
             for order, block in zip(batch["order"].to_pylist(), batch["block"], strict=True):
-                if order:
-                    counted = unpack(block.as_py())
-                    tables[order].append(Order(*counted, discount_of[order], sharding.base))
+                if order == 3:
+                    trigrams.append(Trigrams(block.as_py(), discount_of[3], sharding.base))
+                    continue
+                if order == 2:
+                    bigrams.append(Order(*unpack(block.as_py()), discount_of[2], sharding.base))
                     continue
-                keys, fold, first, middle, last = unpack(block.as_py())
-                chance = unigrams[sharding.key(fold, last)]
-                for table in tables[2]:
+                keys, fold, first, middle, last, *told = unpack(block.as_py())
+                chance = unigrams.probabilities(fold, counts[fold, last] if copy else told[0])
+                for table in bigrams:
                     chance = table.interpolate(sharding.key(fold, middle, last), chance)
-                for table in tables[3]:
-                    chance = table.interpolate(sharding.key(fold, middle, first, last), chance)
+                for table in trigrams:
+                    chance = table.interpolate(sharding.key(fold, middle, first), last, chance)
                 # Whole thousandths add up to the same in any order.
                 loss = np.rint(1000 * (rare_loss * (last < START) - np.log(chance))).astype(int)
                 bounds = run_bounds(keys)
@@ -207,7 +236,7 @@ def perplexities(docs: DataFrame, model: NgramModel, key: str = "doc_id") -> Dat
         return counts.select(own_lanes, "block", F.lit(order))
 
     texts = _with_folds(docs.where(F.col(key).isNotNull()), F.col(key).cast("long"))
-    asked = map_chunks(texts, ask, BLOCKS, size=BLOCK_TEXT_BYTES).withColumn("order", F.lit(0))
+    asked = model.vocabulary.map_texts(texts, ask, BLOCKS).withColumn("order", F.lit(0))
     joined = asked.union(to_lanes(model.bigrams, 2)).union(to_lanes(model.trigrams, 3))
     dealt = joined.repartitionById(int(first_lane[-1]), "shard")
     answers = map_batches(dealt.sortWithinPartitions(F.desc("order")), answer, BLOCKS)
@@ -218,56 +247,106 @@ def _with_folds(docs: DataFrame, *others: Column) -> DataFrame:
     return docs.select(text_or_empty(), F.pmod(F.xxhash64("text"), F.lit(2)).alias("fold"), *others)
 
 
-def _count_trigrams(texts: DataFrame, sharding: Sharding) -> DataFrame:
-    """One block per shard, of keys ``(fold, middle, first, last)`` and their counts."""
-    base = sharding.base
+def _contexts(entries: Entries, last: np.ndarray, n_words: np.ndarray) -> list[np.ndarray]:
+    """The first and the middle entry of the trigram that ends at each word."""
+    place = positions_within(n_words)
+    return [np.where(place < back, entries.opening, np.roll(last, back)) for back in (2, 1)]
+
 
-    def count_trigrams(chunk: pa.RecordBatch) -> Columns:
-        words = Words(chunk["text"])
-        first, middle, last = sharding.trigrams(words)
-        fold = np.repeat(chunk["fold"].to_numpy(), words.counts)
-        keys, counts = np.unique(sharding.key(fold, middle, first, last), return_counts=True)
-        return deal(sharding.shard(keys // base % base, keys // base**2 % base), keys, counts)
+def _count_trigrams(texts: DataFrame, vocabulary: Vocabulary, sharding: Sharding) -> DataFrame:
+    """One block per shard, of keys ``(fold, middle, first)``, last tokens and their counts."""
 
-    def store(shard: int, keys: np.ndarray, counts: np.ndarray) -> list[Columns]:
-        return [[[shard], [pack(keys, counts)], [_count_of_counts(counts)], [counts.sum()]]]
+    def count(entries: Entries, last: np.ndarray, n_words: np.ndarray, fold: np.ndarray) -> Columns:
+        (first, middle), tokens = _contexts(entries, last, n_words), entries.tokens
+        contexts = sharding.key(np.repeat(fold, n_words), tokens[middle], tokens[first])
+        each = [contexts, tokens[last], sharding.shard(entries, first, middle), np.ones_like(last)]
+        *keys, shard_sums, counts = summed([each], n_keys=2)
+        return deal(shard_sums // counts, *keys, counts)
 
-    blocks = map_chunks(texts, count_trigrams, BLOCKS, size=BLOCK_TEXT_BYTES)
+    def store(shard: int, keys: np.ndarray, last: np.ndarray, counts: np.ndarray) -> list[Columns]:
+        return [[[shard], [pack(keys, last, counts)], [_count_of_counts(counts)], [counts.sum()]]]
+
+    blocks = vocabulary.map_texts(texts, count, BLOCKS)
     ddl = f"{BLOCKS}, count_of_counts array<long>, tokens long"
-    return sum_by_key(blocks, sharding.count, store, ddl)
+    return sum_by_key(blocks, sharding.count, store, ddl, n_keys=2)
+
+
+def _spread_tokens(vocabulary: Vocabulary, sharding: Sharding) -> list[np.ndarray]:
+    """The tokens that lie in several shards, at most one per shard, and their first and last."""
+
+    def find_spread(chunk: pa.RecordBatch) -> Columns:
+        tokens, _, starts, widths = np.hstack([unpack(block.as_py()) for block in chunk["block"]])
+        first, last = sharding.stretch(starts, widths)
+        return [column[first < last] for column in (tokens, first, last)]
 
+    ddl = "token long, first long, last long"
+    spread = map_chunks(vocabulary.blocks, find_spread, ddl, column="block").toArrow()
+    return [column.to_numpy() for column in spread.columns]
 
-def _count_bigrams(trigrams: DataFrame, sharding: Sharding) -> DataFrame:
+
+def _count_bigrams(trigrams: DataFrame, vocabulary: Vocabulary, sharding: Sharding) -> DataFrame:
     """One block per shard, of keys ``(fold, middle, last)`` and how many tokens precede each.
 
     They are added up in the first shard of the middle token, which passes them on to its other
-    shards, and counts in turn how many tokens precede each last token.
+    shards. Only the blocks marked ``is_home`` have each bigram once.
     """
     base = sharding.base
+    spread, first_shards, last_shards = _spread_tokens(vocabulary, sharding)
 
-    def count_endings(chunk: pa.RecordBatch) -> Columns:
-        keys = np.concatenate([unpack(block.as_py())[0] for block in chunk["block"]])
-        endings, counts = np.unique(keys // base**2 * base + keys % base, return_counts=True)
-        return deal(sharding.stretch(endings // base % base)[0], endings, counts)
+    def count_endings(batches: Batches) -> Iterable[Columns]:
+        for batch in batches:
+            for shard, block in zip(batch["shard"].to_pylist(), batch["block"], strict=True):
+                contexts, last, _ = unpack(block.as_py())
+                endings, counts = np.unique(contexts // base * base + last, return_counts=True)
+                found = pd.Index(spread).get_indexer(endings // base % base)
+                yield deal(np.append(first_shards, shard)[found], endings, counts)
 
     def store(home: int, keys: np.ndarray, counts: np.ndarray) -> Iterable[Columns]:
-        continuations = np.bincount(keys // base**2 * base + keys % base)
-        yield [[home], [pack(keys, counts)], [_count_of_counts(counts)], [continuations]]
-        _, last_shard = sharding.stretch(keys // base % base)
-        passed_on = pack(keys[last_shard > home], counts[last_shard > home])
-        for shard in range(home + 1, last_shard.max() + 1):
-            yield [[shard], [passed_on], [[]], [[]]]
-
-    blocks = map_chunks(trigrams.select("block"), count_endings, BLOCKS, column="block")
-    ddl = f"{BLOCKS}, count_of_counts array<long>, continuations array<long>"
+        yield [[home], [pack(keys, counts)], [_count_of_counts(counts)], [True]]
+        for place in np.flatnonzero(first_shards == home):
+            shared = keys // base % base == spread[place]
+            passed_on = pack(keys[shared], counts[shared])
+            for shard in range(home + 1, last_shards[place] + 1):
+                yield [[shard], [passed_on], [[]], [False]]
+
+    blocks = map_batches(trigrams.select("shard", "block"), count_endings, BLOCKS)
+    ddl = f"{BLOCKS}, count_of_counts array<long>, is_home boolean"
     return sum_by_key(blocks, sharding.count, store, ddl)
 
 
-def _count_of_counts(counts: np.ndarray) -> np.ndarray:
-    return np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
+def _count_unigrams(bigrams: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The vocabulary's blocks with two more columns: how many tokens precede each, by fold."""
+    base, n_shards = vocabulary.base, vocabulary.n_shards
+
+    # Each side has zeros in the other's columns, so adding them up by token joins them.
+    def count_last(chunk: pa.RecordBatch) -> Columns:
+        keys = np.concatenate([unpack(block.as_py())[0] for block in chunk["block"]])
+        fold = keys // base**2
+        tokens, *counts = summed([[keys % base, 1 - fold, fold]])
+        return deal(shard_of_tokens(tokens, n_shards), tokens, *[0 * tokens] * 3, *counts)
+
+    def widen(chunk: pa.RecordBatch) -> Columns:
+        blocks = (unpack(block.as_py()) for block in chunk["block"])
+        return [chunk["shard"], [pack(*columns, *[0 * columns[0]] * 2) for columns in blocks]]
+
+    def store(shard: int, *columns: np.ndarray) -> list[Columns]:
+        counts = np.array(columns[-2:])
+        histograms = np.ravel([np.bincount(np.minimum(each, 5), minlength=6) for each in counts])
+        return [[[shard], [pack(*columns)], [np.append(histograms, counts.sum(axis=1))]]]
+
+    counted = map_chunks(bigrams.where("is_home").select("block"), count_last, BLOCKS, "block")
+    blocks = counted.union(map_chunks(vocabulary.blocks, widen, BLOCKS, "block"))
+    return sum_by_key(blocks, n_shards, store, f"{BLOCKS}, summary array<long>")
 
 
-def _array_sums(rows: DataFrame, name: str, length: int) -> np.ndarray:
-    """The sum of an array column, element by element."""
-    sums = rows.select(F.posexplode(name)).groupBy("pos").sum("col").toArrow()
-    return np.bincount(*(column.to_numpy() for column in sums.columns), length).astype(np.int64)
+def _lowest_order(unigrams: DataFrame, n_tokens: int) -> Unigrams:
+    histograms, totals = np.split(array_sums(unigrams, "summary", 14), [12])
+    histograms = histograms.reshape(2, 6)
+    discount = discounts(histograms.sum(axis=0)[1:5])
+    taken = histograms @ discount[np.minimum(np.arange(6), 3)]
+    weights = np.where(totals > 0, taken / np.maximum(totals, 1), 1.0)
+    return Unigrams(discount, totals, weights / n_tokens)
+
+
+def _count_of_counts(counts: np.ndarray) -> np.ndarray:
+    return np.bincount(np.minimum(counts, 5), minlength=6)[1:5]

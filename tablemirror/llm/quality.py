@@ -8,12 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablemirror.llm.frames import Lookup
-from tablemirror.llm.kneser_ney import (
-    SHARD_TOKENS,
-    VOCABULARY_SIZE,
-    perplexities,
-    train_ngram_model,
-)
+from tablemirror.llm.kneser_ney import SHARD_TOKENS, perplexities, train_ngram_model
 from tablemirror.operators.joins import lookup_join
 from tablemirror.storage import Scratch
 
@@ -23,7 +18,7 @@ class QualityOptions:
     """A language's threshold is ``tolerance`` times a ``quantile`` of its trusted documents.
 
     The tolerance spares ordinary text where few trusted documents make the quantile unsure.
-    The other settings are those of :func:`~tablemirror.llm.kneser_ney.train_ngram_model`.
+    ``shard_tokens`` is that of :func:`~tablemirror.llm.kneser_ney.train_ngram_model`.
 
     :param prior_words: one rare word makes a short text look absurd. So each text is judged as if
         it had this many more words, at the median perplexity of its language's trusted documents.
@@ -32,7 +27,6 @@ class QualityOptions:
     quantile: float = 0.99
     tolerance: float = 2.0
     prior_words: int = 20
-    vocabulary_size: int = VOCABULARY_SIZE
     shard_tokens: int = SHARD_TOKENS
 
 
@@ -69,7 +63,7 @@ def _judged(docs: DataFrame, trusted_ids: DataFrame, options: QualityOptions) ->
         listed = trusted_ids.select("doc_id").distinct().withColumn("trusted", F.lit(True))
         trusted = Lookup(scratch, listed)
         training = trusted.select(keyed.select("doc_id", "text"), "doc_id")
-        model = train_ngram_model(training, scratch, options.vocabulary_size, options.shard_tokens)
+        model = train_ngram_model(training, scratch, options.shard_tokens)
         marked = trusted.join(keyed.drop("text"), ["doc_id"]).fillna({"trusted": False})
         scored = scratch.save(lookup_join(marked, perplexities(keyed, model, "key"), ["key"]))
 

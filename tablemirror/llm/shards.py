@@ -13,6 +13,7 @@ from itertools import pairwise
 import numpy as np
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablemirror.llm.arrays import run_bounds, run_sums
 from tablemirror.llm.frames import Batches, Columns, map_batches
@@ -58,17 +59,19 @@ def deal(shards: np.ndarray, *columns: np.ndarray) -> Columns:
     return [[int(shards[part[0]]) for part in parts], blocks]
 
 
-def summed(parts: Iterable[Sequence[np.ndarray]]) -> list[np.ndarray]:
-    """The distinct keys in the parts' first columns, ascending, and the sums of the others.
+def summed(parts: Iterable[Sequence[np.ndarray]], n_keys: int = 1) -> list[np.ndarray]:
+    """The distinct keys in the first ``n_keys`` columns, ascending, and the sums of the others.
 
     Parts are merged as they come, so memory follows the distinct keys. No parts give no columns.
     """
 
     def merged(pending: list[Sequence[np.ndarray]]) -> list[np.ndarray]:
-        keys, *values = map(np.concatenate, zip(*pending, strict=True))
-        order = np.argsort(keys, kind="stable")
-        bounds = run_bounds(keys[order])
-        return [keys[order[bounds[:-1]]], *(run_sums(each[order], bounds) for each in values)]
+        columns = list(map(np.concatenate, zip(*pending, strict=True)))
+        keys, values = columns[:n_keys], columns[n_keys:]
+        order = np.lexsort(keys[::-1])
+        bounds = run_bounds(*(each[order] for each in keys))
+        distinct = [each[order[bounds[:-1]]] for each in keys]
+        return [*distinct, *(run_sums(each[order], bounds) for each in values)]
 
     pending, waiting = [], 0
     for part in parts:
@@ -80,9 +83,13 @@ def summed(parts: Iterable[Sequence[np.ndarray]]) -> list[np.ndarray]:
 
 
 def sum_by_key(
-    blocks: DataFrame, n_shards: int, finish: Callable[..., Iterable[Columns]], ddl: str
+    blocks: DataFrame,
+    n_shards: int,
+    finish: Callable[..., Iterable[Columns]],
+    ddl: str,
+    n_keys: int = 1,
 ) -> DataFrame:
-    """Add up the blocks of each shard in one task, and return ``finish(shard, keys, *sums)``."""
+    """Add up the blocks of each shard in one task, and return ``finish(shard, *keys, *sums)``."""
 
     def add_up(batches: Batches) -> Iterable[Columns]:
         shards = set()
@@ -92,8 +99,14 @@ def sum_by_key(
                 shards.update(batch["shard"].to_pylist())
                 yield from (unpack(block.as_py()) for block in batch["block"])
 
-        if columns := summed(parts()):
+        if columns := summed(parts(), n_keys):
             [shard] = shards
             yield from finish(shard, *columns)
 
     return map_batches(blocks.repartitionById(n_shards, "shard"), add_up, ddl)
+
+
+def array_sums(rows: DataFrame, name: str, length: int) -> np.ndarray:
+    """The sum of an array column, element by element."""
+    sums = rows.select(F.posexplode(name)).groupBy("pos").sum("col").toArrow()
+    return np.bincount(*(column.to_numpy() for column in sums.columns), length).astype(np.int64)

@@ -1,19 +1,26 @@
-"""The tokens of an n-gram model: frequent words, and a class by shape for each other word."""
+"""The tokens of an n-gram model: every word seen thrice, and a class by shape for each other word.
+
+The vocabulary lies on the cluster, in shards by the words' hashes. While it is small each task gets
+a copy. Otherwise each chunk of text asks the shards for its own words, with the same result.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from string import ascii_uppercase, digits, punctuation
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablemirror.llm.arrays import Words, chunks
-from tablemirror.llm.frames import Batches, Columns, map_batches
-from tablemirror.llm.shards import BLOCKS, deal, sum_by_key, summed
+from tablemirror.llm import frames
+from tablemirror.llm.arrays import Words, bounds_of, chunks
+from tablemirror.llm.frames import Batches, Columns, map_batches, map_chunks
+from tablemirror.llm.shards import BLOCKS, array_sums, deal, pack, sum_by_key, summed, unpack
 from tablemirror.session import shuffle_partitions
 from tablemirror.storage import Scratch
 
@@ -28,29 +35,113 @@ SHAPES = 128
 START = SHAPES - 1
 
 _MIN_COUNT = 3
+_ENTRY_BYTES = 48
+
+
+class Entries:
+    """Blocks of a vocabulary in a task's memory.
+
+    Each token has a stretch of a line, from its start and as wide as its count plus one.
+    ``values`` has a row for each further column that a model has stored with the tokens.
+    """
+
+    def __init__(self, blocks: Iterable[bytes]) -> None:
+        columns = map(np.concatenate, zip(*map(unpack, blocks), strict=True))
+        self.tokens, keys, self.starts, self.widths, *values = columns
+        self._keys, self.values = pd.Index(keys), np.array(values)
+        self.opening = self._keys.get_loc(START)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The entry of each word, or else that of its shape."""
+        found = self._keys.get_indexer(keys)
+        return np.where(found < 0, self._keys.get_indexer(np.arange(SHAPES))[keys % SHAPES], found)
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Tokens below ``START`` are shapes, ``START`` opens a text, and the frequent words follow.
+    """Tokens below ``START`` are shapes, ``START`` opens a text, and the words follow.
 
-    :param counts: how often each token occurs in the text that it was built from.
-    :param rare_words: the number of different words that the shapes stood for there.
+    :param blocks: the :class:`Entries` of each shard. The shapes are in the first.
+    :param size: the number of tokens, all of which are below ``base``.
+    :param width: the sum of the tokens' widths.
+    :param rare_words: the number of different words that the shapes stood for in training.
     """
 
-    keys: pd.Index
-    counts: np.ndarray
+    scratch: Scratch
+    blocks: DataFrame
+    n_shards: int
+    size: int
+    base: int
+    width: int
     rare_words: int
 
-    def tokens(self, words: Words) -> np.ndarray:
-        """The token of each word."""
-        keys = _word_keys(words)
-        found = self.keys.get_indexer(keys)
-        return np.where(found < 0, keys % SHAPES, found + SHAPES)
-
-
-def build_vocabulary(texts: DataFrame, size: int, scratch: Scratch) -> Vocabulary:
-    """Count all words of ``text``, and keep the ``size`` most frequent of those seen thrice."""
+    @cached_property
+    def copy(self) -> list[bytes] | None:
+        """All blocks, if they are small enough to send to every task."""
+        if self.size * _ENTRY_BYTES > frames.MAX_BROADCAST_BYTES:
+            return None
+        return self.blocks.select("block").toArrow()["block"].to_pylist()
+
+    def map_texts(self, texts: DataFrame, work: Callable[..., Columns], ddl: str) -> DataFrame:
+        """Apply ``work(entries, found, n_words, *others)`` to each chunk of ``texts``.
+
+        ``found`` is the entry of each word of ``text``. The other columns must hold integers.
+        """
+        copy = self.copy
+
+        def with_copy(batches: Batches) -> Iterable[Columns]:
+            entries = Entries(copy)
+            for keys, *per_text in map(_keyed, chunks(batches, "text", BLOCK_TEXT_BYTES)):
+                yield work(entries, entries.find(keys), *per_text)
+
+        def with_own_entries(batches: Batches) -> Iterable[Columns]:
+            for keys, places, per_text, blocks in _rows(batches):
+                entries = Entries(blocks)
+                found = entries.find(unpack(keys)[0])[unpack(places)[0]]
+                yield work(entries, found, *unpack(per_text))
+
+        if copy:
+            return map_batches(texts, with_copy, ddl)
+        return map_batches(self._chunks_with_entries(texts), with_own_entries, ddl)
+
+    def _chunks_with_entries(self, texts: DataFrame) -> DataFrame:
+        """Per chunk: its distinct words, each word's place in them, the rest, and its entries."""
+        n_shards = self.n_shards
+
+        def encode(chunk: pa.RecordBatch) -> Columns:
+            keys, *per_text = _keyed(chunk)
+            places, distinct = pd.factorize(keys, sort=True)
+            return [[pack(distinct)], [pack(places)], [pack(*per_text)]]
+
+        def ask(batches: Batches) -> Iterable[Columns]:
+            for chunk, block in _rows(batches):
+                keys = np.append(np.arange(SHAPES), unpack(block))
+                shards, blocks = deal(keys // SHAPES % n_shards, keys)
+                yield [shards, blocks, [chunk] * len(shards)]
+
+        def answer(batches: Batches) -> Iterable[Columns]:
+            columns = []
+            for _, block, chunk in _rows(batches):
+                if chunk is None:
+                    columns = unpack(block)
+                    keys = pd.Index(columns[1])
+                elif columns:
+                    found = keys.get_indexer(unpack(block)[0])
+                    yield [[chunk], [pack(*(each[found[found >= 0]] for each in columns))]]
+
+        ddl = "keys binary, places binary, per_text binary"
+        encoded = map_chunks(texts, encode, ddl, size=BLOCK_TEXT_BYTES)
+        saved = self.scratch.save(encoded.withColumn("chunk", F.monotonically_increasing_id()))
+        asked = map_batches(saved.select("chunk", "keys"), ask, f"{BLOCKS}, chunk long")
+        joined = asked.union(self.blocks.select("shard", "block", F.lit(None)))
+        dealt = joined.repartitionById(n_shards, "shard").sortWithinPartitions("chunk")
+        answers = map_batches(dealt, answer, "chunk long, block binary")
+        entries = answers.groupBy("chunk").agg(F.collect_list("block").alias("blocks"))
+        return saved.join(entries.hint("merge"), "chunk").drop("chunk")
+
+
+def build_vocabulary(texts: DataFrame, scratch: Scratch) -> Vocabulary:
+    """Count all words of ``text``, and give a token to each of those seen thrice."""
     n_shards = shuffle_partitions(texts.sparkSession)
 
     def count_words(batches: Batches) -> Iterable[Columns]:
@@ -58,28 +149,68 @@ def build_vocabulary(texts: DataFrame, size: int, scratch: Scratch) -> Vocabular
         if counted := summed(np.unique(_word_keys(each), return_counts=True) for each in words):
             yield deal(counted[0] // SHAPES % n_shards, *counted)
 
-    def summarize(_: int, keys: np.ndarray, counts: np.ndarray) -> Iterable[Columns]:
-        best = np.argsort(-counts, kind="stable")[: min(size, (counts >= _MIN_COUNT).sum())]
-        yield [np.ones(len(best), bool), keys[best], counts[best], np.ones_like(best)]
-        totals = [np.bincount(keys % SHAPES, weights, SHAPES) for weights in (counts, None)]
-        yield [np.zeros(SHAPES, bool), np.arange(SHAPES), *totals]
+    def summarize(shard: int, keys: np.ndarray, counts: np.ndarray) -> Iterable[Columns]:
+        rare = counts < _MIN_COUNT
+        # Frequent words come first and so get small tokens, which compress well.
+        own = np.argsort(-counts, kind="stable")[: (~rare).sum()]
+        in_shape = np.bincount(keys[rare] % SHAPES, counts[rare], SHAPES).astype(np.int64)
+        widths = counts[own] + 1
+        row = (shard, pack(widths, keys[own]), len(own), widths.sum(), rare.sum(), in_shape)
+        yield [[value] for value in row]
 
     blocks = map_batches(texts.select("text"), count_words, BLOCKS)
-    ddl = "is_word boolean, key long, count long, words long"
+    ddl = f"{BLOCKS}, words long, width long, rare long, in_shape array<long>"
     summary = scratch.save(sum_by_key(blocks, n_shards, summarize, ddl))
-    frequent = summary.where("is_word").orderBy(F.desc("count"), "key").limit(size).toArrow()
-    shapes = summary.where(~F.col("is_word")).groupBy("key").sum("count", "words").toArrow()
-
-    keys, word_counts = frequent["key"].to_numpy(), frequent["count"].to_numpy()
-    shape, in_shape, different = (column.to_numpy() for column in shapes.columns)
-    rare = np.bincount(shape, in_shape, SHAPES) - np.bincount(keys % SHAPES, word_counts, SHAPES)
-    counts = np.concatenate([rare, word_counts]).astype(np.int64)
-    return Vocabulary(pd.Index(keys), counts, int(different.sum()) - len(keys))
+    shard, *totals = summary.select("shard", "words", "width", "rare").toArrow().columns
+    n_words, width, rare = (np.bincount(shard, each, n_shards).astype(int) for each in totals)
+    shapes, shape_widths = np.arange(SHAPES), array_sums(summary, "in_shape", SHAPES) + 1
+    offsets = shape_widths.sum() + bounds_of(width)
+
+    def number(batches: Batches) -> Iterable[Columns]:
+        for shard, block in _rows(batches):
+            widths, keys = unpack(block)
+            tokens = SHAPES + shard + n_shards * np.arange(len(keys))
+            columns = [tokens, keys, offsets[shard] + bounds_of(widths)[:-1], widths]
+            if shard == 0:
+                of_shapes = [shapes, shapes, bounds_of(shape_widths)[:-1], shape_widths]
+                columns = np.hstack([of_shapes, columns])
+            yield [[shard], [pack(*columns)]]
+
+    counted = summary.select("shard", "block")
+    if 0 not in shard.to_pylist():
+        no_words = F.lit(pack(shapes[:0], shapes[:0]))
+        counted = counted.union(texts.sparkSession.range(1).select(F.lit(0), no_words))
+    return Vocabulary(
+        scratch,
+        scratch.save(map_batches(counted, number, BLOCKS)),
+        n_shards,
+        size=SHAPES + int(n_words.sum()),
+        base=SHAPES + n_shards * int(n_words.max()),
+        width=int(offsets[-1]),
+        rare_words=int(rare.sum()),
+    )
+
+
+def shard_of_tokens(tokens: np.ndarray, n_shards: int) -> np.ndarray:
+    """The shard of the vocabulary that has each token's entry."""
+    return np.maximum(tokens - SHAPES, 0) % n_shards
+
+
+def _rows(batches: Batches) -> Iterator[list]:
+    for batch in batches:
+        for row in zip(*batch.columns, strict=True):
+            yield [value.as_py() for value in row]
+
+
+def _keyed(chunk: pa.RecordBatch) -> list[np.ndarray]:
+    """The key of each word, then the number of words and the other columns of each text."""
+    words, others = Words(chunk["text"]), chunk.drop_columns("text").columns
+    return [_word_keys(words), words.counts, *(column.to_numpy() for column in others)]
 
 
 def _word_keys(words: Words) -> np.ndarray:
-    """Forty-one bits of each word's hash, and its shape below them."""
+    """Forty-one bits of each word's hash, and its shape below them. No key is a bare shape."""
     starts, ends = words.spans
     kinds = _KIND_OF[words.data[starts]] * (len(_KINDS) + 1) + _KIND_OF[words.data[ends - 1]]
     shapes = kinds * 3 + np.minimum((ends - starts) // 8, 2)
-    return (words.hashes >> 23).view(np.int64) * SHAPES + shapes
+    return ((words.hashes >> 23).view(np.int64) + 1) * SHAPES + shapes

@@ -9,20 +9,23 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tablemirror.llm.arrays import Words
-from tablemirror.llm.kneser_ney import Order, discounts, perplexities, train_ngram_model
+from tablemirror.llm.kneser_ney import Order, Trigrams, discounts, perplexities, train_ngram_model
 from tablemirror.llm.quality import judge_quality, keep_fluent
 from tablemirror.llm.queries import quality_scores, read
 from tablemirror.llm.shards import pack, unpack
-from tablemirror.llm.vocabulary import START
+from tablemirror.llm.vocabulary import SHAPES, START, _word_keys
 from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
 from tests.support import bag
 
 
-def plain_perplexities(texts, folds, vocabulary):
+def plain_perplexities(texts, folds):
     """The same model from dictionaries, one token at a time."""
-    trigrams = {}
+    seen = Counter(word for text in texts.values() for word in words_of(text))
+    own = {word: n for n, word in enumerate((w for w in seen if seen[w] >= 3), SHAPES)}
+    shapes = dict(zip(seen, _word_keys(Words(pa.array(list(seen)))) % SHAPES, strict=True))
+    rare_words, trigrams = len(seen) - len(own), {}
     for doc_id, text in texts.items():
-        tokens = [START, START, *vocabulary.tokens(Words(pa.array([text])))]
+        tokens = [START, START, *(own.get(word, shapes[word]) for word in words_of(text))]
         trigrams[doc_id] = list(zip(tokens, tokens[1:], tokens[2:], strict=False))
     counts = [Counter((folds[n], *gram) for n in texts for gram in trigrams[n])]
     for _ in range(2):
@@ -35,7 +38,7 @@ def plain_perplexities(texts, folds, vocabulary):
 
     def chance(fold, gram):
         if not gram:
-            return 1 / len(vocabulary.counts)
+            return 1 / (SHAPES + len(own))
         seen, lower = followers[(fold, *gram[:-1])], chance(fold, gram[1:])
         if not seen:
             return lower
@@ -44,26 +47,49 @@ def plain_perplexities(texts, folds, vocabulary):
         return (count - discount[min(count, 3)] + freed * lower) / sum(seen.values())
 
     def loss(fold, gram):
-        return -math.log(chance(fold, gram) / (vocabulary.rare_words if gram[-1] < START else 1))
+        return -math.log(chance(fold, gram) / (rare_words if gram[-1] < START else 1))
 
     return {n: math.exp(np.mean([loss(1 - folds[n], g) for g in trigrams[n]])) for n in texts}
 
 
-@pytest.mark.parametrize("shard_tokens", [10**6, 700])
-def test_sharded_perplexities_equal_plain_ones(spark, scratch, shard_tokens):
+@pytest.mark.parametrize("shard_tokens, copied", [(10**6, True), (700, True), (700, False)])
+def test_sharded_perplexities_equal_plain_ones(spark, scratch, request, shard_tokens, copied):
+    if not copied:
+        request.getfixturevalue("no_broadcasts")
     # One word fills a third of the text, and so several of the small shards.
     texts = {n: prose(n, 60).replace("\n", " ka ka ka ka ka ka ") for n in range(60)}
     docs = documents(spark, texts.items())
-    model = train_ngram_model(docs, scratch, vocabulary_size=150, shard_tokens=shard_tokens)
+    model = train_ngram_model(docs, scratch, shard_tokens=shard_tokens)
+    assert bool(model.vocabulary.copy) == copied and model.vocabulary.rare_words
     folds = dict(docs.select("doc_id", F.pmod(F.xxhash64("text"), F.lit(2))).collect())
-    expected = plain_perplexities(texts, folds, model.sharding.vocabulary)
+    expected = plain_perplexities(texts, folds)
     # Ten copies ask so much that a small shard needs several lanes.
     copies = documents(spark, [(n, texts[n % 60]) for n in range(600)]).repartition(3, "doc_id")
     expected = {n: expected[n % 60] for n in range(600)}
     scored = perplexities(copies, model).collect()
     assert {row.doc_id: row.perplexity for row in scored} == pytest.approx(expected, rel=5e-4)
     assert all(row.n_words == len(words_of(texts[row.doc_id % 60])) for row in scored)
-    assert model.sharding.vocabulary.counts.sum() == sum(len(words_of(t)) for t in texts.values())
+    counted = model.vocabulary.width - model.vocabulary.size
+    assert counted == sum(len(words_of(t)) for t in texts.values())
+
+
+def test_every_word_seen_thrice_scores_better_than_an_unknown_one(spark, scratch):
+    # Made-up words of one shape: 12,000 that 24 texts have, and 2,400 that occur once.
+    words = [f"w{n:05}" for n in range(14_400)]
+    texts = [" ".join(words[:12_000] + words[12_000 + n :: 24]) for n in range(24)]
+    model = train_ngram_model(documents(spark, enumerate(texts)), scratch)
+    known = [" ".join(words[start : start + 10]) for start in range(0, 12_000, 10)]
+    unknown = " ".join(f"w{n}" for n in range(90_000, 90_010))
+    scored = perplexities(documents(spark, enumerate([unknown, *known])), model)
+    of_unknown, *of_known = (row.perplexity for row in sorted(scored.collect()))
+    assert max(of_known) < of_unknown / 100
+
+
+def test_trigrams_of_a_billion_tokens_stay_apart():
+    base, discount = 2**30, np.array([0, 0.5, 1, 1.5])
+    contexts, last = np.array([0, 2**34, 2 * base**2 - 1]), np.full(3, base - 1)
+    table = Trigrams(pack(contexts[1:], last[1:], np.array([1, 6])), discount, base)
+    assert table.interpolate(contexts, last, 0.1) == pytest.approx([0.1, 0.55, 0.775])
 
 
 def test_discounts_and_total_probability():
