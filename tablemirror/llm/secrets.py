@@ -8,6 +8,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from string import ascii_letters, ascii_uppercase, digits, hexdigits
 
 from pyspark.sql import Column, DataFrame
@@ -48,7 +50,7 @@ SHAPES = (
     Shape("hex", "[0-9a-f]{32,}"),
 )
 
-# Narrowest first. About 95% of random 20-character strings reach the entropy of their class.
+# About 95% of random 20-character strings reach the entropy of their class.
 CLASSES = (
     CharacterClass(hexdigits, 3.0),
     CharacterClass(ascii_uppercase + digits, 3.5),
@@ -75,7 +77,8 @@ class ScanOptions:
     """What counts as a secret.
 
     :param window: the characters over which entropy is taken, and the shortest candidate.
-    :param allow_list: patterns of whole candidates to pass over. They never hide a known shape.
+    :param allow_list: patterns of whole candidates, or whole runs of one class in them, to pass
+        over. They never hide a known shape.
     """
 
     shapes: Sequence[Shape] = SHAPES
@@ -182,20 +185,29 @@ def _of_shape(text: Column, shape: Shape) -> Column:
 
 
 def _random_looking(text: Column, options: ScanOptions) -> Column:
-    """Runs of the classes' characters, each judged by the first class that it is written in."""
+    """Runs of the classes' characters, in which a run of any one class looks random for it."""
+    allowed = "|".join(f"(?:{pattern})" for pattern in options.allow_list)
+
+    def unless_allowed(value: Column, verdict: Column) -> Column:
+        return F.when(value.rlike(f"^(?:{allowed})$"), False).otherwise(verdict)
+
+    def runs_of(alphabet: str) -> str:
+        return f"(?<!{_one_of(alphabet)}){_one_of(alphabet)}{{{options.window},}}"
+
+    def has_random_run(candidate: Column, written: CharacterClass) -> Column:
+        def is_random(run: Column) -> Column:
+            entropy = peak_entropy(run, written.alphabet, options.window)
+            return unless_allowed(run, entropy >= written.min_entropy)
+
+        runs = F.regexp_extract_all(candidate, F.lit(runs_of(written.alphabet)), 0)
+        return F.exists(runs, is_random)
 
     def is_secret(match: Column) -> Column:
-        allowed = "|".join(f"(?:{pattern})" for pattern in options.allow_list)
-        verdict = F.when(match.value.rlike(f"^(?:{allowed})$"), False)
-        for written in options.classes:
-            entropy = peak_entropy(match.value, written.alphabet, options.window)
-            fits = match.value.rlike(f"^{_one_of(written.alphabet)}+$")
-            verdict = verdict.when(fits, entropy >= written.min_entropy)
-        return verdict.otherwise(False)
-
-    characters = _one_of("".join(written.alphabet for written in options.classes))
-    candidates = located_matches(text, f"(?<!{characters}){characters}{{{options.window},}}")
-    return F.filter(candidates, is_secret)
+        verdicts = (has_random_run(match.value, written) for written in options.classes)
+        return unless_allowed(match.value, reduce(or_, verdicts))
+
+    characters = "".join(written.alphabet for written in options.classes)
+    return F.filter(located_matches(text, runs_of(characters)), is_secret)
 
 
 def _one_of(alphabet: str) -> str:
