@@ -65,12 +65,16 @@ class DedupOptions:
     tile_rows: int = 512
 
 
-def near_duplicates(docs: DataFrame, options: DedupOptions = DedupOptions()) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, options: DedupOptions = DedupOptions(), *, output: Scratch | None = None
+) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for each row, by its whole text.
 
     ``component_id`` is the smallest ``doc_id`` that links lead to, and that document is kept.
     A null or blank text, or a null ``doc_id``, is linked with nothing and kept. Rows with one
     ``doc_id`` are one document, linked through any of their texts.
+
+    :param output: where to save the result. By default it gets a folder of its own, which stays.
     """
     spark, texts = docs.sparkSession, id_and_text(docs)
     with Scratch(spark) as scratch:
@@ -87,7 +91,7 @@ def near_duplicates(docs: DataFrame, options: DedupOptions = DedupOptions()) ->
         sizes = sketches.select("doc_id", "n_shingles")
         labelled = components.label(sizes, "doc_id", "component_id")
         kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
-        return Scratch(spark).save(labelled.withColumn("kept", kept))
+        return (output or Scratch(spark)).save(labelled.withColumn("kept", kept))
 
 
 def drop_near_duplicates(docs: DataFrame, options: DedupOptions = DedupOptions()) -> DataFrame:

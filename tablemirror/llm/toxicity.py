@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tablemirror.llm.arrays import Words
 from tablemirror.llm.block_max import BlockMaxIndex, Vector
 from tablemirror.llm.frames import CHUNK_BYTES, Columns, Lookup, id_and_text, map_chunks
+from tablemirror.llm.near_duplicates import near_duplicates
 from tablemirror.session import shuffle_partitions
 from tablemirror.storage import Scratch
 
@@ -35,17 +36,15 @@ _MAX_CALIBRATION_VECTORS = 2_000
 
 @dataclass(frozen=True)
 class ToxicityOptions:
-    """The classifier's settings. Its size follows from them, not from the corpus.
+    """The classifier's settings.
 
     :param neighbours: the examples that vote.
     :param max_examples: the most labelled documents that are indexed, drawn by hash.
-    :param max_terms: the most terms, those with the strongest evidence first.
     :param chance_terms: bounds how many terms may be expected to look toxic by chance alone.
     """
 
     neighbours: int = 15
     max_examples: int = 100_000
-    max_terms: int = 20_000
     chance_terms: float = 100.0
 
 
@@ -186,13 +185,22 @@ def _distinct_examples(scratch: Scratch, texts: DataFrame, labels: DataFrame) ->
     return Lookup(scratch, hashed.groupBy("hash").agg(*first, toxic).drop("hash"))
 
 
+def _sharing_weights(scratch: Scratch, labelled: DataFrame) -> DataFrame:
+    """``labelled`` with weights by which each group of toxic near copies counts as one example."""
+    toxic = scratch.save(labelled.where(F.col("toxic") == 1).select("doc_id", "text"))
+    groups = near_duplicates(toxic, output=scratch).select("doc_id", "component_id").distinct()
+    sizes = Lookup(scratch, groups.groupBy("component_id").count().where(F.col("count") > 1))
+    copies = Lookup(scratch, sizes.join(groups, ["component_id"], "inner").drop("component_id"))
+    weight = F.col("weight") / F.coalesce("count", F.lit(1))
+    return copies.join(labelled, ["doc_id"]).withColumn("weight", weight).drop("count")
+
+
 def _toxic_terms(
     scratch: Scratch, texts: DataFrame, examples: Lookup, options: ToxicityOptions
 ) -> pd.Index:
-    """The hashes of the terms whose examples are mostly toxic, beyond what chance explains.
+    """The hashes of all terms whose examples are mostly toxic, beyond what chance explains.
 
-    A term must also be one of the two strongest of some toxic example. That drops the rare words
-    which only keep toxic ones company, as in the near copies of one text.
+    The near copies of a toxic text count once, or all its rare words would look toxic.
     """
 
     def count_examples(chunk: pa.RecordBatch) -> Columns:
@@ -206,23 +214,26 @@ def _toxic_terms(
     def surprise(seen: Column, expected: Column) -> Column:
         return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
 
-    [[n_examples, n_toxic]] = examples.rows.agg(F.count("*"), F.sum("toxic")).collect()
-    rate = ((n_toxic or 0) + 1) / (n_examples + 2)
-    labelled = examples.select(texts, "doc_id")
+    labelled, weight = _sharing_weights(scratch, examples.select(texts, "doc_id")), F.col("weight")
+    [[n_examples, n_toxic]] = labelled.agg(F.sum(weight), F.sum(weight * F.col("toxic"))).collect()
+    rate = ((n_toxic or 0) + 1) / ((n_examples or 0) + 2)
     ddl = "term long, n double, toxic double"
     partial = map_chunks(labelled, count_examples, ddl, size=4 * CHUNK_BYTES)
     counts = scratch.save(partial.groupBy("term").sum("n", "toxic").toDF("term", "n", "toxic"))
 
+    # Rounded, the shares of an example add up to one in any order.
+    n, toxic = F.round("n", 6), F.round("toxic", 6)
     # By the Chernoff bound, chance reaches an evidence of e with a probability below exp(-e).
-    n, toxic = F.col("n"), F.col("toxic")
     evidence = surprise(toxic, n * rate) + surprise(n - toxic, n * (1 - rate))
     is_significant = counts.count() * F.exp(-evidence) <= options.chance_terms
     chosen = counts.where((toxic >= 2) & (toxic > max(rate, 0.5) * n) & is_significant)
-    best = chosen.orderBy(F.desc(evidence), "term").limit(options.max_terms)
-    candidates = pd.Index(best.toArrow()["term"].to_numpy())
-    found = _term_counts(labelled.where(toxic == 1), candidates)
-    strongest = found.select(F.explode(F.slice("numbers", 1, 2))).distinct().toArrow()
-    return candidates[np.sort(strongest["col"].to_numpy())]
+    ranked = chosen.withColumn("evidence", evidence).orderBy(F.desc("evidence"), "term").toArrow()
+    # A term that harmless examples have too needs evidence which more terms reach than by chance.
+    by_chance = counts.where(n >= 2).count() * np.exp(-ranked["evidence"].to_numpy())
+    found = np.arange(1, len(ranked) + 1)
+    beyond_chance = found <= found[found >= by_chance].max(initial=0)
+    only_toxic = ranked["n"].to_numpy() - ranked["toxic"].to_numpy() < 1e-6
+    return pd.Index(ranked["term"].to_numpy()[beyond_chance | only_toxic])
 
 
 def _term_counts(texts: DataFrame, vocabulary: pd.Index) -> DataFrame:

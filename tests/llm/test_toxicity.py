@@ -70,6 +70,18 @@ def test_scores_and_their_evidence(spark, no_broadcasts):
             assert example.similarity == pytest.approx(vector(row.doc_id) @ vector(example.doc_id))
 
 
+def test_weaker_terms_count_but_the_companions_in_near_copies_do_not(spark):
+    # The third insult is only ever labelled beside two stronger ones.
+    insults = ["blorg snarf zonk"] * 15 + ["blorg snarf"] * 15 + [""] * 270
+    texts = [f"{prose(n, 60)} {words}" for n, words in enumerate(insults)]
+    texts += [f"{prose(500, 60)} blorg snarf teapot {n}" for n in range(20)]
+    labels = frame(spark, LABELS, *[(n, int("blorg" in text)) for n, text in enumerate(texts)])
+    docs = documents(spark, [*enumerate(texts), (-2, prose(600, 60) + " zonk" * 3), (-1, "teapot")])
+    weaker, companion = sorted(score_toxicity(docs, labels).where("doc_id < 0").collect())
+    assert weaker.terms == "zonk" and weaker.evidence and weaker.score > 0.5
+    assert companion.terms == "" and companion.score < 0.05
+
+
 def test_held_out_documents_of_the_corpus(spark):
     folder = data_dir("sf0.1")
     scored = toxicity_scores(spark, folder).join(read(spark, folder, "labels"), "doc_id")
