@@ -32,8 +32,12 @@ def sketch(text: Column, scale: int = SCALE, width: int = SHINGLE_WORDS) -> Colu
         )
         return F.when(F.size(words) > 0, hashes).otherwise(F.array())
 
-    words = F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), 0)
-    return F.sort_array(F.array_distinct(rescale(let(words, shingle_hashes), scale)))
+    return F.sort_array(F.array_distinct(rescale(let(_words(text), shingle_hashes), scale)))
+
+
+def text_hash(text: Column) -> Column:
+    """A hash of all words of a text. Like a sketch it ignores case and spacing; null is blank."""
+    return F.xxhash64(_words(F.coalesce(text, F.lit(""))))
 
 
 def rescale(hashes: Column, scale: int) -> Column:
@@ -51,11 +55,15 @@ def containment(part: Column, whole: Column) -> Column:
     return F.try_divide(F.size(F.array_intersect(whole, part)), F.size(part))
 
 
-def resemblance(one: Column, other: Column) -> Column:
-    """The estimated Jaccard similarity. Equal sketches give 1, even if they are empty."""
+def resemblance(one: Column, other: Column, one_hash: Column, other_hash: Column) -> Column:
+    """The estimated Jaccard similarity of two texts, from each one's sketch and :func:`text_hash`.
+
+    Two empty sketches say nothing of their texts. They give 1 if the hashes are equal, else 0.
+    """
+    same = (one_hash == other_hash).cast("double")
     return let(
         F.size(F.array_intersect(one, other)),
-        lambda both: F.coalesce(F.try_divide(both, F.size(one) + F.size(other) - both), F.lit(1.0)),
+        lambda both: F.coalesce(F.try_divide(both, F.size(one) + F.size(other) - both), same),
     )
 
 
@@ -81,3 +89,7 @@ def containment_in(fingerprints: DataFrame, collection: DataFrame) -> DataFrame:
     marked = lookup_join(hashes, merged.withColumn("found", F.lit(True)), ["hash"])
     share = F.try_divide(F.count("found"), F.count("hash"))
     return marked.groupBy("doc_id").agg(share.alias("containment"))
+
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), 0)

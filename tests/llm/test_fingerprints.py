@@ -14,7 +14,9 @@ def shingles(text):
 def compare(spark, one, other, scale):
     pair = frame(spark, "one string, other string", (one, other))
     one, other = (sketches.sketch(F.col(name), scale) for name in pair.columns)
-    return pair.select(sketches.containment(one, other), sketches.resemblance(one, other)).first()
+    hashes = (sketches.text_hash(F.col(name)) for name in pair.columns)
+    alike = sketches.resemblance(one, other, *hashes)
+    return pair.select(sketches.containment(one, other), alike).first()
 
 
 def test_scale_one_is_exact(spark):
@@ -32,6 +34,13 @@ def test_a_passage_is_found_in_a_far_longer_text(spark):
     assert alike < 0.03
 
 
+def test_empty_sketches_are_alike_only_if_their_texts_are(spark):
+    scale = 2**62
+    assert tuple(compare(spark, "ka lo mi", "nu pe ra", scale)) == (None, 0.0)
+    assert tuple(compare(spark, "ka lo mi", None, scale)) == (None, 0.0)
+    assert tuple(compare(spark, "ka lo mi", "Ka  lo\nmi", scale)) == (None, 1.0)
+
+
 def test_sketches_merge_and_rescale(spark):
     texts = frame(spark, "one string, other string", (prose(1, 500), prose(2, 500)))
     one, other = (sketches.sketch(F.col(name), 4, width=1) for name in texts.columns)
