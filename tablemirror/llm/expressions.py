@@ -62,10 +62,12 @@ def substrings(text: Column, ranges: Column) -> Column:
     return let(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK}}}"), 0), parts)
 
 
-def located_matches(text: Column, pattern: str, group: int = 0) -> Column:
+def located_matches(text: Column, pattern: str, group: int = 0, whole: bool = False) -> Column:
     """``(start, end, value)`` of ``group`` in each leftmost match, in code points from 0.
 
     The group must end where the match ends, and no match may be empty.
+
+    :param whole: ``start`` is that of the match. The ``value`` is still the group's.
     """
 
     def locate(values: Column) -> Column:
@@ -73,11 +75,14 @@ def located_matches(text: Column, pattern: str, group: int = 0) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(values))
         strides = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
         ends = F.when(F.size(values) > 0, running_totals(strides)).otherwise(F.array())
+        texts = F.arrays_zip((matches if whole else values).alias("span"), values.alias("value"))
         return F.zip_with(
             ends,
-            values,
-            lambda end, value: F.struct(
-                (end - F.length(value)).alias("start"), end.alias("end"), value.alias("value")
+            texts,
+            lambda end, found: F.struct(
+                (end - F.length(found.span)).alias("start"),
+                end.alias("end"),
+                found.value.alias("value"),
             ),
         )
 

@@ -16,7 +16,7 @@ from tablemirror.llm.near_duplicates import near_duplicates
 from tablemirror.llm.packing import pack
 from tablemirror.llm.quality import judge_quality
 from tablemirror.llm.rules import apply_rules
-from tablemirror.llm.secrets import SHAPES, scan_secrets
+from tablemirror.llm.secrets import SHAPES, ScanOptions, scan_secrets
 from tablemirror.llm.segmentation import encode_n_best
 from tablemirror.llm.tokens import token_pieces, tokenizer_file
 from tablemirror.llm.toxicity import score_toxicity
@@ -47,7 +47,10 @@ def training_pieces(docs: DataFrame) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each document's secrets as ``kind:start:end``; count and digest the known shapes."""
+    """List each document's secrets as ``kind:start:end``; count and digest the known shapes.
+
+    The span of an assignment runs from its name to the end of its value.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
@@ -57,7 +60,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(named, ",")
 
     known = [shape.kind for shape in SHAPES]
-    return scan_secrets(read(spark, data_dir)).select(
+    return scan_secrets(read(spark, data_dir), ScanOptions(whole_matches=True)).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in known],
         F.sha2(listed(of_kinds(*known)), 256).alias("base_sha256"),

@@ -79,12 +79,15 @@ class ScanOptions:
     :param window: the characters over which entropy is taken, and the shortest candidate.
     :param allow_list: patterns of whole candidates, or whole runs of one class in them, to pass
         over. They never hide a known shape.
+    :param whole_matches: a shape's span is its whole match, such as ``token=...`` with the name,
+        and not only the group that is the secret.
     """
 
     shapes: Sequence[Shape] = SHAPES
     classes: Sequence[CharacterClass] = CLASSES
     allow_list: Sequence[str] = ALLOW_LIST
     window: int = 20
+    whole_matches: bool = False
 
 
 def scan_secrets(docs: DataFrame, options: ScanOptions = ScanOptions()) -> DataFrame:
@@ -118,7 +121,7 @@ def secret_spans(text: Column, options: ScanOptions = ScanOptions()) -> Column:
     Spans of different kinds may overlap. They are ordered by start, then as the shapes are
     listed, with the kind ``entropy`` last.
     """
-    found = [(shape.kind, _of_shape(text, shape)) for shape in options.shapes]
+    found = [(shape.kind, _of_shape(text, shape, options)) for shape in options.shapes]
     found.append((ENTROPY_KIND, _random_looking(text, options)))
     spans = [_labelled(matches, order, kind) for order, (kind, matches) in enumerate(found)]
     return F.transform(F.sort_array(F.concat(*spans)), lambda span: span.dropFields("order"))
@@ -179,9 +182,9 @@ def _gaps(spans: Column, length: Column) -> Column:
     return F.filter(gaps, lambda gap: gap.start <= gap.end)
 
 
-def _of_shape(text: Column, shape: Shape) -> Column:
-    matches = located_matches(text, shape.pattern, shape.group)
-    return F.filter(matches, lambda match: match.end - match.start >= shape.min_length)
+def _of_shape(text: Column, shape: Shape, options: ScanOptions) -> Column:
+    matches = located_matches(text, shape.pattern, shape.group, options.whole_matches)
+    return F.filter(matches, lambda match: F.length(match.value) >= shape.min_length)
 
 
 def _random_looking(text: Column, options: ScanOptions) -> Column:
