@@ -5,7 +5,9 @@ fall back on. To score a corpus, its trigrams are joined with the counts shard b
 log probabilities are added up per document.
 
 The training texts are split into two folds by their hash, and a text is always scored by the
-counts of the other fold. Training texts and their copies so score like unseen text.
+counts of the other fold. Training texts and their copies so score like unseen text. As the folds
+share no counts, each has shards of its own, and they are scored one after the other: a task holds
+the counts of one fold, and the disks hold the trigrams of one fold.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from tablemirror.llm.arrays import bounds_of, mix, positions_within, run_bounds,
 from tablemirror.llm.frames import Batches, Columns, map_batches, map_chunks, text_or_empty
 from tablemirror.llm.shards import BLOCKS, array_sums, deal, pack, sum_by_key, summed, unpack
 from tablemirror.llm.vocabulary import START, Entries, Vocabulary, build_vocabulary, shard_of_tokens
-from tablemirror.session import shuffle_partitions
+from tablemirror.session import short_lived_shuffles, shuffle_partitions
 from tablemirror.storage import Scratch
 
 SHARD_TOKENS = 2_000_000
@@ -53,7 +55,7 @@ class Order:
         bounds = run_bounds(keys // base)
         totals, taken = run_sums(counts, bounds), discount[np.minimum(counts, 3)]
         self._base = base
-        self._keys, self._contexts = pd.Index(keys), pd.Index(keys[bounds[:-1]] // base)
+        self._keys, self._contexts = _index(keys), _index(keys[bounds[:-1]] // base)
         # The last entries serve what was never seen, which an index finds at -1.
         self._shares = np.append((counts - taken) / np.repeat(totals, np.diff(bounds)), 0.0)
         self._weights = np.append(run_sums(taken, bounds, float) / totals, 1.0)
@@ -69,8 +71,9 @@ class Trigrams:
 
     def __init__(self, block: bytes, discount: np.ndarray, base: int) -> None:
         contexts, last, counts = unpack(block)
-        numbers, distinct = pd.factorize(contexts)
-        self._base, self._contexts = base, pd.Index(distinct)
+        bounds = run_bounds(contexts)
+        numbers = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        self._base, self._contexts = base, _index(contexts[bounds[:-1]])
         self._order = Order(numbers * base + last, counts, discount, base)
 
     def interpolate(self, contexts: np.ndarray, last: np.ndarray, lower: np.ndarray) -> np.ndarray:
@@ -91,7 +94,7 @@ class Unigrams:
     totals: np.ndarray
     floors: np.ndarray
 
-    def probabilities(self, fold: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    def probabilities(self, fold: int, counts: np.ndarray) -> np.ndarray:
         """The probability of tokens that follow ``counts`` different ones in their ``fold``."""
         left = counts - self.discount[np.minimum(counts, 3)]
         return left / np.maximum(self.totals, 1)[fold] + self.floors[fold]
@@ -102,6 +105,7 @@ class Sharding:
 
     Each middle token gets a stretch of the shards in proportion to its count, and the first token
     picks a point in it. So a word that fills a third of the text fills a third of the shards.
+    Each fold has ``count`` shards, and those of the second are numbered after those of the first.
     """
 
     def __init__(self, vocabulary: Vocabulary, shard_tokens: int) -> None:
@@ -112,18 +116,18 @@ class Sharding:
         self.count = math.ceil(vocabulary.width / shard_tokens)
         self._size = math.ceil(vocabulary.width / self.count)
 
-    def key(self, fold: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    def key(self, fold: np.ndarray | int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
         """The fold and two tokens as the digits of one number."""
         return (fold * self.base + one) * self.base + other
 
     def shard(self, entries: Entries, first: np.ndarray, middle: np.ndarray) -> np.ndarray:
-        """The shard of each context, which is given by its two entries."""
+        """The shard within a fold of each context, which is given by its two entries."""
         points = (mix(entries.tokens[first].view(np.uint64) + 1) >> 40) / 2**24
         within = (entries.widths[middle] * points).astype(np.int64)
         return (entries.starts[middle] + within) // self._size
 
     def stretch(self, starts: np.ndarray, widths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The first and the last shard of each middle token."""
+        """The first and the last shard within a fold of each middle token."""
         return starts // self._size, (starts + widths - 1) // self._size
 
 
@@ -131,9 +135,10 @@ class Sharding:
 class NgramModel:
     """A trained model. It reads its counts from the scratch folder that it was trained in.
 
-    :param shard_shares: the tokens of each shard, per training document.
+    :param shard_shares: the tokens of each shard in the average fold, per training document.
     """
 
+    scratch: Scratch
     vocabulary: Vocabulary
     sharding: Sharding
     unigrams: Unigrams
@@ -153,15 +158,19 @@ def train_ngram_model(
 
     :param shard_tokens: bounds the memory of a task. It does not change the model.
     """
-    texts = _with_folds(trusted)
-    vocabulary = build_vocabulary(texts, scratch)
-    sharding = Sharding(vocabulary, shard_tokens)
-    trigrams = scratch.save(_count_trigrams(texts, vocabulary, sharding))
-    bigrams = scratch.save(_count_bigrams(trigrams, vocabulary, sharding))
-    unigrams = scratch.save(_count_unigrams(bigrams, vocabulary))
+    spark, texts = trusted.sparkSession, _with_folds(trusted)
+    with short_lived_shuffles(spark):
+        vocabulary = build_vocabulary(texts, scratch)
+        sharding = Sharding(vocabulary, shard_tokens)
+        with Scratch(spark) as encoded:
+            trigrams = scratch.save(_count_trigrams(texts, vocabulary, sharding, encoded))
+        bigrams = scratch.save(_count_bigrams(trigrams, vocabulary, sharding))
+        unigrams = scratch.save(_count_unigrams(bigrams, vocabulary))
 
     shard, tokens = (column.to_numpy() for column in trigrams["shard", "tokens"].toArrow().columns)
+    per_shard = np.bincount(shard % sharding.count, tokens, sharding.count) / 2
     return NgramModel(
+        scratch,
         replace(vocabulary, blocks=unigrams),
         sharding,
         _lowest_order(unigrams, vocabulary.size),
@@ -169,7 +178,7 @@ def train_ngram_model(
         discounts(array_sums(trigrams, "count_of_counts", 4)),
         bigrams,
         trigrams,
-        np.bincount(shard, tokens, sharding.count) / max(trusted.count(), 1),
+        per_shard / max(trusted.count(), 1),
     )
 
 
@@ -178,30 +187,55 @@ def perplexities(docs: DataFrame, model: NgramModel, key: str = "doc_id") -> Dat
 
     Rows with one key are pooled, and a key without words gets no row. A word outside the
     vocabulary has the probability of its shape, divided by the number of such words in training.
+    The texts are scored at once, and the result reads from the model's scratch folder.
     """
+    spark = docs.sparkSession
+    n_totals = shuffle_partitions(spark)
+    # A shard that is asked much is copied to several lanes, each of which is one task. An input
+    # partition uses one lane per shard, so its blocks do not shrink as the corpus grows.
+    lanes = (model.shard_shares * docs.count() / model.sharding.lane_tokens).astype(int) + 1
+    texts = _with_folds(docs.where(F.col(key).isNotNull()), F.col(key).cast("long"))
+
+    def scored_by(fold: int) -> DataFrame:
+        others = texts.where(F.col("fold") != fold).drop("fold")
+        with short_lived_shuffles(spark), Scratch(spark) as encoded:
+            return model.scratch.save(_losses(others, model, fold, lanes, n_totals, encoded))
+
+    def average(_: int, keys: np.ndarray, loss: np.ndarray, words: np.ndarray) -> list[Columns]:
+        return [[keys, np.exp(loss / words / 1000), words]]
+
+    answers = scored_by(0).union(scored_by(1))
+    return sum_by_key(answers, n_totals, average, f"{key} long, perplexity double, n_words long")
+
+
+def _losses(
+    texts: DataFrame,
+    model: NgramModel,
+    fold: int,
+    lanes: np.ndarray,
+    n_totals: int,
+    scratch: Scratch,
+) -> DataFrame:
+    """Blocks of keys with partial sums of their losses and words, by the counts of ``fold``."""
     sharding, unigrams, copy = model.sharding, model.unigrams, model.vocabulary.copy
     discount_of = {2: model.bigram_discounts, 3: model.trigram_discounts}
     rare_loss = math.log(max(model.vocabulary.rare_words, 1))
-    n_totals = shuffle_partitions(docs.sparkSession)
-    # A shard that is asked much is copied to several lanes, each of which is one task. An input
-    # partition uses one lane per shard, so its blocks do not shrink as the corpus grows.
-    lanes = (model.shard_shares * docs.count() / sharding.lane_tokens).astype(int) + 1
     first_lane = bounds_of(lanes)
 
-    def ask(entries: Entries, last: np.ndarray, n_words: np.ndarray, *rest: np.ndarray) -> Columns:
-        fold, keys = (np.repeat(column, n_words) for column in rest)
+    def ask(entries: Entries, last: np.ndarray, n_words: np.ndarray, keys: np.ndarray) -> Columns:
         first, middle = _contexts(entries, last, n_words)
         shard = sharding.shard(entries, first, middle)
         lane = (first_lane[:-1] + TaskContext.get().partitionId() % lanes)[shard]
         tokens = (entries.tokens[found] for found in (first, middle, last))
         # A lane without a copy of the vocabulary is told the count of each last token.
-        told = [] if copy else [entries.values[1 - fold, last]]
-        return deal(lane, keys, 1 - fold, *tokens, *told)
+        told = [] if copy else [entries.values[fold, last]]
+        return deal(lane, np.repeat(keys, n_words), *tokens, *told)
 
     def losses(batches: Batches) -> Iterable[list[np.ndarray]]:
         if copy:
-            entries, counts = Entries(copy), np.zeros((2, sharding.base), np.int64)
-            counts[:, entries.tokens] = entries.values
+            counts = np.zeros(sharding.base, np.int64)
+            for tokens, _, _, _, *by_fold in map(unpack, copy):
+                counts[tokens] = by_fold[fold]
         # Blocks of one order have no context in common, and each passes on what it lacks.
         bigrams, trigrams = [], []
         for batch in batches:
@@ -212,8 +246,8 @@ def perplexities(docs: DataFrame, model: NgramModel, key: str = "doc_id") -> Dat
                 if order == 2:
                     bigrams.append(Order(*unpack(block.as_py()), discount_of[2], sharding.base))
                     continue
-                keys, fold, first, middle, last, *told = unpack(block.as_py())
-                chance = unigrams.probabilities(fold, counts[fold, last] if copy else told[0])
+                keys, first, middle, last, *told = unpack(block.as_py())
+                chance = unigrams.probabilities(fold, counts[last] if copy else told[0])
                 for table in bigrams:
                     chance = table.interpolate(sharding.key(fold, middle, last), chance)
                 for table in trigrams:
@@ -227,20 +261,22 @@ def perplexities(docs: DataFrame, model: NgramModel, key: str = "doc_id") -> Dat
         if totals := summed(losses(batches)):
             yield deal(mix(totals[0].view(np.uint64)) % n_totals, *totals)
 
-    def average(_: int, keys: np.ndarray, loss: np.ndarray, words: np.ndarray) -> list[Columns]:
-        return [[keys, np.exp(loss / words / 1000), words]]
-
     def to_lanes(counts: DataFrame, order: int) -> DataFrame:
-        starts, shard = F.lit(first_lane.astype(np.int32)), F.col("shard")
+        starts, shard = F.lit(first_lane.astype(np.int32)), F.col("shard") % sharding.count
         own_lanes = F.explode(F.sequence(starts[shard], starts[shard + 1] - 1))
-        return counts.select(own_lanes, "block", F.lit(order))
+        in_fold = F.col("shard").between(fold * sharding.count, (fold + 1) * sharding.count - 1)
+        return counts.where(in_fold).select(own_lanes, "block", F.lit(order))
 
-    texts = _with_folds(docs.where(F.col(key).isNotNull()), F.col(key).cast("long"))
-    asked = model.vocabulary.map_texts(texts, ask, BLOCKS).withColumn("order", F.lit(0))
+    asked = model.vocabulary.map_texts(texts, ask, BLOCKS, scratch).withColumn("order", F.lit(0))
     joined = asked.union(to_lanes(model.bigrams, 2)).union(to_lanes(model.trigrams, 3))
     dealt = joined.repartitionById(int(first_lane[-1]), "shard")
-    answers = map_batches(dealt.sortWithinPartitions(F.desc("order")), answer, BLOCKS)
-    return sum_by_key(answers, n_totals, average, f"{key} long, perplexity double, n_words long")
+    return map_batches(dealt.sortWithinPartitions(F.desc("order")), answer, BLOCKS)
+
+
+def _index(keys: np.ndarray) -> pd.Index:
+    """Finds distinct, ascending ``keys``. If they are 0, 1, 2 and so on, it needs no hash table."""
+    is_range = len(keys) and keys[0] == 0 and keys[-1] == len(keys) - 1
+    return pd.RangeIndex(len(keys)) if is_range else pd.Index(keys, copy=False)
 
 
 def _with_folds(docs: DataFrame, *others: Column) -> DataFrame:
@@ -253,22 +289,26 @@ def _contexts(entries: Entries, last: np.ndarray, n_words: np.ndarray) -> list[n
     return [np.where(place < back, entries.opening, np.roll(last, back)) for back in (2, 1)]
 
 
-def _count_trigrams(texts: DataFrame, vocabulary: Vocabulary, sharding: Sharding) -> DataFrame:
+def _count_trigrams(
+    texts: DataFrame, vocabulary: Vocabulary, sharding: Sharding, scratch: Scratch
+) -> DataFrame:
     """One block per shard, of keys ``(fold, middle, first)``, last tokens and their counts."""
 
     def count(entries: Entries, last: np.ndarray, n_words: np.ndarray, fold: np.ndarray) -> Columns:
         (first, middle), tokens = _contexts(entries, last, n_words), entries.tokens
-        contexts = sharding.key(np.repeat(fold, n_words), tokens[middle], tokens[first])
-        each = [contexts, tokens[last], sharding.shard(entries, first, middle), np.ones_like(last)]
+        folds = np.repeat(fold, n_words)
+        contexts = sharding.key(folds, tokens[middle], tokens[first])
+        shards = folds * sharding.count + sharding.shard(entries, first, middle)
+        each = [contexts, tokens[last], shards, np.ones_like(last)]
         *keys, shard_sums, counts = summed([each], n_keys=2)
         return deal(shard_sums // counts, *keys, counts)
 
     def store(shard: int, keys: np.ndarray, last: np.ndarray, counts: np.ndarray) -> list[Columns]:
         return [[[shard], [pack(keys, last, counts)], [_count_of_counts(counts)], [counts.sum()]]]
 
-    blocks = vocabulary.map_texts(texts, count, BLOCKS)
+    blocks = vocabulary.map_texts(texts, count, BLOCKS, scratch)
     ddl = f"{BLOCKS}, count_of_counts array<long>, tokens long"
-    return sum_by_key(blocks, sharding.count, store, ddl, n_keys=2)
+    return sum_by_key(blocks, 2 * sharding.count, store, ddl, n_keys=2)
 
 
 def _spread_tokens(vocabulary: Vocabulary, sharding: Sharding) -> list[np.ndarray]:
@@ -293,25 +333,29 @@ def _count_bigrams(trigrams: DataFrame, vocabulary: Vocabulary, sharding: Shardi
     base = sharding.base
     spread, first_shards, last_shards = _spread_tokens(vocabulary, sharding)
 
+    def fold_start(shard: int) -> int:
+        return shard - shard % sharding.count
+
     def count_endings(batches: Batches) -> Iterable[Columns]:
         for batch in batches:
             for shard, block in zip(batch["shard"].to_pylist(), batch["block"], strict=True):
                 contexts, last, _ = unpack(block.as_py())
                 endings, counts = np.unique(contexts // base * base + last, return_counts=True)
                 found = pd.Index(spread).get_indexer(endings // base % base)
-                yield deal(np.append(first_shards, shard)[found], endings, counts)
+                homes = np.append(fold_start(shard) + first_shards, shard)
+                yield deal(homes[found], endings, counts)
 
     def store(home: int, keys: np.ndarray, counts: np.ndarray) -> Iterable[Columns]:
         yield [[home], [pack(keys, counts)], [_count_of_counts(counts)], [True]]
-        for place in np.flatnonzero(first_shards == home):
+        for place in np.flatnonzero(fold_start(home) + first_shards == home):
             shared = keys // base % base == spread[place]
             passed_on = pack(keys[shared], counts[shared])
-            for shard in range(home + 1, last_shards[place] + 1):
+            for shard in range(home + 1, fold_start(home) + last_shards[place] + 1):
                 yield [[shard], [passed_on], [[]], [False]]
 
     blocks = map_batches(trigrams.select("shard", "block"), count_endings, BLOCKS)
     ddl = f"{BLOCKS}, count_of_counts array<long>, is_home boolean"
-    return sum_by_key(blocks, sharding.count, store, ddl)
+    return sum_by_key(blocks, 2 * sharding.count, store, ddl)
 
 
 def _count_unigrams(bigrams: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -67,7 +67,6 @@ class Vocabulary:
     :param rare_words: the number of different words that the shapes stood for in training.
     """
 
-    scratch: Scratch
     blocks: DataFrame
     n_shards: int
     size: int
@@ -82,10 +81,13 @@ class Vocabulary:
             return None
         return self.blocks.select("block").toArrow()["block"].to_pylist()
 
-    def map_texts(self, texts: DataFrame, work: Callable[..., Columns], ddl: str) -> DataFrame:
+    def map_texts(
+        self, texts: DataFrame, work: Callable[..., Columns], ddl: str, scratch: Scratch
+    ) -> DataFrame:
         """Apply ``work(entries, found, n_words, *others)`` to each chunk of ``texts``.
 
         ``found`` is the entry of each word of ``text``. The other columns must hold integers.
+        The result may read from ``scratch``.
         """
         copy = self.copy
 
@@ -102,9 +104,9 @@ class Vocabulary:
 
         if copy:
             return map_batches(texts, with_copy, ddl)
-        return map_batches(self._chunks_with_entries(texts), with_own_entries, ddl)
+        return map_batches(self._chunks_with_entries(texts, scratch), with_own_entries, ddl)
 
-    def _chunks_with_entries(self, texts: DataFrame) -> DataFrame:
+    def _chunks_with_entries(self, texts: DataFrame, scratch: Scratch) -> DataFrame:
         """Per chunk: its distinct words, each word's place in them, the rest, and its entries."""
         n_shards = self.n_shards
 
@@ -131,7 +133,7 @@ class Vocabulary:
 
         ddl = "keys binary, places binary, per_text binary"
         encoded = map_chunks(texts, encode, ddl, size=BLOCK_TEXT_BYTES)
-        saved = self.scratch.save(encoded.withColumn("chunk", F.monotonically_increasing_id()))
+        saved = scratch.save(encoded.withColumn("chunk", F.monotonically_increasing_id()))
         asked = map_batches(saved.select("chunk", "keys"), ask, f"{BLOCKS}, chunk long")
         joined = asked.union(self.blocks.select("shard", "block", F.lit(None)))
         dealt = joined.repartitionById(n_shards, "shard").sortWithinPartitions("chunk")
@@ -181,7 +183,6 @@ def build_vocabulary(texts: DataFrame, scratch: Scratch) -> Vocabulary:
         no_words = F.lit(pack(shapes[:0], shapes[:0]))
         counted = counted.union(texts.sparkSession.range(1).select(F.lit(0), no_words))
     return Vocabulary(
-        scratch,
         scratch.save(map_batches(counted, number, BLOCKS)),
         n_shards,
         size=SHAPES + int(n_words.sum()),

@@ -1,5 +1,7 @@
 import math
+import time
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +16,7 @@ from tablemirror.llm.quality import judge_quality, keep_fluent
 from tablemirror.llm.queries import quality_scores, read
 from tablemirror.llm.shards import pack, unpack
 from tablemirror.llm.vocabulary import SHAPES, START, _word_keys
+from tablemirror.session import SHUFFLE_CLEANUP_SETTING
 from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
 from tests.support import bag
 
@@ -85,6 +88,33 @@ def test_every_word_seen_thrice_scores_better_than_an_unknown_one(spark, scratch
     assert max(of_known) < of_unknown / 100
 
 
+def test_a_task_holds_one_fold_and_no_shuffled_trigrams_stay_on_disk(spark, scratch):
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(folder.getPath()) for folder in disks.localDirs()]
+
+    def shuffle_files():
+        return {file for folder in folders for file in folder.rglob("shuffle_*.data")}
+
+    def left_over():
+        try:
+            return sum(file.stat().st_size for file in shuffle_files() - earlier)
+        except FileNotFoundError:
+            return left_over()
+
+    earlier = shuffle_files()
+    docs = documents(spark, [(n, prose(n, 1_000)) for n in range(40)])
+    model = train_ngram_model(docs, scratch)
+    perplexities(docs, model)
+    # Spark removes the files in the background.
+    deadline = time.monotonic() + 5
+    while left_over() >= 40_000 and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert left_over() < 40_000
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+    contexts = [unpack(row.block)[0] for row in sorted(model.trigrams.collect())]
+    assert [set(keys // model.sharding.base**2) for keys in contexts] == [{0}, {1}]
+
+
 def test_trigrams_of_a_billion_tokens_stay_apart():
     base, discount = 2**30, np.array([0, 0.5, 1, 1.5])
     contexts, last = np.array([0, 2**34, 2 * base**2 - 1]), np.full(3, base - 1)
