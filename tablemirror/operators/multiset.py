@@ -2,39 +2,68 @@
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablemirror.functions.rows import FLOATING_TYPES, column, columns, row_hash
+from tablemirror.operators.joins import HOT_SHARE
 from tablemirror.operators.schemas import conform_by_name
-from tablemirror.session import shuffle_partitions
+from tablemirror.operators.sketches import hot_keys
+from tablemirror.session import shuffle_partitions, stored_bytes
 
 SOURCE_COPIES = "source_copies"
 MIRROR_COPIES = "mirror_copies"
 
 COPIES_PER_CHUNK = 10_000
+# In a hash table, rows take about twenty times the bytes that they take in a file.
+STORED_BYTES_PER_TASK = 16 * 2**20
 
 
 def count_copies(source: DataFrame, mirror: DataFrame) -> DataFrame:
     """Each distinct row of either side, with ``source_copies`` and ``mirror_copies``.
 
-    One aggregation covers both sides, so repeats collapse before the only shuffle.
+    One aggregation covers both sides, so a row is shuffled once. Large stored tables are dealt out
+    to more tasks the larger they are, and only then counted, which bounds the memory of a task.
+    They are first scanned for rows that make up 1% or more, whose repeats collapse before the
+    shuffle instead of meeting in one task. A database is read only once.
     """
-    names = mirror.columns
+    names, source = mirror.columns, conform_by_name(source, mirror.schema)
     from_source = F.col("_from_source")
-    both = conform_by_name(source, mirror.schema).withColumn("_from_source", F.lit(True))
+    both = source.withColumn("_from_source", F.lit(True))
     both = both.union(mirror.withColumn("_from_source", F.lit(False)))
 
     # Grouping turns negative zero into zero, so floating values are taken from a real row.
     floating = [f.name for f in mirror.schema if isinstance(f.dataType, FLOATING_TYPES)]
     originals = {name: f"_original_{number}" for number, name in enumerate(floating)}
-    counted = both.groupBy(*columns(names)).agg(
-        F.count_if(from_source).alias(SOURCE_COPIES),
-        F.count_if(~from_source).alias(MIRROR_COPIES),
-        *[F.max_by(column(name), from_source).alias(alias) for name, alias in originals.items()],
-    )
+    taken = [F.max_by(column(name), from_source).alias(alias) for name, alias in originals.items()]
     values = [column(originals.get(name, name)).alias(name) for name in names]
-    return counted.select(*values, SOURCE_COPIES, MIRROR_COPIES)
+
+    def counted(rows: DataFrame, *dealt_by: str) -> DataFrame:
+        groups = rows.groupBy(*dealt_by, *columns(names)).agg(
+            F.count_if(from_source).alias(SOURCE_COPIES),
+            F.count_if(~from_source).alias(MIRROR_COPIES),
+            *taken,
+        )
+        return groups.select(*values, SOURCE_COPIES, MIRROR_COPIES)
+
+    sizes = [(side, stored_bytes(side) or 0) for side in (source, mirror)]
+    large = [side for side, size in sizes if size > STORED_BYTES_PER_TASK]
+    if not large:
+        return counted(both)
+
+    # Texts that a collation calls equal may have different hashes.
+    hashed = [name for name, data_type in mirror.dtypes if "collate" not in data_type]
+    key = F.xxhash64(F.lit(0), *columns(hashed))
+    hashes = reduce(DataFrame.union, large).select(key.alias("hash"))
+    hot = [found.key_value for found in hot_keys(hashes, ["hash"], HOT_SHARE).collect()]
+    needed = math.ceil(sum(size for _, size in sizes) / STORED_BYTES_PER_TASK)
+    tasks = max(needed, shuffle_partitions(mirror.sparkSession))
+    others = both.where(~key.isin(hot)).withColumn("_task", F.pmod(key, tasks).cast("int"))
+    spread = counted(others.repartitionById(tasks, "_task"), "_task")
+    return spread.union(counted(both.where(key.isin(hot)))) if hot else spread
 
 
 def differing_rows(source: DataFrame, mirror: DataFrame) -> DataFrame:

@@ -74,6 +74,14 @@ def is_broadcast_size(rows: DataFrame) -> bool:
     return int(str(estimate)) <= limit
 
 
+def stored_bytes(rows: DataFrame) -> int | None:
+    """The size of the tables that ``rows`` reads; None if Spark lacks one, as for a database."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size())]
+    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    return sum(sizes) if max(sizes) < unknown else None
+
+
 def report_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], ddl: str) -> DataFrame:
     """A DataFrame of a few report lines. Arrow carries them, so reading it starts no task."""
     schema = StructType.fromDDL(ddl)

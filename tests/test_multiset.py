@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablemirror.functions.rows import row_digest
+from tablemirror.operators import multiset
 from tablemirror.operators.multiset import compare_checksums, differing_rows, missing_rows
-from tests.support import bag, frame
+from tests.support import bag, frame, shuffled_columns
 
 NAN = float("nan")
 ROW = "a string, b string, x double, tags array<int>, at timestamp_ntz"
@@ -45,6 +46,25 @@ def test_order_does_not_count_but_repeats_do(spark):
     assert checksums_differ(frame(spark, ROW, first, first), frame(spark, ROW, second, second))
 
 
+@pytest.mark.parametrize("repeats", [1, 3_000])
+def test_larger_tables_are_compared_by_more_tasks(spark, scratch, monkeypatch, repeats):
+    monkeypatch.setattr(multiset, "STORED_BYTES_PER_TASK", 1_000, raising=False)
+
+    def stored(start, blanks, *values):
+        numbers = spark.range(start, start + 4_000).selectExpr("double(id) AS x")
+        nulls = spark.range(blanks).selectExpr("double(NULL)")
+        odd = frame(spark, "x double", *[[value] for value in values])
+        return scratch.save(numbers.union(nulls).union(odd).coalesce(1))
+
+    found = differing_rows(stored(1, repeats, -0.0, NAN), stored(2_001, 2, 0.0, NAN, NAN))
+    # A row that fills much of the table is counted apart, before its shuffle.
+    assert len(shuffled_columns(found)) == (1 if repeats == 1 else 2)
+    lost = [(float(n), 1, 0) for n in range(1, 2_001)]
+    added = [(float(n), 0, 1) for n in range(4_001, 6_001)]
+    assert bag(found) == bag([*lost, *added, (None, repeats, 2), (NAN, 1, 2)])
+    assert max(row[1] for row in found.groupBy(F.spark_partition_id()).count().collect()) < 400
+
+
 @pytest.mark.parametrize("copies", [1, 5, 6, 10, 103])
 def test_missing_rows_come_as_often_as_they_are_missing(spark, copies):
     source = frame(spark, "x double", *[[NAN]] * (copies + 2), [None], [1.0])
