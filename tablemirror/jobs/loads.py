@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from tablemirror.functions.numbers import floor_div
 from tablemirror.functions.rows import column, columns, exact_text, row_of
+from tablemirror.operators.bloom import CAPACITY, split_by_keys
 from tablemirror.operators.joins import JoinType, distinct_keys, salted_join
 from tablemirror.operators.merge import UpdateRule, merge
 from tablemirror.operators.multiset import compare_checksums, missing_rows
 from tablemirror.operators.schemas import conform_by_name, widen
+from tablemirror.session import is_broadcast_size
 from tablemirror.storage import Scratch
 from tablemirror.tables.table import MirrorTable
 
@@ -38,7 +40,9 @@ def merge_into(
     """Apply :func:`~tablemirror.operators.merge.merge` to a stored table.
 
     Of a partitioned table, only the partitions that hold a source key or receive a source row are
-    rewritten. The bookkeeping columns of other jobs become null in the rows that are written.
+    rewritten. Where these are large and mostly stay as they are, only the rows that the source may
+    match are shuffled. The bookkeeping columns of other jobs become null in the rows that are
+    written.
 
     :param evolve_schema: the table gains the source columns that it lacks.
     :param bookkeeping: source columns that describe the load. The table gains them as its own.
@@ -56,10 +60,19 @@ def merge_into(
         table.rewrite(merged(target), notes, bookkeeping)
         return
     as_inserted = widen(source, stored.schema) if partial_source else source
-    affected = conform_by_name(as_inserted, stored.schema)
+    affected = incoming = conform_by_name(as_inserted, stored.schema)
     if layout.column not in keys:
         affected = affected.union(salted_join(stored, distinct_keys(source, keys), keys, "semi"))
-    change_partitions(table, affected, merged, notes)
+    touched = _distinct_values(affected, layout.partition())
+    if not touched:
+        return
+    rows, kept = table.read_partitions(touched), None
+    with Scratch(table.spark) as scratch:
+        if not is_broadcast_size(rows):
+            n_incoming = incoming.count()
+            if n_incoming <= min(rows.count() // 2, CAPACITY):
+                rows, kept = split_by_keys(scratch, rows, incoming, keys, n_incoming)
+        table.replace_partitions(merged(rows), touched, notes, kept)
 
 
 def merge_extracts(
@@ -150,8 +163,8 @@ def append_missing(
 ) -> DataFrame:
     """Top up a keyless table with the rows of a look-back ``window`` that it lacks; return them.
 
-    True repeats are kept, and a second run appends nothing. Only the window is read, once, on
-    either side.
+    True repeats are kept, and a second run appends nothing. Only the window is read on either
+    side, and from a database only once.
     """
     missing = missing_rows(source.where(window), table.read_as_source().where(window))
     lacking, found = scratch.save_measured(missing, n_rows=F.count("*"))

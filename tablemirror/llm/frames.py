@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tablemirror.llm.arrays import chunks
-from tablemirror.llm.bloom import CAPACITY, BloomFilter
+from tablemirror.operators.bloom import CAPACITY, BloomFilter
 from tablemirror.operators.joins import JoinType, lookup_join, salted_join
 from tablemirror.storage import Scratch
 

@@ -6,12 +6,14 @@ aggregation, and probing it is one broadcast join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablemirror.functions.rows import columns, unused_name
 from tablemirror.storage import Scratch
 
 # With its number, a word takes 16 bytes, so a filter never has more than 32 MB.
@@ -20,6 +22,8 @@ WORDS = 2**21
 CAPACITY = 32 * WORDS
 
 _BITS_PER_ID = 3
+# With this many ids in a word, under 2% of all others pass.
+_IDS_PER_WORD = 4
 
 
 class BloomFilter:
@@ -52,3 +56,19 @@ class BloomFilter:
         bits = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
         word = F.shiftrightunsigned(hashed, 6 * _BITS_PER_ID) % self._words
         return word, reduce(lambda some, more: some.bitwiseOR(more), bits)
+
+
+def split_by_keys(
+    scratch: Scratch, rows: DataFrame, listed: DataFrame, keys: Sequence[str], n_listed: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be among the ``n_listed`` rows of ``listed``, and all others.
+
+    The keys must have the same types on both sides. ``rows`` are not shuffled.
+    """
+    # Texts that a collation calls equal may have different hashes.
+    hashed = [name for name, kind in rows.dtypes if name in keys and "collate" not in kind]
+    name, key = unused_name("_key_hash", rows.columns), F.xxhash64(F.lit(0), *columns(hashed))
+    words = min(n_listed // _IDS_PER_WORD + 1, WORDS)
+    bloom = BloomFilter(scratch, listed.select(key.alias(name)), name, words)
+    keyed = rows.withColumn(name, key)
+    return bloom.passing(keyed).drop(name), bloom.failing(keyed).drop(name)

@@ -147,14 +147,21 @@ class MirrorTable:
             self.publish(self.versions.write(batch, self.successor(current), linked))
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Collection[Any], notes: Notes | None = None
+        self,
+        rows: DataFrame,
+        partitions: Collection[Any],
+        notes: Notes | None = None,
+        kept: DataFrame | None = None,
     ) -> None:
-        """Replace these partitions by ``rows``, which lie in them. The others keep their files."""
+        """Replace these partitions by ``rows``, which lie in them. The others keep their files.
+
+        :param kept: rows of :meth:`read_partitions` that stay. They are copied without a shuffle.
+        """
         current, layout = self.current(), self.layout()
         replaced = set(map(layout.folder_text, partitions))
         linked = [f for f in self.versions.folders(current) if partition_text(f) not in replaced]
         rows = conform_by_name(self.completed(rows), self.read().schema)
-        version = self.versions.write(rows, self.successor(current, notes), linked)
+        version = self.versions.write(rows, self.successor(current, notes), linked, in_place=kept)
         if set(map(partition_text, set(self.versions.folders(version)) - set(linked))) - replaced:
             raise ConfigurationError("some rows lie outside the partitions that are to be replaced")
         self.publish(version)

@@ -128,17 +128,21 @@ class Versions:
         *,
         counted: bool = False,
         distributed: bool = False,
+        in_place: DataFrame | None = None,
     ) -> Version:
         """Store ``rows`` and the ``linked`` folders as a version like ``draft``.
 
         :param counted: find the sizes of ``rows`` on their way to storage.
         :param distributed: the rows are already divided among the tasks as the files should be.
+        :param in_place: further rows of a table with a layout. They come straight from its
+            partitions, so the tasks that read them write them, without a shuffle.
         """
         layout, written = draft.layout, Observation()
         version = replace(draft, files="linked" if linked else "own")
         stored, names = rows, rows.columns
         if layout:
             stored = balanced(layout.to_stored(rows), [] if distributed else [layout.name])
+            stored = stored if in_place is None else stored.union(layout.to_stored(in_place))
             version = replace(version, position=names.index(layout.column))
             # The folder's value is null exactly where the column is, which the files may not hold.
             names = [layout.name if name == layout.column else name for name in names]

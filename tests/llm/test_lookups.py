@@ -1,7 +1,7 @@
 import pytest
 
-from tablemirror.llm.bloom import BloomFilter
 from tablemirror.llm.frames import Lookup
+from tablemirror.operators.bloom import BloomFilter
 from tests.support import bag, frame
 
 

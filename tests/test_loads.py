@@ -275,3 +275,24 @@ def test_a_deletion_takes_descendants_and_dependents_and_nothing_else(
     assert left == [bag(SAMPLES[::3]), bag(family["people"]), bag([(1,), (4,), (99,), (None,)])]
     assert (tests.layout(), tests.current().notes) == (layout, {"mark": "7"})
     assert untouched and untouched < set(tests.read().inputFiles())
+
+
+@pytest.mark.parametrize("layout", [Layout("id", "range", (500, 1_000)), "part", "tag"])
+def test_a_merge_shuffles_only_the_rows_that_it_may_match(spark, mirror, monkeypatch, layout):
+    table, ddl = mirror.table("rows"), "id int, tag string, part int, version int"
+    stored = [(n, "ab"[n % 2], n % 3, 0) for n in [*range(2_000), 8]] + [(None, "a", 0, 0)]
+    table.replace(frame(spark, ddl, *stored), layout)
+    shuffled, write = [], Versions.write
+
+    def recording(self, rows, *arguments, **options):
+        shuffled.append(rows.count())
+        return write(self, rows, *arguments, **options)
+
+    monkeypatch.setattr(Versions, "write", recording)
+    written = [(8, "a", 1, 1), (701, "a", 0, 1), (5_000, "", None, 1), (None, "a", 0, 1)]
+    source = frame(spark, ddl.replace("id int", "id bigint"), *written, (1_501, "b", 1, -1))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        loads.merge_into(table, source, ["id", "tag"], delete_when=F.col("version") < 0)
+    untouched = [row for row in stored if row[0] not in (8, 1_501)]
+    assert bag(table.read()) == bag([*untouched, *written, written[0]])
+    assert sum(shuffled) < 100
